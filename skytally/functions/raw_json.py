@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from skytally.functions.text import parse_decimal, parse_integer
-from skytally.schemas import TEXT, record
+from skytally.schemas import BOOLEAN, TEXT, record
 
 _TAG = "~"
 _STRING = r'(?<!\\)"((?:[^"\\]++|\\.)*+)"'
@@ -110,7 +110,7 @@ def _parse_whole(body: Column, shape: StructType | MapType) -> Column:
     # The parser only reaches "end" if the body is balanced, and no tagged body can hold that key.
     tagged = F.regexp_replace(body, f"{_STRING}|{_NUMBER}", f'"$2{_TAG}$1"')
     wrapped = F.concat(F.lit('{"values":['), tagged, F.lit('],"end":true}'))
-    envelope = record(values=ArrayType(shape), end=BooleanType(), corrupt=TEXT)
+    envelope = record(values=ArrayType(shape), end=BOOLEAN, corrupt=TEXT)
 
     def only_value(parsed: Column) -> Column:
         is_whole = parsed["corrupt"].isNull() & parsed["end"] & (F.size(parsed["values"]) == 1)

@@ -10,15 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import DataType
 
 from skytally.functions import raw_json
-from skytally.schemas import DOUBLE, LONG, TEXT
+from skytally.schemas import BOOLEAN, DOUBLE, LONG, TEXT
 
 # Beyond this many keys the records are using keys as data, and do not make a table.
 MAX_COLUMNS = 10_000
 
-_SCALAR_TYPES = {"boolean": BooleanType(), "float": DOUBLE, "integer": LONG}
+_SCALAR_TYPES = {"boolean": BOOLEAN, "float": DOUBLE, "integer": LONG}
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from skytally.functions.geo import POSITION, Point, is_valid
 from skytally.functions.text import is_known
 from skytally.operators.ranking import latest_per_key
 
+ROUTE = ("origin_airport_iata", "destination_airport_iata")
 ORIGIN = Point("origin_airport_latitude", "origin_airport_longitude")
 DESTINATION = Point("destination_airport_latitude", "destination_airport_longitude")
 
@@ -35,7 +36,7 @@ def latest_flights(details: DataFrame) -> DataFrame:
 
 def has_route() -> Column:
     """Whether a flight goes from one known airport to another."""
-    origin, destination = F.col("origin_airport_iata"), F.col("destination_airport_iata")
+    origin, destination = map(F.col, ROUTE)
     return is_known(origin) & is_known(destination) & (origin != destination)
 
 
@@ -68,7 +69,7 @@ def movements(flights: DataFrame) -> DataFrame:
     """Every row twice, in one pass: with its origin and then its destination as `airport`."""
     ends = [
         F.struct(F.col(column).alias("airport"), F.lit(is_departure).alias("is_departure"))
-        for column, is_departure in (("origin_airport_iata", True), ("destination_airport_iata", False))
+        for column, is_departure in zip(ROUTE, (True, False))
     ]
     return flights.select("*", F.inline(F.array(*ends)))
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from skytally.functions.text import NOT_AVAILABLE, is_known
 from skytally.functions.times import epoch_seconds
@@ -12,7 +11,7 @@ from skytally.operators.ranking import count_by
 from skytally.plans.cleaning import SIDES
 from skytally.plans.ingest import succeeded
 from skytally.runtime import cached
-from skytally.schemas import LONG, TEXT, TIMESTAMP, record
+from skytally.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
 from skytally.sources.lake import Lake
 
 # The fetcher tries this many times, and waits BACKOFF_BASE ** attempt seconds after a failure.
@@ -31,7 +30,7 @@ PROFILED_COLUMNS = (
     *(f"{side}_airport_{part}" for side in SIDES for part in ("iata", "country_code", "country_name")),
 )
 
-_COVERAGE = record(id=TEXT, has_details=BooleanType(), listed_runs=LONG, last_run_ts=TIMESTAMP)
+_COVERAGE = record(id=TEXT, has_details=BOOLEAN, listed_runs=LONG, last_run_ts=TIMESTAMP)
 
 
 def detail_coverage(positions: DataFrame, details: DataFrame) -> DataFrame:

@@ -1,7 +1,4 @@
-"""The streaming jobs, replayed over stored tables in several batches with a restart between them.
-
-Each gives the state of the lake once the stream has caught up.
-"""
+"""The streaming jobs, replayed over stored tables. Each gives the lake's state once it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,26 +6,30 @@ from skytally.plans.entities import with_flat_times
 from skytally.sources.lake import Lake
 from skytally.sources.tables import Tables
 from skytally.streaming import activity, flight_state, matching, sessions, zones
-from skytally.streaming.runner import replay
+from skytally.streaming.replay import replay
 
 
-def stream_ingest_details(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def stream_ingest_details(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Ingest detail responses as they arrive; each is stored, quarantined or failed, once."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    replay(zones.ingest_details, [tables["landed_details"]], lake)
+    replay(zones.ingest_details, [tables.inbox("landed_details")], lake)
     flight = ("id", "airline_iata", "destination_airport_iata", "scheduled_arrival")
     responses = with_flat_times(zones.response_statuses(lake))
     return responses.select("response_id", "run_ts", "status", *flight)
 
 
-def stream_clean_details(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def stream_clean_details(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Clean details as they arrive, and append each flight and run to the enhanced zone once."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    details = tables.inbox("flights_detailed", zones.CLEANING_INPUT)
     lookups = {"countries": tables["countries"], "prefixes": tables["registration_prefixes"]}
-    replay(zones.clean_details, [tables["flights_detailed"]], lake, **lookups)
-    continents = ("origin_continent", "destination_continent")
-    derived = ("aircraft_manufacturer", *continents, "estimated_flight_duration", "aircraft_country")
-    return lake.enhanced().read().select("id", "run_ts", *derived)
+    replay(zones.clean_details, [details], lake, **lookups)
+    flight = ("id", "run_ts", "aircraft_manufacturer", "origin_continent", "destination_continent")
+    return lake.enhanced().read().select(*flight, "estimated_flight_duration", "aircraft_country")
 
 
 def stream_airline_hourly_activity(
@@ -36,7 +37,8 @@ def stream_airline_hourly_activity(
 ) -> DataFrame:
     """Live hourly counts of each airline's flights and positions."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    replay(activity.count_hourly_activity, [tables["flights"]], lake, airlines=tables["airlines"])
+    positions = tables.inbox("flights", activity.HOURLY_ACTIVITY_INPUT)
+    replay(activity.count_hourly_activity, [positions], lake, airlines=tables["airlines"])
     return activity.hourly_activity(lake).read()
 
 
@@ -45,7 +47,7 @@ def stream_regional_leaders(
 ) -> DataFrame:
     """A live daily leaderboard of the top regional airline on each continent."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    details = tables["flights_detailed"]
+    details = tables.inbox("flights_detailed", activity.DAILY_LEADERS_INPUT)
     replay(activity.track_daily_leaders, [details], lake, countries=tables["countries"])
     return activity.daily_leaders(lake).read()
 
@@ -55,7 +57,7 @@ def stream_airport_imbalance(
 ) -> DataFrame:
     """Each airport's gap between outbound and inbound flights over a sliding three hours."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    replay(activity.watch_imbalance, [tables["flights"]], lake)
+    replay(activity.watch_imbalance, [tables.inbox("flights", activity.IMBALANCE_INPUT)], lake)
     return activity.sliding_imbalance(lake).read()
 
 
@@ -64,7 +66,8 @@ def stream_latest_positions(
 ) -> DataFrame:
     """Each flight's last known position, despite stale and repeated reports."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    replay(flight_state.track_positions, [tables["flights"]], lake)
+    positions = tables.inbox("flights", flight_state.LATEST_POSITIONS_INPUT)
+    replay(flight_state.track_positions, [positions], lake)
     return flight_state.latest_positions(lake).read()
 
 
@@ -73,7 +76,8 @@ def stream_takeoffs_landings(
 ) -> DataFrame:
     """Take-offs and landings, detected from changes of the on-ground flag."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    replay(flight_state.detect_runway_events, [tables["flights"]], lake)
+    positions = tables.inbox("flights", flight_state.RUNWAY_EVENTS_INPUT)
+    replay(flight_state.detect_runway_events, [positions], lake)
     return flight_state.runway_events(lake).read()
 
 
@@ -82,7 +86,9 @@ def stream_list_detail_match(
 ) -> DataFrame:
     """Each listing with the details that were fetched for it within half an hour."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    replay(matching.match_details, [tables["flights"], tables["flights_detailed"]], lake)
+    positions = tables.inbox("flights", matching.POSITIONS_INPUT)
+    details = tables.inbox("flights_detailed", matching.DETAILS_INPUT)
+    replay(matching.match_details, [positions, details], lake)
     return matching.listing_matches(lake)
 
 
@@ -91,5 +97,5 @@ def stream_tracking_sessions(
 ) -> DataFrame:
     """Each aircraft's position reports, grouped into sessions of continuous tracking."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    replay(sessions.track_sessions, [tables["flights"]], lake)
+    replay(sessions.track_sessions, [tables.inbox("flights", sessions.SESSIONS_INPUT)], lake)
     return sessions.tracking_sessions(lake).read()

@@ -8,18 +8,18 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Inbox:
-    """The files of `folder`, all with `schema`. A backlog is taken `files_per_batch` at a time."""
+    """The files under `path`, read with `schema`. A backlog is taken `files_per_batch` at a time."""
 
     spark: SparkSession
-    folder: str
+    path: str
     schema: StructType
     files_per_batch: int = 10_000
 
     def stream(self) -> DataFrame:
         """The rows of every file, once, as the files arrive."""
         reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Land `rows` as new files."""
-        rows.write.mode("append").parquet(self.folder)
+    def read(self) -> DataFrame:
+        """The rows that have arrived so far."""
+        return self.spark.read.schema(self.schema).parquet(self.path)

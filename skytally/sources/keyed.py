@@ -1,7 +1,6 @@
 """Tables with one current row per key, for jobs that merge changes into stored state.
 
-    <table>/version=00000001-full/part-….parquet
-    <table>/version=00000002-changes/part-….parquet
+    <table>/version=00000001-0/part-….parquet
 
 A merge writes only what changed, as a new version; readers take each key's newest row. A version
 counts once Spark has marked its folder with `_SUCCESS`, so a job that stops half-way leaves the
@@ -10,29 +9,39 @@ table as it was. Nothing is overwritten or deleted. A table has one writer at a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from skytally.operators.lookup import broadcast_if_small
+from skytally.operators.ranking import latest_per_key
 from skytally.runtime import empty_frame
-from skytally.schemas import TEXT, record
+from skytally.schemas import BOOLEAN, INT, record
 from skytally.sources.files import list_folder, partition_values
 
 
+class _Version(NamedTuple):
+    """A version replaces all earlier ones of a lower level. A plain merge has level 0."""
+
+    number: int
+    level: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with the columns of `schema`, unique in `key`, whose columns must not be null.
+    """A table with the columns of `schema`, unique in `key`.
 
-    Once `max_versions` have piled up, a merge folds them into one, which bounds a reader's work.
+    Whenever `fold_after` versions of one level have piled up, they are folded into one of the
+    next. Readers thus open few versions, and a row is rewritten only once per level.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    max_versions: int = 32
+    fold_after: int = 10
 
     def exists(self) -> bool:
         """Whether any version has been written to the end."""
@@ -47,57 +56,74 @@ class KeyedTable:
         versions = self._live_versions()
         if not versions:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(record(self.schema, removed=BooleanType(), version=TEXT))
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, versions))
+        rows = self._scan(versions)
         if matching is not None:
             rows = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
         if len(versions) > 1:
-            values = F.struct("removed", *(c for c in self.schema.names if c not in self.key))
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("newest"))
-            rows = newest.select(*self.key, "newest.*")
+            rows = latest_per_key(rows, self.key, ["written_in"])
         return rows.where(~F.col("removed")).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows.withColumn("removed", F.lit(False)), "full")
+        top_level = max((version.level for version in self._live_versions()), default=0)
+        self._write(_marked(rows, removed=False), top_level + 1)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, each in place of any stored row with its key."""
-        self._merge(rows.withColumn("removed", F.lit(False)))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert `rows`, each in place of any stored row with its key. Gives them as written."""
+        return self._merge(_marked(rows, removed=False)).select(*self.schema.names)
 
     def revise(self, stored: DataFrame, revised: DataFrame) -> None:
         """Put `revised` in place of `stored`, a part of the table, writing only the difference."""
-        both = stored.withColumn("removed", F.lit(True)).unionByName(
-            revised.withColumn("removed", F.lit(False))
+        both = _marked(stored, removed=True).unionByName(_marked(revised, removed=False))
+        values = [name for name in self.schema.names if name not in self.key]
+        # A row that is on both sides cancels out; of two with one key, the revised one stays.
+        differing = (
+            both.groupBy(*self.key, *values)
+            .agg(F.count("*").alias("sides"), F.min("removed").alias("removed"))
+            .where(F.col("sides") == 1)
         )
-        # A key's revised row sorts before its stored one; equal rows cancel out.
-        change = F.struct("removed", F.struct(*self.schema.names).alias("row"))
-        by_key = both.groupBy(*self.key).agg(F.min(change).alias("new"), F.max(change).alias("old"))
-        on_both_sides = F.col("new.removed") != F.col("old.removed")
-        unchanged = on_both_sides & (F.col("new.row") == F.col("old.row"))
-        self._merge(by_key.where(~unchanged).select("new.row.*", "new.removed"))
-
-    def _merge(self, changes: DataFrame) -> None:
-        self._write(changes, "changes")
-        if len(self._live_versions()) >= self.max_versions:
-            self.replace(self.read().repartitionByRange(*self.key))
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        taken = partition_values(self.spark, self.path, "version")
-        number = 1 + max((int(name.partition("-")[0]) for name in taken), default=0)
-        writer = rows.select(*self.schema.names, "removed").sortWithinPartitions(*self.key).write
+        self._merge(latest_per_key(differing, self.key, [~F.col("removed")]))
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        written = self._write(changes, level=0)
+        level = 0
+        while len(peers := self._live_at(level)) >= self.fold_after:
+            level += 1
+            folded = latest_per_key(self._scan(peers), self.key, ["written_in"])
+            self._write(folded.repartitionByRange(*self.key), level)
+        return self._scan([written])
+
+    def _write(self, rows: DataFrame, level: int) -> _Version:
+        number = 1 + max((version.number for version in self._all_versions()), default=0)
+        rows = rows.select(*self.schema.names, "removed", F.lit(number).alias("written_in"))
+        writer = rows.sortWithinPartitions(*self.key).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(f"{number:08d}-{kind}"))
-
-    def _live_versions(self) -> list[str]:
-        """The finished versions, from the newest back to the last full one."""
-        live = []
-        for version in reversed(partition_values(self.spark, self.path, "version")):
-            if "_SUCCESS" in list_folder(self.spark, self._folder(version)):
+        writer.parquet(self._folder(_Version(number, level)))
+        return _Version(number, level)
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(record(self.schema, removed=BOOLEAN, written_in=INT))
+        return reader.parquet(*map(self._folder, versions))
+
+    def _all_versions(self) -> list[_Version]:
+        names = partition_values(self.spark, self.path, "version")
+        return [_Version(*map(int, name.split("-"))) for name in names]
+
+    def _live_versions(self) -> list[_Version]:
+        """The finished versions that no later one replaces, newest first."""
+        live: list[_Version] = []
+        for version in reversed(self._all_versions()):
+            is_replaced = live and version.level < live[-1].level
+            if not is_replaced and "_SUCCESS" in list_folder(self.spark, self._folder(version)):
                 live.append(version)
-                if version.endswith("-full"):
-                    break
         return live
 
-    def _folder(self, version: str) -> str:
-        return f"{self.path}/version={version}"
+    def _live_at(self, level: int) -> list[_Version]:
+        return [version for version in self._live_versions() if version.level == level]
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/version={version.number:08d}-{version.level}"
+
+
+def _marked(rows: DataFrame, removed: bool) -> DataFrame:
+    return rows.withColumn("removed", F.lit(removed))

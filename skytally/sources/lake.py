@@ -56,6 +56,10 @@ class Lake:
         """A table that holds the present state of something and is kept up to date by merges."""
         return KeyedTable(self.spark, f"{self.root}/current/{name}", schema, key)
 
+    def state(self, job: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        """The table in which a streaming job remembers what it has seen."""
+        return KeyedTable(self.spark, f"{self.root}/streams/{job}/seen", schema, key)
+
     def checkpoint(self, job: str) -> str:
-        """Where a streaming job keeps its progress and state."""
-        return f"{self.root}/checkpoints/{job}"
+        """Where Spark keeps the progress of a streaming job."""
+        return f"{self.root}/streams/{job}/checkpoint"

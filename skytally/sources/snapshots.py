@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from skytally.functions.times import (
     month_stamp,
@@ -26,12 +26,10 @@ from skytally.functions.times import (
 )
 from skytally.operators.lookup import broadcast_if_small
 from skytally.runtime import empty_frame
-from skytally.schemas import LONG, RUN, TEXT, record
+from skytally.schemas import BOOLEAN, LONG, RUN, TEXT, record
 from skytally.sources.files import READ_OPTIONS, WRITE_OPTIONS, partition_values
 
-_CATALOGUE = record(
-    RUN, row_count=LONG, folder_per_run=BooleanType(), replaces_day=BooleanType(), load=TEXT
-)
+_CATALOGUE = record(RUN, row_count=LONG, folder_per_run=BOOLEAN, replaces_day=BOOLEAN, load=TEXT)
 
 
 @dataclass(frozen=True)

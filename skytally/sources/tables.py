@@ -1,15 +1,18 @@
 """The input tables: stored snapshots, landed feeds, directories and lookups."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skytally.schemas import INPUT_TABLES
+from skytally.sources.inbox import Inbox
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as `<name>.<file_format>`: `Tables(spark, path)["flights"]`."""
+    """A folder that holds each table as `<name>.parquet` or, as JSON lines, `<name>.json`."""
 
     spark: SparkSession
     folder: str
@@ -18,3 +21,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(INPUT_TABLES[name])
         return reader.option("mode", "FAILFAST").load(f"{self.folder}/{name}.{self.file_format}")
+
+    def inbox(self, name: str, columns: Sequence[str] | None = None) -> Inbox:
+        """A Parquet table, or some of its `columns`, as the source of a stream."""
+        schema = INPUT_TABLES[name]
+        chosen = StructType([schema[column] for column in columns or schema.names])
+        return Inbox(self.spark, f"{self.folder}/{name}.parquet", chosen)

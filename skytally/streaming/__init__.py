@@ -1 +1,10 @@
-"""Structured Streaming jobs that keep tables of the lake up to date."""
+"""Structured Streaming jobs that keep tables of the lake up to date.
+
+Runs reach us days late and none may be lost, so no job sets a watermark. What a job must remember
+for good it keeps in the lake, where old periods cost nothing until a late row reopens them; Spark's
+state store holds only what grows with flights rather than with rows.
+
+A job takes its input streams and a lake, and gives its running query. Without an `interval` it
+works off what has arrived and stops; started again, it goes on from its checkpoint. Every sink is
+idempotent, so a batch that Spark repeats after a failure changes nothing.
+"""

@@ -1,121 +1,99 @@
-"""Live, exact counts of distinct flights per period, kept in tables of the lake.
-
-Each job drops what it has seen before, counts the rest, and merges only the counts that changed.
-See `runner.with_period` for `max_lateness`.
-"""
-
-from datetime import timedelta
+"""Live, exact counts of distinct flights per period of time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
 from skytally.functions.text import is_known
-from skytally.functions.times import DAY, HOUR, epoch_seconds, floor_to
+from skytally.functions.times import DAY, HOUR
 from skytally.operators.lookup import look_up
-from skytally.plans.cleaning import complete_rows, with_continents
-from skytally.plans.entities import airline_names, departures_and_arrivals, movements
+from skytally.operators.ranking import count_by
+from skytally.plans.cleaning import (
+    COUNTRY_NAME_COLUMNS,
+    REQUIRED_COLUMNS,
+    complete_rows,
+    with_continents,
+)
+from skytally.plans.entities import ROUTE, airline_names, departures_and_arrivals, movements
 from skytally.plans.results import leading_airlines, regional_flights
-from skytally.schemas import LONG, TEXT, TIMESTAMP, record
+from skytally.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 from skytally.sources.keyed import KeyedTable
 from skytally.sources.lake import Lake
-from skytally.streaming.runner import period_start, start, with_period
+from skytally.streaming.runner import Windows, start_windowed
 
-IMBALANCE_HOURS = 3
+HOURLY_ACTIVITY_INPUT = ("id", "run_ts", "airline_iata")
+DAILY_LEADERS_INPUT = ("id", "run_ts", *REQUIRED_COLUMNS, *COUNTRY_NAME_COLUMNS)
+IMBALANCE_INPUT = ("id", "run_ts", *ROUTE)
 
 
 def hourly_activity(lake: Lake) -> KeyedTable:
     """Each airline's distinct flights and positions per clock hour."""
-    schema = record(hour_start=TIMESTAMP, airline_iata=TEXT, name=TEXT, flights=LONG, positions=LONG)
-    return lake.current("Airline_hourly_activity", schema, ["hour_start", "airline_iata"])
+    key = record(hour_start=TIMESTAMP, airline_iata=TEXT)
+    schema = record(key, name=TEXT, flights=LONG, positions=LONG)
+    return lake.current("Airline_hourly_activity", schema, key.names)
 
 
 def count_hourly_activity(
-    positions: DataFrame,
-    airlines: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    max_lateness: timedelta | None = None,
+    positions: DataFrame, airlines: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `hourly_activity` up to date."""
-    hour = floor_to(epoch_seconds("run_ts"), HOUR)
-    # A row leaves two marks, one for its position and a null one for its flight, so that a single
-    # pass of deduplication serves both counts.
-    marks = F.explode(F.array("run_ts", F.lit(None))).alias("mark")
-    counts = (
-        with_period(positions.where(is_known("airline_iata")), hour, HOUR, max_lateness)
-        .select("period", "airline_iata", "id", marks)
-        .dropDuplicates()
-        .groupBy("period", "airline_iata")
-        .agg(F.count_if(F.col("mark").isNull()).alias("flights"), F.count("mark").alias("positions"))
-        .withColumn("hour_start", period_start())
-    )
 
-    def store(changed: DataFrame) -> None:
-        hourly_activity(lake).upsert(look_up(changed, airline_names(airlines), "airline_iata"))
+    def refresh(listings: DataFrame) -> None:
+        by_hour = listings.groupBy(F.col("window_start").alias("hour_start"), "airline_iata")
+        counts = by_hour.agg(F.count_distinct("id").alias("flights"), F.count("*").alias("positions"))
+        hourly_activity(lake).upsert(look_up(counts, airline_names(airlines), "airline_iata"))
 
-    return start(counts, store, lake.checkpoint("count_hourly_activity"), interval)
+    hours = Windows(HOUR)
+    commercial = positions.where(is_known("airline_iata"))
+    facts = commercial.select(hours.step_of_run(), "airline_iata", "id", "run_ts")
+    return start_windowed(facts, hours, refresh, lake, "count_hourly_activity", interval)
 
 
 def daily_leaders(lake: Lake) -> KeyedTable:
     """The airline with the most distinct regional flights per day and continent."""
-    schema = record(
-        snapshot_date=DateType(), origin_continent=TEXT, airline_iata=TEXT, number_of_flights=LONG
-    )
-    return lake.current("Regional_leaders", schema, ["snapshot_date", "origin_continent"])
+    key = record(snapshot_date=DATE, origin_continent=TEXT)
+    schema = record(key, airline_iata=TEXT, number_of_flights=LONG)
+    return lake.current("Regional_leaders", schema, key.names)
 
 
 def track_daily_leaders(
-    details: DataFrame,
-    countries: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    max_lateness: timedelta | None = None,
+    details: DataFrame, countries: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_leaders` up to date."""
     board = daily_leaders(lake)
-    regional = regional_flights(with_continents(complete_rows(details), countries))
-    counts = (
-        with_period(regional, floor_to(epoch_seconds("run_ts"), DAY), DAY, max_lateness)
-        .select("period", "origin_continent", "airline_iata", "id")
-        .dropDuplicates()
-        .groupBy("period", "origin_continent", "airline_iata")
-        .agg(F.count("*").alias("number_of_flights"))
-        .withColumn("snapshot_date", F.to_date(period_start()))
-        .drop("period")
-    )
 
-    def store(changed: DataFrame) -> None:
-        # Counts only grow, so the new leader is the old one or an airline whose count just changed.
-        board.replace(leading_airlines(changed.unionByName(board.read()), board.key))
+    def refresh(flights: DataFrame) -> None:
+        dated = flights.withColumn("snapshot_date", F.to_date("window_start"))
+        counts = count_by(dated, [*board.key, "airline_iata"], "number_of_flights")
+        board.upsert(leading_airlines(counts, board.key))
 
-    return start(counts, store, lake.checkpoint("track_daily_leaders"), interval)
+    days = Windows(DAY)
+    regional = regional_flights(with_continents(complete_rows(details), countries))
+    facts = regional.select(days.step_of_run(), "origin_continent", "airline_iata", "id")
+    return start_windowed(facts, days, refresh, lake, "track_daily_leaders", interval)
 
 
 def sliding_imbalance(lake: Lake) -> KeyedTable:
-    """Each airport's distinct outbound and inbound flights in the three hours from every full hour."""
-    schema = record(window_start=TIMESTAMP, airport=TEXT, departures=LONG, arrivals=LONG, diff=LONG)
-    return lake.current("Airport_imbalance", schema, ["window_start", "airport"])
+    """Each airport's distinct outbound and inbound flights in the three hours from each full hour."""
+    key = record(window_start=TIMESTAMP, airport=TEXT)
+    schema = record(key, departures=LONG, arrivals=LONG, diff=LONG)
+    return lake.current("Airport_imbalance", schema, key.names)
 
 
-def watch_imbalance(
-    positions: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    max_lateness: timedelta | None = None,
-) -> StreamingQuery:
+def watch_imbalance(positions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep `sliding_imbalance` up to date."""
-    hour = floor_to(epoch_seconds("run_ts"), HOUR)
-    starts = F.explode(F.array(*(hour - back * HOUR for back in range(IMBALANCE_HOURS))))
-    in_windows = movements(positions).where(is_known("airport")).withColumn("start", starts)
-    counts = (
-        with_period(in_windows, F.col("start"), IMBALANCE_HOURS * HOUR, max_lateness)
-        .select("period", "airport", "is_departure", "id")
-        .dropDuplicates()
-        .groupBy("period", "airport")
-        .agg(*departures_and_arrivals())
-        .withColumn("window_start", period_start())
-        .withColumn("diff", F.abs(F.col("departures") - F.col("arrivals")))
-    )
-    return start(counts, sliding_imbalance(lake).upsert, lake.checkpoint("watch_imbalance"), interval)
+
+    def refresh(flights: DataFrame) -> None:
+        sliding_imbalance(lake).upsert(
+            movements(flights)
+            .where(is_known("airport"))
+            .select("window_start", "airport", "is_departure", "id")
+            .distinct()
+            .groupBy("window_start", "airport")
+            .agg(*departures_and_arrivals())
+            .withColumn("diff", F.abs(F.col("departures") - F.col("arrivals")))
+        )
+
+    three_hours = Windows(HOUR, steps=3)
+    facts = positions.select(three_hours.step_of_run(), "id", *ROUTE)
+    return start_windowed(facts, three_hours, refresh, lake, "watch_imbalance", interval)

@@ -1,4 +1,4 @@
-"""What the live list says about each flight as it goes: where it is, and when it took off or landed."""
+"""What the live list says about each flight: where it is, and when it took off or landed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,34 +6,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.ordered import with_previous
 from skytally.operators.ranking import latest_per_key
-from skytally.plans.entities import is_fix
-from skytally.runtime import materialize
+from skytally.plans.entities import ROUTE, is_fix
 from skytally.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from skytally.sources.keyed import KeyedTable
 from skytally.sources.lake import Lake
 from skytally.streaming.runner import start
 
+_FIX = record(
+    id=TEXT,
+    position_time=LONG,
+    run_ts=TIMESTAMP,
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+    altitude=INT,
+    on_ground=INT,
+)
+
+LATEST_POSITIONS_INPUT = tuple(_FIX.names)
+RUNWAY_EVENTS_INPUT = ("id", "run_ts", "on_ground", *ROUTE)
+
 
 def latest_positions(lake: Lake) -> KeyedTable:
     """Each flight's most recently measured position."""
-    schema = record(
-        id=TEXT,
-        position_time=LONG,
-        run_ts=TIMESTAMP,
-        latitude=DOUBLE,
-        longitude=DOUBLE,
-        altitude=INT,
-        on_ground=INT,
-    )
-    return lake.current("Latest_positions", schema, ["id"])
+    return lake.current("Latest_positions", _FIX, ["id"])
 
 
 def track_positions(positions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep `latest_positions` up to date. A stale position in a later run replaces nothing."""
-    table = latest_positions(lake)
-    fixes = positions.where(is_fix()).select(*table.schema.names)
+    fixes = positions.where(is_fix()).select(*_FIX.names)
     latest = latest_per_key(fixes, ["id"], ["position_time", "run_ts"])
-    return start(latest, table.upsert, lake.checkpoint("track_positions"), interval)
+    return start(latest, latest_positions(lake).upsert, lake, "track_positions", interval)
 
 
 def runway_events(lake: Lake) -> KeyedTable:
@@ -47,24 +49,23 @@ def detect_runway_events(
 ) -> StreamingQuery:
     """Keep `runway_events` up to date.
 
-    A late listing can move or undo an event, so the job remembers every listing's flag in a table
-    and revises the events of just those flights that a batch mentions.
+    A late listing can move or undo an event, so the job remembers the flag of every listing and
+    revises the events of just those flights that a batch mentions.
     """
-    schema = record(id=TEXT, run_ts=TIMESTAMP, on_ground=INT, airport=TEXT)
-    flags, events = lake.current("Ground_flags", schema, ["id", "run_ts"]), runway_events(lake)
+    job, on_ground, events = "detect_runway_events", F.col("on_ground"), runway_events(lake)
+    origin, destination = map(F.col, ROUTE)
+    airport = F.when(on_ground == 1, destination).otherwise(origin).alias("airport")
+    listings = positions.where(on_ground.isin(0, 1)).select("id", "run_ts", on_ground, airport)
+    flags = lake.state(job, listings.schema, ["id", "run_ts"])
 
-    def store(batch: DataFrame) -> None:
-        flags.upsert(batch.distinct())
-        flights = materialize(batch.select("id").distinct())
+    def revise(batch: DataFrame) -> None:
+        flights = flags.upsert(batch.distinct()).select("id")
         # The feed issues ids in ascending order, so their range skips the files of older flights.
         in_range = F.col("id").between(*flights.agg(F.min("id"), F.max("id")).first())
-        history = flags.read(flights).where(in_range)
-        events.revise(events.read(flights).where(in_range), _flag_changes(history))
+        stored, history = (table.read(flights.distinct()).where(in_range) for table in (events, flags))
+        events.revise(stored, _flag_changes(history))
 
-    on_ground = F.col("on_ground")
-    airport = F.when(on_ground == 1, F.col("destination_airport_iata")).otherwise(F.col("origin_airport_iata"))
-    listings = positions.where(on_ground.isin(0, 1)).withColumn("airport", airport).select(*schema.names)
-    return start(listings, store, lake.checkpoint("detect_runway_events"), interval)
+    return start(listings, revise, lake, job, interval)
 
 
 def _flag_changes(flags: DataFrame) -> DataFrame:

@@ -1,25 +1,25 @@
 """Joining the live list to the detail stream, to see which listings soon got their details.
 
 Spark's outer join of two streams needs a watermark, so it drops late rows and holds back unmatched
-ones. Instead, both streams feed one aggregation per flight and half hour. Its stored result is the
-complete outer join after every batch, and a late row simply revises its half hour.
+ones. Here the stored result is the complete outer join after every batch, and a late row on either
+side revises the half hours that it concerns.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from skytally.functions.times import epoch_seconds, floor_to
 from skytally.schemas import TEXT, TIMESTAMP, record
 from skytally.sources.keyed import KeyedTable
 from skytally.sources.lake import Lake
-from skytally.streaming.runner import start, with_period
+from skytally.streaming.runner import Windows, start_windowed
 
 MATCH_SECONDS = 1800
 
+POSITIONS_INPUT = ("id", "run_ts")
+DETAILS_INPUT = ("id", "run_ts", "aircraft_model")
+
 
 def listing_matches(lake: Lake) -> DataFrame:
     """A row per listing and matching detail fetch; one with nulls for a listing that has none."""
@@ -27,32 +27,36 @@ def listing_matches(lake: Lake) -> DataFrame:
 
 
 def match_details(
-    positions: DataFrame,
-    details: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    max_lateness: timedelta | None = None,
+    positions: DataFrame, details: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `listing_matches` up to date. See `runner.with_period` for `max_lateness`."""
-    slot = floor_to(epoch_seconds("run_ts"), MATCH_SECONDS)
-    fetch = F.struct(F.col("run_ts").alias("detail_run_ts"), "aircraft_model").alias("fetch")
-    listed = positions.select("id", slot.alias("slot"), F.col("run_ts").alias("listing"))
-    fetched = details.select("id", F.explode(F.array(slot, slot - MATCH_SECONDS)).alias("slot"), fetch)
-    both = listed.unionByName(fetched, allowMissingColumns=True)
-
-    def follows_listing(candidate: Column) -> Column:
-        deadline = F.col("run_ts") + F.make_dt_interval(secs=F.lit(MATCH_SECONDS))
-        return candidate["detail_run_ts"].between(F.col("run_ts"), deadline)
-
-    # The sets drop repeats, so each holds at most one entry for every run within an hour.
-    listings = (
-        with_period(both, F.col("slot"), 2 * MATCH_SECONDS, max_lateness)
-        .groupBy("period", "id")
-        .agg(F.collect_set("listing").alias("listings"), F.collect_set("fetch").alias("fetches"))
-        .withColumn("run_ts", F.explode("listings"))
-        .select("id", "run_ts", F.filter("fetches", follows_listing).alias("matches"))
+    """Keep `listing_matches` up to date."""
+
+    def refresh(rows: DataFrame) -> None:
+        _listings(lake).upsert(_match(rows))
+
+    hours = Windows(MATCH_SECONDS, steps=2)
+    listed = positions.select(*POSITIONS_INPUT, F.lit(False).alias("is_fetch"))
+    fetched = details.select(*DETAILS_INPUT, F.lit(True).alias("is_fetch"))
+    facts = listed.unionByName(fetched, allowMissingColumns=True).select(hours.step_of_run(), "*")
+    return start_windowed(facts, hours, refresh, lake, "match_details", interval)
+
+
+def _match(rows: DataFrame) -> DataFrame:
+    """Match the listings of each window's first half with the fetches of the whole window.
+
+    A flight has one fetch per run at most, so a listing has as many matches as half an hour has runs.
+    """
+    half_hour = F.make_dt_interval(secs=F.lit(MATCH_SECONDS))
+    run, is_fetch = F.col("run_ts"), F.col("is_fetch")
+    listings = rows.where(~is_fetch & (run < F.col("window_start") + half_hour))
+    fetch = F.struct(run.alias("detail_run_ts"), "aircraft_model")
+    fetches = rows.where(is_fetch).select("id", "window_start", fetch.alias("fetch"))
+    match = F.when(F.col("fetch.detail_run_ts").between(run, run + half_hour), F.col("fetch"))
+    return (
+        listings.join(fetches, ["id", "window_start"], "left")
+        .groupBy("id", "window_start", "run_ts")
+        .agg(F.collect_list(match).alias("matches"))
     )
-    return start(listings, _listings(lake).upsert, lake.checkpoint("match_details"), interval)
 
 
 def _listings(lake: Lake) -> KeyedTable:

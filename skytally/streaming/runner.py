@@ -1,20 +1,14 @@
-"""Starting streaming jobs, and replaying stored tables through them.
+"""Starting a streaming job, and the pattern that the jobs over periods of time share."""
 
-A job takes its input streams and a lake, and gives its running query. Without an `interval` it
-works off what has arrived and stops; started again, it goes on from its checkpoint. Every sink is
-idempotent, so a batch that Spark replays after a failure changes nothing.
-"""
-
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import timedelta
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import epoch_seconds, from_epoch_seconds
-from skytally.sources.inbox import Inbox
+from skytally.functions.times import epoch_seconds, floor_to, from_epoch_seconds
 from skytally.sources.lake import Lake
 
 # State lives on executor disks rather than heaps, and each batch uploads only what it changed.
@@ -26,62 +20,66 @@ _STATE_STORE = {
 }
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Windows over `run_ts` that start every `step` seconds and last `steps` steps."""
+
+    step: int
+    steps: int = 1
+
+    def step_of_run(self) -> Column:
+        """The column `step`: the first second of the step that holds a row's run."""
+        return floor_to(epoch_seconds("run_ts"), self.step).alias("step")
+
+    def offsets(self) -> range:
+        """How many seconds after the start of a window each of its steps begins."""
+        return range(0, self.steps * self.step, self.step)
+
+
 def start(
-    updates: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, interval: str | None
+    updates: DataFrame,
+    apply: Callable[[DataFrame], object],
+    lake: Lake,
+    job: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Hand the new or changed rows of each batch to `apply`, every `interval` if there is one."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     with _defaults(updates.sparkSession, _STATE_STORE):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", lake.checkpoint(job)).trigger(**trigger).start()
 
 
-def with_period(
-    stream: DataFrame, first_second: Column, length: int, max_lateness: timedelta | None
-) -> DataFrame:
-    """Add the event-time column `period`, for periods of `length` seconds.
-
-    Without `max_lateness`, state is kept for good and no row is ever too late. With it, a period's
-    state is dropped that long after its end, and so are any rows that still come for it.
-    """
-    periods = stream.withColumn("period", F.timestamp_seconds(first_second))
-    if max_lateness is None:
-        return periods
-    return periods.withWatermark("period", f"{length + int(max_lateness.total_seconds())} seconds")
-
-
-def period_start() -> Column:
-    """The start of a row's `period` as a UTC `timestamp_ntz`."""
-    return from_epoch_seconds(F.unix_seconds("period"))
-
-
-def replay(
-    job: Callable[..., StreamingQuery],
-    tables: Sequence[DataFrame],
+def start_windowed(
+    facts: DataFrame,
+    windows: Windows,
+    refresh: Callable[[DataFrame], object],
     lake: Lake,
-    deliveries: int = 3,
-    **lookups: DataFrame,
-) -> None:
-    """Feed stored `tables` to a streaming job in the order of their runs, to build up its state.
+    job: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Remember a stream of `facts`, and `refresh` the windows that each batch adds to.
 
-    The rows land unchanged in about equal `deliveries`, and the job is started anew for each.
+    A fact has a `step`, from `windows.step_of_run`. `refresh` gets every distinct fact so far of
+    each such window, with its `window_start`. Other windows are not read.
     """
-    inboxes = [
-        Inbox(lake.spark, f"{lake.root}/landing/{job.__name__}/{index}", table.schema)
-        for index, table in enumerate(tables)
-    ]
-    for is_due in _spans_of_runs(tables[0], deliveries):
-        for inbox, table in zip(inboxes, tables):
-            inbox.deliver(table.where(is_due))
-        job(*(inbox.stream() for inbox in inboxes), lake=lake, **lookups).awaitTermination()
-
-
-def _spans_of_runs(table: DataFrame, count: int) -> list[Column]:
-    """Filters on `run_ts` that follow one another and together pass every row exactly once."""
-    seconds = table.select(epoch_seconds("run_ts").alias("seconds"))
-    cuts = seconds.approxQuantile("seconds", [part / count for part in range(1, count)], 0.01)
-    passed = [F.col("run_ts") > from_epoch_seconds(F.lit(int(cut))) for cut in sorted(set(cuts))]
-    return [after & ~beyond for after, beyond in zip([F.lit(True), *passed], [*passed, F.lit(False)])]
+    key = ["step", *facts.drop("step").columns]
+    remembered = lake.state(job, facts.schema, key)
+    step, offsets = F.col("step"), windows.offsets()
+
+    def apply(batch: DataFrame) -> None:
+        touched = remembered.upsert(batch.distinct()).agg(F.collect_set(step)).first()[0]
+        starts = {second - offset for second in touched for offset in offsets}
+        needed = {second + offset for second in starts for offset in offsets}
+        refresh(
+            remembered.read()
+            .where(step.isin(needed))
+            .withColumn("window_start", F.explode(F.array(*(step - offset for offset in offsets))))
+            .where(F.col("window_start").isin(starts))
+            .withColumn("window_start", from_epoch_seconds("window_start"))
+        )
+
+    return start(facts, apply, lake, job, interval)
 
 
 @contextmanager

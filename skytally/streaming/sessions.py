@@ -1,8 +1,7 @@
-"""Sessions of continuous tracking per aircraft, which a report can extend or join however late it is.
+"""Sessions of continuous tracking per aircraft, which a report can extend or join however late.
 
-The stream condenses reports into *fragments*: one per aircraft, flight and slot of time. A slot is
-as long as the gap that ends a session, so a fragment always lies within one session. Each batch
-then rebuilds an aircraft's sessions from the first one that its new fragments can touch.
+The job remembers every report, in time order. Each batch rebuilds the sessions of the aircraft that
+it mentions, from the first session that its reports can touch; older ones are not read.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,60 +10,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.text import is_known
 from skytally.functions.times import floor_to
-from skytally.operators.lookup import broadcast_if_small, look_up
+from skytally.operators.lookup import broadcast_if_small
 from skytally.runtime import materialize
 from skytally.schemas import LONG, TEXT, record
 from skytally.sources.keyed import KeyedTable
 from skytally.sources.lake import Lake
 from skytally.streaming.runner import start
 
+# A longer silence than this ends a session.
 GAP_SECONDS = 2700
 
+SESSIONS_INPUT = ("id", "run_ts", "registration", "position_time")
+
+_SESSION = record(
+    registration=TEXT, session_start=LONG, session_end=LONG, reports=LONG, flights=LONG
+)
+
 
 def tracking_sessions(lake: Lake) -> KeyedTable:
     """Each aircraft's sessions so far, open ones included."""
-    schema = record(registration=TEXT, session_start=LONG, session_end=LONG, reports=LONG, flights=LONG)
-    return lake.current("Tracking_sessions", schema, ["session_end", "registration"])
+    return lake.current("Tracking_sessions", _SESSION, ["session_end", "registration"])
 
 
 def track_sessions(positions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep `tracking_sessions` up to date."""
-    schema = record(slot=LONG, registration=TEXT, id=TEXT, first=LONG, last=LONG, reports=LONG)
-    fragments = lake.current("Tracking_fragments", schema, ["slot", "registration", "id"])
-    sessions = tracking_sessions(lake)
-    changes = (
-        positions.where(is_known("registration") & F.col("position_time").isNotNull())
-        .select("id", "run_ts", "registration", "position_time")
-        .dropDuplicates(["id", "run_ts"])
-        .groupBy(floor_to("position_time", GAP_SECONDS).alias("slot"), "registration", "id")
-        .agg(
-            F.min("position_time").alias("first"),
-            F.max("position_time").alias("last"),
-            F.count("*").alias("reports"),
-        )
-    )
+    job, time, sessions = "track_sessions", F.col("position_time"), tracking_sessions(lake)
+    usable = positions.where(is_known("registration") & time.isNotNull()).select(*SESSIONS_INPUT)
+    reports = lake.state(job, usable.schema, ["position_time", "registration", "id", "run_ts"])
 
-    def store(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        earliest = changed.agg(F.min("first")).first()[0]
+    def revise(batch: DataFrame) -> None:
+        arrived = reports.upsert(batch.distinct())
+        earliest = arrived.agg(F.min(time)).first()[0]
         if earliest is None:
             return
-        fragments.upsert(changed)
         recent = sessions.read().where(F.col("session_end") >= earliest - GAP_SECONDS)
-        horizons = materialize(_horizons(changed, recent))
-        first_slot = horizons.agg(floor_to(F.min("horizon"), GAP_SECONDS)).first()[0]
-        pieces = fragments.read().where(F.col("slot") >= first_slot)
+        horizons = materialize(_horizons(arrived, recent))
+        since = reports.read().where(time >= horizons.agg(F.min("horizon")).first()[0])
         sessions.revise(
             _from_horizon(recent, horizons, "session_start"),
-            _stitch(_from_horizon(pieces, horizons, "first")),
+            _sessionize(_from_horizon(since, horizons, "position_time")),
         )
 
-    return start(changes, store, lake.checkpoint("track_sessions"), interval)
+    return start(usable, revise, lake, job, interval)
 
 
-def _horizons(changed: DataFrame, sessions: DataFrame) -> DataFrame:
-    """For each aircraft with changed fragments, the moment before which its sessions stay as they are."""
-    earliest = changed.groupBy("registration").agg(F.min("first").alias("first"))
+def _horizons(reports: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For each aircraft with new `reports`, the moment before which its sessions stay as they are."""
+    earliest = reports.groupBy("registration").agg(F.min("position_time").alias("first"))
     is_reached = F.col("session_end") >= F.col("first") - GAP_SECONDS
     begins = F.least("first", F.when(is_reached, F.col("session_start")))
     with_sessions = earliest.join(sessions, "registration", "left")
@@ -76,20 +68,27 @@ def _from_horizon(rows: DataFrame, horizons: DataFrame, time: str) -> DataFrame:
     return bounded.where(F.col(time) >= F.col("horizon")).drop("horizon")
 
 
-def _stitch(fragments: DataFrame) -> DataFrame:
-    """Join fragments into sessions. The window sees one row per slot, however busy the aircraft is."""
-    slot = ["registration", "slot"]
-    slots = fragments.groupBy(*slot).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _sessionize(reports: DataFrame) -> DataFrame:
+    """Group reports into sessions without ever sorting all the reports of one aircraft.
+
+    No session can end within a slot of time as long as the gap, so it is enough to chain slots.
+    """
+    slot, time = ["registration", "slot"], "position_time"
+    reports = reports.withColumn("slot", floor_to(time, GAP_SECONDS))
     in_order = Window.partitionBy("registration").orderBy("slot")
     continues = F.lag("last").over(in_order) >= F.col("first") - GAP_SECONDS
-    starts = slots.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-    starts = starts.select(*slot, F.max("opens_at").over(in_order).alias("session_start"))
+    starts = (
+        reports.groupBy(*slot)
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
+        .select(*slot, F.max("opens_at").over(in_order).alias("session_start"))
+    )
     return (
-        look_up(fragments, starts, slot)
+        reports.join(starts, slot)
         .groupBy("registration", "session_start")
         .agg(
-            F.max("last").alias("session_end"),
-            F.sum("reports").alias("reports"),
+            F.max(time).alias("session_end"),
+            F.count("*").alias("reports"),
             F.count_distinct("id").alias("flights"),
         )
     )

@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.plans.cleaning import clean
 from skytally.plans.ingest import DETAIL_FEED, ingest, quarantine, succeeded, successful_responses
 from skytally.runtime import concurrently
-from skytally.schemas import INT, LONG, TEXT, record
+from skytally.schemas import DETAIL, INT, LONG, TEXT, record
 from skytally.sources.lake import DETAILS, Lake
 from skytally.sources.snapshots import SnapshotTable
 from skytally.streaming.runner import start
 
+CLEANING_INPUT = ("run_ts", *(name for name in DETAIL.names if name != "trail"))
+
 
 def failed_requests(lake: Lake) -> SnapshotTable:
     """The attempts to fetch details that got no answer."""
@@ -39,7 +41,7 @@ def ingest_details(responses: DataFrame, lake: Lake, interval: str | None = None
             ],
         )
 
-    return start(responses, store, lake.checkpoint("ingest_details"), interval)
+    return start(responses, store, lake, "ingest_details", interval)
 
 
 def response_statuses(lake: Lake) -> DataFrame:
@@ -64,4 +66,4 @@ def clean_details(
     def store(cleaned: DataFrame) -> None:
         lake.enhanced().append_rows(cleaned.dropDuplicates(["id", "run_ts"]), key=["id"])
 
-    return start(clean(details, countries, prefixes), store, lake.checkpoint("clean_details"), interval)
+    return start(clean(details, countries, prefixes), store, lake, "clean_details", interval)
