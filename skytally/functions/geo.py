@@ -82,7 +82,7 @@ def travel(start: Point, heading: Column, km: Column) -> Point:
 
 
 def along_and_across_km(start: Point, end: Point, point: Point) -> tuple[Column, Column]:
-    """How far `point` lies along the great circle from `start` to `end`, and how far to its right."""
+    """How far `point` lies along the great circle from `start` to `end`, and to its right."""
     arc = distance_km(start, point) / EARTH_RADIUS_KM
     angle = bearing(start, point) - bearing(start, end)
     along = F.atan2(F.sin(arc) * F.cos(angle), F.cos(arc))

@@ -2,14 +2,14 @@
 
 `from_json` alone is not enough for the landed feeds. It ignores whatever follows the first value,
 lets one mistyped value spoil its neighbours, and, when asked for text, respells numbers (`0.0005`
-becomes `5.0E-4`) and forgets whether they were quoted. So before a body is parsed, each string and
-number in it is rewritten as a tagged string. Every value then comes out as a *token*, whose first
-character tells its JSON type:
+becomes `5.0E-4`) and forgets whether they were quoted. So before a body is parsed, its numbers are
+quoted and tagged, and so are the few strings that could pass for something else. Every value then
+comes out as a *token*, a text that tells its JSON type:
 
-    JSON     "abc"    1.50     true    [1,"a"]        {"k":1}        null
-    token    ~abc     1.50~    true    ["1~","~a"]    {"~k":"1~"}    SQL null
+    JSON     "abc"    "true"    true    1.50     [1,"a"]       {"k":1}       null
+    token    abc      ~true     true    1.50~    ["1~","a"]    {"k":"1~"}    SQL null
 
-`parse_object` and `parse_members` make tokens; `type_of`, `as_text` and `decode` read them.
+`parse_object` and `parse_members` make tokens; `type_of`, `as_string` and `decode` read them.
 """
 
 from collections.abc import Callable
@@ -28,36 +28,46 @@ from pyspark.sql.types import (
 )
 
 from skytally.functions.text import parse_decimal, parse_integer
-from skytally.schemas import BOOLEAN, TEXT, record
+from skytally.schemas import TEXT, record
 
 _TAG = "~"
-_STRING = r'(?<!\\)"((?:[^"\\]++|\\.)*+)"'
-_NUMBER = r"(?<=[\s:,\[])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_KEY = rf'"{_CONTENT}"\s*+:'
+_PLAIN_STRING = rf'"(?![{{\[]|true"|false")[^"\\{_TAG}]*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
+# Everything up to the next value that needs a tag, and then that number or string.
+_NEXT_TO_TAG = rf'\G((?:[^"\d-]++|{_PLAIN_STRING}|{_KEY})*+)(?:({_NUMBER})|"({_CONTENT})")'
+# A key, a number or a string inside a container's token, captured without its tag.
+_UNTAGGED = rf'({_KEY})|"([-+.\deE]++){_TAG}"|("){_TAG}?({_CONTENT}")'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(body: Column, schema: StructType) -> Column:
     """A struct with the token of each field of `schema`; null unless `body` is one JSON object."""
-    return _parse_whole(body, _tokens(schema, _TAG)).cast(_tokens(schema))
+    return _parse_whole(body, _tokens(schema), schema.names[0])
 
 
 def parse_members(body: Column) -> Column:
     """A map from every top-level key to its token; null unless `body` is one JSON object."""
 
     def last_of_each_key(members: Column) -> Column:
-        keys, entries = F.map_keys(members), F.map_entries(members)
+        keys = F.map_keys(members)
         last_only = F.filter(
-            entries, lambda entry, i: F.array_position(F.reverse(keys), entry.key) == F.size(keys) - i
+            F.map_entries(members),
+            lambda entry, i: F.array_position(F.reverse(keys), entry.key) == F.size(keys) - i,
         )
         repeats = F.size(F.array_distinct(keys)) < F.size(keys)
         return F.when(repeats, F.map_from_entries(last_only)).otherwise(members)
 
-    members = _let(_parse_whole(body, MapType(TEXT, TEXT)), last_of_each_key)
-    return F.transform_keys(members, lambda key, _: as_string(key))
+    return _let(_parse_whole(body, MapType(TEXT, TEXT), "end"), last_of_each_key)
+
+
+def columns_from(tokens: Column, read: Callable[[Column], list[Column]]) -> Column:
+    """The named columns that `read` makes of parsed `tokens`, for use in a `select`.
+
+    Behind a generator, the optimizer cannot copy the parse into every column and filter above it.
+    """
+    return F.inline(F.transform(F.array(tokens), lambda parsed: F.struct(*read(parsed))))
 
 
 def type_of(token: Column) -> Column:
@@ -67,38 +77,33 @@ def type_of(token: Column) -> Column:
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
-        .when(token.rlike("[.eE]"), "float")
-        .when(token.isNotNull(), "integer")
+        .when(token.endswith(_TAG), F.when(token.rlike("[.eE]"), "float").otherwise("integer"))
+        .when(token.isNotNull(), "string")
     )
 
 
 def as_string(token: Column) -> Column:
     """The content of a JSON string; null for a value of any other type."""
-    return F.when(token.startswith(_TAG), F.substr(token, F.lit(2)))
-
-
-def as_text(token: Column) -> Column:
-    """A string's content, or any other value's JSON with numbers as written and no white space."""
-    numbers_restored = F.regexp_replace(token, rf'(?<!\\)"([-+.\deE]++){_TAG}"', "$1")
-    container = F.regexp_replace(numbers_restored, rf'(?<!\\)"{_TAG}', '"')
-    other = F.when(token.endswith(_TAG), F.substring_index(token, _TAG, 1)).otherwise(container)
-    return F.coalesce(as_string(token), other)
+    return F.when(type_of(token) == "string", _scalar_text(token))
 
 
 def decode(token: Column, data_type: DataType) -> Column:
     """A token as `data_type`. What does not fit becomes null, and nothing around it is lost.
 
-    Text takes any value, and numbers may be quoted.
+    Numbers may be quoted. Text takes a string's content, or any other value's JSON with numbers
+    as written and no white space.
     """
     match data_type:
         case StringType():
-            return as_text(token)
+            is_container = token.startswith("{") | token.startswith("[")
+            container = F.regexp_replace(token, _UNTAGGED, "$1$2$3$4")
+            return F.when(is_container, container).otherwise(_scalar_text(token))
         case DoubleType():
-            return parse_decimal(_number_text(token))
+            return parse_decimal(_scalar_text(token))
         case IntegralType():
-            return parse_integer(_number_text(token), data_type)
+            return parse_integer(_scalar_text(token), data_type)
         case BooleanType():
-            return token.try_cast(data_type)
+            return F.when(token.isin("true", "false"), token == "true")
         case StructType():
             return _decode_object(token, data_type)
         case ArrayType(elementType=StructType() as element):
@@ -106,30 +111,31 @@ def decode(token: Column, data_type: DataType) -> Column:
     raise TypeError(f"Cannot decode JSON as {data_type.simpleString()}.")
 
 
-def _parse_whole(body: Column, shape: StructType | MapType) -> Column:
-    # The parser only reaches "end" if the body is balanced, and no tagged body can hold that key.
-    tagged = F.regexp_replace(body, f"{_STRING}|{_NUMBER}", f'"$2{_TAG}$1"')
-    wrapped = F.concat(F.lit('{"values":['), tagged, F.lit('],"end":true}'))
-    envelope = record(values=ArrayType(shape), end=BOOLEAN, corrupt=TEXT)
+def _parse_whole(body: Column, shape: StructType | MapType, any_key: str) -> Column:
+    # The body is followed by a marker, a lone tag, which no tagged body can hold. The parser finds
+    # the marker in second place only if the body is exactly one well-formed value.
+    tagged = F.regexp_replace(body, _NEXT_TO_TAG, f'$1"$2{_TAG}$3"')
+    with_marker = F.concat(F.lit("["), tagged, F.lit(f',{{"{any_key}":"{_TAG}"}}]'))
 
-    def only_value(parsed: Column) -> Column:
-        is_whole = parsed["corrupt"].isNull() & parsed["end"] & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole, F.get(parsed["values"], 0))
+    def before_marker(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)[any_key] == _TAG)
+        return F.when(is_whole, F.get(values, 0))
 
-    return _let(F.from_json(wrapped, envelope, _STRICT), only_value)
+    return _let(F.from_json(with_marker, ArrayType(shape), _STRICT), before_marker)
 
 
-def _number_text(token: Column) -> Column:
-    return F.coalesce(as_string(token), F.substring_index(token, _TAG, 1))
+def _scalar_text(token: Column) -> Column:
+    unprefixed = F.when(token.startswith(_TAG), F.substr(token, F.lit(2)))
+    return unprefixed.otherwise(F.substring_index(token, _TAG, 1))
 
 
 def _decode_object(token: Column, schema: StructType) -> Column:
-    tokens = F.from_json(F.when(token.startswith("{"), token), _tokens(schema, _TAG))
+    tokens = F.from_json(F.when(token.startswith("{"), token), _tokens(schema))
     return _let(tokens, lambda parsed: _decode_fields(parsed, schema))
 
 
 def _decode_objects(token: Column, schema: StructType) -> Column:
-    array, shape = F.when(token.startswith("["), token), _tokens(schema, _TAG)
+    array, shape = F.when(token.startswith("["), token), _tokens(schema)
     # One parse does for the whole array unless some element is not an object.
     one_by_one = F.transform(
         F.from_json(array, ArrayType(TEXT)),
@@ -140,12 +146,12 @@ def _decode_objects(token: Column, schema: StructType) -> Column:
 
 
 def _decode_fields(tokens: Column, schema: StructType) -> Column:
-    fields = [decode(tokens[_TAG + f.name], f.dataType).alias(f.name) for f in schema]
+    fields = [decode(tokens[field.name], field.dataType).alias(field.name) for field in schema]
     return F.when(tokens.isNotNull(), F.struct(*fields))
 
 
-def _tokens(schema: StructType, prefix: str = "") -> StructType:
-    return record(**{prefix + name: TEXT for name in schema.names})
+def _tokens(schema: StructType) -> StructType:
+    return record(**dict.fromkeys(schema.names, TEXT))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -47,7 +47,7 @@ def hour_of_day(seconds: ColumnOrName) -> Column:
 
 def month_stamp(timestamp: ColumnOrName) -> Column:
     """A `timestamp_ntz` as `YYYY-MM`."""
-    return F.substring_index(as_column(timestamp).cast("string"), "-", 2)
+    return F.substring_index(F.to_date(timestamp).cast("string"), "-", 2)
 
 
 def second_stamp(timestamp: ColumnOrName) -> Column:

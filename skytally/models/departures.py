@@ -14,8 +14,8 @@ from skytally.runtime import materialize
 
 HOURS = range(24)
 
-# An airport's own rhythm counts for half once it has this many departures; the rest is the network's.
-_RHYTHM_PRIOR_DEPARTURES = 24
+# With this many departures, an airport's own rhythm counts as much as the network's.
+_PRIOR_DEPARTURES = 24
 # k-means can lose a cluster on the way; it then starts again from the next seed.
 _SEEDS = range(5)
 
@@ -42,7 +42,7 @@ def hourly_forecast(details: DataFrame, day: date, history_days: int) -> DataFra
     hour, history, total = F.col("hour"), F.col("history"), F.col("total")
     network = airports.agg(F.array(*(F.sum(history[h]) / F.sum(total) for h in HOURS))).scalar()
     blurred = (history[(hour + 23) % 24] + 2 * history[hour] + history[(hour + 1) % 24]) / 4
-    share = (blurred + _RHYTHM_PRIOR_DEPARTURES * network[hour]) / (total + _RHYTHM_PRIOR_DEPARTURES)
+    share = (blurred + _PRIOR_DEPARTURES * network[hour]) / (total + _PRIOR_DEPARTURES)
     return airports.select("*", F.posexplode("actual").alias("hour", "departures")).select(
         "airport",
         from_epoch_seconds(hour.cast("long") * HOUR + midnight).alias("hour_start"),
@@ -74,11 +74,9 @@ def rhythm_clusters(details: DataFrame, clusters: int = 6, min_departures: int =
 
 
 def _departures(details: DataFrame) -> DataFrame:
-    time = F.col("scheduled_departure")
-    flights = latest_flights(details).where(is_known("origin_airport_iata") & (time > 0))
-    return flights.select(
-        F.col("origin_airport_iata").alias("airport"), time.alias("time"), hour_of_day(time).alias("hour")
-    )
+    airport, time = F.col("origin_airport_iata"), F.col("scheduled_departure")
+    flights = latest_flights(details).where(is_known(airport) & (time > 0))
+    return flights.select(airport, time, hour_of_day(time)).toDF("airport", "time", "hour")
 
 
 def _count_by_hour(condition: Column) -> Column:

@@ -25,7 +25,7 @@ _HABITS = (["origin", "flight_number"], ["origin", "sector"], ["origin"])
 
 
 def inferred_destinations(positions: DataFrame, cutoff: date) -> DataFrame:
-    """A `predicted_destination` for flights last airborne from `cutoff` on, or bound for nowhere known.
+    """A `predicted_destination` for flights last airborne from `cutoff` on, or lacking one.
 
     Each airport is placed where the glide paths of its earlier arrivals end, and a descending
     flight is given the airport nearest to the end of its own. Any other flight is given the usual
@@ -39,12 +39,12 @@ def inferred_destinations(positions: DataFrame, cutoff: date) -> DataFrame:
     sites = materialize(arrivals.agg(*_named(median_point(POSITION))))
     ahead = nearest_site(others.where(is_valid(POSITION)), ["id"], sites, TOUCHDOWN_RADIUS_KM)
 
-    guesses = [F.col("site")]
-    for index, habit in enumerate(_HABITS):
-        others = look_up(others, _usual_destination(training, habit).toDF(*habit, f"usual_{index}"), habit)
-        guesses.append(F.col(f"usual_{index}"))
-    predicted = F.coalesce(*guesses, _usual_destination(training, []).scalar())
-    return others.join(ahead, "id", "left").select("id", "destination", predicted.alias("predicted_destination"))
+    guessed = others.join(ahead, "id", "left")
+    usual = [f"usual_{index}" for index in range(len(_HABITS))]
+    for habit, name in zip(_HABITS, usual):
+        guessed = look_up(guessed, _usual_destination(training, habit).toDF(*habit, name), habit)
+    predicted = F.coalesce("site", *usual, _usual_destination(training, []).scalar())
+    return guessed.select("id", "destination", predicted.alias("predicted_destination"))
 
 
 def _last_airborne(positions: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ _PACE_PRIOR_FLIGHTS = 5
 
 
 def scheduled_durations(details: DataFrame, cutoff: date) -> DataFrame:
-    """`predicted_duration` from the length of the route, scaled by the pace of the aircraft model."""
+    """`predicted_duration` from the route's length, scaled by the pace of the aircraft model."""
     flights = materialize(
         latest_flights(details)
         .where(is_valid(ORIGIN) & is_valid(DESTINATION))
@@ -59,7 +59,7 @@ def scheduled_durations(details: DataFrame, cutoff: date) -> DataFrame:
 
 
 def late_arrivals(details: DataFrame, cutoff: date) -> DataFrame:
-    """The `probability` of landing late, from what is known at take-off: the delay and the schedule."""
+    """The `probability` of landing late, from the delay at take-off and the scheduled duration."""
     has_flown = (F.col("actual_departure") > 0) & (F.col("actual_arrival") > 0)
     flights = materialize(
         latest_flights(details)
@@ -85,7 +85,8 @@ def times_to_landing(details: DataFrame, cutoff: date) -> DataFrame:
     It blends the distance left with the time that the schedule leaves after the actual take-off.
     """
     examples = materialize(_airborne_examples(details))
-    is_training = F.col("seconds_left").isNotNull() & (F.col("last_run") < timestamp_literal(cutoff))
+    ended_early = F.col("last_run") < timestamp_literal(cutoff)
+    is_training = F.col("seconds_left").isNotNull() & ended_early
     km, by_schedule = F.col("km"), F.col("by_schedule")
     features = [
         km,

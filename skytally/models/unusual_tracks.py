@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, Point, along_and_across_km, distance_km, median_point
 from skytally.operators.lookup import look_up
-from skytally.plans.entities import has_route
+from skytally.plans.entities import ROUTE, has_route
 from skytally.plans.tracks import MAX_SPEED_KMH, track_steps
 from skytally.runtime import materialize
 
@@ -21,8 +21,6 @@ MIN_CORRIDOR_KM = 25.0
 # A track that begins or ends below this many feet does so near its airport.
 TERMINAL_ALTITUDE = 10_000
 
-_ROUTE = ["origin_airport_iata", "destination_airport_iata"]
-
 
 def track_scores(positions: DataFrame) -> DataFrame:
     """One row per flight with a track and a route, which is the route that it first announced.
@@ -38,15 +36,16 @@ def track_scores(positions: DataFrame) -> DataFrame:
 
     quartiles = F.percentile_approx("offset", [0.25, 0.5, 0.75], 1000)
     is_established = F.count("*") >= MIN_CORRIDOR_FLIGHTS
-    corridors = stretches.groupBy(*_ROUTE, "stretch").agg(
+    scatter = F.when(is_established, quartiles[2] - quartiles[0]).otherwise(0.0)
+    corridors = stretches.groupBy(*ROUTE, "stretch").agg(
         F.count("*").alias("peers"),
         F.when(is_established, quartiles[1]).otherwise(0.0).alias("middle"),
-        (F.when(is_established, quartiles[2] - quartiles[0]).otherwise(0.0) + MIN_CORRIDOR_KM).alias("width"),
+        (scatter + MIN_CORRIDOR_KM).alias("width"),
     )
     deviation = F.hypot(F.col("offset") - F.col("middle"), "overshoot")
     return (
-        look_up(stretches, materialize(corridors), [*_ROUTE, "stretch"])
-        .groupBy("id", *_ROUTE)
+        look_up(stretches, materialize(corridors), [*ROUTE, "stretch"])
+        .groupBy("id", *ROUTE)
         .agg(
             F.sum("points").alias("points"),
             F.max("peers").alias("route_flights"),
@@ -60,7 +59,7 @@ def _trusted_points(positions: DataFrame) -> DataFrame:
     """Track points without the feed's glitches, which would pass for the widest detours of all."""
     located = positions.where((F.col("latitude") != 0) | (F.col("longitude") != 0))
     flyable = track_steps(located).where(F.coalesce("speed_kmh", F.lit(0)) <= MAX_SPEED_KMH)
-    route = F.when(has_route(), F.struct(*_ROUTE)).alias("route")
+    route = F.when(has_route(), F.struct(*ROUTE)).alias("route")
     return flyable.select("id", "position_time", *POSITION, "altitude", route)
 
 
@@ -70,10 +69,10 @@ def _flights(points: DataFrame) -> DataFrame:
     def fix(airport: str) -> Column:
         return F.struct(F.col(f"route.{airport}").alias("airport"), *POSITION, "altitude")
 
-    origin, destination = _ROUTE
-    ends = F.array(F.min_by(fix(origin), "position_time"), F.max_by(fix(destination), "position_time"))
+    (origin, destination), time = ROUTE, "position_time"
+    ends = F.array(F.min_by(fix(origin), time), F.max_by(fix(destination), time))
     routed = points.where(F.col("route").isNotNull()).groupBy("id")
-    flights = routed.agg(F.min_by("route", "position_time").alias("route"), ends.alias("ends"))
+    flights = routed.agg(F.min_by("route", time).alias("route"), ends.alias("ends"))
     return flights.select("id", "route.*", "ends")
 
 
@@ -81,21 +80,25 @@ def _with_airport_positions(flights: DataFrame) -> DataFrame:
     sightings = flights.select(F.inline("ends")).where(F.col("altitude") < TERMINAL_ALTITUDE)
     place = F.struct(*(value.alias(name) for value, name in zip(median_point(POSITION), POSITION)))
     airports = materialize(sightings.groupBy("airport").agg(place.alias("place")))
-    for airport, name in zip(_ROUTE, ("start", "end")):
+    for airport, name in zip(ROUTE, ("start", "end")):
         flights = look_up(flights, airports.toDF(airport, name), airport)
     return flights.drop("ends")
 
 
 def _stretches(points: DataFrame, flights: DataFrame) -> DataFrame:
-    """Per flight and stretch: its mean `offset` from the straight line and `overshoot` of its ends."""
+    """Per flight and stretch: the mean `offset` from the direct line and `overshoot` past it."""
     start, end = (Point(f"{name}.latitude", f"{name}.longitude") for name in ("start", "end"))
     along, across = along_and_across_km(start, end, POSITION)
     placed = points.join(flights, "id").select(
-        "id", *_ROUTE, along.alias("along"), across.alias("across"), distance_km(start, end).alias("length")
+        "id",
+        *ROUTE,
+        along.alias("along"),
+        across.alias("across"),
+        distance_km(start, end).alias("length"),
     )
     on_route = F.least(F.greatest("along", F.lit(0.0)), "length")
     stretch = F.least(F.floor(F.try_divide(on_route, "length") * STRETCHES), F.lit(STRETCHES - 1))
-    return placed.groupBy("id", *_ROUTE, stretch.alias("stretch")).agg(
+    return placed.groupBy("id", *ROUTE, stretch.alias("stretch")).agg(
         F.count("*").alias("points"),
         F.avg("across").alias("offset"),
         F.avg(F.col("along") - on_route).alias("overshoot"),

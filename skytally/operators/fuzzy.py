@@ -26,9 +26,9 @@ def nearest_spellings(texts: DataFrame, vocabulary: DataFrame, max_edits: int) -
     indexed = indexed.withColumn("piece", _piece(word, parts, F.lit(0)))
 
     own_length = F.length(text)
-    nearby_lengths = F.sequence(F.greatest(own_length - max_edits, F.lit(0)), own_length + max_edits)
+    shortest, longest = F.greatest(own_length - max_edits, F.lit(0)), own_length + max_edits
     probes = (
-        texts.select("text", F.explode(nearby_lengths).alias("length"))
+        texts.select("text", F.explode(F.sequence(shortest, longest)).alias("length"))
         .withColumn("segment", every_segment)
         # Some whole segment i has at most i edits before it and the remaining ones after it.
         .withColumn("shift", F.explode(F.sequence(-segment, segment)))

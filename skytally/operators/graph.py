@@ -24,49 +24,53 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """Each `node`'s `score` over edges with a `weight`, within a relative `tolerance` of the limit.
 
     It solves `visits = 1 + damping * inflow` and scales the solution to a sum of 1, which is the
-    same as jumping anywhere from a dead end. No node's relative error exceeds the largest change
-    of the last step, so the tolerance is a guarantee.
+    same as jumping anywhere from a dead end. After `n` steps, no node's relative error exceeds `n`
+    times the greatest relative growth in the last step, so the tolerance is a guarantee.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total")).alias("share")
-    links = _with_loops(edges.join(totals, "source").select("source", "target", share))
+    links = _with_loops(look_up(edges, totals, "source").select("source", "target", share))
+
+    visits = 1 + damping * F.coalesce(F.sum(F.col("visits") * F.col("share")), F.lit(0.0))
+    growth = visits / F.max(F.when(_is_loop(), F.col("visits"))) - 1
+    updates = [visits.alias("visits"), growth.alias("growth")]
 
     def step(state: DataFrame) -> DataFrame:
-        inflow = F.coalesce(F.sum(F.col("visits") * F.col("share")), F.lit(0.0))
-        visits = 1 + damping * inflow
-        change = F.abs(visits - F.max(F.when(_is_loop(), F.col("visits"))))
-        return (
-            state.join(links, F.col("node") == F.col("source"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(visits.alias("visits"), (change > tolerance / (1 + tolerance)).alias("active"))
-        )
+        sent = state.join(links, F.col("node") == F.col("source"))
+        return sent.groupBy(F.col("target").alias("node")).agg(*updates)
 
-    start = links.where(_is_loop()).select(F.col("source").alias("node"), F.lit(1.0).alias("visits"))
-    settled = _iterate(start, step, steps_per_save=12)
+    def is_unsettled(steps: int) -> Column:
+        return F.col("growth") > tolerance / (1 + tolerance) / steps
+
+    nodes = links.where(_is_loop()).select(F.col("source").alias("node"))
+    start = nodes.withColumn("visits", F.lit(1.0))
+    settled = _iterate(start, step, is_unsettled, steps_per_save=10)
     total = settled.agg(F.sum("visits")).scalar()
     return settled.select("node", (F.col("visits") / total).alias("score"))
 
 
-def least_costs(edges: DataFrame, starts: DataFrame, extend: Callable[[Column], Column]) -> DataFrame:
+def least_costs(
+    edges: DataFrame, starts: DataFrame, extend: Callable[[Column], Column]
+) -> DataFrame:
     """The least `cost` of every `node` that can be reached from `starts` (`node`, `cost`).
 
     `extend` gives the cost at an edge's target from the cost at its source and the edge's own
     columns, or null if the edge cannot be taken. It must never lower a cost or reward a higher one.
     """
     links = _with_loops(edges)
+    held = F.min(F.when(_is_loop(), F.col("cost")))
+    best = F.least(held, F.min(F.when(~_is_loop(), extend(F.col("cost")))))
 
     def step(state: DataFrame) -> DataFrame:
-        held = F.min(F.when(_is_loop(), F.col("cost")))
-        offered = F.min(F.when(~_is_loop(), extend(F.col("cost"))))
-        best = F.least(held, offered)
         return (
-            state.join(links, (F.col("node") == F.col("source")) & (F.col("active") | _is_loop()))
+            state.join(links, (F.col("node") == F.col("source")) & (F.col("improved") | _is_loop()))
             .groupBy(F.col("target").alias("node"))
-            .agg(best.alias("cost"), (~best.eqNullSafe(held)).alias("active"))
+            .agg(best.alias("cost"), (~best.eqNullSafe(held)).alias("improved"))
             .where(F.col("cost").isNotNull())
         )
 
-    return _iterate(starts.withColumn("active", F.lit(True)), step, steps_per_save=6)
+    start = starts.withColumn("improved", F.lit(True))
+    return _iterate(start, step, lambda _: F.col("improved"), steps_per_save=6).drop("improved")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database connected component analysis", ICDE 2020). Edges have a `weight`.
     """
 
-    def choose(links: DataFrame, level: int) -> Column:
+    def choose(level: int) -> Column:
         priority = F.struct("target_degree", F.xxhash64("target", F.lit(level)), "target")
         return F.max(priority)["target"]
 
@@ -91,16 +95,14 @@ def communities(edges: DataFrame) -> DataFrame:
     if that neighbour is the heavier of the two. This repeats until no union adds any. Edges have a
     `weight` and count in both directions. The same edges always give the same groups.
     """
-
-    def choose(links: DataFrame, level: int) -> Column:
-        expected = F.col("source_degree") / ends * F.col("target_degree")
-        gain = F.when(_is_loop(), 0.0).otherwise(F.col("weight") - expected)
-        best = F.max(F.struct(gain.alias("gain"), "target_degree", "target"))
-        heavier = F.struct(best["target_degree"], best["target"]) > F.struct(F.max("source_degree"), "source")
-        return F.when((best["gain"] > 0) & heavier, best["target"]).otherwise(F.col("source"))
-
-    ends = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
-    return _agglomerate(edges, choose)
+    link_ends = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
+    expected = F.col("source_degree") / link_ends * F.col("target_degree")
+    gain = F.when(_is_loop(), 0.0).otherwise(F.col("weight") - expected)
+    best = F.max(F.struct(gain.alias("gain"), "target_degree", "target"))
+    own_weight = F.struct(F.max("source_degree"), "source")
+    is_heavier = F.struct(best["target_degree"], best["target"]) > own_weight
+    choice = F.when((best["gain"] > 0) & is_heavier, best["target"]).otherwise(F.col("source"))
+    return _agglomerate(edges, lambda _: choice)
 
 
 def _is_loop() -> Column:
@@ -108,38 +110,46 @@ def _is_loop() -> Column:
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:
-    """`edges` plus a loop at each node, which carries its state into the next step without a join."""
+    """`edges` plus a loop at each node, which carries its state to the next step without a join."""
     loops = nodes_of(edges).select(F.col("node").alias("source"), F.col("node").alias("target"))
     return broadcast_if_small(materialize(edges.unionByName(loops, allowMissingColumns=True)))
 
 
-def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps_per_save: int) -> DataFrame:
-    """Apply `step` until no row of the state is `active`."""
-    while True:
+def _iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_unsettled: Callable[[int], Column],
+    steps_per_save: int,
+) -> DataFrame:
+    """Apply `step` until, after some number of steps, no row of the state `is_unsettled`."""
+    for steps in count(steps_per_save, steps_per_save):
         for _ in range(steps_per_save):
             state = step(state)
         state = materialize(state)
-        if state.where("active").isEmpty():
-            return state.drop("active")
+        if state.where(is_unsettled(steps)).isEmpty():
+            return state
 
 
-def _agglomerate(edges: DataFrame, choose: Callable[[DataFrame, int], Column]) -> DataFrame:
-    """Start with a group per node and relabel groups until none moves.
+def _agglomerate(edges: DataFrame, choose: Callable[[int], Column]) -> DataFrame:
+    """Start with a group per node and relabel groups, level by level, until none moves.
 
-    `choose` is an aggregate over a group's links, its loop included, that gives its next label.
+    `choose` gives an aggregate over a group's links, its loop included: the group's next label.
     """
-    reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    arcs = _with_loops(edges.unionByName(reverse))
-    labels = arcs.where(_is_loop()).select(F.col("source").alias("node"), F.col("target").alias("label"))
+    ends = ("source", "target")
+    arcs = _with_loops(edges.select(*ends, "weight").union(edges.select(*ends[::-1], "weight")))
+    labels = arcs.where(_is_loop()).select(*ends).toDF("node", "label")
+    choice = F.col("choice")
+    relabelled = ["node", choice.alias("label"), (choice != F.col("label")).alias("moved")]
     for level in count():
         links = _links_between_groups(arcs, labels)
-        choices = links.groupBy("source").agg(choose(links, level)).toDF("label", "choice")
-        moved = (F.col("choice") != F.col("label")).alias("moved")
-        labels = materialize(labels.join(choices, "label").select("node", F.col("choice").alias("label"), moved))
+        choices = links.groupBy("source").agg(choose(level)).toDF("label", "choice")
+        labels = materialize(labels.join(choices, "label").select(*relabelled))
         if labels.where("moved").isEmpty():
             break
-    groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
-    return labels.join(groups, "label").select("node", "group", "group_size")
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("group"), F.count("*").alias("group_size")
+    )
+    return look_up(labels, groups, "label").select("node", "group", "group_size")
 
 
 def _links_between_groups(arcs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> Data
     return rows.join(broadcast_if_small(lookup), on, "left")
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal some row of `wanted` in all of its columns."""
+    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+
 def look_up_longest_prefix(rows: DataFrame, text: Column, prefixes: DataFrame) -> DataFrame:
     """Add the columns of the row of `prefixes` whose `prefix` is the longest that starts `text`.
 

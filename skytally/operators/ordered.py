@@ -2,7 +2,7 @@
 
 `Window.partitionBy(key)` sorts all of a key's rows in one place. Here the order is cut into
 *slices*, such as hours, that are processed independently; only a summary of each slice meets the
-rest of its key. A slice expression must keep rows that are next to each other in the order together.
+rest of its key. A slice must be an unbroken stretch of the order. Keys and slices are not null.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,7 +40,8 @@ def with_previous(
     # the last row of the slice before. All other rows already have their answer and stay apart.
     lane = F.when(F.col("previous").isNotNull(), F.col("_next"))
     across_slices = F.lag(payload).over(Window.partitionBy(*keys, lane).orderBy(*order))
-    return rows.withColumn("previous", F.coalesce("previous", across_slices)).drop("_slice", "_next")
+    rows = rows.withColumn("previous", F.coalesce("previous", across_slices))
+    return rows.drop("_slice", "_next")
 
 
 def with_running_sum(
@@ -51,10 +52,10 @@ def with_running_sum(
     name: str,
     slice_by: Column,
 ) -> DataFrame:
-    """Add `name`: the sum of `value`, never null, over the key's rows up to this one and its ties."""
-    return _with_running(rows, keys, order, F.sum, value, slice_by).withColumn(
-        name, F.col("_in_slice") + F.coalesce("_before_slice", F.lit(0))
-    ).drop("_in_slice", "_before_slice")
+    """Add `name`: the sum of the non-null `value` over the key's rows so far, ties included."""
+    rows = _with_running(rows, keys, order, F.sum, value, slice_by)
+    total = F.col("_in_slice") + F.coalesce("_before_slice", F.lit(0))
+    return rows.withColumn(name, total).drop("_in_slice", "_before_slice")
 
 
 def with_running_max(
@@ -65,10 +66,10 @@ def with_running_max(
     name: str,
     slice_by: Column,
 ) -> DataFrame:
-    """Add `name`: the greatest non-null `value` among the key's rows up to this one and its ties."""
-    return _with_running(rows, keys, order, F.max, value, slice_by).withColumn(
-        name, F.greatest("_in_slice", "_before_slice")
-    ).drop("_in_slice", "_before_slice")
+    """Add `name`: the greatest `value` among the key's rows so far, ties included."""
+    rows = _with_running(rows, keys, order, F.max, value, slice_by)
+    greatest = F.greatest("_in_slice", "_before_slice")
+    return rows.withColumn(name, greatest).drop("_in_slice", "_before_slice")
 
 
 def as_of_join(
@@ -118,6 +119,9 @@ def _with_running(
 ) -> DataFrame:
     """Add the running aggregate within the row's slice, and that of the slices before it."""
     rows = rows.withColumn("_slice", slice_by)
+    # The join would add these checks to one side only, and the two could no longer share a scan.
+    for name in (*keys, "_slice"):
+        rows = rows.where(F.col(name).isNotNull())
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "_slice")

@@ -1,4 +1,8 @@
-"""Counting groups and choosing their leading rows."""
+"""Counting groups and choosing their leading rows.
+
+Spark plans a filter on `row_number` as a group limit that it applies in every task before the
+shuffle. However hot a key is, the choosers below thus move only a few of its rows from each task.
+"""
 
 from collections.abc import Sequence
 
@@ -19,26 +23,12 @@ def most_frequent(value: str, count: str) -> Column:
     return F.min(ranked)[value]
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each key's row with the greatest `order`. Rows that tie must be copies of each other.
-
-    As an aggregate, this shuffles one row per key and task however hot the key is, and columns
-    that nobody goes on to use are not read.
-    """
-    recency = F.struct(*order) if len(order) > 1 else order[0]
-    values = [F.max_by(name, recency).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values)
-
-
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, name: str
 ) -> DataFrame:
-    """The first `limit` rows of each group in `order`, numbered from 1 in the column `rank`.
-
-    Spark applies the limit in every task before it shuffles, so no group is gathered whole.
-    """
+    """The first `limit` rows of each group in `order`, numbered from 1 in the column `name`."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return rows.withColumn(name, rank).where(F.col(name) <= limit)
 
 
 def first_per_group(
@@ -47,4 +37,16 @@ def first_per_group(
     """The first row of each group in `order`; without `keys`, the first row of all."""
     if not keys:
         return rows.orderBy(*order).limit(1)
-    return top_per_group(rows, keys, order, 1).drop("rank")
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Each key's row with the greatest `order`. Rows that tie must be copies of each other."""
+    return first_per_group(rows, keys, [F.desc(column) for column in order])
+
+
+def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each key. On wide rows this is faster than `dropDuplicates`."""
+    return first_per_group(rows, keys, keys[:1])

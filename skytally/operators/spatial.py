@@ -7,17 +7,17 @@ its radius reaches; two points in range thus meet exactly once. Inputs have vali
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import EARTH_RADIUS_KM, POSITION, to_cartesian
+from skytally.functions.geo import EARTH_RADIUS_KM, POSITION, Point, distance_km, to_cartesian
 from skytally.operators.lookup import broadcast_if_small, look_up
-from skytally.operators.ranking import count_by
+from skytally.operators.ranking import first_per_group
 from skytally.runtime import materialize
 
-_AXES = ("x", "y", "z")
+_OTHER = Point("other_latitude", "other_longitude")
 # A cell is this many times as wide as a search reaches, which makes 1.5 copies along each axis.
 _CELL_TO_REACH = 4
 
@@ -29,97 +29,100 @@ def nearest_site(
 
     Ties go to the smallest site. Rows of `points` that share a key must be copies.
     """
-    reach = dict.fromkeys(_AXES, radius_km)
-    places = _in_space(sites).groupBy(*_AXES).agg(F.min("site").alias("site"))
-    places = _in_reached_cells(places, reach).select("cell", "site", F.struct(*_AXES).alias("other"))
-    pairs = _in_own_cell(_in_space(points), reach).join(broadcast_if_small(places), "cell", "left")
-    candidate = F.when(_within(radius_km), F.struct(_squared_chord().alias("gap"), "site"))
-    nearest = pairs.groupBy(*key).agg(F.min(candidate).alias("nearest"))
-    return nearest.select(*key, "nearest.site", _arc_km(F.col("nearest.gap")).alias("distance_km"))
+    places = sites.groupBy(*POSITION).agg(F.min("site").alias("site"))
+    places = _in_reached_cells(places, radius_km).select("cell", "site", *POSITION)
+    places = broadcast_if_small(places.toDF("other_cell", "site", *_OTHER))
+    in_range = (F.col("cell") == F.col("other_cell")) & _is_within(radius_km)
+    candidates = (
+        _in_own_cell(points, radius_km)
+        .join(places, in_range, "left")
+        .select(*key, "site", distance_km(POSITION, _OTHER).alias("distance_km"))
+    )
+    return first_per_group(candidates, key, ["distance_km", "site"])
 
 
 def count_neighbours(
-    points: DataFrame, group: str, radius_km: float, altitude_gap: int, block_rows: int = 2048
+    points: DataFrame, group: str, radius_km: float, altitude_gap: int, block_rows: int = 1024
 ) -> DataFrame:
     """For each `id` and `group` with any: its `neighbours` and the `nearest_km` of them.
 
     Neighbours share a group, are at most `radius_km` apart, and differ in `altitude` by less than
-    `altitude_gap`. `points` has one row per id and group. Points at the very same spot are compared
-    as one, and a cell with more than `block_rows` points is shared out between tasks.
+    `altitude_gap`. Rows that share an id and a group must be copies. However many points lie on
+    the very same spot, they are compared as one, and a cell with more than `block_rows` spots is
+    shared out between tasks. Matches are summed in the task that finds them.
     """
-    reach = {**dict.fromkeys(_AXES, radius_km), "altitude": altitude_gap}
-    points = _in_space(points).select("id", group, *_AXES, F.col("altitude").cast("long"))
-    points = materialize(points)
-    probes = _in_reached_cells(points, reach)
-    spots = _in_own_cell(count_by(points, [group, *reach], "weight"), reach)
-    spots = spots.select(group, "cell", "weight", F.struct(*reach).alias("other"))
-
-    is_level = F.abs(F.col("altitude") - F.col("other.altitude")) < altitude_gap
-    is_own_spot = (F.col("altitude") == F.col("other.altitude")) & (_squared_chord() == 0)
+    spot, altitude = [group, *POSITION, "altitude"], F.col("altitude")
+    points = points.select("id", group, *POSITION, altitude.cast("long"))
+    spots = materialize(points.groupBy(*spot).agg(F.count_distinct("id").alias("weight")))
+
+    cell = [group, "cell", "layer"]
+    probes = _in_reached_cells(spots.drop("weight"), radius_km)
+    probes = probes.withColumn("layer", F.explode(_reached_indexes(altitude, altitude_gap)))
+    targets = _in_own_cell(spots, radius_km).withColumn("layer", _index(altitude, altitude_gap))
+    targets = targets.withColumnsRenamed({name: f"other_{name}" for name in spot[1:]})
+
+    climb = F.col("other_altitude") - altitude
+    is_own_spot = (climb == 0) & (F.array(*POSITION) == F.array(*_OTHER))
     others = F.col("weight") - is_own_spot.cast("int")
-    return (
-        _join_in_blocks(probes, spots, [group, "cell"], block_rows)
-        .where(is_level & _within(radius_km) & (others > 0))
-        .groupBy("id", group)
-        .agg(F.sum(others).alias("neighbours"), _arc_km(F.min(_squared_chord())).alias("nearest_km"))
+    accompanied = (
+        _join_in_blocks(probes, targets, cell, block_rows)
+        .where((F.abs(climb) < altitude_gap) & _is_within(radius_km) & (others > 0))
+        .groupBy(*spot)
+        .agg(
+            F.sum(others).alias("neighbours"),
+            F.min(distance_km(POSITION, _OTHER)).alias("nearest_km"),
+        )
     )
+    found = points.join(broadcast_if_small(materialize(accompanied)), spot)
+    return found.select("id", group, "neighbours", "nearest_km").distinct()
 
 
 def _join_in_blocks(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str], block_rows: int
 ) -> DataFrame:
-    """An inner join in which a crowded key is cut into tiles of about `block_rows` rows a side."""
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    tiling = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
-        F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
-    )
-    crowded = materialize(tiling.where(F.col("left_blocks") * F.col("right_blocks") > 1))
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            look_up(rows, crowded, keys)
-            .fillna(1, ["left_blocks", "right_blocks"])
-            .withColumn(f"{own}_block", F.pmod(F.xxhash64(*rows.columns), f"{own}_blocks"))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-            .drop("left_blocks", "right_blocks")
-        )
-
-    tile = [*keys, "left_block", "right_block"]
-    return in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), tile)
+    """An inner join that cuts the targets of a crowded key into blocks of about `block_rows`."""
+    sizes = targets.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    crowded = materialize(sizes.where(F.col("blocks") > 1))
+    blocks = F.coalesce("blocks", F.lit(1))
 
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        return look_up(rows, crowded, keys).withColumn("block", block).drop("blocks")
 
-def _in_space(points: DataFrame) -> DataFrame:
-    return points.withColumns(dict(zip(_AXES, to_cartesian(POSITION))))
+    in_every_block = in_blocks(probes, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_one_block = in_blocks(targets, F.pmod(F.xxhash64(*targets.columns), blocks))
+    return in_every_block.join(in_one_block, [*keys, "block"])
 
 
-def _cell_index(coordinate: Column, reach: float) -> Column:
-    return F.floor(coordinate / (reach * _CELL_TO_REACH)).cast("int")
+def _is_within(radius_km: float) -> Column:
+    # The difference in latitude rules out most of a cell without any trigonometry.
+    degrees = 1.001 * math.degrees(radius_km / EARTH_RADIUS_KM)
+    is_abreast = F.abs(F.col(_OTHER.latitude) - F.col(POSITION.latitude)) <= degrees
+    return is_abreast & (distance_km(POSITION, _OTHER) <= radius_km)
 
 
-def _in_own_cell(points: DataFrame, reach: Mapping[str, float]) -> DataFrame:
-    return points.withColumn("cell", F.array(*(_cell_index(F.col(a), r) for a, r in reach.items())))
+def _in_own_cell(points: DataFrame, radius_km: float) -> DataFrame:
+    indexes = [_index(axis, radius_km) for axis in to_cartesian(POSITION)]
+    return points.withColumn("cell", _cell_number(indexes, radius_km))
 
 
-def _in_reached_cells(points: DataFrame, reach: Mapping[str, float]) -> DataFrame:
-    indexes = [f"_{axis}_index" for axis in reach]
-    for index, (axis, extent) in zip(indexes, reach.items()):
-        low, high = (_cell_index(F.col(axis) + side, extent) for side in (-extent, extent))
-        points = points.withColumn(index, F.explode(F.sequence(low, high)))
-    return points.withColumn("cell", F.array(*indexes)).drop(*indexes)
+def _in_reached_cells(points: DataFrame, radius_km: float) -> DataFrame:
+    axes = ("_x", "_y", "_z")
+    points = points.withColumns(dict(zip(axes, to_cartesian(POSITION))))
+    for axis in axes:
+        points = points.withColumn(axis, F.explode(_reached_indexes(F.col(axis), radius_km)))
+    return points.withColumn("cell", _cell_number([*map(F.col, axes)], radius_km)).drop(*axes)
 
 
-def _squared_chord() -> Column:
-    """The squared straight-line distance to `other`, which orders pairs without trigonometry."""
-    x, y, z = (F.col(axis) - F.col(f"other.{axis}") for axis in _AXES)
-    return x * x + y * y + z * z
+def _index(coordinate: Column, reach: float) -> Column:
+    return F.floor(coordinate / (reach * _CELL_TO_REACH))
 
 
-def _within(radius_km: float) -> Column:
-    diameter = 2 * EARTH_RADIUS_KM
-    return _squared_chord() <= (diameter * math.sin(radius_km / diameter)) ** 2
+def _reached_indexes(coordinate: Column, reach: float) -> Column:
+    return F.sequence(_index(coordinate - reach, reach), _index(coordinate + reach, reach))
 
 
-def _arc_km(squared_chord: Column) -> Column:
-    diameter = 2 * EARTH_RADIUS_KM
-    return diameter * F.asin(F.sqrt(squared_chord) / diameter)
+def _cell_number(indexes: Sequence[Column], radius_km: float) -> Column:
+    """A cell's three indexes as one number, which is cheaper to shuffle and sort."""
+    x, y, z = indexes
+    cells_across = 2 * math.ceil(EARTH_RADIUS_KM / (radius_km * _CELL_TO_REACH)) + 3
+    return (x * cells_across + y) * cells_across + z

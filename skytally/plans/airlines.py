@@ -14,6 +14,7 @@ from skytally.plans.entities import (
     DESTINATION,
     ON_TIME_SECONDS,
     ORIGIN,
+    ROUTE,
     has_schedule,
     latest_flights,
 )
@@ -21,7 +22,7 @@ from skytally.plans.entities import (
 
 def longest_distances(details: DataFrame) -> DataFrame:
     """Each airline's longest flight, airport to airport, and the `total_km` of all its flights."""
-    described_by = ["id", "origin_airport_iata", "destination_airport_iata", "distance_km"]
+    described_by = ["id", *ROUTE, "distance_km"]
     longest = F.min_by(F.struct(*described_by), F.struct(-F.col("distance_km"), "id"))
     return (
         latest_flights(details)
@@ -42,15 +43,15 @@ def fleets(details: DataFrame, prefixes: DataFrame) -> DataFrame:
         is_known("registration") & is_known("airline_iata") & is_known("aircraft_model")
     )
     aircraft = first_per_group(sightings, ["registration"], [F.desc("run_ts"), "id"])
-    model, country = "aircraft_model", "aircraft_country"
+    airline, model, country = "airline_iata", "aircraft_model", "aircraft_country"
     # A row of these tallies is either a model's or a country's; the other column is null.
     tallies = (
         with_aircraft_country(aircraft, prefixes)
-        .groupingSets([["airline_iata", model], ["airline_iata", country]], "airline_iata", model, country)
+        .groupingSets([[airline, model], [airline, country]], airline, model, country)
         .agg(F.count("*").alias("tally"))
     )
     of_model, of_country = (F.nvl2(name, "tally", F.lit(0)) for name in (model, country))
-    return tallies.groupBy("airline_iata").agg(
+    return tallies.groupBy(airline).agg(
         F.sum(of_model).alias("aircraft"),
         F.count(model).alias("models"),
         most_frequent(model, "tally").alias("main_model"),
@@ -66,21 +67,24 @@ def punctuality(details: DataFrame) -> DataFrame:
     delays are never gathered in one place.
     """
     scheduled, actual = F.col("scheduled_arrival"), F.col("actual_arrival")
-    delay, tally = F.col("delay"), F.col("tally")
-    landed = latest_flights(details).where(is_known("airline_iata") & (scheduled > 0) & (actual > 0))
-    histogram = count_by(landed, ["airline_iata", (actual - scheduled).alias("delay")], "tally")
-    totals = histogram.groupBy("airline_iata").agg(F.sum(tally).alias("flights"))
-    running = with_running_sum(histogram, ["airline_iata"], [delay], tally, "so_far", floor_to(delay, DAY))
+    airline, delay, tally = "airline_iata", F.col("delay"), F.col("tally")
+    landed = latest_flights(details).where(is_known(airline) & (scheduled > 0) & (actual > 0))
+    histogram = count_by(landed, [airline, (actual - scheduled).alias("delay")], "tally")
+    totals = histogram.groupBy(airline).agg(F.sum(tally).alias("flights"))
+    running = with_running_sum(histogram, [airline], [delay], tally, "so_far", floor_to(delay, DAY))
+
+    def mean(value: Column) -> Column:
+        return F.sum(tally * value.cast("double")) / F.sum(tally)
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("flights") * percent, delay))
 
     return (
-        look_up(running, totals, "airline_iata")
-        .groupBy("airline_iata", "flights")
+        look_up(running, totals, airline)
+        .groupBy(airline, "flights")
         .agg(
-            (F.sum(tally * (delay <= ON_TIME_SECONDS).cast("int")) / F.sum(tally)).alias("on_time_share"),
-            (F.sum(tally * delay.cast("double")) / F.sum(tally)).alias("mean_delay"),
+            mean(delay <= ON_TIME_SECONDS).alias("on_time_share"),
+            mean(delay).alias("mean_delay"),
             percentile(50).alias("median_delay"),
             percentile(90).alias("p90_delay"),
         )
@@ -88,7 +92,7 @@ def punctuality(details: DataFrame) -> DataFrame:
 
 
 def peak_loads(details: DataFrame) -> DataFrame:
-    """The most flights that each airline has under way at once by schedule, and when that first is."""
+    """The most flights that each airline's schedule has under way at once, and when first."""
     flights = latest_flights(details).where(is_known("airline_iata") & has_schedule())
     edges = [
         F.struct(F.col(time).alias("time"), F.lit(change).alias("change"))

@@ -11,7 +11,9 @@ from skytally.operators.spatial import count_neighbours, nearest_site
 from skytally.plans.entities import is_airborne
 
 
-def airports_of_grounded(positions: DataFrame, airports: DataFrame, radius_km: float = 25) -> DataFrame:
+def airports_of_grounded(
+    positions: DataFrame, airports: DataFrame, radius_km: float = 25
+) -> DataFrame:
     """The nearest `airport` of every listing on the ground; null if none is within `radius_km`."""
     sites = airports.where(is_known("iata")).select(
         F.col("iata").alias("site"), *(parse_decimal(name).alias(name) for name in POSITION)
@@ -23,27 +25,37 @@ def airports_of_grounded(positions: DataFrame, airports: DataFrame, radius_km: f
 
 def density_grid(positions: DataFrame, cell_sizes: Sequence[int] = (1, 5, 30)) -> DataFrame:
     """Airborne positions, flights and mean altitude per map cell, for sizes in whole degrees."""
-    airborne = positions.where(is_airborne()).select("id", "run_ts", *POSITION, "altitude").distinct()
-    # Every level is rolled up from one row per flight and square degree.
-    visits = airborne.groupBy("id", *(F.floor(name).alias(name) for name in POSITION)).agg(
-        F.count("*").alias("positions"),
-        F.sum("altitude").alias("altitude_sum"),
-        F.count("altitude").alias("altitudes"),
-    )
+    degree = [F.floor(name).alias(name) for name in POSITION]
+    listings = positions.where(is_airborne()).select("id", "run_ts", *degree, "altitude").distinct()
+    tallies = {
+        "positions": F.count("*"),
+        "altitude_sum": F.sum("altitude"),
+        "altitudes": F.count("altitude"),
+    }
+    visits = listings.groupBy("id", *POSITION).agg(*(t.alias(n) for n, t in tallies.items()))
+
+    # A flight now has one row per square degree at most, so it is safe to bring them together.
+    # Its visits to the cells of every level are then merged without a further shuffle.
+    cell = ["cell_degrees", "cell_row", "cell_column"]
     row, column = (F.floor(F.col(name) / F.col("cell_degrees")).cast("int") for name in POSITION)
     return (
-        visits.withColumn("cell_degrees", F.explode(F.lit(list(cell_sizes))))
-        .groupBy("cell_degrees", row.alias("cell_row"), column.alias("cell_column"))
+        visits.repartition("id")
+        .withColumn("cell_degrees", F.explode(F.lit(list(cell_sizes))))
+        .withColumns({"cell_row": row, "cell_column": column})
+        .groupBy("id", *cell)
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .groupBy(*cell)
         .agg(
             F.sum("positions").alias("positions"),
-            F.count_distinct("id").alias("flights"),
+            F.count("*").alias("flights"),
             F.try_divide(F.sum("altitude_sum"), F.sum("altitudes")).alias("mean_altitude"),
         )
     )
 
 
-def close_traffic(positions: DataFrame, radius_km: float = 20, altitude_gap: int = 1000) -> DataFrame:
-    """Airborne flights with others of their run within `radius_km` and under `altitude_gap` feet."""
+def close_traffic(
+    positions: DataFrame, radius_km: float = 20, altitude_gap: int = 1000
+) -> DataFrame:
+    """Airborne flights with others of their run within `radius_km` and `altitude_gap` feet."""
     airborne = positions.where(is_airborne() & F.col("altitude").isNotNull())
-    points = airborne.select("id", "run_ts", *POSITION, "altitude").distinct()
-    return count_neighbours(points, "run_ts", radius_km, altitude_gap)
+    return count_neighbours(airborne, "run_ts", radius_km, altitude_gap)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans import cleaning, country_audits, ingest, publishing
 from skytally.plans.results import all_results
-from skytally.runtime import concurrently
+from skytally.runtime import concurrently, materialize
 from skytally.sources.lake import AIRLINES, AIRPORTS, DETAILS, Lake
+from skytally.sources.snapshots import runs_of
 from skytally.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -31,16 +32,16 @@ def run_batch(
     log.info("Batch %s starts: %s -> %s", batch_time, input_folder, lake_root)
     inputs = Tables(spark, input_folder, input_format)
     lake = Lake(spark, lake_root, label=f"{batch_time:%Y%m%d%H%M%S}")
-    responses = inputs["landed_details"].where(ingest.succeeded())
+    runs = materialize(runs_of(inputs["landed_details"].where(ingest.succeeded())))
 
     ingest.extract(inputs, lake)
 
-    details = lake.ingest(DETAILS).read_runs_of(responses)
+    details = lake.ingest(DETAILS).read_runs(runs)
     cleaned = cleaning.clean(details, inputs["countries"], inputs["registration_prefixes"])
     lake.enhanced().append_rows(cleaned, key=["id"])
 
     results = all_results(
-        flights=lake.enhanced().read_runs_of(responses),
+        flights=lake.enhanced().read_runs(runs),
         airlines=lake.ingest(AIRLINES).read_latest_run(),
         airports=lake.ingest(AIRPORTS).read_latest_run(),
     )
@@ -57,7 +58,7 @@ def backfill(details: DataFrame, lookups: Tables, lake: Lake) -> None:
     """
     countries = lookups["countries"]
     enhanced = cleaning.clean_new_runs(details, countries, lookups["registration_prefixes"], lake)
-    flights = enhanced.read_runs_of(details)
+    flights = enhanced.read_runs(materialize(runs_of(details)))
     results = all_results(flights, lookups["airlines"], lookups["airports"], per=["run_ts"])
     concurrently(
         lake.spark,

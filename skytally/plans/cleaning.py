@@ -18,6 +18,7 @@ from skytally.sources.lake import Lake
 from skytally.sources.snapshots import SnapshotTable
 
 SIDES = ("origin", "destination")
+COUNTRY_CODE_COLUMNS = tuple(f"{side}_airport_country_code" for side in SIDES)
 COUNTRY_NAME_COLUMNS = tuple(f"{side}_airport_country_name" for side in SIDES)
 
 # Country names as the feed spells them, and their standard spellings.
@@ -30,12 +31,7 @@ COUNTRY_CORRECTIONS = {
 }
 
 # A null in any of these columns keeps a row out of the enhanced zone.
-REQUIRED_COLUMNS = (
-    "airline_iata",
-    "origin_airport_country_code",
-    "destination_airport_country_code",
-    "aircraft_model",
-)
+REQUIRED_COLUMNS = ("airline_iata", *COUNTRY_CODE_COLUMNS, "aircraft_model")
 
 
 def corrected_country(name: ColumnOrName) -> Column:
@@ -112,6 +108,17 @@ def clean_new_runs(
     return enhanced
 
 
+def enrichment_by_run(enhanced: DataFrame) -> DataFrame:
+    """Per run of the enhanced zone: its rows, its flights, and how many the lookups covered."""
+    has_continents = reduce(and_, (F.col(f"{side}_continent").isNotNull() for side in SIDES))
+    return enhanced.groupBy("run_ts").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("flights"),
+        F.count_if(has_continents).alias("with_continents"),
+        F.count("aircraft_country").alias("with_aircraft_country"),
+    )
+
+
 def quarantine_incomplete_rows(details: DataFrame, lake: Lake) -> SnapshotTable:
     """Keep the rows that cleaning drops, whole and with their reason, in the quarantine zone."""
     schema = record(DETAIL, missing_columns=TEXT)

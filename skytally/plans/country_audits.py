@@ -1,4 +1,4 @@
-"""Audits of the country names on which every result by continent depends.
+"""Audits of the countries of airports and aircraft, on which several results depend.
 
 Names are counted first, so corrections and lookups run once per spelling rather than once per row.
 """
@@ -13,7 +13,15 @@ from skytally.functions.text import is_known
 from skytally.operators.fuzzy import nearest_spellings
 from skytally.operators.lookup import broadcast_if_small, look_up
 from skytally.operators.ranking import count_by
-from skytally.plans.cleaning import COUNTRY_NAME_COLUMNS, SIDES, complete_rows, corrected_country
+from skytally.plans.cleaning import (
+    COUNTRY_NAME_COLUMNS,
+    SIDES,
+    complete_rows,
+    corrected_country,
+    with_aircraft_country,
+)
+from skytally.plans.entities import ROUTE
+from skytally.runtime import materialize
 from skytally.schemas import LONG, TEXT, record
 from skytally.sources.lake import Lake
 from skytally.sources.snapshots import SnapshotTable
@@ -42,9 +50,11 @@ def unresolved_names(details: DataFrame, countries: DataFrame) -> DataFrame:
     return _unlisted(_corrected_names(details), countries)
 
 
-def suggested_corrections(details: DataFrame, countries: DataFrame, max_edits: int = 3) -> DataFrame:
+def suggested_corrections(
+    details: DataFrame, countries: DataFrame, max_edits: int = 3
+) -> DataFrame:
     """The nearest standard name for each unresolved one; null if none is within `max_edits`."""
-    names = unresolved_names(details, countries).where(is_known("country_name"))
+    names = materialize(unresolved_names(details, countries).where(is_known("country_name")))
     nearest = nearest_spellings(
         names.select(F.col("country_name").alias("text")),
         countries.select(F.col("country").alias("word")),
@@ -54,6 +64,51 @@ def suggested_corrections(details: DataFrame, countries: DataFrame, max_edits: i
     return names.join(suggestions, "country_name", "left")
 
 
+def misplaced_airports(details: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each `airport` and `feed_country` that no directory entry of the code bears out, with `uses`.
+
+    Both spellings are corrected first. `directory_country` is the smallest that the directory
+    gives; codes to which it gives no country are left out.
+    """
+    ends = [
+        F.struct(F.col(code).alias("airport"), F.col(name).alias("country"))
+        for code, name in zip(ROUTE, COUNTRY_NAME_COLUMNS)
+    ]
+    claims = details.select(F.inline(F.array(*ends))).where(is_known("country"))
+    country = corrected_country("country")
+    listings = airports.where(is_known("iata") & is_known("country")).select("iata", country)
+    listings = listings.toDF("airport", "feed_country")
+    listed_as = listings.groupBy("airport").agg(F.min("feed_country").alias("directory_country"))
+    return (
+        count_by(claims, ["airport", "country"], "uses")
+        .groupBy("airport", country.alias("feed_country"))
+        .agg(F.sum("uses").alias("uses"))
+        .join(broadcast_if_small(listings), listings.columns, "left_anti")
+        .join(broadcast_if_small(listed_as), "airport")
+        .select("airport", "feed_country", "directory_country", "uses")
+    )
+
+
+def unmatched_marks(positions: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The `aircraft` and `positions` that get no country, by the `mark` of their registration.
+
+    The mark is what precedes the first hyphen or, without one, the first two characters.
+    """
+    registration = F.col("registration")
+    aircraft = count_by(positions.where(is_known(registration)), [registration], "positions")
+    mark = F.when(registration.contains("-"), F.substring_index(registration, "-", 1))
+    return (
+        with_aircraft_country(aircraft, prefixes)
+        .where(F.col("aircraft_country").isNull())
+        .groupBy(mark.otherwise(F.substring(registration, 1, 2)).alias("mark"))
+        .agg(
+            F.count("*").alias("aircraft"),
+            F.sum("positions").alias("positions"),
+            F.min(registration).alias("example"),
+        )
+    )
+
+
 def report_country_problems(details: DataFrame, countries: DataFrame, lake: Lake) -> SnapshotTable:
     """Store, run by run, the names that are 'unresolved' or resolve to 'no continent'."""
     lookup = countries.select(F.col("country").alias("country_name"), "alpha2", "continent")

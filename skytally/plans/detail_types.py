@@ -1,4 +1,4 @@
-"""Reading the detail feed without a declared schema, to see and keep what that schema leaves out."""
+"""Reading the detail feed without a declared schema, to see and keep what that one leaves out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from skytally.functions import raw_json
 from skytally.operators.harmonize import discover_fields, harmonize, type_profile
 from skytally.plans.ingest import successful_responses
-from skytally.runtime import cached
+from skytally.runtime import cached, spread
+from skytally.sources.lake import Lake
 
 
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """The `members` of each successful response whose body is a JSON object with a string id."""
-    # Behind a generator, the optimizer cannot copy the parse into the filter above it.
-    parsed_once = F.explode(F.array(raw_json.parse_members(F.col("body"))))
+    members = raw_json.columns_from(
+        raw_json.parse_members(F.col("body")), lambda tokens: [tokens.alias("members")]
+    )
     return (
-        successful_responses(responses)
-        .select("response_id", "run_ts", parsed_once.alias("members"))
-        .where(raw_json.as_string(F.col("members")["id"]).isNotNull())
+        spread(successful_responses(responses), "response_id")
+        .select("response_id", "run_ts", members)
+        .where(raw_json.type_of(F.col("members")["id"]) == "string")
     )
 
 
@@ -25,16 +27,17 @@ def type_conflicts(responses: DataFrame) -> DataFrame:
     return type_profile(accepted_responses(responses)).drop("overflows")
 
 
-def write_harmonized(responses: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table at the new `path`, with a row per response and a column per key.
+def write_harmonized(responses: DataFrame, lake: Lake) -> DataFrame:
+    """Write a new Parquet table to the audit zone, with a row per response and a column per key.
 
     Gives the cells that had to become text, read back from it: `response_id`, `field`, `value`.
     """
+    path = lake.new_folder("audit", "Harmonized_details")
     with cached(accepted_responses(responses)) as records:
         fields = discover_fields(records)
         table = harmonize(records, fields)
         table.write.parquet(path)
-    stored = responses.sparkSession.read.schema(table.schema).parquet(path)
+    stored = lake.spark.read.schema(table.schema).parquet(path)
     cells = [
         part
         for field in fields

@@ -76,8 +76,8 @@ def movements(flights: DataFrame) -> DataFrame:
 
 def departures_and_arrivals() -> list[Column]:
     """The aggregates that count a group's `movements` in each direction."""
-    is_departure = F.col("is_departure")
-    return [F.count_if(is_departure).alias("departures"), F.count_if(~is_departure).alias("arrivals")]
+    leaves = F.col("is_departure")
+    return [F.count_if(leaves).alias("departures"), F.count_if(~leaves).alias("arrivals")]
 
 
 def count_movements(flights: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -41,9 +41,8 @@ def positions_with_details(positions: DataFrame, details: DataFrame) -> DataFram
     values = ["aircraft_model", "destination_airport_iata", "scheduled_arrival"]
     listings = positions.select("id", "run_ts").distinct()
     history = with_flat_times(details).select("id", "run_ts", *values).distinct()
-    return as_of_join(listings, history, ["id"], "run_ts", F.to_date("run_ts")).select(
-        "id", "run_ts", F.col("match.run_ts").alias("detail_run_ts"), *(f"match.{v}" for v in values)
-    )
+    matched = as_of_join(listings, history, ["id"], "run_ts", F.to_date("run_ts"))
+    return matched.select("id", "run_ts", "match.*").toDF("id", "run_ts", "detail_run_ts", *values)
 
 
 def trips(details: DataFrame) -> DataFrame:
@@ -52,10 +51,9 @@ def trips(details: DataFrame) -> DataFrame:
     Ids are one trip when they share a known aircraft, origin and scheduled departure.
     """
     trip = ["registration", "origin_airport_iata", "scheduled_departure"]
-    flights = latest_flights(details).select("id", *trip)
-    is_identified = (
-        is_known("registration") & is_known("origin_airport_iata") & (F.col("scheduled_departure") > 0)
-    )
+    flights = materialize(latest_flights(details).select("id", *trip))
+    registration, origin, departure = map(F.col, trip)
+    is_identified = is_known(registration) & is_known(origin) & (departure > 0)
     repeated = (
         flights.where(is_identified)
         .groupBy(*trip)

@@ -1,9 +1,9 @@
 """What the schedule asks of each airport: its busiest hour and the connections that it offers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.text import is_known
+from skytally.functions.text import is_known, known_or_null
 from skytally.functions.times import HOUR
 from skytally.operators.ordered import with_sum_ahead
 from skytally.operators.ranking import count_by
@@ -14,8 +14,9 @@ MAX_TRANSFER_SECONDS = 4 * HOUR
 
 
 def peak_hours(details: DataFrame) -> DataFrame:
-    """Each airport's scheduled movements, the most in any rolling hour, and when that first starts."""
-    time = F.when(F.col("is_departure"), F.col("scheduled_departure")).otherwise(F.col("scheduled_arrival"))
+    """Each airport's scheduled movements, the most in a rolling hour, and the first such hour."""
+    departure, arrival = F.col("scheduled_departure"), F.col("scheduled_arrival")
+    time = F.when(F.col("is_departure"), departure).otherwise(arrival)
     timed = movements(latest_flights(details)).where(is_known("airport") & (time > 0))
     timeline = count_by(timed, ["airport", time.alias("time")], "tally")
     return (
@@ -34,7 +35,7 @@ def connection_counts(
     min_transfer: int = MIN_TRANSFER_SECONDS,
     max_transfer: int = MAX_TRANSFER_SECONDS,
 ) -> DataFrame:
-    """Per airport: pairs of an arrival and an onward flight that does not go back where it came from.
+    """Per airport: pairs of an arrival and an onward flight that is not back to its origin.
 
     Pairs are counted, never formed. An arrival's connections are the departures in its transfer
     window less those to its own origin, and likewise within its airline: four rolling counts.
@@ -72,11 +73,12 @@ def connection_counts(
 
 def _in_scopes(legs: DataFrame, airport: str, other_end: str, time: str) -> DataFrame:
     """Tallies of like movements, once for each `scope` they count in. Null in a scope means any."""
-    alike = [F.col(airport).alias("airport"), F.col(time).alias("time"), F.col(other_end).alias("other_end")]
+    movement = ["airport", "time", "other_end", "airline_iata"]
+    seen_from_airport = legs.select(airport, time, other_end, "airline_iata").toDF(*movement)
     anything = F.lit(None).cast("string")
-    airlines = F.when(is_known("airline_iata"), F.array(anything, "airline_iata")).otherwise(F.array(anything))
+    airlines = F.array_distinct(F.array(anything, known_or_null("airline_iata")))
     return (
-        count_by(legs, [*alike, "airline_iata"], "flights")
+        count_by(seen_from_airport, movement, "flights")
         .withColumn("airline", F.explode(airlines))
         .withColumn("end", F.explode(F.array(anything, "other_end")))
         .withColumn("scope", F.struct("airline", F.col("end").alias("other_end")))

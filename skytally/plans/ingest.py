@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions import raw_json
+from skytally.operators.ranking import count_by, once_per_key
 from skytally.runtime import cached, concurrently, spread
 from skytally.schemas import AIRPORT, DETAIL, LONG, POSITION, RUN, TEXT, record
 from skytally.sources.lake import AIRLINES, AIRPORTS, DETAILS, FLIGHTS, Lake
-from skytally.sources.snapshots import SnapshotTable
+from skytally.sources.snapshots import SnapshotTable, runs_of
 from skytally.sources.tables import Tables
 
 
@@ -44,7 +45,7 @@ def succeeded() -> Column:
 
 def successful_responses(responses: DataFrame) -> DataFrame:
     """The answered detail requests, each once."""
-    return spread(responses.where(succeeded()), "response_id").dropDuplicates(["response_id"])
+    return once_per_key(responses.where(succeeded()), ["response_id"])
 
 
 def landed_records(landing: Tables, feed: Feed) -> DataFrame:
@@ -52,26 +53,27 @@ def landed_records(landing: Tables, feed: Feed) -> DataFrame:
     if feed is DETAIL_FEED:
         return successful_responses(landing["landed_details"])
     if feed is FLIGHT_FEED:
-        return spread(landing["landed_flights"], feed.record_id)
-    entries = landing["landed_directories"].where(F.col("feed") == feed.dataset)
-    return spread(entries, feed.record_id)
+        return landing["landed_flights"]
+    return landing["landed_directories"].where(F.col("feed") == feed.dataset)
 
 
 def parse(records: DataFrame, feed: Feed) -> DataFrame:
     """Type the bodies of `records`. Only a rejected record has a `reason` and keeps its `body`."""
-    tokens = F.col("tokens")
-    reason = F.when(tokens.isNull(), "not a JSON object")
-    if "id" in feed.body.names:
-        reason = reason.when(raw_json.as_string(tokens["id"]).isNull(), "no string id")
-    # Behind a generator, the optimizer cannot copy the parse into every filter and column above it.
-    parsed_once = F.explode(F.array(raw_json.parse_object(F.col("body"), feed.body)))
-    return records.withColumn("tokens", parsed_once).select(
-        feed.record_id,
-        "run_ts",
-        *(raw_json.decode(tokens[f.name], f.dataType).alias(f.name.lower()) for f in feed.body),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("body")).alias("body"),
-    )
+
+    def typed(tokens: Column) -> list[Column]:
+        reason = F.when(tokens.isNull(), "not a JSON object")
+        if "id" in feed.body.names:
+            reason = reason.when(raw_json.as_string(tokens["id"]).isNull(), "no string id")
+        values = [
+            raw_json.decode(tokens[field.name], field.dataType).alias(field.name.lower())
+            for field in feed.body
+        ]
+        return [*values, reason.alias("reason")]
+
+    body = F.col("body")
+    values = raw_json.columns_from(raw_json.parse_object(body, feed.body), typed)
+    parsed = spread(records, feed.record_id).select(feed.record_id, "run_ts", body, values)
+    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), body))
 
 
 def accepted(landing: Tables, feed: Feed) -> DataFrame:
@@ -90,11 +92,13 @@ def ingest(records: DataFrame, feed: Feed, lake: Lake) -> None:
     """Parse `records` once, and store the accepted and the rejected ones."""
     is_sound, key = F.col("reason").isNull(), [feed.record_id]
     with cached(parse(records, feed)) as parsed:
+        # Rejects are few and scattered, so they are gathered rather than written by every task.
+        sound, rejected = parsed.where(is_sound), parsed.where(~is_sound).hint("rebalance")
         concurrently(
             lake.spark,
             [
-                partial(lake.ingest(feed.dataset).append_rows, parsed.where(is_sound), key),
-                partial(quarantine(lake, feed).append_rows, parsed.where(~is_sound), key),
+                partial(lake.ingest(feed.dataset).append_rows, sound, key),
+                partial(quarantine(lake, feed).append_rows, rejected, key),
             ],
         )
 
@@ -111,19 +115,19 @@ def extract(landing: Tables, lake: Lake, feeds: tuple[Feed, ...] = FEEDS) -> Non
 def store_typed(
     rows: DataFrame, dataset: str, lake: Lake, folder_per_run: bool = False
 ) -> SnapshotTable:
-    """Add to the ingest zone the new runs of `rows`, which are typed already and have no record id."""
+    """Add to the ingest zone the new runs of `rows`, which are typed already."""
     snapshots = lake.ingest(dataset)
     snapshots.append_runs(rows.to(record(snapshots.schema, RUN)), folder_per_run)
     return snapshots
 
 
 def reconcile(landing: Tables, lake: Lake) -> DataFrame:
-    """Per dataset and run: the records `delivered`, those found `written`, and the `rejected` rest."""
+    """Per dataset and run: the records `delivered`, those found `written`, and the `rejected`."""
 
     def reconcile_one(feed: Feed) -> DataFrame:
         key = ["run_ts", feed.record_id]
         delivered = landed_records(landing, feed).select(*key)
-        stored = lake.ingest(feed.dataset).read_runs_of(delivered)
+        stored = lake.ingest(feed.dataset).read_runs(runs_of(delivered))
         return (
             delivered.join(stored.select(*key, F.lit(True).alias("found")), key, "left")
             .groupBy(F.lit(feed.dataset).alias("dataset"), "run_ts")
@@ -135,12 +139,33 @@ def reconcile(landing: Tables, lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def rejections(lake: Lake) -> DataFrame:
+    """What lies in quarantine: the `records` per dataset, day, `reason` and `shape` of body."""
+    body = F.col("body")
+    shape = (
+        F.when(body.isNull(), "missing")
+        .when(~body.rlike(r"\S"), "blank")
+        .when(body.rlike(r"\A\s*<"), "markup")
+        .when(body.rlike(r"\A\s*\{"), "object")
+        .otherwise("other")
+    )
+
+    def count_one(feed: Feed) -> DataFrame:
+        dataset, day = F.lit(feed.dataset), F.to_date("run_ts")
+        kinds = [dataset.alias("dataset"), day.alias("snapshot_date"), "reason"]
+        return count_by(quarantine(lake, feed).read(), [*kinds, shape.alias("shape")], "records")
+
+    parts = concurrently(lake.spark, [partial(count_one, feed) for feed in FEEDS])
+    return reduce(DataFrame.unionByName, parts)
+
+
 def directory_entries(lake: Lake) -> DataFrame:
     """All ingested pulls of both directories as one table, with an airport's `iata` as `code`."""
     airports, airlines = (
         lake.ingest(feed.dataset).read().withColumn("feed", F.lit(feed.dataset))
         for feed in DIRECTORY_FEEDS
     )
-    entries = airports.withColumnRenamed("iata", "code").unionByName(airlines, True)
+    entries = airports.withColumnRenamed("iata", "code")
+    entries = entries.unionByName(airlines, allowMissingColumns=True)
     place = ["country", "latitude", "longitude", "altitude"]
     return entries.select("entry_id", "run_ts", "feed", "code", "name", "icao", *place)

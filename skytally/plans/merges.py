@@ -58,7 +58,7 @@ def merge_current_flights(incoming: DataFrame, lake: Lake) -> DataFrame:
 
 
 def refresh_airport_directory(stored: DataFrame, pulls: DataFrame, lake: Lake) -> DataFrame:
-    """Store and give the directory after the newest of `pulls`. What it lacks stays as 'retired'."""
+    """Store and give the directory after the newest of `pulls`. What that lacks is 'retired'."""
     pull = pulls.where(F.col("run_ts") == pulls.agg(F.max("run_ts")).scalar())
     old, new = F.col("old"), F.col("new")
     action = (
@@ -79,25 +79,31 @@ def rebuild_airline_history(entries: DataFrame, lake: Lake) -> DataFrame:
 
     `entries` are the landed records of the airline directory.
     """
-    tokens = F.explode(F.array(raw_json.parse_object(F.col("body"), AIRLINE_FEED.body)))
-    readable = entries.withColumn("tokens", tokens).where(F.col("tokens").isNotNull())
-    code, name = (raw_json.as_string(F.col("tokens")[key]) for key in ("Code", "Name"))
+
+    def listing(tokens: Column) -> list[Column]:
+        strings = [raw_json.as_string(tokens[key]).alias(key.lower()) for key in ("Code", "Name")]
+        return [*strings, tokens.isNotNull().alias("is_readable")]
+
+    values = raw_json.columns_from(raw_json.parse_object(F.col("body"), AIRLINE_FEED.body), listing)
     table = airline_history(lake)
-    with cached(readable.select("run_ts", code.alias("code"), name.alias("name"))) as listings:
+    with cached(entries.select("run_ts", values).where("is_readable")) as listings:
         table.replace(_name_periods(listings))
     return table.read()
 
 
 def with_airline_name_at(rows: DataFrame, history: DataFrame, moment: Column) -> DataFrame:
     """Add the `name` that each row's `airline_iata` had at `moment`; null if it had none then."""
+    # A code has one period per directory pull at most, and in practice a handful.
     periods = history.groupBy(F.col("code").alias("airline_iata")).agg(
         F.collect_list(F.struct("valid_from", "valid_to", "name")).alias("periods")
     )
-    covering = F.filter(
-        "periods", lambda p: (p.valid_from <= moment) & (p.valid_to.isNull() | (moment < p.valid_to))
-    )
-    named = look_up(rows, periods, "airline_iata").withColumn("name", F.get(covering, 0)["name"])
-    return named.drop("periods")
+
+    def is_valid_then(period: Column) -> Column:
+        has_not_ended = period.valid_to.isNull() | (moment < period.valid_to)
+        return (period.valid_from <= moment) & has_not_ended
+
+    name = F.get(F.filter("periods", is_valid_then), 0)["name"]
+    return look_up(rows, periods, "airline_iata").withColumn("name", name).drop("periods")
 
 
 def _entry_per_code(airports: DataFrame, name: str) -> DataFrame:
@@ -118,9 +124,10 @@ def _name_periods(listings: DataFrame) -> DataFrame:
     # By now a code has one row per pull, so this window is as long as the calendar, not the data.
     in_order = Window.partitionBy("code", "name").orderBy("run_ts")
     follows_gap = ~F.lag("next_pull").over(in_order).eqNullSafe(F.col("run_ts"))
+    period_start = F.max(F.when(F.col("follows_gap"), F.col("run_ts"))).over(in_order)
     return (
         names.withColumn("follows_gap", follows_gap)
-        .withColumn("valid_from", F.max(F.when(F.col("follows_gap"), F.col("run_ts"))).over(in_order))
+        .withColumn("valid_from", period_start)
         .groupBy("code", "name", "valid_from")
         .agg(F.max_by("next_pull", "run_ts").alias("valid_to"))
     )

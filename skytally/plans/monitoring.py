@@ -8,7 +8,8 @@ from skytally.functions.times import epoch_seconds
 from skytally.operators.lookup import look_up
 from skytally.operators.ordered import with_previous
 from skytally.operators.ranking import count_by
-from skytally.plans.cleaning import SIDES
+from skytally.plans.cleaning import COUNTRY_CODE_COLUMNS, COUNTRY_NAME_COLUMNS
+from skytally.plans.entities import ROUTE
 from skytally.plans.ingest import succeeded
 from skytally.runtime import cached
 from skytally.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
@@ -27,7 +28,9 @@ PROFILED_COLUMNS = (
     "airline_iata",
     "aircraft_model",
     "registration",
-    *(f"{side}_airport_{part}" for side in SIDES for part in ("iata", "country_code", "country_name")),
+    *ROUTE,
+    *COUNTRY_CODE_COLUMNS,
+    *COUNTRY_NAME_COLUMNS,
 )
 
 _COVERAGE = record(id=TEXT, has_details=BOOLEAN, listed_runs=LONG, last_run_ts=TIMESTAMP)
@@ -39,7 +42,8 @@ def detail_coverage(positions: DataFrame, details: DataFrame) -> DataFrame:
         F.count_distinct("run_ts").alias("listed_runs"), F.max("run_ts").alias("last_run_ts")
     )
     fetched = details.select("id", F.lit(True).alias("has_details")).distinct()
-    return listed.join(fetched, "id", "left").fillna({"has_details": False}).select(*_COVERAGE.names)
+    coverage = listed.join(fetched, "id", "left").fillna({"has_details": False})
+    return coverage.select(*_COVERAGE.names)
 
 
 def split_by_detail(
@@ -81,7 +85,7 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
 def run_health(positions: DataFrame, details: DataFrame) -> DataFrame:
     """Per run: the gap since the last one, repeated rows, stale positions and detail coverage."""
     is_fresh = F.col("position_time") >= epoch_seconds("run_ts") - STALE_SECONDS
-    listed = positions.select("id", "run_ts", F.lit(1).alias("listings"), is_fresh.alias("is_fresh"))
+    listed = positions.withColumns({"listings": F.lit(1), "is_fresh": is_fresh})
     fetched = details.select("id", "run_ts", F.lit(True).alias("is_detailed"))
     flights = (
         listed.unionByName(fetched, allowMissingColumns=True)
@@ -154,8 +158,10 @@ def completeness_profile(details: DataFrame) -> DataFrame:
     )
 
 
-def directory_mismatches(positions: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Codes in use that the rankings lose (no `listings`) or double (several), and their `flights`."""
+def directory_mismatches(
+    positions: DataFrame, airlines: DataFrame, airports: DataFrame
+) -> DataFrame:
+    """Codes that the rankings lose (no `listings`) or double (several), and their `flights`."""
     kinds = {
         "airline_iata": "airline",
         "origin_airport_iata": "airport",

@@ -28,10 +28,13 @@ def airport_regions(details: DataFrame) -> DataFrame:
 def airline_components(details: DataFrame) -> DataFrame:
     """The connected pieces of each airline's own network, named by their smallest airport."""
     flights = latest_flights(details).where(has_route() & is_known("airline_iata"))
-    ends = [F.struct("airline_iata", F.col(c).alias("airport")).alias(end) for end, c in _ENDS.items()]
-    return graph.connected_components(materialize(count_by(flights, ends, "weight"))).select(
-        "node.*", F.col("group.airport").alias("component"), F.col("group_size").alias("component_size")
-    )
+    ends = [
+        F.struct("airline_iata", F.col(column).alias("airport")).alias(end)
+        for end, column in _ENDS.items()
+    ]
+    pieces = graph.connected_components(materialize(count_by(flights, ends, "weight")))
+    component, size = F.col("group.airport"), F.col("group_size")
+    return pieces.select("node.*", component.alias("component"), size.alias("component_size"))
 
 
 def legs_from_hub(details: DataFrame) -> DataFrame:
@@ -41,13 +44,15 @@ def legs_from_hub(details: DataFrame) -> DataFrame:
     starts = details.sparkSession.range(1).select(hub.alias("node"), F.lit(0).alias("cost"))
     reached = graph.least_costs(routes.drop("weight"), starts, lambda legs: legs + 1)
     airports = graph.nodes_of(routes).join(reached, "node", "left")
-    return airports.select(F.col("node").alias("airport"), hub.alias("hub"), F.col("cost").alias("legs"))
+    return airports.select("node", hub, "cost").toDF("airport", "hub", "legs")
 
 
-def arrivals_from_hub(details: DataFrame, leaving: date, transfer: int = MIN_TRANSFER_SECONDS) -> DataFrame:
-    """The earliest scheduled arrival at each airport from the busiest origin, from the day `leaving` on.
+def arrivals_from_hub(
+    details: DataFrame, leaving: date, transfer: int = MIN_TRANSFER_SECONDS
+) -> DataFrame:
+    """The earliest scheduled arrival at each airport from the busiest origin.
 
-    Every change of planes takes at least `transfer` seconds.
+    Journeys begin on the day `leaving` or later, and a change of planes takes `transfer` seconds.
     """
     timetable = materialize(
         scheduled_legs(details)
@@ -63,9 +68,8 @@ def arrivals_from_hub(details: DataFrame, leaving: date, transfer: int = MIN_TRA
         starts,
         lambda landed: F.when(F.col("departure") - transfer >= landed, F.col("arrival")),
     )
-    return reached.where(F.col("node") != hub).select(
-        F.col("node").alias("airport"), hub.alias("hub"), F.col("cost").alias("earliest_arrival")
-    )
+    elsewhere = reached.where(F.col("node") != hub)
+    return elsewhere.select("node", hub, "cost").toDF("airport", "hub", "earliest_arrival")
 
 
 def _routes(details: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def publish_runs(results: Mapping[str, DataFrame], lake: Lake) -> None:
 
 
 def read_report(lake: Lake, batch_time: datetime | None = None) -> DataFrame:
-    """What the files of the result zone hold for `batch_time` or, without it, for every `run_ts`."""
+    """What the result zone's files hold for `batch_time` or, without it, for every `run_ts`."""
 
     def read_one(name: str) -> DataFrame:
         table = result_table(lake, name)

@@ -48,13 +48,10 @@ def leading_airlines(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def longest_flight(flights: DataFrame, airlines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The flight with the longest scheduled duration, however implausible, and its airline."""
-    described_by = ["name", *COUNTRY_NAME_COLUMNS]
+    duration, described_by = "estimated_flight_duration", ["name", *COUNTRY_NAME_COLUMNS]
+    order = [F.desc_nulls_last(duration), "id", *map(F.asc_nulls_last, described_by)]
     named = look_up(flights, airline_names(airlines), "airline_iata")
-    return first_per_group(
-        named.select(*per, "id", "estimated_flight_duration", *described_by),
-        per,
-        [F.desc_nulls_last("estimated_flight_duration"), "id", *map(F.asc_nulls_last, described_by)],
-    )
+    return first_per_group(named.select(*per, "id", duration, *described_by), per, order)
 
 
 def average_regional_duration(flights: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +73,7 @@ def top_models_per_country(flights: DataFrame, per: Sequence[str] = (), top: int
     keys = [*per, "aircraft_country"]
     registered = flights.where(F.col("aircraft_country").isNotNull())
     counts = count_by(registered, [*keys, "aircraft_model"], "count")
-    return top_per_group(counts, keys, [F.desc("count"), "aircraft_model"], top)
+    return top_per_group(counts, keys, [F.desc("count"), "aircraft_model"], top, "rank")
 
 
 def airport_imbalance(

@@ -41,9 +41,11 @@ def delay_chains(details: DataFrame) -> DataFrame:
     """
     inherits, slices = F.col("inherits"), F.col("slice")
     knock_on = F.col("left_late") & F.col("connected") & F.col("previous.arrived_late")
-    flights = _rotations(details).select(*_AIRCRAFT, *_FLOWN_ORDER, slices, knock_on.alias("inherits"))
+    flights = materialize(
+        _rotations(details).select(*_AIRCRAFT, *_FLOWN_ORDER, slices, knock_on.alias("inherits"))
+    )
     fresh_start = F.when(~inherits, F.struct(*_FLOWN_ORDER))
-    rooted = with_running_max(materialize(flights), _AIRCRAFT, _FLOWN_ORDER, fresh_start, "root", slices)
+    rooted = with_running_max(flights, _AIRCRAFT, _FLOWN_ORDER, fresh_start, "root", slices)
     links = rooted.where(inherits).withColumn("root_id", F.col("root.id"))
     numbered = with_running_sum(links, ["root_id"], _FLOWN_ORDER, F.lit(1), "depth", slices)
     return numbered.select("id", "registration", "root_id", "depth")
@@ -56,10 +58,10 @@ def _rotations(details: DataFrame) -> DataFrame:
         .where(is_known("registration") & (F.col("actual_departure") > 0))
         .withColumns({"left_late": is_late("departure"), "arrived_late": is_late("arrival")})
     )
+    origin = F.col("origin_airport_iata")
     arrival = ["destination_airport_iata", "actual_arrival", "arrived_late"]
-    flights = flights.select(*_AIRCRAFT, *_FLOWN_ORDER, "origin_airport_iata", "left_late", *arrival)
+    flights = flights.select(*_AIRCRAFT, *_FLOWN_ORDER, origin, "left_late", *arrival)
     sliced = sliced_by_range(flights, _AIRCRAFT + _FLOWN_ORDER)
     chained = with_previous(sliced, _AIRCRAFT, _FLOWN_ORDER, ["id", *arrival], F.col("slice"))
-    origin = F.col("origin_airport_iata")
     connected = is_known(origin) & origin.eqNullSafe(F.col("previous.destination_airport_iata"))
     return chained.withColumn("connected", connected)

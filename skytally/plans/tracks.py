@@ -21,12 +21,13 @@ def merged_trails(details: DataFrame) -> DataFrame:
         .where(F.col("ts").isNotNull())
     )
     track = latest_per_key(points, ["id", "ts"], ["run_ts", -F.col("index")])
-    numbered = with_running_sum(track, ["id"], ["ts"], F.lit(1), "point_number", floor_to("ts", DAY))
+    day = floor_to("ts", DAY)
+    numbered = with_running_sum(track, ["id"], ["ts"], F.lit(1), "point_number", day)
     return numbered.select("id", "ts", "point_number", "lat", "lng", "alt")
 
 
 def track_steps(positions: DataFrame) -> DataFrame:
-    """Each track point with the `previous_time`, `seconds` and `distance_km` since the one before."""
+    """Each track point with the `previous_time`, and the `seconds` and `distance_km` since."""
     points = track_points(positions)
     time, day = "position_time", floor_to("position_time", DAY)
     start = Point("previous.latitude", "previous.longitude")
@@ -63,7 +64,7 @@ def track_summaries(positions: DataFrame) -> DataFrame:
 
 
 def trip_progress(details: DataFrame) -> DataFrame:
-    """For each flight and run: the distance left, the distance flown, and the share of both done."""
+    """For each flight and run: the distance left, the distance flown, and the share done."""
     located = details.where(is_valid(POSITION) & is_valid(DESTINATION))
     distances = located.select(
         "id",

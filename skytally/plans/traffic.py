@@ -12,6 +12,7 @@ from skytally.operators.lookup import look_up
 from skytally.operators.ranking import count_by, most_frequent, top_per_group
 from skytally.plans.cleaning import with_continents, with_manufacturer
 from skytally.plans.entities import (
+    ROUTE,
     airline_names,
     airport_names,
     count_movements,
@@ -77,22 +78,20 @@ def continent_flows(details: DataFrame, countries: DataFrame) -> DataFrame:
 
 def busiest_routes(details: DataFrame, countries: DataFrame, top: int = 10) -> DataFrame:
     """The `top` directed routes out of each continent, and the airline that flies each most."""
-    route = ["origin_airport_iata", "destination_airport_iata"]
+    continent, airline = "origin_continent", known_or_null("airline_iata").alias("airline")
     flights = with_continents(latest_flights(details), countries)
-    flights = flights.where(has_route() & F.col("origin_continent").isNotNull())
-    airline = known_or_null("airline_iata").alias("airline")
+    flights = flights.where(has_route() & F.col(continent).isNotNull())
     routes = (
-        count_by(flights, ["origin_continent", *route, airline], "flown")
-        .groupBy("origin_continent", *route)
-        .agg(F.sum("flown").alias("flights"), most_frequent("airline", "flown").alias("leading_airline"))
-    )
-    return top_per_group(routes, ["origin_continent"], [F.desc("flights"), *route], top).select(
-        "origin_continent",
-        F.col("rank").cast("long").alias("route_rank"),
-        *route,
-        "flights",
-        "leading_airline",
+        count_by(flights, [continent, *ROUTE, airline], "flown")
+        .groupBy(continent, *ROUTE)
+        .agg(
+            F.sum("flown").alias("flights"),
+            most_frequent("airline", "flown").alias("leading_airline"),
+        )
     )
+    ranked = top_per_group(routes, [continent], [F.desc("flights"), *ROUTE], top, "route_rank")
+    rank = F.col("route_rank").cast("long")
+    return ranked.select(continent, rank, *ROUTE, "flights", "leading_airline")
 
 
 def manufacturer_shares(details: DataFrame, countries: DataFrame) -> DataFrame:

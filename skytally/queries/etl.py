@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytally.plans import batch, cleaning, detail_types, ingest, monitoring, publishing
 from skytally.plans.results import all_results
@@ -25,62 +24,79 @@ def full_batch_run(
     return publishing.read_report(lake, batch_time)
 
 
-def extract_landed_feeds(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def extract_landed_feeds(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Ingest all four landed feeds, and account for every record by dataset and run."""
     landing, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     ingest.extract(landing, lake)
     return ingest.reconcile(landing, lake)
 
 
-def ingest_flight_list(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def rejected_record_reasons(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Ingest all four landed feeds, and count what went to quarantine by day and reason."""
+    lake = Lake.at(spark, lake_root)
+    ingest.extract(Tables(spark, data_dir), lake)
+    return ingest.rejections(lake)
+
+
+def ingest_flight_list(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Ingest the landed live list as typed positions."""
     lake = Lake.at(spark, lake_root)
     ingest.extract(Tables(spark, data_dir), lake, (ingest.FLIGHT_FEED,))
     return lake.ingest(FLIGHTS).read().select("line_id", "run_ts", *POSITION.names)
 
 
-def ingest_flight_details(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_flight_details(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Ingest the successful detail responses as typed, nested rows."""
     lake = Lake.at(spark, lake_root)
     ingest.extract(Tables(spark, data_dir), lake, (ingest.DETAIL_FEED,))
     return lake.ingest(DETAILS).read().select("response_id", "run_ts", *DETAIL.names)
 
 
-def ingest_directories(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_directories(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Ingest every landed pull of the airport and airline directories, as text."""
     lake = Lake.at(spark, lake_root)
     ingest.extract(Tables(spark, data_dir), lake, ingest.DIRECTORY_FEEDS)
     return ingest.directory_entries(lake)
 
 
-def harmonize_detail_types(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def harmonize_detail_types(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the detail feed under a discovered schema, and list the cells that became text."""
-    path = f"{Lake.at(spark, lake_root).root}/audit/Harmonized_details"
-    return detail_types.write_harmonized(Tables(spark, data_dir)["landed_details"], path)
+    responses = Tables(spark, data_dir)["landed_details"]
+    return detail_types.write_harmonized(responses, Lake.at(spark, lake_root))
 
 
-def split_flights_by_detail(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def split_flights_by_detail(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the listed flights with details apart from those that must be fetched again."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     found, missing = monitoring.split_by_detail(tables["flights"], tables["flights_detailed"], lake)
     return found.unionByName(missing)
 
 
-def clean_flight_details(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def clean_flight_details(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Clean and enrich the stored details into the 20 columns of the enhanced zone."""
     return _clean(Tables(spark, data_dir), Lake.at(spark, lake_root)).read().select(*ENHANCED.names)
 
 
 def resume_cleaning(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Clean whichever runs the enhanced zone still lacks, and sum up each run that it then holds."""
-    rows = _clean(Tables(spark, data_dir), Lake.at(spark, lake_root)).read()
-    has_continents = F.col("origin_continent").isNotNull() & F.col("destination_continent").isNotNull()
-    return rows.groupBy("run_ts").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("flights"),
-        F.count_if(has_continents).alias("with_continents"),
-        F.count("aircraft_country").alias("with_aircraft_country"),
-    )
+    """Clean whichever runs the enhanced zone still lacks, and sum up each run it then holds."""
+    enhanced = _clean(Tables(spark, data_dir), Lake.at(spark, lake_root))
+    return cleaning.enrichment_by_run(enhanced.read())
 
 
 def quarantine_rejected_details(
@@ -105,7 +121,9 @@ def publish_results(
     return publishing.read_report(lake, batch_time)
 
 
-def reprocess_stored_runs(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def reprocess_stored_runs(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Backfill: clean, audit and publish the seven results for every stored run on its own."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     batch.backfill(tables["flights_detailed"], tables, lake)

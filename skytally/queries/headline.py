@@ -1,4 +1,4 @@
-"""The seven headline results over all stored details. Each applies only the cleaning that it needs."""
+"""The seven headline results over all stored details, each with only the cleaning it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 

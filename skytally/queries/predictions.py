@@ -1,4 +1,4 @@
-"""Predictions, forecasts and scores. A model with a `cutoff` learns only from the days before it."""
+"""Predictions, forecasts and scores. A model learns only from the days before its `cutoff`."""
 
 from datetime import date
 

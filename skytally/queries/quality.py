@@ -30,6 +30,18 @@ def suggest_country_corrections(spark: SparkSession, data_dir: str) -> DataFrame
     return country_audits.suggested_corrections(tables["flights_detailed"], tables["countries"])
 
 
+def registrations_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading marks of the tail numbers that match no prefix, to extend the prefix list."""
+    tables = Tables(spark, data_dir)
+    return country_audits.unmatched_marks(tables["flights"], tables["registration_prefixes"])
+
+
+def airport_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports that the details place in another country than the directory does."""
+    tables = Tables(spark, data_dir)
+    return country_audits.misplaced_airports(tables["flights_detailed"], tables["airports"])
+
+
 def detail_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the raw detail feed, and which of them change JSON type between records."""
     return detail_types.type_conflicts(Tables(spark, data_dir)["landed_details"])
@@ -48,7 +60,8 @@ def detail_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def directory_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airline and airport codes in use that the directories lack or repeat."""
     tables = Tables(spark, data_dir)
-    return monitoring.directory_mismatches(tables["flights"], tables["airlines"], tables["airports"])
+    directories = tables["airlines"], tables["airports"]
+    return monitoring.directory_mismatches(tables["flights"], *directories)
 
 
 def feed_health_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH RECURSIVE {{latest}},
-busiest AS (SELECT origin AS hub FROM routed GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1),
+busiest(hub) AS (SELECT origin FROM routed GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1),
 -- Every airport within `step` legs, for as long as a step reaches a new one.
 reached(airport, legs, step) AS (
     SELECT hub, 0, 0 FROM busiest

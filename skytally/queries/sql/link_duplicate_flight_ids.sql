@@ -6,5 +6,8 @@ WINDOW trip AS (
         registration,
         origin,
         departure,
-        if(registration NOT IN ('', 'N/A') AND origin NOT IN ('', 'N/A') AND departure > 0, NULL, id)
+        CASE
+            WHEN registration NOT IN ('', 'N/A') AND origin NOT IN ('', 'N/A') AND departure > 0
+            THEN NULL ELSE id
+        END
 )

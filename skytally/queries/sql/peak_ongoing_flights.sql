@@ -1,10 +1,11 @@
 WITH {{latest}},
-used AS (FROM latest WHERE airline_iata NOT IN ('', 'N/A') AND departure > 0 AND arrival > departure),
+used AS (
+    FROM latest WHERE airline_iata NOT IN ('', 'N/A') AND departure > 0 AND arrival > departure
+),
 loads AS (
     SELECT a.airline_iata, a.id, a.departure, count(*) AS under_way
-    FROM used a
-    JOIN used b
-        ON b.airline_iata = a.airline_iata AND b.departure <= a.departure AND a.departure < b.arrival
+    FROM used a JOIN used b USING (airline_iata)
+    WHERE b.departure <= a.departure AND a.departure < b.arrival
     GROUP BY ALL
 )
 SELECT

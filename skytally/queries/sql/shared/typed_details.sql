@@ -18,11 +18,13 @@ typed_details AS (
         doc ->> 'destination_airport_country_code' AS destination_airport_country_code,
         doc ->> 'destination_airport_country_name' AS destination_airport_country_name,
         try_cast(doc ->> 'destination_airport_latitude' AS DOUBLE) AS destination_airport_latitude,
-        try_cast(doc ->> 'destination_airport_longitude' AS DOUBLE) AS destination_airport_longitude,
+        try_cast(doc ->> 'destination_airport_longitude' AS DOUBLE)
+            AS destination_airport_longitude,
         CASE WHEN json_type(times) = 'OBJECT' THEN {
             scheduled: CASE WHEN json_type(times, '$.scheduled') = 'OBJECT' THEN {
-                departure:
-                    try_cast(regexp_extract(times ->> '$.scheduled.departure', '^-?\d+$') AS BIGINT),
+                departure: try_cast(
+                    regexp_extract(times ->> '$.scheduled.departure', '^-?\d+$') AS BIGINT
+                ),
                 arrival:
                     try_cast(regexp_extract(times ->> '$.scheduled.arrival', '^-?\d+$') AS BIGINT)
             } END,

@@ -5,8 +5,9 @@ SELECT
     aircraft_country,
     aircraft_model,
     count(*) AS count,
-    row_number() OVER (PARTITION BY aircraft_country ORDER BY count(*) DESC, aircraft_model)::INTEGER
-        AS rank
+    row_number() OVER (
+        PARTITION BY aircraft_country ORDER BY count(*) DESC, aircraft_model
+    )::INTEGER AS rank
 FROM enriched
 WHERE is_kept AND aircraft_country IS NOT NULL
 GROUP BY aircraft_country, aircraft_model

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from skytally.operators.ranking import count_by
 from skytally.plans import ingest, merges
-from skytally.plans.entities import with_flat_times
+from skytally.plans.entities import ROUTE, with_flat_times
 from skytally.schemas import AIRPORT
 from skytally.sources.lake import AIRPORTS, DETAILS, FLIGHTS, Lake
 from skytally.sources.tables import Tables
 
-_ROUTE = ("origin_airport_iata", "destination_airport_iata")
 
-
-def write_run_snapshots(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def write_run_snapshots(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the live list as one immutable snapshot per run, and give the catalogue."""
     positions = Tables(spark, data_dir)["flights"]
     snapshots = ingest.store_typed(positions, FLIGHTS, Lake.at(spark, lake_root))
@@ -32,7 +32,7 @@ def read_day_snapshots(
     details = Tables(spark, data_dir)["flights_detailed"]
     snapshots = ingest.store_typed(details, DETAILS, Lake.at(spark, lake_root))
     aircraft = ("airline_iata", "aircraft_model", "registration")
-    return snapshots.read_day(day).select("id", "run_ts", *aircraft, *_ROUTE, "time_details")
+    return snapshots.read_day(day).select("id", "run_ts", *aircraft, *ROUTE, "time_details")
 
 
 def read_exact_snapshot(
@@ -43,7 +43,7 @@ def read_exact_snapshot(
     snapshots = ingest.store_typed(positions, FLIGHTS, Lake.at(spark, lake_root))
     rows = snapshots.read_run(run_ts) if run_ts else snapshots.read_latest_run()
     position = ("position_time", "latitude", "longitude", "altitude", "on_ground")
-    return rows.select("id", "run_ts", *position, "airline_iata", *_ROUTE)
+    return rows.select("id", "run_ts", *position, "airline_iata", *ROUTE)
 
 
 def csv_snapshot_round_trip(
@@ -79,8 +79,10 @@ def compact_daily_snapshots(
     return before.join(after, "snapshot_date")
 
 
-def upsert_current_flights(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Merge landed details into each flight's latest state; late or replayed ones change nothing."""
+def upsert_current_flights(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Merge landed details into each flight's latest state, ignoring late and replayed ones."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     merges.start_current_flights(tables["flights_detailed"], lake)
     merged = merges.merge_current_flights(ingest.accepted(tables, ingest.DETAIL_FEED), lake)
@@ -98,7 +100,9 @@ def merge_airport_directory(
     return merges.refresh_airport_directory(tables["airports"], pulls, Lake.at(spark, lake_root))
 
 
-def airline_name_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def airline_name_history(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store which name each airline code had from one directory pull to another."""
     entries = ingest.landed_records(Tables(spark, data_dir), ingest.AIRLINE_FEED)
     return merges.rebuild_airline_history(entries, Lake.at(spark, lake_root))

@@ -1,4 +1,4 @@
-"""The streaming jobs, replayed over stored tables. Each gives the lake's state once it has caught up."""
+"""The streaming jobs, replayed over stored tables. Each gives what it has stored by the end."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -69,11 +69,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal out to all cores a table too small to keep them busy, before costly work on each row."""
+def spread(frame: DataFrame, unique_key: str) -> DataFrame:
+    """Deal out to all cores a small table of few files, before costly work on each of its rows."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(frame) < cores * _FILE_SPLIT_BYTES
-    return frame.repartition(cores, key) if is_small else frame
+    leaves_cores_idle = is_small and len(frame.inputFiles()) < cores
+    return frame.repartition(cores, unique_key) if leaves_cores_idle else frame
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

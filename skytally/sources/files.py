@@ -1,5 +1,6 @@
 """File formats and folder listings, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # CSV is headerless, with quotes doubled as in RFC 4180. A null is an empty field, '' is `""`.
@@ -16,16 +17,27 @@ READ_OPTIONS = {
 }
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what lies directly in `folder`; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The sorted values of the `<column>=<value>` folders directly in `folder`."""
-    names = list_folder(spark, folder)
+    """The sorted values of the `<column>=<value>` folders in `folder`; none if it is missing."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    names = sorted(status.getPath().getName() for status in file_system.listStatus(located))
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
+def next_number(spark: SparkSession, folder: str, column: str) -> int:
+    """A number above those of all `<column>=<number>[-<suffix>]` folders in `folder`."""
+    values = partition_values(spark, folder, column)
+    return 1 + max((int(value.partition("-")[0]) for value in values), default=0)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

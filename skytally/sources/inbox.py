@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Inbox:
-    """The files under `path`, read with `schema`. A backlog is taken `files_per_batch` at a time."""
+    """The files under `path`, read with `schema` and at most `files_per_batch` at a time."""
 
     spark: SparkSession
     path: str

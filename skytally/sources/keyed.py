@@ -1,4 +1,4 @@
-"""Tables with one current row per key, for jobs that merge changes into stored state.
+"""Parquet tables with one current row per key, for jobs that merge changes into stored state.
 
     <table>/version=00000001-0/part-….parquet
 
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.operators.lookup import broadcast_if_small
+from skytally.operators.lookup import semi_join
 from skytally.operators.ranking import latest_per_key
 from skytally.runtime import empty_frame
 from skytally.schemas import BOOLEAN, INT, record
-from skytally.sources.files import list_folder, partition_values
+from skytally.sources import files
 
 
 class _Version(NamedTuple):
@@ -58,7 +58,7 @@ class KeyedTable:
             return empty_frame(self.spark, self.schema)
         rows = self._scan(versions)
         if matching is not None:
-            rows = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
+            rows = semi_join(rows, matching)
         if len(versions) > 1:
             rows = latest_per_key(rows, self.key, ["written_in"])
         return rows.where(~F.col("removed")).select(*self.schema.names)
@@ -66,47 +66,51 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         top_level = max((version.level for version in self._live_versions()), default=0)
-        self._write(_marked(rows, removed=False), top_level + 1)
+        self._write(rows.withColumn("removed", F.lit(False)), top_level + 1)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert `rows`, each in place of any stored row with its key. Gives them as written."""
-        return self._merge(_marked(rows, removed=False)).select(*self.schema.names)
+        return self._merge(rows.withColumn("removed", F.lit(False))).select(*self.schema.names)
 
     def revise(self, stored: DataFrame, revised: DataFrame) -> None:
         """Put `revised` in place of `stored`, a part of the table, writing only the difference."""
-        both = _marked(stored, removed=True).unionByName(_marked(revised, removed=False))
-        values = [name for name in self.schema.names if name not in self.key]
-        # A row that is on both sides cancels out; of two with one key, the revised one stays.
-        differing = (
-            both.groupBy(*self.key, *values)
-            .agg(F.count("*").alias("sides"), F.min("removed").alias("removed"))
-            .where(F.col("sides") == 1)
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        old, new = F.col("old"), F.col("new")
+        self._merge(
+            stored.select(*self.key, values.alias("old"))
+            .join(revised.select(*self.key, values.alias("new")), list(self.key), "full")
+            .where(~old.eqNullSafe(new))
+            .select(*self.key, "new.*", new.isNull().alias("removed"))
         )
-        self._merge(latest_per_key(differing, self.key, [~F.col("removed")]))
+
+    def unused_folders(self) -> list[str]:
+        """The versions that are replaced or were never finished. Their owner may remove them."""
+        unused = set(self._all_versions()) - set(self._live_versions())
+        return sorted(map(self._folder, unused))
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         written = self._write(changes, level=0)
         level = 0
         while len(peers := self._live_at(level)) >= self.fold_after:
             level += 1
-            folded = latest_per_key(self._scan(peers), self.key, ["written_in"])
-            self._write(folded.repartitionByRange(*self.key), level)
+            in_key_order = self._scan(peers).repartitionByRange(*self.key)
+            self._write(latest_per_key(in_key_order, self.key, ["written_in"]), level)
         return self._scan([written])
 
     def _write(self, rows: DataFrame, level: int) -> _Version:
-        number = 1 + max((version.number for version in self._all_versions()), default=0)
-        rows = rows.select(*self.schema.names, "removed", F.lit(number).alias("written_in"))
+        version = _Version(files.next_number(self.spark, self.path, "version"), level)
+        rows = rows.select(*self.schema.names, "removed", F.lit(version.number).alias("written_in"))
         writer = rows.sortWithinPartitions(*self.key).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(_Version(number, level)))
-        return _Version(number, level)
+        writer.parquet(self._folder(version))
+        return version
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         reader = self.spark.read.schema(record(self.schema, removed=BOOLEAN, written_in=INT))
         return reader.parquet(*map(self._folder, versions))
 
     def _all_versions(self) -> list[_Version]:
-        names = partition_values(self.spark, self.path, "version")
+        names = files.partition_values(self.spark, self.path, "version")
         return [_Version(*map(int, name.split("-"))) for name in names]
 
     def _live_versions(self) -> list[_Version]:
@@ -114,7 +118,7 @@ class KeyedTable:
         live: list[_Version] = []
         for version in reversed(self._all_versions()):
             is_replaced = live and version.level < live[-1].level
-            if not is_replaced and "_SUCCESS" in list_folder(self.spark, self._folder(version)):
+            if not is_replaced and files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
                 live.append(version)
         return live
 
@@ -123,7 +127,3 @@ class KeyedTable:
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/version={version.number:08d}-{version.level}"
-
-
-def _marked(rows: DataFrame, removed: bool) -> DataFrame:
-    return rows.withColumn("removed", F.lit(removed))

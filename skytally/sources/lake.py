@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from skytally.runtime import scratch_folder
 from skytally.schemas import AIRLINE, AIRPORT, DETAIL, ENHANCED, LONG, POSITION, record
+from skytally.sources.files import next_number
 from skytally.sources.keyed import KeyedTable
 from skytally.sources.snapshots import SnapshotTable
 
@@ -27,7 +28,7 @@ _INGESTED = {
 
 @dataclass(frozen=True)
 class Lake:
-    """The datasets under `root`. Snapshots written through it carry `label` in their folder name."""
+    """The datasets under `root`. Snapshots written through it have `label` in their path."""
 
     spark: SparkSession
     root: str
@@ -52,6 +53,11 @@ class Lake:
         """Any dataset of time-stamped snapshots."""
         return SnapshotTable(self.spark, self.root, zone, dataset, schema, file_format, self.label)
 
+    def new_folder(self, zone: str, dataset: str) -> str:
+        """A place for the next edition of a dataset whose columns differ from one to the next."""
+        folder = f"{self.root}/{zone}/{dataset}"
+        return f"{folder}/edition={next_number(self.spark, folder, 'edition'):08d}"
+
     def current(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
         """A table that holds the present state of something and is kept up to date by merges."""
         return KeyedTable(self.spark, f"{self.root}/current/{name}", schema, key)

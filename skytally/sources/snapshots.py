@@ -1,12 +1,12 @@
 """Append-only datasets of time-stamped snapshots, addressable by day and by run.
 
     <dataset>/data/load=00000001/snapshot_month=2024-03/snapshot_date=2024-03-04/[run_id=…/]part-…
-    <dataset>/catalogue/load=00000001/part-….parquet
+    <dataset>/catalogue/
 
 Each write is a *load* with a folder of its own, so nothing is ever overwritten or deleted. A load
-counts once its catalogue file, which lists its runs, exists. Readers find their folders through
-the catalogue, so they never see what an interrupted job left behind, and they open only the loads
-and days that hold the runs they ask for. A dataset has one writer at a time.
+counts once its runs are in the catalogue, a small table with a row per run and load. Readers find
+their folders there, so they never see what an interrupted job left behind, and they open only the
+loads and days that hold the runs they ask for. A dataset has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -24,12 +24,14 @@ from skytally.functions.times import (
     second_stamp,
     timestamp_literal,
 )
-from skytally.operators.lookup import broadcast_if_small
-from skytally.runtime import empty_frame
+from skytally.operators.lookup import semi_join
+from skytally.operators.ranking import count_by, once_per_key
+from skytally.runtime import empty_frame, materialize
 from skytally.schemas import BOOLEAN, LONG, RUN, TEXT, record
-from skytally.sources.files import READ_OPTIONS, WRITE_OPTIONS, partition_values
+from skytally.sources import files
+from skytally.sources.keyed import KeyedTable
 
-_CATALOGUE = record(RUN, row_count=LONG, folder_per_run=BOOLEAN, replaces_day=BOOLEAN, load=TEXT)
+_ENTRY = record(RUN, load=TEXT, folder_per_run=BOOLEAN, compacted=BOOLEAN, row_count=LONG)
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class SnapshotTable:
     label: str = ""
 
     def __post_init__(self) -> None:
-        if self.file_format not in WRITE_OPTIONS:
+        if self.file_format not in files.WRITE_OPTIONS:
             raise ValueError(f"Snapshots are parquet or csv, not {self.file_format!r}.")
 
     @property
@@ -66,81 +68,68 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """Every stored row."""
-        return self._read_where(F.lit(True))
+        return self._read_around(self._entries.read())
 
     def read_day(self, day: date | None = None) -> DataFrame:
         """The snapshots of one UTC day, today by default. A day without any gives no rows."""
-        return self._read_where(F.to_date("run_ts") == (day or datetime.now(timezone.utc).date()))
+        day = day or datetime.now(timezone.utc).date()
+        return self._read_around(self._entries.read().where(_day() == day))
 
     def read_run(self, run_ts: datetime) -> DataFrame:
         """Exactly one snapshot."""
-        return self._read_where(F.col("run_ts") == timestamp_literal(run_ts))
+        return self._read_around(self._entries.read().where(_run_between(run_ts, run_ts)))
 
     def read_latest_run(self) -> DataFrame:
         """The snapshot with the greatest `run_ts`; no rows if there is none."""
-        latest = self._entries().agg(F.max("run_ts")).first()[0]
-        return self.read_run(latest) if latest else self._no_rows()
+        latest = self._entries.read().orderBy(F.desc("run_ts")).first()
+        return self.read_run(latest.run_ts) if latest else self._no_rows()
 
-    def read_runs_of(self, rows: DataFrame) -> DataFrame:
-        """The snapshots whose `run_ts` occurs in `rows`."""
-        runs = rows.select("run_ts").distinct()
-        return self._read_folders_of(runs).join(runs, "run_ts", "left_semi")
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """The snapshots that `runs`, a table of `run_ts`, names."""
+        return semi_join(self._read_around(self._entries.read(matching=runs)), runs)
 
     def catalogue(self) -> DataFrame:
         """One row per stored run: `run_ts`, `snapshot_name`, and the `row_count` of its files."""
         name = F.concat(
             F.lit(f"{self.zone}/{self.dataset}/"),
-            F.concat_ws("/", month_stamp("run_ts"), F.to_date("run_ts")),
+            F.concat_ws("/", month_stamp("run_ts"), _day()),
             F.lit(f"/{self.dataset.lower()}_"),
             F.substring_index(second_stamp("run_ts"), ".", 1),
             F.lit(f".{self.file_format}"),
         )
-        runs = self._entries().groupBy("run_ts", name.alias("snapshot_name"))
+        runs = self._entries.read().groupBy("run_ts", name.alias("snapshot_name"))
         return runs.agg(F.sum("row_count").alias("row_count"))
 
     def append_runs(self, rows: DataFrame, folder_per_run: bool = False) -> None:
-        """Store the runs of `rows` that are not stored yet. Stored runs stay as they are."""
-        if self._has_catalogue():
-            stored = broadcast_if_small(self._all_entries().select("run_ts"))
-            rows = rows.join(stored, "run_ts", "left_anti")
+        """Store the runs of `rows` that are not stored yet. Without any, nothing is written."""
+        if self._entries.exists():
+            new = materialize(runs_of(rows).join(self._entries.read(), "run_ts", "left_anti"))
+            first, last = new.agg(F.min("run_ts"), F.max("run_ts")).first()
+            if first is None:
+                return
+            # The range reaches the scan of `rows`, which then skips the files of finished runs.
+            rows = semi_join(rows.where(_run_between(first, last)), new)
         self.commit(self.stage(rows, folder_per_run))
 
     def append_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the rows whose `key` is new within their run, for runs that arrive in parts."""
-        if self._has_catalogue():
-            stored = self._read_folders_of(rows.select("run_ts").distinct())
+        if self._entries.exists():
+            stored = self._read_around(self._entries.read(matching=runs_of(rows)))
             rows = rows.join(stored, ["run_ts", *key], "left_anti")
-        self.commit(self.stage(rows.hint("rebalance", "run_ts")))
+        self.commit(self.stage(rows))
 
     def write_snapshot(self, rows: DataFrame, run_ts: datetime) -> str:
-        """Store `rows`, in their order, as the snapshot `run_ts` unless it exists. Gives its path."""
-        stamp = timestamp_literal(run_ts)
-        if self._has_catalogue():
-            if stored := self._entries().where(F.col("run_ts") == stamp).first():
-                return self._run_folder(Load(stored.load, stored.folder_per_run), run_ts)
+        """Store `rows`, in order, as the snapshot `run_ts` unless it exists. Gives its path."""
+        if stored := self._entries.read().where(_run_between(run_ts, run_ts)).first():
+            return self._run_folder(Load(stored.load, stored.folder_per_run), run_ts)
         load = self._next_load(folder_per_run=True)
         self._writer(rows.select(*self.schema.names)).save(self._run_folder(load, run_ts))
-        self._record(load, self._scan_load(load).agg(stamp.alias("run_ts"), _row_count()))
+        # Unlike `commit`, this also enters a snapshot that has no rows.
+        run = timestamp_literal(run_ts).alias("run_ts")
+        counted = self._scan_load(load).agg(run, F.count("*").alias("row_count"))
+        self._entries.upsert(_as_entries(counted, load))
         return self._run_folder(load, run_ts)
 
-    def compact(self, key: Sequence[str]) -> None:
-        """Rewrite each day that has new loads into few large files, with `key` once per run.
-
-        Readers switch to the new files all at once. See `superseded_folders` for the old ones.
-        """
-        by_day = Window.partitionBy("snapshot_date")
-        entries = self._entries().withColumn("compact", F.every("replaces_day").over(by_day))
-        pending = entries.where(~F.col("compact"))
-        if not pending.isEmpty():
-            rows = self._read_entries(pending).dropDuplicates(["run_ts", *key])
-            self.commit(self.stage(rows.repartitionByRange("run_ts", *key)), replaces_day=True)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that compaction has replaced. Their owner may remove them."""
-        replaced = self._all_entries().join(self._entries(), ["load", "snapshot_date"], "left_anti")
-        days = replaced.select("load", "snapshot_date").distinct().collect()
-        return sorted(self._day_folder(day.load, day.snapshot_date) for day in days)
-
     def stage(self, rows: DataFrame, folder_per_run: bool = False) -> Load:
         """Write `rows` as a new load, out of sight until `commit`.
 
@@ -148,63 +137,72 @@ class SnapshotTable:
         others. That needs no shuffle and keeps a backfill of many runs from making many tiny files.
         """
         load = self._next_load(folder_per_run)
-        folders = {"snapshot_month": month_stamp("run_ts"), "snapshot_date": F.to_date("run_ts")}
+        folders = {"snapshot_month": month_stamp("run_ts"), "snapshot_date": _day()}
         rows = rows.select(*self.schema.names, "run_ts")
         if folder_per_run:
             folders["run_id"] = second_stamp("run_ts")
+            # Unlike a repartition, a rebalance splits a run that is too large for one task.
             rows = rows.hint("rebalance", "run_ts").withColumns(folders).drop("run_ts")
         else:
             rows = rows.withColumns(folders).sortWithinPartitions(*folders, "run_ts")
         self._writer(rows).partitionBy(*folders).save(self._load_folder(load.name))
         return load
 
-    def commit(self, load: Load, replaces_day: bool = False) -> None:
+    def commit(self, load: Load) -> None:
         """Count the rows in the files of `load` and enter its runs in the catalogue."""
-        self._record(load, self._scan_load(load).groupBy("run_ts").agg(_row_count()), replaces_day)
-
-    def _record(self, load: Load, runs: DataFrame, replaces_day: bool = False) -> None:
-        flags = {"folder_per_run": F.lit(load.folder_per_run), "replaces_day": F.lit(replaces_day)}
-        # One line per run, in a single file, so that the load appears all at once.
-        entries = runs.withColumns(flags).coalesce(1)
-        entries.write.parquet(f"{self.path}/catalogue/load={load.name}")
-
-    def _has_catalogue(self) -> bool:
-        return bool(partition_values(self.spark, f"{self.path}/catalogue", "load"))
+        if files.partition_values(self.spark, self._load_folder(load.name), "snapshot_month"):
+            self._entries.upsert(_as_entries(self._count_runs(load), load))
 
-    def _all_entries(self) -> DataFrame:
-        if self._has_catalogue():
-            entries = self.spark.read.schema(_CATALOGUE).parquet(f"{self.path}/catalogue")
-        else:
-            entries = empty_frame(self.spark, _CATALOGUE)
-        return entries.withColumn("snapshot_date", F.to_date("run_ts"))
+    def compact(self, key: Sequence[str]) -> None:
+        """Rewrite each day that has new loads into few large files, with `key` once per run.
 
-    def _entries(self) -> DataFrame:
-        """The catalogue without the entries that a later compaction of their day has replaced."""
-        by_day = Window.partitionBy("snapshot_date")
-        compaction = F.max(F.when(F.col("replaces_day"), F.col("load")).otherwise("")).over(by_day)
-        entries = self._all_entries().withColumn("is_live", F.col("load") >= compaction)
-        return entries.where("is_live").drop("is_live")
+        Readers switch to the new files all at once. See `unused_folders` for the old ones.
+        """
+        is_compact = F.every("compacted").over(Window.partitionBy(_day()))
+        pending = self._entries.read().withColumn("is_compact", is_compact).where("NOT is_compact")
+        if not pending.isEmpty():
+            rows = once_per_key(self._read_around(pending), [*key, "run_ts"])
+            load = self.stage(rows.repartitionByRange("run_ts", *key))
+            self._entries.revise(pending, _as_entries(self._count_runs(load), load, compacted=True))
 
-    def _read_where(self, run_filter: Column) -> DataFrame:
-        return self._read_entries(self._entries().where(run_filter)).where(run_filter)
+    def unused_folders(self) -> list[str]:
+        """The loads that are compacted away or were never committed; their owner may remove them.
 
-    def _read_folders_of(self, runs: DataFrame) -> DataFrame:
-        return self._read_entries(self._entries().join(runs, "run_ts", "left_semi"))
+        Ask while no job is writing, because a load in progress is not committed either.
+        """
+        in_use = {entry.load for entry in self._entries.read().select("load").distinct().collect()}
+        loads = files.partition_values(self.spark, f"{self.path}/data", "load")
+        return [self._load_folder(name) for name in loads if name not in in_use]
 
-    def _read_entries(self, entries: DataFrame) -> DataFrame:
+    @property
+    def _entries(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/catalogue", _ENTRY, ["run_ts", "load"])
+
+    def _read_around(self, entries: DataFrame) -> DataFrame:
+        """What the day folders of `entries` hold between the first and the last of their runs."""
+        days = (
+            entries.groupBy("load", "folder_per_run", _day().alias("day"))
+            .agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
+            .collect()
+        )
+        if not days:
+            return self._no_rows()
         folders: dict[bool, list[str]] = {}
-        for entry in entries.select("load", "snapshot_date", "folder_per_run").distinct().collect():
-            folder = self._day_folder(entry.load, entry.snapshot_date)
-            folders.setdefault(entry.folder_per_run, []).append(folder)
-        scans = [self._scan(sorted(paths), layout) for layout, paths in folders.items()]
-        return reduce(DataFrame.unionByName, scans) if scans else self._no_rows()
+        for day in sorted(days):
+            folders.setdefault(day.folder_per_run, []).append(self._day_folder(day.load, day.day))
+        scans = (self._scan(paths, folder_per_run) for folder_per_run, paths in folders.items())
+        in_range = _run_between(min(day.first for day in days), max(day.last for day in days))
+        return reduce(DataFrame.unionByName, scans).where(in_range)
+
+    def _count_runs(self, load: Load) -> DataFrame:
+        return count_by(self._scan_load(load), ["run_ts"], "row_count")
 
     def _scan_load(self, load: Load) -> DataFrame:
         return self._scan([self._load_folder(load.name)], load.folder_per_run)
 
     def _scan(self, folders: list[str], folder_per_run: bool) -> DataFrame:
-        reader = self.spark.read.format(self.file_format)
-        reader = reader.options(basePath=f"{self.path}/data", **READ_OPTIONS[self.file_format])
+        options = {"basePath": f"{self.path}/data", **files.READ_OPTIONS[self.file_format]}
+        reader = self.spark.read.format(self.file_format).options(**options)
         if folder_per_run:
             rows = reader.schema(record(self.schema, run_id=TEXT)).load(folders)
             rows = rows.withColumn("run_ts", parse_second_stamp("run_id"))
@@ -216,11 +214,10 @@ class SnapshotTable:
         return empty_frame(self.spark, record(self.schema, RUN))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
+        return rows.write.format(self.file_format).options(**files.WRITE_OPTIONS[self.file_format])
 
     def _next_load(self, folder_per_run: bool) -> Load:
-        taken = partition_values(self.spark, f"{self.path}/data", "load")
-        number = 1 + max((int(name.partition("-")[0]) for name in taken), default=0)
+        number = files.next_number(self.spark, f"{self.path}/data", "load")
         return Load(f"{number:08d}-{self.label}".rstrip("-"), folder_per_run)
 
     def _load_folder(self, load_name: str) -> str:
@@ -235,5 +232,19 @@ class SnapshotTable:
         return f"{day_folder}/run_id={run_id}" if load.folder_per_run else day_folder
 
 
-def _row_count() -> Column:
-    return F.count("*").alias("row_count")
+def runs_of(rows: DataFrame) -> DataFrame:
+    """The distinct `run_ts` of `rows`."""
+    return rows.select("run_ts").distinct()
+
+
+def _as_entries(run_counts: DataFrame, load: Load, compacted: bool = False) -> DataFrame:
+    values = {"load": load.name, "folder_per_run": load.folder_per_run, "compacted": compacted}
+    return run_counts.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def _day() -> Column:
+    return F.to_date("run_ts")
+
+
+def _run_between(first: datetime, last: datetime) -> Column:
+    return F.col("run_ts").between(timestamp_literal(first), timestamp_literal(last))

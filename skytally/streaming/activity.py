@@ -40,7 +40,9 @@ def count_hourly_activity(
 
     def refresh(listings: DataFrame) -> None:
         by_hour = listings.groupBy(F.col("window_start").alias("hour_start"), "airline_iata")
-        counts = by_hour.agg(F.count_distinct("id").alias("flights"), F.count("*").alias("positions"))
+        counts = by_hour.agg(
+            F.count_distinct("id").alias("flights"), F.count("*").alias("positions")
+        )
         hourly_activity(lake).upsert(look_up(counts, airline_names(airlines), "airline_iata"))
 
     hours = Windows(HOUR)
@@ -74,13 +76,15 @@ def track_daily_leaders(
 
 
 def sliding_imbalance(lake: Lake) -> KeyedTable:
-    """Each airport's distinct outbound and inbound flights in the three hours from each full hour."""
+    """Each airport's distinct outbound and inbound flights in three hours from each full hour."""
     key = record(window_start=TIMESTAMP, airport=TEXT)
     schema = record(key, departures=LONG, arrivals=LONG, diff=LONG)
     return lake.current("Airport_imbalance", schema, key.names)
 
 
-def watch_imbalance(positions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def watch_imbalance(
+    positions: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Keep `sliding_imbalance` up to date."""
 
     def refresh(flights: DataFrame) -> None:

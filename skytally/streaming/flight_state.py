@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.ordered import with_previous
-from skytally.operators.ranking import latest_per_key
 from skytally.plans.entities import ROUTE, is_fix
 from skytally.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from skytally.sources.keyed import KeyedTable
@@ -31,10 +30,13 @@ def latest_positions(lake: Lake) -> KeyedTable:
     return lake.current("Latest_positions", _FIX, ["id"])
 
 
-def track_positions(positions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def track_positions(
+    positions: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Keep `latest_positions` up to date. A stale position in a later run replaces nothing."""
-    fixes = positions.where(is_fix()).select(*_FIX.names)
-    latest = latest_per_key(fixes, ["id"], ["position_time", "run_ts"])
+    # Structs compare field by field, so the greatest has the latest measurement, then run.
+    freshest = F.max(F.struct(*_FIX.names[1:])).alias("fix")
+    latest = positions.where(is_fix()).groupBy("id").agg(freshest).select("id", "fix.*")
     return start(latest, latest_positions(lake).upsert, lake, "track_positions", interval)
 
 
@@ -59,10 +61,11 @@ def detect_runway_events(
     flags = lake.state(job, listings.schema, ["id", "run_ts"])
 
     def revise(batch: DataFrame) -> None:
-        flights = flags.upsert(batch.distinct()).select("id")
-        # The feed issues ids in ascending order, so their range skips the files of older flights.
-        in_range = F.col("id").between(*flights.agg(F.min("id"), F.max("id")).first())
-        stored, history = (table.read(flights.distinct()).where(in_range) for table in (events, flags))
+        arrived = flags.upsert(batch.distinct())
+        flights = arrived.select("id").distinct()
+        # As long as ids are issued in ascending order, their range skips the files of old flights.
+        in_range = F.col("id").between(*arrived.agg(F.min("id"), F.max("id")).first())
+        stored, history = (table.read(flights).where(in_range) for table in (events, flags))
         events.revise(stored, _flag_changes(history))
 
     return start(listings, revise, lake, job, interval)

@@ -44,7 +44,7 @@ def match_details(
 def _match(rows: DataFrame) -> DataFrame:
     """Match the listings of each window's first half with the fetches of the whole window.
 
-    A flight has one fetch per run at most, so a listing has as many matches as half an hour has runs.
+    A flight is fetched once per run at most, so half an hour's runs bound a listing's matches.
     """
     half_hour = F.make_dt_interval(secs=F.lit(MATCH_SECONDS))
     run, is_fetch = F.col("run_ts"), F.col("is_fetch")

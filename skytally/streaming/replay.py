@@ -27,7 +27,7 @@ def replay(
     """
     file_counts = [len(source.read().inputFiles()) for source in sources]
     if min(file_counts) >= batches:
-        stages = [[_in_batches(source, files, batches) for source, files in zip(sources, file_counts)]]
+        stages = [[_in_batches(*counted, batches) for counted in zip(sources, file_counts)]]
     else:
         stages = zip(*(_deliveries(source, batches) for source in sources))
     for landed in stages:
@@ -39,7 +39,7 @@ def _in_batches(source: Inbox, files: int, batches: int) -> Inbox:
 
 
 def _deliveries(source: Inbox, count: int) -> list[Inbox]:
-    """The rows of `source`, unchanged, as inboxes that each hold one delivery more than the last."""
+    """The rows of `source`, unchanged, as inboxes that each add one delivery to the last."""
     rows, seconds = source.read(), epoch_seconds("run_ts")
     shares = [part / count for part in range(1, count)]
     cuts = rows.agg(F.percentile_approx(seconds, shares, 100)).first()[0] or []

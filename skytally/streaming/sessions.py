@@ -55,7 +55,7 @@ def track_sessions(positions: DataFrame, lake: Lake, interval: str | None = None
 
 
 def _horizons(reports: DataFrame, sessions: DataFrame) -> DataFrame:
-    """For each aircraft with new `reports`, the moment before which its sessions stay as they are."""
+    """For each aircraft with new `reports`, the moment before which no session changes."""
     earliest = reports.groupBy("registration").agg(F.min("position_time").alias("first"))
     is_reached = F.col("session_end") >= F.col("first") - GAP_SECONDS
     begins = F.least("first", F.when(is_reached, F.col("session_start")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.operators.ranking import once_per_key
 from skytally.plans.cleaning import clean
 from skytally.plans.ingest import DETAIL_FEED, ingest, quarantine, succeeded, successful_responses
 from skytally.runtime import concurrently
@@ -32,7 +33,7 @@ def ingest_details(responses: DataFrame, lake: Lake, interval: str | None = None
     key = ["response_id"]
 
     def store(batch: DataFrame) -> None:
-        failures = batch.where(~succeeded()).dropDuplicates(key)
+        failures = once_per_key(batch.where(~succeeded()), key)
         concurrently(
             batch.sparkSession,
             [
@@ -64,6 +65,6 @@ def clean_details(
     """Clean arriving details into the enhanced zone, once per flight and run."""
 
     def store(cleaned: DataFrame) -> None:
-        lake.enhanced().append_rows(cleaned.dropDuplicates(["id", "run_ts"]), key=["id"])
+        lake.enhanced().append_rows(once_per_key(cleaned, ["id", "run_ts"]), key=["id"])
 
     return start(clean(details, countries, prefixes), store, lake, "clean_details", interval)
