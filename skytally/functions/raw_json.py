@@ -39,7 +39,11 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
 _NEXT_TO_TAG = rf'\G((?:[^"\d-]++|{_PLAIN_STRING}|{_KEY})*+)(?:({_NUMBER})|"({_CONTENT})")'
 # A key, a number or a string inside a container's token, captured without its tag.
 _UNTAGGED = rf'({_KEY})|"([-+.\deE]++){_TAG}"|("){_TAG}?({_CONTENT}")'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def parse_object(body: Column, schema: StructType) -> Column:
@@ -96,8 +100,7 @@ def decode(token: Column, data_type: DataType) -> Column:
     match data_type:
         case StringType():
             is_container = token.startswith("{") | token.startswith("[")
-            container = F.regexp_replace(token, _UNTAGGED, "$1$2$3$4")
-            return F.when(is_container, container).otherwise(_scalar_text(token))
+            return F.when(is_container, _container_text(token)).otherwise(_scalar_text(token))
         case DoubleType():
             return parse_decimal(_scalar_text(token))
         case IntegralType():
@@ -115,13 +118,15 @@ def _parse_whole(body: Column, shape: StructType | MapType, any_key: str) -> Col
     # The body is followed by a marker, a lone tag, which no tagged body can hold. The parser finds
     # the marker in second place only if the body is exactly one well-formed value.
     tagged = F.regexp_replace(body, _NEXT_TO_TAG, f'$1"$2{_TAG}$3"')
-    with_marker = F.concat(F.lit("["), tagged, F.lit(f',{{"{any_key}":"{_TAG}"}}]'))
+    wrapped = F.concat(F.lit('{"values":['), tagged, F.lit(f',{{"{any_key}":"{_TAG}"}}]}}'))
 
-    def before_marker(values: Column) -> Column:
-        is_whole = (F.size(values) == 2) & (F.get(values, 1)[any_key] == _TAG)
+    def before_marker(parsed: Column) -> Column:
+        values = parsed["values"]
+        is_whole = parsed["corrupt"].isNull() & (F.get(values, 1)[any_key] == _TAG)
         return F.when(is_whole, F.get(values, 0))
 
-    return _let(F.from_json(with_marker, ArrayType(shape), _STRICT), before_marker)
+    envelope = record(values=ArrayType(shape), corrupt=TEXT)
+    return _let(F.from_json(wrapped, envelope, _STRICT), before_marker)
 
 
 def _scalar_text(token: Column) -> Column:
@@ -129,6 +134,15 @@ def _scalar_text(token: Column) -> Column:
     return unprefixed.otherwise(F.substring_index(token, _TAG, 1))
 
 
+def _container_text(token: Column) -> Column:
+    untagged = F.regexp_replace(token, _UNTAGGED, "$1$2$3$4")
+    # Spark respells emoji and the like as surrogate escapes. To undo just those, the text is read
+    # as a JSON string in which every other quote and backslash stands for itself.
+    escaped = F.regexp_replace(untagged, r'["\\]', r"\\$0")
+    literal = F.regexp_replace(escaped, r"(\\{4})|\\(\\uD)", "$1$2")
+    return F.get_json_object(F.format_string('"%s"', literal), "$")
+
+
 def _decode_object(token: Column, schema: StructType) -> Column:
     tokens = F.from_json(F.when(token.startswith("{"), token), _tokens(schema))
     return _let(tokens, lambda parsed: _decode_fields(parsed, schema))

@@ -65,9 +65,10 @@ def rhythm_clusters(details: DataFrame, clusters: int = 6, min_departures: int =
     if profiles.isEmpty():
         return profiles.select("airport", "departures", F.lit(0).alias("cluster_id"))
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
+    # Of the two solvers, only "row" copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, maxIter=300, tol=1e-6, solver="row", predictionCol="cluster_id")
     for seed in _SEEDS:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-6, predictionCol="cluster_id")
-        model = k_means.fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model.transform(points).select("airport", "departures", "cluster_id")

@@ -26,7 +26,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> Data
 
 def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of `wanted` in all of its columns."""
-    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi").select(rows.columns)
 
 
 def look_up_longest_prefix(rows: DataFrame, text: Column, prefixes: DataFrame) -> DataFrame:

@@ -131,4 +131,4 @@ def _with_running(
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     rows = rows.withColumn("_in_slice", aggregate(value).over(in_slice))
-    return rows.join(carried, [*keys, "_slice"], "left")
+    return rows.join(carried, [*keys, "_slice"], "left").drop("_slice")

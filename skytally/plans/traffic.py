@@ -57,7 +57,7 @@ def continent_flows(details: DataFrame, countries: DataFrame) -> DataFrame:
     ends = ["origin_continent", "destination_continent"]
     scheduled = F.try_subtract("scheduled_arrival", "scheduled_departure")
     duration = F.when(scheduled > 0, scheduled.cast("double"))
-    # The cube makes four copies of its input, so it is given airline totals rather than flights.
+    # Subtotals make copies of their input, so they are given airline totals rather than flights.
     by_airline = (
         with_continents(latest_flights(details), countries)
         .fillna("Unknown", ends)
@@ -68,12 +68,15 @@ def continent_flows(details: DataFrame, countries: DataFrame) -> DataFrame:
             F.count(duration).alias("timed"),
         )
     )
-    totals = by_airline.cube(*ends).agg(
-        F.sum("flights").alias("flights"),
+    measures = [
+        F.coalesce(F.sum("flights"), F.lit(0)).alias("flights"),
         F.count_distinct("airline").alias("airlines"),
         F.try_divide(F.sum("seconds"), F.sum("timed")).alias("average_duration"),
-    )
-    return totals.fillna("All", ends)
+    ]
+    matrix = by_airline.groupingSets([ends, ends[:1], ends[1:]], *ends).agg(*measures)
+    # Unlike that of a cube, this grand total is there even if no flights are.
+    grand_total = by_airline.agg(*measures)
+    return matrix.unionByName(grand_total, allowMissingColumns=True).fillna("All", ends)
 
 
 def busiest_routes(details: DataFrame, countries: DataFrame, top: int = 10) -> DataFrame:

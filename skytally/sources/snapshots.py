@@ -60,6 +60,8 @@ class SnapshotTable:
     def __post_init__(self) -> None:
         if self.file_format not in files.WRITE_OPTIONS:
             raise ValueError(f"Snapshots are parquet or csv, not {self.file_format!r}.")
+        if self.file_format == "csv" and len(self.schema) < 2:
+            raise ValueError("CSV needs two columns: a lone null would be read as a blank line.")
 
     @property
     def path(self) -> str:
