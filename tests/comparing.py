@@ -1,6 +1,7 @@
-"""Comparing a Spark result with the rows that SQL gives in DuckDB."""
+"""Looking at Spark results, and comparing them with plain Python or with SQL in DuckDB."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,36 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skytally.schemas import INPUT_TABLES
 
 
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows of `result` as tuples, in its order."""
+    return [tuple(row) for row in result.collect()]
+
+
+def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+    """The same rows, as often each, in any order."""
+    assert Counter(rows_of(result)) == Counter(expected)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark has chosen for `result`."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def file_contents(folder: str) -> dict[Path, bytes]:
+    """Every file under `folder`, to tell whether a job has changed any."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def great_circle_km(start: tuple[float, float], end: tuple[float, float]) -> float:
+    """The distance between two positions, from the chord rather than by haversines."""
+
+    def unit_vector(latitude: float, longitude: float) -> tuple[float, float, float]:
+        north, east = math.radians(latitude), math.radians(longitude)
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    return 2 * 6371 * math.asin(min(1, math.dist(unit_vector(*start), unit_vector(*end)) / 2))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of `statement`, with the input tables of `data_dir` as views."""
     with duckdb.connect() as connection:
@@ -21,6 +52,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of `run_sql` as tuples."""
+    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order and with doubles equal to nine digits."""
     expected = run_sql(statement, data_dir)
