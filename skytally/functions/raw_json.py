@@ -114,6 +114,23 @@ def decode(token: Column, data_type: DataType) -> Column:
     raise TypeError(f"Cannot decode JSON as {data_type.simpleString()}.")
 
 
+def decode_fields(tokens: Column, schema: StructType) -> Column:
+    """A struct of tokens as a struct of the types in `schema`."""
+    # Fields of one type share a decoder, which keeps the plan small and quick to analyse.
+    kinds = {field.dataType.simpleString(): field.dataType for field in schema}
+    names = {kind: [f.name for f in schema if f.dataType == kinds[kind]] for kind in kinds}
+
+    def decode_kind(kind: str) -> Column:
+        alike = F.array(*(tokens[name] for name in names[kind]))
+        return F.transform(alike, lambda token: decode(token, kinds[kind])).alias(kind)
+
+    def in_schema_order(decoded: Column) -> Column:
+        values = {name: decoded[kind][i] for kind in kinds for i, name in enumerate(names[kind])}
+        return F.struct(*(values[name].alias(name) for name in schema.names))
+
+    return F.when(tokens.isNotNull(), _let(F.struct(*map(decode_kind, kinds)), in_schema_order))
+
+
 def _parse_whole(body: Column, shape: StructType | MapType, any_key: str) -> Column:
     # The body is followed by a marker, a lone tag, which no tagged body can hold. The parser finds
     # the marker in second place only if the body is exactly one well-formed value.
@@ -145,7 +162,7 @@ def _container_text(token: Column) -> Column:
 
 def _decode_object(token: Column, schema: StructType) -> Column:
     tokens = F.from_json(F.when(token.startswith("{"), token), _tokens(schema))
-    return _let(tokens, lambda parsed: _decode_fields(parsed, schema))
+    return _let(tokens, lambda parsed: decode_fields(parsed, schema))
 
 
 def _decode_objects(token: Column, schema: StructType) -> Column:
@@ -156,12 +173,7 @@ def _decode_objects(token: Column, schema: StructType) -> Column:
         lambda element: F.from_json(F.when(element.startswith("{"), element), shape),
     )
     elements = F.coalesce(F.from_json(array, ArrayType(shape)), one_by_one)
-    return F.transform(elements, lambda tokens: _decode_fields(tokens, schema))
-
-
-def _decode_fields(tokens: Column, schema: StructType) -> Column:
-    fields = [decode(tokens[field.name], field.dataType).alias(field.name) for field in schema]
-    return F.when(tokens.isNotNull(), F.struct(*fields))
+    return F.transform(elements, lambda tokens: decode_fields(tokens, schema))
 
 
 def _tokens(schema: StructType) -> StructType:

@@ -1,75 +1,90 @@
-"""Window operations over a key's ordered rows that never send the whole key to one task.
+"""Window operations over a key's ordered rows that never send a hot key to one task.
 
-`Window.partitionBy(key)` sorts all of a key's rows in one place. Here the order is cut into
-*slices*, such as hours, that are processed independently; only a summary of each slice meets the
-rest of its key. A slice must be an unbroken stretch of the order. Keys and slices are not null.
+`Window.partitionBy(key)` sorts all of a key's rows in one place. That is the cheapest way while
+every key is small. Otherwise the order is cut into *slices*, such as hours, that are processed
+independently, and only a summary of each slice meets the rest of its key. `arrange` measures the
+keys and chooses; the results are the same either way.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName
 from skytally.functions.times import floor_to
+from skytally.operators.ranking import once_per_key
+from skytally.operators.skew import has_hot_key
 from skytally.runtime import materialize
 
+# A range holds up to two to this power rows.
+_RANGE_BITS = 12
 
-def sliced_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a `slice` of even size, for orders in which any number of rows can share one moment.
 
-    The range bounds are sampled, so the result is written down to be the same for all its readers.
+@dataclass(frozen=True)
+class Ordering:
+    """The rows of each of `keys` in `order`: in one piece, or in the slices of `slice_by`.
+
+    A slice is an unbroken stretch of the order. Keys and slices are never null.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    slice_by: Column | None
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Sequence[str],
-    slice_by: Column,
-) -> DataFrame:
+    def window(self, *parts: ColumnOrName) -> WindowSpec:
+        """The ordered window over each key, or over each of its `parts`."""
+        return Window.partitionBy(*self.keys, *parts).orderBy(*self.order)
+
+
+def arrange(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None = None
+) -> tuple[DataFrame, Ordering]:
+    """Prepare `rows` for ordered work, and give the ordering to do it with.
+
+    Without a hot key, the rows are partitioned by key and all later steps share that one shuffle.
+    With one, they are sliced by `slice_by` or, by default, into ranges of even size, which suits
+    orders in which any number of rows can share one moment.
+    """
+    if not has_hot_key(rows, keys):
+        return rows.repartition(*keys), Ordering(keys, order, slice_by=None)
+    if slice_by is None:
+        # The numbers differ from sort to sort, so they are written down for all readers to share.
+        number = F.shiftright(F.monotonically_increasing_id(), _RANGE_BITS)
+        rows = materialize(rows.orderBy(*keys, *order).withColumn("_range", number))
+        slice_by = F.col("_range")
+    return rows, Ordering(keys, order, slice_by)
+
+
+def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row, null for its first."""
-    payload = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    rows = rows.withColumn("_slice", slice_by).withColumns(
-        {"previous": F.lag(payload).over(in_slice), "_next": F.lead("_slice").over(in_slice)}
+    previous = F.lag(F.struct(*columns))
+    if ordering.slice_by is None:
+        return rows.withColumn("previous", previous.over(ordering.window()))
+    in_slice = ordering.window("_slice")
+    rows = rows.withColumn("_slice", ordering.slice_by).withColumns(
+        {"previous": previous.over(in_slice), "_next": F.lead("_slice").over(in_slice)}
     )
     # The first and last rows of a key's slices gather in its null lane, where each first row finds
     # the last row of the slice before. All other rows already have their answer and stay apart.
-    lane = F.when(F.col("previous").isNotNull(), F.col("_next"))
-    across_slices = F.lag(payload).over(Window.partitionBy(*keys, lane).orderBy(*order))
-    rows = rows.withColumn("previous", F.coalesce("previous", across_slices))
+    in_lane = ordering.window(F.when(F.col("previous").isNotNull(), F.col("_next")))
+    rows = rows.withColumn("previous", F.coalesce("previous", previous.over(in_lane)))
     return rows.drop("_slice", "_next")
 
 
-def with_running_sum(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    value: Column,
-    name: str,
-    slice_by: Column,
-) -> DataFrame:
+def with_running_sum(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
     """Add `name`: the sum of the non-null `value` over the key's rows so far, ties included."""
-    rows = _with_running(rows, keys, order, F.sum, value, slice_by)
-    total = F.col("_in_slice") + F.coalesce("_before_slice", F.lit(0))
-    return rows.withColumn(name, total).drop("_in_slice", "_before_slice")
 
+    def add(in_slice: Column, before_slice: Column) -> Column:
+        return in_slice + F.coalesce(before_slice, F.lit(0))
 
-def with_running_max(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    value: Column,
-    name: str,
-    slice_by: Column,
-) -> DataFrame:
+    return _with_running(rows, ordering, F.sum, add, value, name)
+
+
+def with_running_max(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
     """Add `name`: the greatest `value` among the key's rows so far, ties included."""
-    rows = _with_running(rows, keys, order, F.max, value, slice_by)
-    greatest = F.greatest("_in_slice", "_before_slice")
-    return rows.withColumn(name, greatest).drop("_in_slice", "_before_slice")
+    return _with_running(rows, ordering, F.max, F.greatest, value, name)
 
 
 def as_of_join(
@@ -77,13 +92,17 @@ def as_of_join(
 ) -> DataFrame:
     """Add `match`: the key's row of `history` with the greatest `time` at or before the row's own.
 
-    The two tables are merged in time order rather than paired, so the work is linear in both.
+    The two tables are merged in time order rather than paired, so the work is linear in both. In
+    either table, rows that agree in `keys` and `time` must be copies, and count once.
     """
     values = [name for name in history.columns if name not in (*keys, time)]
     versions = history.select(*keys, time, F.struct(time, *values).alias("_version"))
     merged = rows.unionByName(versions, allowMissingColumns=True)
-    matched = with_running_max(merged, keys, [time], F.col("_version"), "match", slice_by)
-    return matched.where(F.col("_version").isNull()).drop("_version")
+    merged = merged.withColumn("_is_row", F.col("_version").isNull())
+    merged, ordering = arrange(merged, keys, [time], slice_by)
+    merged = once_per_key(merged, [*keys, time, "_is_row"])
+    matched = with_running_max(merged, ordering, F.col("_version"), "match")
+    return matched.where("_is_row").drop("_version", "_is_row")
 
 
 def with_sum_ahead(
@@ -111,24 +130,31 @@ def with_sum_ahead(
 
 def _with_running(
     rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
+    ordering: Ordering,
     aggregate: Callable[[ColumnOrName], Column],
+    combine: Callable[[Column, Column], Column],
     value: Column,
-    slice_by: Column,
+    name: str,
 ) -> DataFrame:
-    """Add the running aggregate within the row's slice, and that of the slices before it."""
-    rows = rows.withColumn("_slice", slice_by)
+    """`combine` joins the aggregate within a slice to that of the slices before it, if any."""
+    if ordering.slice_by is None:
+        return rows.withColumn(name, aggregate(value).over(ordering.window()))
+    slice_key = [*ordering.keys, "_slice"]
+    rows = rows.withColumn("_slice", ordering.slice_by)
     # The join would add these checks to one side only, and the two could no longer share a scan.
-    for name in (*keys, "_slice"):
-        rows = rows.where(F.col(name).isNotNull())
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    for column in slice_key:
+        rows = rows.where(F.col(column).isNotNull())
+    slices = Window.partitionBy(*ordering.keys).orderBy("_slice")
+    before_slice = aggregate("total").over(slices.rowsBetween(Window.unboundedPreceding, -1))
     carried = (
-        rows.groupBy(*keys, "_slice")
+        rows.groupBy(*slice_key)
         .agg(aggregate(value).alias("total"))
-        .select(*keys, "_slice", aggregate("total").over(earlier).alias("_before_slice"))
+        .select(*slice_key, before_slice.alias("_before_slice"))
         .where(F.col("_before_slice").isNotNull())
     )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    rows = rows.withColumn("_in_slice", aggregate(value).over(in_slice))
-    return rows.join(carried, [*keys, "_slice"], "left").drop("_slice")
+    return (
+        rows.withColumn(name, aggregate(value).over(ordering.window("_slice")))
+        .join(carried, slice_key, "left")
+        .withColumn(name, combine(F.col(name), F.col("_before_slice")))
+        .drop("_slice", "_before_slice")
+    )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import distance_km, is_valid
 from skytally.functions.text import is_known
-from skytally.functions.times import DAY, floor_to
+from skytally.functions.times import DAY, HOUR, floor_to
 from skytally.operators.lookup import look_up
-from skytally.operators.ordered import with_running_sum
+from skytally.operators.ordered import Ordering, with_running_sum
 from skytally.operators.ranking import count_by, first_per_group, most_frequent
 from skytally.plans.cleaning import with_aircraft_country
 from skytally.plans.entities import (
@@ -71,7 +71,8 @@ def punctuality(details: DataFrame) -> DataFrame:
     landed = latest_flights(details).where(is_known(airline) & (scheduled > 0) & (actual > 0))
     histogram = count_by(landed, [airline, (actual - scheduled).alias("delay")], "tally")
     totals = histogram.groupBy(airline).agg(F.sum(tally).alias("flights"))
-    running = with_running_sum(histogram, [airline], [delay], tally, "so_far", floor_to(delay, DAY))
+    by_delay = Ordering([airline], [delay], slice_by=floor_to(delay, HOUR))
+    running = with_running_sum(histogram, by_delay, tally, "so_far")
 
     def mean(value: Column) -> Column:
         return F.sum(tally * value.cast("double")) / F.sum(tally)
@@ -103,9 +104,8 @@ def peak_loads(details: DataFrame) -> DataFrame:
         .groupBy("airline_iata", "time")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("departures"))
     )
-    loads = with_running_sum(
-        timeline, ["airline_iata"], ["time"], F.col("net"), "under_way", floor_to("time", DAY)
-    )
+    by_time = Ordering(["airline_iata"], ["time"], slice_by=floor_to("time", DAY))
+    loads = with_running_sum(timeline, by_time, F.col("net"), "under_way")
     return loads.groupBy("airline_iata").agg(
         F.sum("departures").alias("flights"),
         F.max("under_way").alias("peak_flights"),

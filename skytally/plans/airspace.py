@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, is_valid
 from skytally.functions.text import is_known, parse_decimal
+from skytally.operators.skew import has_hot_key
 from skytally.operators.spatial import count_neighbours, nearest_site
 from skytally.plans.entities import is_airborne
 
@@ -26,15 +27,19 @@ def airports_of_grounded(
 def density_grid(positions: DataFrame, cell_sizes: Sequence[int] = (1, 5, 30)) -> DataFrame:
     """Airborne positions, flights and mean altitude per map cell, for sizes in whole degrees."""
     degree = [F.floor(name).alias(name) for name in POSITION]
-    listings = positions.where(is_airborne()).select("id", "run_ts", *degree, "altitude").distinct()
+    listings = positions.where(is_airborne()).select("id", "run_ts", *degree, "altitude")
+    if not has_hot_key(listings, ["id"]):
+        # All steps up to the totals per cell then share this one shuffle.
+        listings = listings.repartition("id")
     tallies = {
         "positions": F.count("*"),
         "altitude_sum": F.sum("altitude"),
         "altitudes": F.count("altitude"),
     }
-    visits = listings.groupBy("id", *POSITION).agg(*(t.alias(n) for n, t in tallies.items()))
+    by_degree = listings.distinct().groupBy("id", *POSITION)
+    visits = by_degree.agg(*(tally.alias(name) for name, tally in tallies.items()))
 
-    # A flight now has one row per square degree at most, so it is safe to bring them together.
+    # By now even a hot flight has one row per square degree at most, and can go to a single task.
     # Its visits to the cells of every level are then merged without a further shuffle.
     cell = ["cell_degrees", "cell_row", "cell_column"]
     row, column = (F.floor(F.col(name) / F.col("cell_degrees")).cast("int") for name in POSITION)

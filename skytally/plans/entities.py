@@ -1,4 +1,4 @@
-"""The definitions that reports share: a flight, a leg, a movement, a track point, a name."""
+"""The definitions that reports share: a flight, a leg, a movement, a sighting, a name."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, Point, is_valid
 from skytally.functions.text import is_known
-from skytally.operators.ranking import latest_per_key
+from skytally.functions.times import HOUR, epoch_seconds, floor_to
+from skytally.operators.ordered import Ordering, arrange, with_previous
+from skytally.operators.ranking import latest_per_key, once_per_key
 
 ROUTE = ("origin_airport_iata", "destination_airport_iata")
 ORIGIN = Point("origin_airport_latitude", "origin_airport_longitude")
@@ -95,9 +97,20 @@ def is_airborne() -> Column:
     return (F.col("on_ground") == 0) & is_valid(POSITION)
 
 
-def track_points(positions: DataFrame) -> DataFrame:
-    """One fix per flight and `position_time`, from the last run that reported it."""
-    return latest_per_key(positions.where(is_fix()), ["id", "position_time"], ["run_ts"])
+def hour_of_run() -> Column:
+    """The clock hour of `run_ts`, by which a flight's runs are sliced if they are too many."""
+    return floor_to(epoch_seconds("run_ts"), HOUR)
+
+
+def with_previous_sighting(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per flight and run, with `previous`: `columns` from the flight's row before."""
+    rows, by_run = arrange(rows, ["id"], ["run_ts"], hour_of_run())
+    return with_previous(once_per_key(rows, ["id", "run_ts"]), by_run, columns)
+
+
+def with_previous_run(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `previous` to a table with one row per run: `columns` from the run before."""
+    return with_previous(runs, Ordering([], ["run_ts"], F.to_date("run_ts")), columns)
 
 
 def airline_names(airlines: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
 from skytally.operators.lookup import look_up
-from skytally.operators.ordered import as_of_join, with_previous
-from skytally.plans.entities import latest_flights, with_flat_times
+from skytally.operators.ordered import as_of_join
+from skytally.plans.entities import (
+    hour_of_run,
+    latest_flights,
+    with_flat_times,
+    with_previous_sighting,
+)
 from skytally.runtime import materialize
 
 WATCHED_FIELDS = (
@@ -19,7 +24,6 @@ WATCHED_FIELDS = (
 
 def change_log(details: DataFrame) -> DataFrame:
     """Diversions, aircraft changes and retimings: a row per flight, run and field that changed."""
-    versions = with_flat_times(details).select("id", "run_ts", *WATCHED_FIELDS).distinct()
     comparisons = [
         F.struct(
             F.lit(field).alias("field"),
@@ -29,7 +33,7 @@ def change_log(details: DataFrame) -> DataFrame:
         for field in WATCHED_FIELDS
     ]
     return (
-        with_previous(versions, ["id"], ["run_ts"], WATCHED_FIELDS, F.to_date("run_ts"))
+        with_previous_sighting(with_flat_times(details), WATCHED_FIELDS)
         .where(F.col("previous").isNotNull())
         .select("id", "run_ts", F.inline(F.array(*comparisons)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -39,9 +43,9 @@ def change_log(details: DataFrame) -> DataFrame:
 def positions_with_details(positions: DataFrame, details: DataFrame) -> DataFrame:
     """Each listing with the last details fetched for its flight at or before its run."""
     values = ["aircraft_model", "destination_airport_iata", "scheduled_arrival"]
-    listings = positions.select("id", "run_ts").distinct()
-    history = with_flat_times(details).select("id", "run_ts", *values).distinct()
-    matched = as_of_join(listings, history, ["id"], "run_ts", F.to_date("run_ts"))
+    listings = positions.select("id", "run_ts")
+    history = with_flat_times(details).select("id", "run_ts", *values)
+    matched = as_of_join(listings, history, ["id"], "run_ts", hour_of_run())
     return matched.select("id", "run_ts", "match.*").toDF("id", "run_ts", "detail_run_ts", *values)
 
 

@@ -64,16 +64,17 @@ def parse(records: DataFrame, feed: Feed) -> DataFrame:
         reason = F.when(tokens.isNull(), "not a JSON object")
         if "id" in feed.body.names:
             reason = reason.when(raw_json.as_string(tokens["id"]).isNull(), "no string id")
-        values = [
-            raw_json.decode(tokens[field.name], field.dataType).alias(field.name.lower())
-            for field in feed.body
-        ]
-        return [*values, reason.alias("reason")]
-
-    body = F.col("body")
-    values = raw_json.columns_from(raw_json.parse_object(body, feed.body), typed)
-    parsed = spread(records, feed.record_id).select(feed.record_id, "run_ts", body, values)
-    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), body))
+        return [raw_json.decode_fields(tokens, feed.body).alias("values"), reason.alias("reason")]
+
+    body, reason = F.col("body"), F.col("reason")
+    parsed = raw_json.columns_from(raw_json.parse_object(body, feed.body), typed)
+    return (
+        spread(records, feed.record_id)
+        .select(feed.record_id, "run_ts", body, parsed)
+        .withColumn("body", F.when(reason.isNotNull(), body))
+        .select(feed.record_id, "run_ts", "values.*", reason, body)
+        .withColumnsRenamed({name: name.lower() for name in feed.body.names})
+    )
 
 
 def accepted(landing: Tables, feed: Feed) -> DataFrame:

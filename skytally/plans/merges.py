@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions import raw_json
 from skytally.functions.text import is_known
 from skytally.operators.lookup import look_up
-from skytally.operators.ordered import with_previous
+from skytally.operators.ordered import Ordering, with_previous
 from skytally.operators.ranking import first_per_group, latest_per_key
 from skytally.plans.ingest import AIRLINE_FEED
 from skytally.runtime import cached
@@ -113,8 +113,8 @@ def _entry_per_code(airports: DataFrame, name: str) -> DataFrame:
 
 
 def _name_periods(listings: DataFrame) -> DataFrame:
-    pulls = listings.select("run_ts").distinct()
-    pulls = with_previous(pulls, [], [F.desc("run_ts")], ["run_ts"], F.to_date("run_ts"))
+    newest_first = Ordering([], [F.desc("run_ts")], F.to_date("run_ts"))
+    pulls = with_previous(listings.select("run_ts").distinct(), newest_first, ["run_ts"])
     names = (
         listings.where(is_known("code") & F.col("name").isNotNull())
         .groupBy("code", "run_ts")

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from skytally.functions.text import NOT_AVAILABLE, is_known
 from skytally.functions.times import epoch_seconds
 from skytally.operators.lookup import look_up
-from skytally.operators.ordered import with_previous
 from skytally.operators.ranking import count_by
 from skytally.plans.cleaning import COUNTRY_CODE_COLUMNS, COUNTRY_NAME_COLUMNS
-from skytally.plans.entities import ROUTE
+from skytally.plans.entities import ROUTE, with_previous_run, with_previous_sighting
 from skytally.plans.ingest import succeeded
 from skytally.runtime import cached
 from skytally.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, record
@@ -105,7 +104,7 @@ def run_health(positions: DataFrame, details: DataFrame) -> DataFrame:
     }
     runs = flights.groupBy("run_ts").agg(*(count.alias(name) for name, count in counts.items()))
     gap = (F.col("run_ts") - F.col("previous.run_ts")).cast("long")
-    return with_previous(runs, [], ["run_ts"], ["run_ts"], F.to_date("run_ts")).select(
+    return with_previous_run(runs, ["run_ts"]).select(
         "run_ts",
         gap.alias("gap_seconds"),
         F.coalesce(gap > OUTAGE_SECONDS, F.lit(False)).alias("after_outage"),
@@ -115,9 +114,7 @@ def run_health(positions: DataFrame, details: DataFrame) -> DataFrame:
 
 def run_changes(positions: DataFrame) -> DataFrame:
     """Per run: the flights that stayed, appeared, returned or vanished since the run before."""
-    day = F.to_date("run_ts")
-    sightings = positions.select("id", "run_ts").distinct()
-    sightings = with_previous(sightings, ["id"], ["run_ts"], ["run_ts"], day)
+    sightings = with_previous_sighting(positions, ["run_ts"])
     cohorts = count_by(sightings, ["run_ts", F.col("previous.run_ts").alias("last_seen")], "size")
     runs = cohorts.groupBy("run_ts").agg(
         F.sum("size").alias("listed"),
@@ -127,7 +124,7 @@ def run_changes(positions: DataFrame) -> DataFrame:
     # Only the cohort that was seen most recently can have been in the run before.
     is_unbroken = F.col("latest_cohort.last_seen") == F.col("previous.run_ts")
     stayed = F.when(is_unbroken, F.col("latest_cohort.size")).otherwise(0)
-    return with_previous(runs, [], ["run_ts"], ["run_ts", "listed"], day).select(
+    return with_previous_run(runs, ["run_ts", "listed"]).select(
         "run_ts",
         "listed",
         stayed.alias("stayed"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
 from skytally.operators.ordered import (
-    sliced_by_range,
+    Ordering,
+    arrange,
     with_previous,
     with_running_max,
     with_running_sum,
@@ -13,24 +14,18 @@ from skytally.operators.ordered import (
 from skytally.plans.entities import is_late, latest_flights
 from skytally.runtime import materialize
 
-_AIRCRAFT = ["registration"]
-_FLOWN_ORDER = ["actual_departure", "id"]
-
 
 def turnarounds(details: DataFrame) -> DataFrame:
     """Each flight with its aircraft's previous one and, if they meet, the seconds on the ground."""
+    flights, _ = _rotations(details)
     landed = F.col("previous.actual_arrival")
     ground_seconds = F.when(F.col("connected") & (landed > 0), F.col("actual_departure") - landed)
-    return (
-        _rotations(details)
-        .where(F.col("previous").isNotNull())
-        .select(
-            "id",
-            "registration",
-            F.col("previous.id").alias("previous_id"),
-            "connected",
-            ground_seconds.alias("ground_seconds"),
-        )
+    return flights.where(F.col("previous").isNotNull()).select(
+        "id",
+        "registration",
+        F.col("previous.id").alias("previous_id"),
+        "connected",
+        ground_seconds.alias("ground_seconds"),
     )
 
 
@@ -39,29 +34,28 @@ def delay_chains(details: DataFrame) -> DataFrame:
 
     `root_id` is the aircraft's last flight before it that inherited no delay, `depth` flights back.
     """
-    inherits, slices = F.col("inherits"), F.col("slice")
+    flights, as_flown = _rotations(details)
     knock_on = F.col("left_late") & F.col("connected") & F.col("previous.arrived_late")
-    flights = materialize(
-        _rotations(details).select(*_AIRCRAFT, *_FLOWN_ORDER, slices, knock_on.alias("inherits"))
+    flights = with_running_sum(flights.withColumn("inherits", knock_on), as_flown, F.lit(1), "leg")
+    fresh_start = F.when(~F.col("inherits"), F.struct("leg", "id"))
+    depth = F.col("leg") - F.col("root.leg")
+    return (
+        with_running_max(flights, as_flown, fresh_start, "root")
+        .where("inherits")
+        .select("id", "registration", F.col("root.id").alias("root_id"), depth.alias("depth"))
     )
-    fresh_start = F.when(~inherits, F.struct(*_FLOWN_ORDER))
-    rooted = with_running_max(flights, _AIRCRAFT, _FLOWN_ORDER, fresh_start, "root", slices)
-    links = rooted.where(inherits).withColumn("root_id", F.col("root.id"))
-    numbered = with_running_sum(links, ["root_id"], _FLOWN_ORDER, F.lit(1), "depth", slices)
-    return numbered.select("id", "registration", "root_id", "depth")
 
 
-def _rotations(details: DataFrame) -> DataFrame:
+def _rotations(details: DataFrame) -> tuple[DataFrame, Ordering]:
     """Departed flights with the `previous` one, `connected` if it ended where this one starts."""
-    flights = (
+    origin = F.col("origin_airport_iata")
+    arrival = ["id", "destination_airport_iata", "actual_arrival", "arrived_late"]
+    departed = materialize(
         latest_flights(details)
         .where(is_known("registration") & (F.col("actual_departure") > 0))
         .withColumns({"left_late": is_late("departure"), "arrived_late": is_late("arrival")})
+        .select("registration", "actual_departure", origin, "left_late", *arrival)
     )
-    origin = F.col("origin_airport_iata")
-    arrival = ["destination_airport_iata", "actual_arrival", "arrived_late"]
-    flights = flights.select(*_AIRCRAFT, *_FLOWN_ORDER, origin, "left_late", *arrival)
-    sliced = sliced_by_range(flights, _AIRCRAFT + _FLOWN_ORDER)
-    chained = with_previous(sliced, _AIRCRAFT, _FLOWN_ORDER, ["id", *arrival], F.col("slice"))
+    flights, as_flown = arrange(departed, ["registration"], ["actual_departure", "id"])
     connected = is_known(origin) & origin.eqNullSafe(F.col("previous.destination_airport_iata"))
-    return chained.withColumn("connected", connected)
+    return with_previous(flights, as_flown, arrival).withColumn("connected", connected), as_flown

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, Point, distance_km, is_valid
-from skytally.functions.times import DAY, HOUR, floor_to
-from skytally.operators.ordered import with_previous, with_running_sum
+from skytally.functions.times import HOUR, floor_to
+from skytally.operators.ordered import arrange, with_previous, with_running_sum
 from skytally.operators.ranking import latest_per_key
-from skytally.plans.entities import DESTINATION, ORIGIN, track_points
+from skytally.plans.entities import DESTINATION, ORIGIN, is_fix
 
 # No aircraft in the feed covers ground faster than this.
 MAX_SPEED_KMH = 1500
@@ -20,18 +20,22 @@ def merged_trails(details: DataFrame) -> DataFrame:
         .select("id", "run_ts", "index", "point.*")
         .where(F.col("ts").isNotNull())
     )
+    points, along_track = arrange(points, ["id"], ["ts"], floor_to("ts", HOUR))
     track = latest_per_key(points, ["id", "ts"], ["run_ts", -F.col("index")])
-    day = floor_to("ts", DAY)
-    numbered = with_running_sum(track, ["id"], ["ts"], F.lit(1), "point_number", day)
+    numbered = with_running_sum(track, along_track, F.lit(1), "point_number")
     return numbered.select("id", "ts", "point_number", "lat", "lng", "alt")
 
 
 def track_steps(positions: DataFrame) -> DataFrame:
-    """Each track point with the `previous_time`, and the `seconds` and `distance_km` since."""
-    points = track_points(positions)
-    time, day = "position_time", floor_to("position_time", DAY)
+    """Each track point with the `previous_time`, and the `seconds` and `distance_km` since.
+
+    A flight has one point per `position_time`, from the last run that reported it.
+    """
+    time = "position_time"
+    fixes, along_track = arrange(positions.where(is_fix()), ["id"], [time], floor_to(time, HOUR))
+    points = latest_per_key(fixes, ["id", time], ["run_ts"])
     start = Point("previous.latitude", "previous.longitude")
-    steps = with_previous(points, ["id"], [time], [time, *POSITION], day).withColumns(
+    steps = with_previous(points, along_track, [time, *POSITION]).withColumns(
         {
             "previous_time": F.col("previous.position_time"),
             "seconds": F.try_subtract(time, "previous.position_time"),

@@ -22,6 +22,9 @@ FLIGHTS = """
         id,
         run_ts < DATE '2024-03-02' AS is_early,
         origin_airport_iata AS origin,
+        abs(origin_airport_latitude) <= 90 AND abs(destination_airport_latitude) <= 90
+            AND abs(origin_airport_longitude) <= 180 AND abs(destination_airport_longitude) <= 180
+            AS is_placed,
         time_details.scheduled.departure AS departure,
         time_details.scheduled.arrival AS arrival,
         time_details.actual.departure AS takeoff,
@@ -48,6 +51,55 @@ def assert_three_times_better_than_the_median(pairs, training_labels):
     assert error <= fmean(abs(label - guess) for label, _ in labelled) / 3
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (
+            predictions.predict_flight_duration,
+            """
+            SELECT id, if(0 < departure AND departure < arrival, arrival - departure, NULL) AS span
+            FROM latest
+            WHERE is_placed AND (span IS NULL OR NOT is_early)
+            """,
+        ),
+        (
+            predictions.predict_late_arrival,
+            """
+            SELECT id, landing - arrival > 900 FROM latest
+            WHERE NOT is_early
+                AND departure > 0 AND arrival > departure AND takeoff > 0 AND landing > 0
+            """,
+        ),
+        (
+            predictions.predict_time_to_landing,
+            """
+            SELECT DISTINCT id, run_ts, nullif(greatest(landing - epoch(run_ts), 0), 0) AS span
+            FROM flights_detailed JOIN latest USING (id)
+            WHERE time_details.actual.departure > 0 AND time_details.actual.arrival IS NULL
+                AND abs(latitude) <= 90 AND abs(destination_airport_latitude) <= 90
+                AND abs(longitude) <= 180 AND abs(destination_airport_longitude) <= 180
+                AND (span IS NULL OR NOT is_early)
+            """,
+        ),
+        (
+            predictions.infer_unknown_destinations,
+            """
+            SELECT id, nullif(nullif(destination_airport_iata, ''), 'N/A') AS destination
+            FROM flights
+            WHERE on_ground = 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC) = 1
+                AND (destination IS NULL OR run_ts >= DATE '2024-03-02')
+            """,
+        ),
+    ],
+    ids=["duration", "late arrival", "time to landing", "destination"],
+)
+def test_whatever_is_not_trained_on_is_predicted(spark, awkward_dir, query, statement):
+    rows = rows_of(query(spark, awkward_dir))
+    assert Counter(row[:-1] for row in rows) == Counter(select(statement, awkward_dir))
+    assert None not in {row[-1] for row in rows}
+
+
 def test_durations_are_predicted(spark, data_dir):
     predicted = predictions.predict_flight_duration(spark, data_dir).drop("id")
     is_training = "is_early AND departure > 0 AND arrival > departure"

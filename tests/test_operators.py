@@ -10,6 +10,8 @@ from skytally.functions import raw_json
 from skytally.operators import harmonize, ordered, spatial
 from skytally.operators.fuzzy import nearest_spellings
 from skytally.operators.lookup import look_up_longest_prefix
+from skytally.queries import quality
+from skytally.sources.tables import Tables
 from tests.builders import frame
 from tests.comparing import assert_rows, great_circle_km, rows_of
 
@@ -29,12 +31,13 @@ def slices(width):
     return F.floor(F.col("time") / width)
 
 
-@pytest.mark.parametrize("width", [1, 7, 10_000])
+@pytest.mark.parametrize("width", [None, 1, 7, 10_000])
 def test_previous_rows_and_running_totals_do_not_depend_on_the_slices(spark, series, width):
     rows, value = frame(spark, SERIES, series), F.col("value")
-    rows = ordered.with_previous(rows, ["key"], ["time"], ["time"], slices(width))
-    rows = ordered.with_running_sum(rows, ["key"], ["time"], value, "total", slices(width))
-    rows = ordered.with_running_max(rows, ["key"], ["time"], value, "peak", slices(width))
+    by_time = ordered.Ordering(["key"], ["time"], slices(width) if width else None)
+    rows = ordered.with_previous(rows, by_time, ["time"])
+    rows = ordered.with_running_sum(rows, by_time, value, "total")
+    rows = ordered.with_running_max(rows, by_time, value, "peak")
 
     expected = []
     for key in {row[0] for row in series}:
@@ -44,14 +47,6 @@ def test_previous_rows_and_running_totals_do_not_depend_on_the_slices(spark, ser
     assert_rows(rows.select("key", "time", "previous.time", "total", "peak"), expected)
 
 
-def test_range_slices_split_a_key_whose_rows_share_one_moment(spark):
-    rows = spark.range(400_000).select(F.lit("hot").alias("key"), F.md5(F.hex("id")).alias("id"))
-    sliced = ordered.sliced_by_range(rows, ["key", "id"])
-    bounds = rows_of(sliced.groupBy("slice").agg(F.min("id"), F.max("id")).orderBy("slice"))
-    assert len(bounds) > 1
-    assert all(before[2] < after[1] for before, after in zip(bounds, bounds[1:]))
-
-
 def test_an_as_of_join_never_looks_ahead_or_fills_nulls(spark, series):
     history = [(key, time, value or None) for key, time, value in series[5::9]]
     rows = frame(spark, SERIES, series).drop("value")
@@ -110,6 +105,15 @@ def test_no_near_spelling_is_missed(spark, max_edits):
     assert_rows(found, [(t, word, edits) for t, edits, word in nearest if edits <= max_edits])
 
 
+def test_unresolved_countries_get_the_nearest_standard_name(spark, sample_dir):
+    standard = [row.country for row in Tables(spark, sample_dir)["countries"].collect()]
+    suggestions = quality.suggest_country_corrections(spark, sample_dir).collect()
+    assert {row.suggestion is None for row in suggestions} == {True, False}
+    for name, _, suggestion, edits in suggestions:
+        nearest = min((edit_distance(name.lower(), word.lower()), word) for word in standard)
+        assert (edits, suggestion) == (nearest if nearest[0] <= 3 else (None, None))
+
+
 def scattered(rng, count):
     """Positions around both poles, the date line and (0, 0), many of them on the very same spot."""
     places = []

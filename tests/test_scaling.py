@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally import runtime
 from skytally.operators.lookup import look_up
-from skytally.operators.ordered import with_previous
+from skytally.operators.ordered import arrange, with_previous
 from skytally.plans import cleaning, entities, ingest
 from skytally.queries import flights, headline, traffic
 from skytally.sources.tables import Tables
@@ -53,8 +53,8 @@ def test_a_body_is_parsed_once_however_many_columns_come_from_it(tables):
         (traffic.continent_flow_totals, 2),
     ],
 )
-def test_a_query_that_uses_rows_twice_scans_them_once(spark, sample_dir, query, inputs):
-    result = query(spark, sample_dir)
+def test_a_query_that_uses_rows_twice_scans_them_once(spark, awkward_dir, query, inputs):
+    result = query(spark, awkward_dir)
     result.collect()
     assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == inputs
 
@@ -65,16 +65,32 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     assert "BroadcastHashJoin" not in physical_plan(look_up(rows, spark.range(10**8), "id"))
 
 
-def test_the_ordered_rows_of_one_key_are_shared_between_tasks(spark):
-    rows = spark.range(600_000).withColumn("key", F.lit("hot"))
-    chained = with_previous(rows, ["key"], ["id"], ["id"], F.floor(F.col("id") / 1000))
+@pytest.mark.parametrize("by_range", [False, True])
+def test_the_ordered_rows_of_a_hot_key_are_shared_between_tasks(spark, by_range):
+    rows = spark.range(1_000_000).withColumn("key", F.lit("hot"))
+    slices = None if by_range else F.floor(F.col("id") / 1000)
+    chained = with_previous(*arrange(rows, ["key"], ["id"], slices), ["id"])
     is_right = F.col("previous.id") == F.col("id") - 1
     by_task = chained.groupBy(F.spark_partition_id()).agg(F.count_if(is_right).alias("rows"))
     sizes = [task.rows for task in by_task.collect()]
-    assert sum(sizes) == 599_999
+    assert sum(sizes) == 999_999
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        flights.flight_track_summary,
+        flights.flight_detail_change_log,
+        flights.merge_flight_trails,
+        flights.positions_with_latest_details,
+        flights.knock_on_delay_chains,
+    ],
+)
+def test_without_a_hot_key_all_ordered_steps_share_one_shuffle(spark, data_root, query):
+    assert physical_plan(query(spark, str(data_root / "sf0.1"))).count("Exchange") == 1
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     files = runtime.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
