@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skytally.operators.lookup import broadcast_if_small, look_up
 from skytally.runtime import materialize
 
+_PASSES_BY_WEIGHT = 3
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Every `node` on either end of an edge."""
@@ -76,14 +78,15 @@ def least_costs(
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with its `group`, the smallest node it is connected to, and the `group_size`.
 
-    Every group takes the label of its best-connected neighbour, by a fresh hash among equals, so
-    even a long chain collapses in a logarithmic number of passes (after Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020). Edges have a `weight`.
+    In each pass, every group takes the label of one of its neighbours. At first that is the
+    heaviest, which collapses networks of hubs at once. Then it is chosen by a fresh hash, so even a
+    long chain needs a logarithmic number of passes (after Bögeholz, Brand and Todor, "In-database
+    connected component analysis", ICDE 2020). Edges have a `weight`.
     """
 
     def choose(level: int) -> Column:
-        priority = F.struct("target_degree", F.xxhash64("target", F.lit(level)), "target")
-        return F.max(priority)["target"]
+        weight = F.col("target_degree") if level < _PASSES_BY_WEIGHT else F.lit(0)
+        return F.max(F.struct(weight, F.xxhash64("target", F.lit(level)), "target"))["target"]
 
     return _agglomerate(edges, choose)
 

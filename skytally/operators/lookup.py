@@ -24,9 +24,10 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> Data
     return rows.join(broadcast_if_small(lookup), on, "left")
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal some row of `wanted` in all of its columns."""
-    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi").select(rows.columns)
+def semi_join(rows: DataFrame, wanted: DataFrame, on: Column | None = None) -> DataFrame:
+    """The rows that match some row of `wanted`: `on` a condition, or else in all its columns."""
+    condition = wanted.columns if on is None else on
+    return rows.join(broadcast_if_small(wanted), condition, "left_semi").select(rows.columns)
 
 
 def look_up_longest_prefix(rows: DataFrame, text: Column, prefixes: DataFrame) -> DataFrame:

@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import ColumnOrName
 from skytally.functions.times import floor_to
 from skytally.operators.ranking import once_per_key
-from skytally.operators.skew import has_hot_key
+from skytally.operators.skew import hot_key_size
 from skytally.runtime import materialize
 
-# A range holds up to two to this power rows.
-_RANGE_BITS = 12
-
 
 @dataclass(frozen=True)
 class Ordering:
@@ -47,11 +44,13 @@ def arrange(
     With one, they are sliced by `slice_by` or, by default, into ranges of even size, which suits
     orders in which any number of rows can share one moment.
     """
-    if not has_hot_key(rows, keys):
+    hot_rows = hot_key_size(rows, keys)
+    if hot_rows is None:
         return rows.repartition(*keys), Ordering(keys, order, slice_by=None)
     if slice_by is None:
+        # Ranges of about the square root of the key's rows keep both them and their number small.
+        number = F.shiftright(F.monotonically_increasing_id(), hot_rows.bit_length() // 2)
         # The numbers differ from sort to sort, so they are written down for all readers to share.
-        number = F.shiftright(F.monotonically_increasing_id(), _RANGE_BITS)
         rows = materialize(rows.orderBy(*keys, *order).withColumn("_range", number))
         slice_by = F.col("_range")
     return rows, Ordering(keys, order, slice_by)

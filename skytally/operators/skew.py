@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skytally.operators.ranking import count_by
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key alone has more than half of the rows that one task should get.
+def hot_key_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """The rows of the largest key if it is hot, with more than half of what one task should get.
 
     This runs a job, but a light one: it needs only the key columns and shuffles only counts.
     """
@@ -17,4 +17,4 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, spark.sparkContext.defaultParallelism)
     largest, total = count_by(rows, keys, "size").agg(F.max("size"), F.sum("size")).first()
-    return total is not None and largest > total / tasks / 2
+    return largest if total and largest > total / tasks / 2 else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, is_valid
 from skytally.functions.text import is_known, parse_decimal
-from skytally.operators.skew import has_hot_key
+from skytally.operators.skew import hot_key_size
 from skytally.operators.spatial import count_neighbours, nearest_site
 from skytally.plans.entities import is_airborne
 
@@ -28,7 +28,7 @@ def density_grid(positions: DataFrame, cell_sizes: Sequence[int] = (1, 5, 30)) -
     """Airborne positions, flights and mean altitude per map cell, for sizes in whole degrees."""
     degree = [F.floor(name).alias(name) for name in POSITION]
     listings = positions.where(is_airborne()).select("id", "run_ts", *degree, "altitude")
-    if not has_hot_key(listings, ["id"]):
+    if hot_key_size(listings, ["id"]) is None:
         # All steps up to the totals per cell then share this one shuffle.
         listings = listings.repartition("id")
     tallies = {

@@ -1,7 +1,7 @@
 """Turning the landed JSON feeds into typed snapshots in the ingest zone.
 
 Every record ends up in exactly one place: typed in `ingest/<dataset>`, or with its raw body and a
-reason in `quarantine/<dataset>`. It is filed under its own run however late it lands, and a record
+reason in the quarantine zone. It is filed under its own run however late it lands, and a record
 that is already stored is not stored again.
 """
 
@@ -89,6 +89,12 @@ def quarantine(lake: Lake, feed: Feed) -> SnapshotTable:
     return lake.snapshots("quarantine", feed.dataset, schema)
 
 
+def stray_entries(lake: Lake) -> SnapshotTable:
+    """The landed directory entries that belong to neither directory."""
+    schema = record(entry_id=LONG, feed=TEXT, body=TEXT)
+    return lake.snapshots("quarantine", "Unknown_directories", schema)
+
+
 def ingest(records: DataFrame, feed: Feed, lake: Lake) -> None:
     """Parse `records` once, and store the accepted and the rejected ones."""
     is_sound, key = F.col("reason").isNull(), [feed.record_id]
@@ -110,7 +116,15 @@ def extract(landing: Tables, lake: Lake, feeds: tuple[Feed, ...] = FEEDS) -> Non
     def extract_one(feed: Feed) -> None:
         ingest(landed_records(landing, feed), feed, lake)
 
-    concurrently(lake.spark, [partial(extract_one, feed) for feed in feeds])
+    def set_strays_aside() -> None:
+        is_claimed = F.col("feed").isin(AIRPORTS, AIRLINES).eqNullSafe(True)
+        strays = landing["landed_directories"].where(~is_claimed)
+        stray_entries(lake).append_rows(strays, ["entry_id"])
+
+    steps = [partial(extract_one, feed) for feed in feeds]
+    if any(feed in DIRECTORY_FEEDS for feed in feeds):
+        steps.append(set_strays_aside)
+    concurrently(lake.spark, steps)
 
 
 def store_typed(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,10 +47,10 @@ class KeyedTable:
         """Whether any version has been written to the end."""
         return bool(self._live_versions())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, on: Column | None = None) -> DataFrame:
         """The table as it is now; later merges do not change the returned frame.
 
-        `matching` has some of the key columns and keeps only the rows that it names. Filters on
+        `matching` and `on` are a `semi_join` on key columns, made before any shuffle. Filters on
         key columns reach the files, which are sorted by key.
         """
         versions = self._live_versions()
@@ -58,7 +58,7 @@ class KeyedTable:
             return empty_frame(self.spark, self.schema)
         rows = self._scan(versions)
         if matching is not None:
-            rows = semi_join(rows, matching)
+            rows = semi_join(rows, matching, on)
         if len(versions) > 1:
             rows = latest_per_key(rows, self.key, ["written_in"])
         return rows.where(~F.col("removed")).select(*self.schema.names)

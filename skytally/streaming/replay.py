@@ -20,7 +20,7 @@ def replay(
     batches: int = 3,
     **lookups: DataFrame,
 ) -> None:
-    """Run `job` over everything in `sources`, in at least about `batches` batches, and wait for it.
+    """Run `job` over everything in `sources`, in about `batches` batches, and wait for it.
 
     Tables of enough files are streamed where they lie. Smaller ones are first cut into deliveries
     of consecutive runs, and the job is started anew as each one lands.
@@ -35,7 +35,7 @@ def replay(
 
 
 def _in_batches(source: Inbox, files: int, batches: int) -> Inbox:
-    return replace(source, files_per_batch=min(source.files_per_batch, -(-files // batches)))
+    return replace(source, files_per_batch=min(source.files_per_batch, files // batches))
 
 
 def _deliveries(source: Inbox, count: int) -> list[Inbox]:

@@ -4,13 +4,13 @@ The job remembers every report, in time order. Each batch rebuilds the sessions
 it mentions, from the first session that its reports can touch; older ones are not read.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.text import is_known
 from skytally.functions.times import floor_to
-from skytally.operators.lookup import broadcast_if_small
+from skytally.operators.lookup import semi_join
 from skytally.runtime import materialize
 from skytally.schemas import LONG, TEXT, record
 from skytally.sources.keyed import KeyedTable
@@ -45,11 +45,10 @@ def track_sessions(positions: DataFrame, lake: Lake, interval: str | None = None
             return
         recent = sessions.read().where(F.col("session_end") >= earliest - GAP_SECONDS)
         horizons = materialize(_horizons(arrived, recent))
-        since = reports.read().where(time >= horizons.agg(F.min("horizon")).first()[0])
-        sessions.revise(
-            _from_horizon(recent, horizons, "session_start"),
-            _sessionize(_from_horizon(since, horizons, "position_time")),
-        )
+        first_horizon = horizons.agg(F.min("horizon")).first()[0]
+        reopened = semi_join(recent, horizons, _is_from_horizon("session_start"))
+        history = reports.read(horizons, _is_from_horizon("position_time"))
+        sessions.revise(reopened, _sessionize(history.where(time >= first_horizon)))
 
     return start(usable, revise, lake, job, interval)
 
@@ -60,12 +59,11 @@ def _horizons(reports: DataFrame, sessions: DataFrame) -> DataFrame:
     is_reached = F.col("session_end") >= F.col("first") - GAP_SECONDS
     begins = F.least("first", F.when(is_reached, F.col("session_start")))
     with_sessions = earliest.join(sessions, "registration", "left")
-    return with_sessions.groupBy("registration").agg(F.min(begins).alias("horizon"))
+    return with_sessions.groupBy("registration").agg(F.min(begins)).toDF("aircraft", "horizon")
 
 
-def _from_horizon(rows: DataFrame, horizons: DataFrame, time: str) -> DataFrame:
-    bounded = rows.join(broadcast_if_small(horizons), "registration")
-    return bounded.where(F.col(time) >= F.col("horizon")).drop("horizon")
+def _is_from_horizon(time: str) -> Column:
+    return (F.col("registration") == F.col("aircraft")) & (F.col(time) >= F.col("horizon"))
 
 
 def _sessionize(reports: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from pathlib import Path
 import pytest
 
 from skytally.cli import main
-from skytally.plans import publishing
+from skytally.plans import ingest, publishing
 from skytally.plans.batch import run_batch
 from skytally.queries import etl, storage
 from skytally.sources.lake import DETAILS
+from skytally.sources.tables import Tables
 from tests.builders import NOON, times, write_tables
-from tests.comparing import assert_rows, file_contents
+from tests.comparing import assert_rows, file_contents, rows_of
 
 BATCH_TIME = datetime(2024, 3, 2, 6, 7, 8)
 
@@ -176,6 +177,18 @@ def test_a_failed_batch_is_completed_by_running_it_again(spark, data_dir, lake,
     )
 
 
+def test_every_directory_entry_ends_up_in_exactly_one_place(spark, awkward_dir, lake):
+    landed_entries = Tables(spark, awkward_dir)["landed_directories"].select("entry_id", "body")
+    accepted = etl.ingest_directories(spark, awkward_dir, lake.root)
+    quarantines = [ingest.quarantine(lake, feed) for feed in ingest.DIRECTORY_FEEDS]
+    rejected = [
+        row
+        for table in (*quarantines, ingest.stray_entries(lake))
+        for row in rows_of(table.read().select("entry_id", "body"))
+    ]
+    assert_rows(landed_entries.join(accepted, "entry_id", "left_anti"), rejected)
+
+
 def test_a_backfill_reports_the_countries_that_it_could_not_place(spark, data_dir, lake):
     etl.reprocess_stored_runs(spark, data_dir, lake.root)
     problems = spark.read.parquet(f"{lake.root}/audit/Country_names/data")

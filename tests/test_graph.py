@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -64,11 +65,13 @@ def test_a_long_cheap_path_beats_a_short_dear_one(spark):
     assert_rows(costs, [(f"n{n}", n) for n in range(16)])
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_of_rising_weights_is_one_component_after_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "materialize", Mock(wraps=graph.materialize))
     chain = random.Random(7).sample([f"n{n:03}" for n in range(300)], 300)
-    edges = [(a, b, 1) for a, b in zip(chain, chain[1:])] + [("y", "x", 1), ("x", "y", 2)]
+    edges = [*zip(chain, chain[1:], range(1, 300)), ("y", "x", 1), ("x", "y", 2)]
     expected = [(node, "n000", 300) for node in chain] + [("x", "x", 2), ("y", "x", 2)]
     assert_rows(graph.connected_components(frame(spark, EDGES, edges)), expected)
+    assert graph.materialize.call_count < 20
 
 
 def test_cliques_joined_by_single_links_are_separate_communities(spark):
