@@ -33,10 +33,12 @@ from skytally.schemas import TEXT, record
 _TAG = "~"
 _CONTENT = r'(?:[^"\\]++|\\.)*+'
 _KEY = rf'"{_CONTENT}"\s*+:'
-_PLAIN_STRING = rf'"(?![{{\[]|true"|false")[^"\\{_TAG}]*+"'
+_PLAIN_STRING = rf'"(?![{{\[]|true"|false")[^"\\{_TAG}]*"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
+_NO_STRING_OR_NUMBER = '(?>[^"0123456789-]*)'
+_NEEDS_NO_TAG = f"(?:{_NO_STRING_OR_NUMBER}(?:{_PLAIN_STRING}|{_KEY}))*+{_NO_STRING_OR_NUMBER}"
 # Everything up to the next value that needs a tag, and then that number or string.
-_NEXT_TO_TAG = rf'\G((?:[^"\d-]++|{_PLAIN_STRING}|{_KEY})*+)(?:({_NUMBER})|"({_CONTENT})")'
+_NEXT_TO_TAG = rf'\G({_NEEDS_NO_TAG})(?:({_NUMBER})|"({_CONTENT})")'
 # A key, a number or a string inside a container's token, captured without its tag.
 _UNTAGGED = rf'({_KEY})|"([-+.\deE]++){_TAG}"|("){_TAG}?({_CONTENT}")'
 _STRICT = {

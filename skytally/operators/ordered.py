@@ -1,7 +1,7 @@
 """Window operations over a key's ordered rows that never send a hot key to one task.
 
 `Window.partitionBy(key)` sorts all of a key's rows in one place. That is the cheapest way while
-every key is small. Otherwise the order is cut into *slices*, such as hours, that are processed
+every key is small. Otherwise the order is cut into *slices*, such as days, that are processed
 independently, and only a summary of each slice meets the rest of its key. `arrange` measures the
 keys and chooses; the results are the same either way.
 """

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, Point, is_valid
 from skytally.functions.text import is_known
-from skytally.functions.times import HOUR, epoch_seconds, floor_to
 from skytally.operators.ordered import Ordering, arrange, with_previous
 from skytally.operators.ranking import latest_per_key, once_per_key
 
@@ -97,14 +96,9 @@ def is_airborne() -> Column:
     return (F.col("on_ground") == 0) & is_valid(POSITION)
 
 
-def hour_of_run() -> Column:
-    """The clock hour of `run_ts`, by which a flight's runs are sliced if they are too many."""
-    return floor_to(epoch_seconds("run_ts"), HOUR)
-
-
 def with_previous_sighting(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per flight and run, with `previous`: `columns` from the flight's row before."""
-    rows, by_run = arrange(rows, ["id"], ["run_ts"], hour_of_run())
+    rows, by_run = arrange(rows, ["id"], ["run_ts"], F.to_date("run_ts"))
     return with_previous(once_per_key(rows, ["id", "run_ts"]), by_run, columns)
 
 

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.text import is_known
 from skytally.operators.lookup import look_up
 from skytally.operators.ordered import as_of_join
-from skytally.plans.entities import (
-    hour_of_run,
-    latest_flights,
-    with_flat_times,
-    with_previous_sighting,
-)
+from skytally.plans.entities import latest_flights, with_flat_times, with_previous_sighting
 from skytally.runtime import materialize
 
 WATCHED_FIELDS = (
@@ -45,7 +40,7 @@ def positions_with_details(positions: DataFrame, details: DataFrame) -> DataFram
     values = ["aircraft_model", "destination_airport_iata", "scheduled_arrival"]
     listings = positions.select("id", "run_ts")
     history = with_flat_times(details).select("id", "run_ts", *values)
-    matched = as_of_join(listings, history, ["id"], "run_ts", hour_of_run())
+    matched = as_of_join(listings, history, ["id"], "run_ts", F.to_date("run_ts"))
     return matched.select("id", "run_ts", "match.*").toDF("id", "run_ts", "detail_run_ts", *values)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, Point, distance_km, is_valid
-from skytally.functions.times import HOUR, floor_to
+from skytally.functions.times import DAY, HOUR, floor_to
 from skytally.operators.ordered import arrange, with_previous, with_running_sum
 from skytally.operators.ranking import latest_per_key
 from skytally.plans.entities import DESTINATION, ORIGIN, is_fix
@@ -20,7 +20,7 @@ def merged_trails(details: DataFrame) -> DataFrame:
         .select("id", "run_ts", "index", "point.*")
         .where(F.col("ts").isNotNull())
     )
-    points, along_track = arrange(points, ["id"], ["ts"], floor_to("ts", HOUR))
+    points, along_track = arrange(points, ["id"], ["ts"], floor_to("ts", DAY))
     track = latest_per_key(points, ["id", "ts"], ["run_ts", -F.col("index")])
     numbered = with_running_sum(track, along_track, F.lit(1), "point_number")
     return numbered.select("id", "ts", "point_number", "lat", "lng", "alt")
@@ -32,7 +32,7 @@ def track_steps(positions: DataFrame) -> DataFrame:
     A flight has one point per `position_time`, from the last run that reported it.
     """
     time = "position_time"
-    fixes, along_track = arrange(positions.where(is_fix()), ["id"], [time], floor_to(time, HOUR))
+    fixes, along_track = arrange(positions.where(is_fix()), ["id"], [time], floor_to(time, DAY))
     points = latest_per_key(fixes, ["id", time], ["run_ts"])
     start = Point("previous.latitude", "previous.longitude")
     steps = with_previous(points, along_track, [time, *POSITION]).withColumns(

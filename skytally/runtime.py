@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Spark gives a task this much of a file at most. Less than the minimum is not worth a task.
 _FILE_SPLIT_BYTES = 128 * 1024 * 1024
+_MIN_TASK_BYTES = 64 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -73,11 +75,11 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out to all cores a small table of few files, before costly work on each of its rows."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(frame) < cores * _FILE_SPLIT_BYTES
-    leaves_cores_idle = is_small and len(frame.inputFiles()) < cores
-    return frame.repartition(cores, unique_key) if leaves_cores_idle else frame
+    """Deal out to the cores a small table of few files, before costly work on each of its rows."""
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    leaves_cores_idle = size < cores * _FILE_SPLIT_BYTES and len(frame.inputFiles()) < tasks
+    return frame.repartition(tasks, unique_key) if leaves_cores_idle else frame
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

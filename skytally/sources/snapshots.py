@@ -68,6 +68,10 @@ class SnapshotTable:
         """The folder of the dataset."""
         return f"{self.root}/{self.zone}/{self.dataset}"
 
+    def exists(self) -> bool:
+        """Whether any load has been committed."""
+        return self._entries.exists()
+
     def read(self) -> DataFrame:
         """Every stored row."""
         return self._read_around(self._entries.read())
@@ -104,7 +108,7 @@ class SnapshotTable:
 
     def append_runs(self, rows: DataFrame, folder_per_run: bool = False) -> None:
         """Store the runs of `rows` that are not stored yet. Without any, nothing is written."""
-        if self._entries.exists():
+        if self.exists():
             new = materialize(runs_of(rows).join(self._entries.read(), "run_ts", "left_anti"))
             first, last = new.agg(F.min("run_ts"), F.max("run_ts")).first()
             if first is None:
@@ -115,7 +119,7 @@ class SnapshotTable:
 
     def append_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the rows whose `key` is new within their run, for runs that arrive in parts."""
-        if self._entries.exists():
+        if self.exists():
             stored = self._read_around(self._entries.read(matching=runs_of(rows)))
             rows = rows.join(stored, ["run_ts", *key], "left_anti")
         self.commit(self.stage(rows))

@@ -7,20 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.schemas import INPUT_TABLES
+from skytally.sources import files
 from skytally.sources.inbox import Inbox
+from skytally.sources.lake import AIRLINES, AIRPORTS, DETAILS, FLIGHTS, Lake
+
+# The tables that a lake can stand in for, and their datasets in its ingest zone.
+_DATASETS = {
+    "flights": FLIGHTS,
+    "flights_detailed": DETAILS,
+    "airports": AIRPORTS,
+    "airlines": AIRLINES,
+}
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as `<name>.parquet` or, as JSON lines, `<name>.json`."""
+    """A folder that holds each table as `<name>.parquet` or, as JSON lines, `<name>.json`.
+
+    The folder may also be a lake. Where it has no such file, its ingest zone then supplies all
+    stored runs of the two flight tables and the newest pull of the two directories.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(INPUT_TABLES[name])
-        return reader.option("mode", "FAILFAST").load(f"{self.folder}/{name}.{self.file_format}")
+        path, schema = f"{self.folder}/{name}.{self.file_format}", INPUT_TABLES[name]
+        if name in _DATASETS and not files.exists(self.spark, path):
+            ingested = Lake(self.spark, self.folder).ingest(_DATASETS[name])
+            if ingested.exists():
+                rows = ingested.read() if "run_ts" in schema.names else ingested.read_latest_run()
+                return rows.select(*schema.names)
+        return self.spark.read.load(path, self.file_format, schema, mode="FAILFAST")
 
     def inbox(self, name: str, columns: Sequence[str] | None = None) -> Inbox:
         """A Parquet table, or some of its `columns`, as the source of a stream."""

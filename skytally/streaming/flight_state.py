@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.ordered import Ordering, with_previous
-from skytally.plans.entities import ROUTE, hour_of_run, is_fix
+from skytally.plans.entities import ROUTE, is_fix
 from skytally.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from skytally.sources.keyed import KeyedTable
 from skytally.sources.lake import Lake
@@ -72,8 +72,9 @@ def detect_runway_events(
 
 
 def _flag_changes(flags: DataFrame) -> DataFrame:
+    by_run = Ordering(["id"], ["run_ts"], slice_by=F.to_date("run_ts"))
     return (
-        with_previous(flags, Ordering(["id"], ["run_ts"], hour_of_run()), ["run_ts", "on_ground"])
+        with_previous(flags, by_run, ["run_ts", "on_ground"])
         .where(F.col("on_ground") != F.col("previous.on_ground"))
         .select(
             "id",

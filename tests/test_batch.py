@@ -7,11 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from skytally.cli import main
 from skytally.plans import ingest, publishing
 from skytally.plans.batch import run_batch
-from skytally.queries import etl, storage
+from skytally.queries import etl, headline, storage
 from skytally.sources.lake import DETAILS
 from skytally.sources.tables import Tables
 from tests.builders import NOON, times, write_tables
@@ -177,6 +178,14 @@ def test_a_failed_batch_is_completed_by_running_it_again(spark, data_dir, lake,
     )
 
 
+def test_reports_run_on_what_a_lake_has_ingested(spark, data_dir, lake):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        headline.most_active_airline(spark, lake.root)
+    ingest.extract(Tables(spark, data_dir), lake, (ingest.DETAIL_FEED, ingest.AIRLINE_FEED))
+    ranking = rows_of(headline.most_active_airline(spark, lake.root))
+    assert ranking == [('Air "F", Inc.', 4), ("Ibero", 2), ("Ibero Cargo", 2), (None, 1)]
+
+
 def test_every_directory_entry_ends_up_in_exactly_one_place(spark, awkward_dir, lake):
     landed_entries = Tables(spark, awkward_dir)["landed_directories"].select("entry_id", "body")
     accepted = etl.ingest_directories(spark, awkward_dir, lake.root)
