@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, Point, along_and_across_km, distance_km, median_point
-from skytally.operators.lookup import look_up
+from skytally.operators.lookup import broadcast_if_small, look_up
 from skytally.plans.entities import ROUTE, has_route
 from skytally.plans.tracks import MAX_SPEED_KMH, track_steps
 from skytally.runtime import materialize
@@ -30,7 +30,7 @@ def track_scores(positions: DataFrame) -> DataFrame:
     and diversions reach well beyond. `route_flights` says how many flights shaped the corridor.
     Score and deviation are null if no track shows where one of the two airports lies.
     """
-    points = materialize(_trusted_points(positions))
+    points = _trusted_points(positions)
     flights = materialize(_flights(points))
     stretches = materialize(_stretches(points, _with_airport_positions(flights)))
 
@@ -56,11 +56,18 @@ def track_scores(positions: DataFrame) -> DataFrame:
 
 
 def _trusted_points(positions: DataFrame) -> DataFrame:
-    """Track points without the feed's glitches, which would pass for the widest detours of all."""
+    """Track points without the feed's glitches, which would pass for the widest detours of all.
+
+    A step that no aircraft could have flown does not tell which of its ends is wrong, so both go.
+    """
     located = positions.where((F.col("latitude") != 0) | (F.col("longitude") != 0))
-    flyable = track_steps(located).where(F.coalesce("speed_kmh", F.lit(0)) <= MAX_SPEED_KMH)
     route = F.when(has_route(), F.struct(*ROUTE)).alias("route")
-    return flyable.select("id", "position_time", *POSITION, "altitude", route)
+    times = ["position_time", "previous_time"]
+    steps = track_steps(located).select("id", *times, *POSITION, "altitude", "speed_kmh", route)
+    steps = materialize(steps)
+    jumps = steps.where(F.col("speed_kmh") > MAX_SPEED_KMH)
+    doubtful = jumps.select("id", F.explode(F.array(*times)).alias("position_time"))
+    return steps.join(broadcast_if_small(materialize(doubtful)), doubtful.columns, "left_anti")
 
 
 def _flights(points: DataFrame) -> DataFrame:

@@ -255,7 +255,8 @@ def test_a_detour_stands_out_from_a_curved_corridor_but_a_glitch_does_not(spark)
         ]
 
     glitchy = track("glitch", 2.0)
-    glitchy[5]["latitude"] = 60.0
+    for step in (0, 5, 12):
+        glitchy[step]["latitude"] = 60.0
     usual = [row for n in range(10) for row in track(f"usual{n}", 2 + n / 100)]
     positions = input_table(spark, "flights", usual + glitchy + track("detour", -1.0))
     scores = dict(rows_of(unusual_tracks.track_scores(positions).select("id", "score")))

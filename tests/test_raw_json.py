@@ -86,6 +86,13 @@ def test_damaged_bodies_are_accepted_exactly_when_they_are_still_objects(spark):
         assert [text for text, got, want in zip(bodies, accepted, expected) if got != want] == []
 
 
+def test_bodies_of_megabytes_are_read_whole(spark):
+    values = [["a"] * 300_000, '"\n' * 300_000, [{"ts": 1, "lat": 0.5}] * 100_000]
+    bodies = [json.dumps({"value": [value]}) for value in values]
+    text = raw_json.decode(raw_json.parse_members(F.col("body"))["value"], TEXT)
+    assert [json.loads(read)[0] for read in evaluate(spark, bodies, text)] == values
+
+
 def test_only_a_single_object_is_a_body(spark):
     bodies = [None, "", " ", "null", "7", '"x"', "[{}]", "{}{}", "{},{}", "{'id':1}", '{"id":NaN}']
     bodies += ['{},{"id":"~"}]', '{"id":"a"}] x', "{1:2}", '{"id":01}']
