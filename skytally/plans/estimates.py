@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from skytally.functions.text import is_known, known_or_null
 from skytally.operators.ranking import count_by
 from skytally.plans.cleaning import complete_rows, with_continents, with_estimated_duration
+from skytally.plans.entities import ROUTE
+from skytally.runtime import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -47,8 +49,8 @@ def frequent_routes(positions: DataFrame, min_share: float = 0.002) -> DataFrame
 
     Routes are few enough for each task to tally them all, so the estimates have no error.
     """
-    origin, destination = "origin_airport_iata", "destination_airport_iata"
+    origin, destination = ROUTE
     routed = positions.where(is_known(origin) & is_known(destination))
-    counts = count_by(routed, [origin, destination], "estimated_rows")
+    counts = materialize(count_by(routed, ROUTE, "estimated_rows"))
     total = counts.agg(F.sum("estimated_rows")).scalar()
     return counts.where(F.col("estimated_rows") / total >= min_share)
