@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with the scheme of its file system, as Spark spells it in listings."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The sorted values of the `<column>=<value>` folders in `folder`; none if it is missing."""
     file_system, located = _locate(spark, folder)

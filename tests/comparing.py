@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skytally.schemas import INPUT_TABLES
-
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows of `result` as tuples, in its order."""
@@ -45,10 +43,9 @@ def great_circle_km(start: tuple[float, float], end: tuple[float, float]) -> flo
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of `statement`, with the input tables of `data_dir` as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
