@@ -108,10 +108,13 @@ def mix_sources(
     sizes = [totals[name] for name in sources]
     shares = weights(sources) if callable(weights) else [weights.get(name, 0) for name in sources]
     targets = capped_targets(sizes, shares, volume, max_epochs)
-    streams = spark.createDataFrame(
-        pa.table([sources, range(len(sources)), sizes, list(map(float, targets))], list("abcd")),
-        "name string, stream int, source_size long, target double",
-    )
+    columns = {
+        "name": pa.array(sources, pa.string()),
+        "stream": pa.array(range(len(sources)), pa.int32()),
+        "source_size": pa.array(sizes, pa.int64()),
+        "target": pa.array(map(float, targets), pa.float64()),
+    }
+    streams = spark.createDataFrame(pa.table(columns))
     placed = sized.join(broadcast_if_small(streams), F.col("source").eqNullSafe(F.col("name")))
     layout = materialize(_lay_out(placed.drop("name"), sized.count(), seed))
 
