@@ -4,11 +4,12 @@ import os
 from itertools import cycle, islice
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import bpe, mixing, quality, simhash, substrings
-from skytally.runtime import spread
+from skytally.llm import bpe, language, licenses, mixing, quality, simhash, substrings, topk, toxicity
+from skytally.operators.lookup import broadcast_if_small
+from skytally.runtime import materialize, spread
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -33,12 +34,45 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, weights, volume=1.5, max_epochs=2)
 
 
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others of greatest inner product, in steps of 1/256."""
+    vector = topk.quantize(F.col("embedding"), 256).alias("vector")
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", vector)
+    return topk.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, and its source's target."""
     return standard_mix(read_documents(spark, data_dir)).usage()
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the third that is `held_out`."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
+    model = language.train_language_model(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the fifth that is `held_out`."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", _in_fold(0, of=5))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").max("toxic")
+    labelled = docs.where("NOT held_out").join(
+        broadcast_if_small(materialize(labels.toDF("doc_id", "toxic"))), "doc_id"
+    )
+    model = toxicity.train_toxicity(materialize(labelled))
+    return model.score(docs).select("doc_id", "held_out", "score", "predicted", "saved_bytes")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice, with its coverage and span. A document without any has a row of nulls."""
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir))
+    return scanned.select("doc_id", F.inline_outer("licenses"))
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     tokenizer = standard_tokenizer(tokenizer_dir)
     encoded = bpe.encode_texts(read_documents(spark, data_dir), tokenizer, round_trip=True)
@@ -71,3 +105,8 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < quality.MIN_WORDS) | (100 * repeated > quality.MAX_REPEAT_PERCENT * words)
     return judged.select("doc_id", *measures, failed.alias("base_failed"), "kept")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skytally.llm import queries, substrings
+from skytally.llm import queries, sql, substrings
 from skytally.llm.substrings import remove_repeats, without_repeats
-from tests.comparing import assert_rows
+from skytally.runtime import materialize
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import (
     documents,
     odd_documents,
@@ -108,4 +109,6 @@ def test_an_empty_table(spark):
 def test_the_query_on_the_sample(spark, sample_dir):
     expected = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"), 20)
     digested = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
-    assert_rows(queries.substring_dedup(spark, sample_dir), digested)
+    result = materialize(queries.substring_dedup(spark, sample_dir))
+    assert_rows(result, digested)
+    assert_matches_sql(result, sql.WORDS_LEFT_AFTER_REPEATS, sample_dir)
