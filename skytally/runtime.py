@@ -1,10 +1,12 @@
 """The Spark session, its shared scratch space, and ways to reuse work within a job."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +43,13 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from a checkout, where they can see its folder."""
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach, under `spark.checkpoint.dir`."""
     return f"{_shared_root(spark).rstrip('/')}/skytally/{purpose}-{uuid.uuid4().hex}"
