@@ -1,9 +1,7 @@
 """Running Python on the executors, on slices of bounded size."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skytally.llm.arrays import slices
+from skytally.runtime import expose_library
 
 # The arrays derived from a slice of text are tens of times its size, and should stay in cache.
 SLICE_BYTES = 1 << 20
@@ -92,13 +91,6 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from a checkout, where they can see its folder."""
-    environment = spark.sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-
-
 def _record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)

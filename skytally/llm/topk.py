@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.tasks import expose_library, task_count
-from skytally.runtime import materialize
+from skytally.llm.tasks import task_count
+from skytally.runtime import expose_library, materialize
 
 _LONG = np.iinfo(np.int64)
 _MIN_SHARD_ROWS = 256
