@@ -125,7 +125,8 @@ def mix_sources(
         lambda batches: (schedule.slots(id) for batch in batches for id in batch[0].to_pylist()),
         "shard long, slot int, stream int, epoch int, block long, length long",
     )
-    return Mix(docs, layout, _pieces(layout, slots, block_words))
+    # Unmeasured, the slots would seem as few as the shards, and be broadcast at any size.
+    return Mix(docs, layout, _pieces(layout, materialize(slots), block_words))
 
 
 def capped_targets(

@@ -109,7 +109,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 512
         F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("tile"),
         F.col("members").alias("visitors"),
     )
-    meetings = visits.join(tiles, ["bucket", "tile"]).select("visitors", "members")
+    # It is the shuffle that shares a crowded bucket between tasks, so neither side is broadcast.
+    meetings = visits.join(tiles.hint("merge"), ["bucket", "tile"]).select("visitors", "members")
     verify = partial(_verify, max_distance=max_distance)
     return map_batches(meetings, verify, "source long, target long").where("source != target")
 
