@@ -20,16 +20,17 @@ from pyspark.sql import DataFrame
 from skytally.llm.arrays import offsets_of, scramble, sliding_argmin, starts_run
 from skytally.llm.license_texts import NOTICES
 from skytally.llm.tasks import add_columns
+from skytally.llm.words import FOLDED
 
 _STRING_BYTES = 12
 _WINNOW_WIDTH = 5
+_HASHED_AT_ONCE = 1 << 15
 GUARANTEED_BYTES = _STRING_BYTES + _WINNOW_WIDTH - 1
 MAX_TEMPLATE_BYTES = 8 << 20
 
 # An alignment may stray this many words from the diagonals of its fingerprints.
 _BAND = 8
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-_FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 # Signs such as the copyright mark, the no-break space, curly quotes and dashes, in UTF-8.
 _WIDE_PUNCTUATION = (re.compile(rb"\xc2[\x80-\xbf]"), re.compile(rb"\xe2[\x80\x81][\x80-\xbf]"))
 
@@ -60,7 +61,7 @@ def scan_licenses(
         return [index.value.scan(texts.to_pylist(), min_coverage)]
 
     match = "license: string, coverage: double, matched_words: int, start: int, end: int"
-    return add_columns(docs, scan, f"licenses array<struct<{match}>>", slice_bytes=1 << 17)
+    return add_columns(docs, scan, f"licenses array<struct<{match}>>")
 
 
 class _Folded:
@@ -70,7 +71,7 @@ class _Folded:
         joined = b" ".join([*texts, b""])
         for signs in _WIDE_PUNCTUATION:
             joined = signs.sub(lambda sign: b" " * len(sign[0]), joined)
-        raw = np.frombuffer(joined.translate(_FOLDED), np.uint8)
+        raw = np.frombuffer(joined.translate(FOLDED), np.uint8)
         is_kept = raw != ord(" ")
         edges = np.flatnonzero(np.diff(is_kept, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
@@ -86,17 +87,18 @@ class _Folded:
     def word_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
 
-    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
-        """The winnowed hashes, and the places at which their strings begin."""
-        count = len(self.spaced) - _STRING_BYTES + 1
-        if count < _WINNOW_WIDTH:
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
-        heads = np.ndarray(count, "<u8", self.spaced, 0, [1])
-        tails = np.ndarray(count, "<u8", self.spaced, _STRING_BYTES - 8, [1])
-        hashes = scramble(heads * np.uint64(0xFF51AFD7ED558CCD) + tails)
-        places = sliding_argmin(hashes, _WINNOW_WIDTH)
-        places = places[starts_run(places)]
-        return hashes[places], places
+    def fingerprints(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The winnowed hashes and the places at which their strings begin, a part at a time."""
+        for start in range(0, len(self.spaced) - GUARANTEED_BYTES + 1, _HASHED_AT_ONCE):
+            part = self.spaced[start : start + _HASHED_AT_ONCE + GUARANTEED_BYTES - 1]
+            heads, tails = (
+                np.ndarray(len(part) - _STRING_BYTES + 1, "<u8", part, offset, strides=[1])
+                for offset in (0, _STRING_BYTES - 8)
+            )
+            hashes = scramble(heads * np.uint64(0xFF51AFD7ED558CCD) + tails)
+            places = sliding_argmin(hashes, _WINNOW_WIDTH)
+            places = places[starts_run(places)]
+            yield hashes[places], start + places
 
 
 class TemplateIndex:
@@ -113,43 +115,48 @@ class TemplateIndex:
         self._may_be_posted = np.zeros(self._FILTER_MASK + 1, bool)
         for template, (name, text) in enumerate(templates):
             folded = _Folded([text.encode()])
-            hashes, places = folded.fingerprints()
-            if not len(hashes):
+            if len(folded.spaced) < GUARANTEED_BYTES:
                 raise ValueError(f"A template of {name} is shorter than {GUARANTEED_BYTES} bytes.")
             self._words.append(tuple(folded.spaced.split()))
-            self._may_be_posted[hashes & self._FILTER_MASK] = True
-            for fingerprint, word in zip(hashes.tolist(), folded.word_at(places).tolist()):
-                self._postings.setdefault(fingerprint, []).append((template, word))
+            for hashes, places in folded.fingerprints():
+                self._may_be_posted[hashes & self._FILTER_MASK] = True
+                for fingerprint, word in zip(hashes.tolist(), folded.word_at(places).tolist()):
+                    self._postings.setdefault(fingerprint, []).append((template, word))
 
     def scan(self, texts: list[bytes], min_coverage: float) -> list[list[Match]]:
         """The matches in each UTF-8 text."""
         folded = _Folded(texts)
         found: list[list[tuple[int, Match]]] = [[] for _ in texts]
         for (text, template), diagonals in self._candidates(folded).items():
-            words, origin = self._words[template], folded.text_starts[text]
-            for low, high in _bands(sorted(diagonals)):
-                start = max(low, int(folded.first_words[text]))
-                stop = min(high + len(words), folded.first_words[text + 1])
-                region = _known(folded.words(start, stop), words)
-                needed = min_coverage * len(words)
-                for score, matched, first, last in _alignments(words, region, low - start, high - start, needed):
-                    span = folded.starts[start + first] - origin, folded.ends[start + last] - origin
-                    match = Match(self._names[template], matched / len(words), matched, *span)
-                    found[text].append((score, match))
+            for band in _bands(sorted(diagonals)):
+                found[text] += self._matches(folded, text, template, band, min_coverage)
         return [_best_apart(scored, text) if scored else [] for scored, text in zip(found, texts)]
 
     def _candidates(self, folded: _Folded) -> dict[tuple[int, int], set[int]]:
         """For each text and template, the words at which fingerprints say the template begins."""
-        hashes, places = folded.fingerprints()
-        likely = self._may_be_posted[hashes & self._FILTER_MASK]
-        words = folded.word_at(places[likely])
-        texts = np.searchsorted(folded.first_words, words, "right") - 1
         diagonals = defaultdict(set)
-        for fingerprint, text, word in zip(hashes[likely].tolist(), texts.tolist(), words.tolist()):
-            for template, template_word in self._postings.get(fingerprint, ()):
-                diagonals[text, template].add(word - template_word)
+        for hashes, places in folded.fingerprints():
+            likely = self._may_be_posted[hashes & self._FILTER_MASK]
+            words = folded.word_at(places[likely])
+            texts = np.searchsorted(folded.first_words, words, "right") - 1
+            for key, text, word in zip(hashes[likely].tolist(), texts.tolist(), words.tolist()):
+                for template, template_word in self._postings.get(key, ()):
+                    diagonals[text, template].add(word - template_word)
         return diagonals
 
+    def _matches(
+        self, folded: _Folded, text: int, template: int, band: tuple[int, int], min_coverage: float
+    ) -> Iterator[tuple[int, Match]]:
+        """The matches within one band, each with its score, and with its span in bytes."""
+        words, origin, (low, high) = self._words[template], folded.text_starts[text], band
+        start = max(low, int(folded.first_words[text]))
+        stop = min(high + len(words), folded.first_words[text + 1])
+        region = _known(folded.words(start, stop), words)
+        aligned = _alignments(words, region, low - start, high - start, min_coverage * len(words))
+        for score, matched, first, last in aligned:
+            span = folded.starts[start + first] - origin, folded.ends[start + last] - origin
+            yield score, Match(self._names[template], matched / len(words), matched, *span)
+
 
 def _bands(diagonals: list[int]) -> Iterator[tuple[int, int]]:
     """Bands of bounded width that hold each of the sorted diagonals with `_BAND` to spare."""

@@ -10,7 +10,8 @@ import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import compress
 from operator import eq
 
 import numpy as np
@@ -18,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.llm.arrays import starts_run
 from skytally.llm.tasks import add_columns, in_own_columns
+from skytally.llm.words import shingles
 
 log = logging.getLogger(__name__)
 
@@ -68,11 +71,14 @@ class Document:
     @cached_property
     def n_repeat_words(self) -> int:
         """Words in five-word windows that occur twice or more, the first occurrence included."""
-        windows = list(zip(*(self.words[shift:] for shift in range(REPEAT_WINDOW))))
-        counts = Counter(windows)
-        if len(counts) == len(windows):
+        windows = partial(shingles, self.words, REPEAT_WINDOW)
+        # Only windows whose hashes recur are held in memory and compared.
+        hashes = np.fromiter(map(hash, windows()), np.int64)
+        in_order = np.sort(hashes)
+        if not len(recurring := in_order[~starts_run(in_order)]):
             return 0
-        is_repeated = [counts[window] > 1 for window in windows]
+        counts = Counter(compress(windows(), np.isin(hashes, recurring)))
+        is_repeated = [counts[window] > 1 for window in windows()]
         return int(np.count_nonzero(np.convolve(is_repeated, np.ones(REPEAT_WINDOW))))
 
     @cached_property

@@ -12,7 +12,7 @@ close pairs, never the pairs themselves.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from xxhash import xxh64_digest
 
 from skytally.llm.components import component_labels, stars
 from skytally.llm.tasks import add_columns, map_batches, unused_name
+from skytally.llm.words import shingles
 from skytally.operators.lookup import look_up
 from skytally.runtime import materialize
 
@@ -30,6 +31,7 @@ SHINGLE_SEED = 42
 
 # Keys are made long enough for a bucket to hold no more unrelated fingerprints than this.
 _CHANCE_BUCKET_SIZE = 128
+_SHINGLES_AT_ONCE = 1 << 14
 
 
 def near_duplicate_groups(
@@ -70,11 +72,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     A-Z count as a-z. A text of fewer than `shingle_words` words is one shingle.
     """
     words = text.lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    digests = b"".join([xxh64_digest(b" ".join(shingle), SHINGLE_SEED) for shingle in shingles])
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, BITS)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
+    phrases = map(b" ".join, shingles(words, min(shingle_words, len(words))))
+    digests = map(xxh64_digest, phrases, repeat(SHINGLE_SEED))
+    margins = np.zeros(BITS, np.int64)
+    while some := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, BITS)
+        margins += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+    return int.from_bytes(np.packbits(margins > 0).tobytes(), signed=True)
 
 
 def block_masks(fingerprint_count: int, max_distance: int) -> list[int]:

@@ -25,6 +25,7 @@ from xxhash import xxh32_digest
 
 from skytally.llm.tasks import add_columns, unused_name
 from skytally.llm.training import split_for_training
+from skytally.llm.words import FOLDED
 
 WINDOW_WORDS = 6
 MARGINS = range(1, 9)
@@ -38,7 +39,6 @@ _STEM_BYTES = 4
 # Zstandard leaves a window as it is unless that saves a few bytes. This filler ensures it does.
 _FILLER = b"\xff" * 24
 _SEPARATOR = b"\xfe"
-_FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 # Calibration starts from this belief: the intercept, and the weights of saved bytes and of windows.
 _PRIOR = np.array([-3.0, 2.5, -0.5])
 
@@ -126,7 +126,7 @@ def train_toxicity(
 
 def _words(text: bytes) -> list[bytes]:
     """What lies between ASCII blanks and punctuation, with A-Z in lower case."""
-    return text.translate(_FOLDED).split()
+    return text.translate(FOLDED).split()
 
 
 def _spelled(word: bytes) -> bytes:

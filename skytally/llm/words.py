@@ -1,12 +1,16 @@
 """Finding the words of UTF-8 texts. They are those of `bytes.split`, held as offsets."""
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from skytally.llm.arrays import offsets_of, ranges
 
+# For `bytes.translate`: A-Z to lower case, and every ASCII sign but letters and digits to a space.
+FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
 _SPACE = ord(" ")
 _IS_BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -49,6 +53,11 @@ class Words:
         return np.fromiter(digests, np.uint64, len(firsts))
 
 
+def shingles(words: list[bytes], length: int) -> Iterator[tuple[bytes, ...]]:
+    """Every `length` consecutive words, one after the other."""
+    return zip(*(islice(words, shift, None) for shift in range(length)))
+
+
 def covered(spans: Iterable[dict[str, int]], word_count: int) -> np.ndarray:
     """Whether each word lies in one of the `spans`, which run from `start` up to `end`."""
     result = np.zeros(word_count, bool)
