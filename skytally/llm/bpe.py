@@ -52,7 +52,7 @@ class Tokenizer:
         """The ids of each UTF-8 text. A word that recurs in `texts` is transduced once."""
         segments, text_offsets = _segments(texts)
         coded = segments.dictionary_encode()
-        # Sorted neighbours take mostly the same arcs, which are then still in the processor's cache.
+        # Sorted neighbours take mostly the same arcs, which then stay in the processor's cache.
         order = pc.sort_indices(coded.dictionary)
         distinct = coded.dictionary.take(order).to_numpy(zero_copy_only=False)
         ids, offsets = [], [0]
@@ -114,7 +114,11 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
     ids = F.coalesce(F.col("token_ids").cast("array<long>"), F.array())
-    return add_columns(rows, lambda lists: [_decode_all(shared.value, lists)], "decoded string", ids)
+
+    def decode(lists: pa.ListArray) -> list[list[str]]:
+        return [_decode_all(shared.value, lists)]
+
+    return add_columns(rows, decode, "decoded string", ids)
 
 
 def _decode_all(tokenizer: Tokenizer, lists: pa.ListArray) -> list[str]:

@@ -32,7 +32,7 @@ _RECORD = "archive string, offset long, length long, record_id string, url strin
 
 @dataclass(frozen=True)
 class MerkleTrees:
-    """The trees of some `replicas`, as a table of nodes per depth, from the roots to the records."""
+    """The trees of some `replicas`, as a table of nodes per depth, from roots to records."""
 
     replicas: Sequence[str]
     levels: Sequence[DataFrame]
@@ -42,7 +42,7 @@ class MerkleTrees:
         return self.levels[0].select("replica", F.lower(F.hex("digest")).alias("digest"))
 
     def descend(self) -> Iterator[DataFrame]:
-        """For each depth, the nodes on which the replicas disagree. It stops where there are none."""
+        """For each depth, the nodes on which the replicas disagree, as long as there are any."""
         disputed = None
         for nodes in self.levels:
             if disputed is not None:
@@ -75,7 +75,7 @@ def audit_replicas(
       If the copies tie, each is reported, and an altered record has nothing to be repaired from.
 
     Records that repeat an id are paired in order. An empty file counts as absent, and an empty
-    folder lacks everything. Damage that all replicas share is no difference; `read_archives` shows it.
+    folder lacks everything. Damage that all replicas share shows only in `read_archives`.
     """
     return build_trees(spark, replicas, range_bytes).findings()
 
@@ -86,9 +86,9 @@ def build_trees(
     """Hash each replica, with a level of ranges for each of `range_bytes`, widest first."""
     if len(replicas) < 2:
         raise ValueError("An audit compares at least two replicas.")
-    tree_of = partial(_archive_tree, range_bytes=range_bytes)
+    tree_of, schema = partial(_archive_tree, range_bytes=range_bytes), f"{_NODE}, {_RECORD}"
     trees = (
-        map_archives(spark, folder, tree_of, f"{_NODE}, {_RECORD}").withColumn("replica", F.lit(name))
+        map_archives(spark, folder, tree_of, schema).withColumn("replica", F.lit(name))
         for name, folder in replicas.items()
     )
     nodes, stored = reduce(DataFrame.union, trees), scratch_folder(spark, "merkle")
@@ -133,33 +133,33 @@ def _parents(nodes: DataFrame) -> DataFrame:
 
 
 def _diagnose(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Set each differing record beside its other copies, of which there is one per replica at most."""
-    copies, own = F.col("copies"), F.col("own")
+    """Set each differing record beside its other copies, of which a replica has one at most."""
+    copies, own, replica = F.col("copies"), F.col("own"), F.col("replica")
 
     def has_majority(copy: Column, field: str) -> Column:
-        return 2 * F.size(F.filter(copies, lambda other: other[field] == copy[field])) > F.size(copies)
+        alike = F.filter(copies, lambda other: other[field] == copy[field])
+        return 2 * F.size(alike) > F.size(copies)
 
-    turn = F.row_number().over(Window.partitionBy("archive", "record_id", "replica").orderBy("offset"))
-    copy = F.struct("replica", "digest", "offset", "length", "url")
+    in_order = Window.partitionBy("archive", "record_id", "replica").orderBy("offset")
+    details = ("offset", "length", "url")
     problem = (
         F.when(own.isNull(), "missing")
         .when(~has_majority(own, "digest"), "altered")
         .when(~has_majority(own, "offset"), "moved")
     )
     judged = (
-        records.where(F.col("record_id").isNotNull())
-        .withColumn("turn", turn)
+        records.where("record_id IS NOT NULL")
+        .withColumn("turn", F.row_number().over(in_order))
         .groupBy("archive", "record_id", "turn")
-        .agg(F.array_sort(F.collect_list(copy)).alias("copies"))
+        .agg(F.array_sort(F.collect_list(F.struct("replica", "digest", *details))).alias("copies"))
         .withColumn("good", F.get(F.filter(copies, lambda copy: has_majority(copy, "digest")), 0))
         .withColumn("replica", F.explode(F.lit(list(replicas))))
-        .withColumn("own", F.get(F.filter(copies, lambda copy: copy.replica == F.col("replica")), 0))
-        .withColumns({name: F.coalesce(own, "good", copies[0])[name] for name in ("offset", "length", "url")})
+        .withColumn("own", F.get(F.filter(copies, lambda copy: copy.replica == replica), 0))
+        .withColumns({name: F.coalesce(own, "good", copies[0])[name] for name in details})
         .withColumns({"problem": problem, "repair_from": F.col("good.replica")})
+        .where("problem IS NOT NULL")
     )
-    unreadable = records.where(F.col("record_id").isNull()).withColumn("problem", F.lit("unreadable"))
-    return (
-        judged.where(F.col("problem").isNotNull())
-        .unionByName(unreadable, allowMissingColumns=True)
-        .select("replica", "archive", "offset", "length", "problem", "record_id", "url", "repair_from")
+    unreadable = records.where("record_id IS NULL").withColumn("problem", F.lit("unreadable"))
+    return judged.unionByName(unreadable, allowMissingColumns=True).select(
+        "replica", "archive", "offset", "length", "problem", "record_id", "url", "repair_from"
     )

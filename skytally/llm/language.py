@@ -28,6 +28,7 @@ _TEMPERATURES = 2.0 ** np.arange(-2, 3.5, 0.5)
 _CONFIDENCE_STEPS = 200
 _BATCH_SIZE = 64
 _BLANK_SUBWORDS = 16
+_FNV_PRIME, _GOLDEN_RATIO = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ def train_language_model(
     that `precision`. Rows whose `label` is null, or whose text has no letter, teach nothing.
     """
     examples = labelled.select("text", F.col(label).cast("string").alias("language"))
-    split = split_for_training(examples.where(F.col("text").rlike(r"\p{L}")), "language", sample_bytes)
+    with_letters = examples.where(F.col("text").rlike(r"\p{L}"))
+    split = split_for_training(with_letters, "language", sample_bytes)
     model = _fit(split.sample, steps)
     return _calibrate(model, split.rest, precision)
 
@@ -108,7 +110,7 @@ def subwords(text: bytes) -> Iterator[np.ndarray]:
         letters = _letters()[np.frombuffer(part.encode("utf-32-le"), np.uint32)]
         hashes, is_letter = letters, letters > 0
         for length in range(2, reach + 2):
-            hashes = (hashes[:-1] * np.uint32(0x01000193) + letters[length - 1 :]) * np.uint32(0x9E3779B1)
+            hashes = (hashes[:-1] * _FNV_PRIME + letters[length - 1 :]) * _GOLDEN_RATIO
             if length == 2:
                 in_word = is_letter[:-1] | is_letter[1:]
             else:
@@ -148,7 +150,8 @@ def _fit(sample: dict[str, list[bytes]], steps: int) -> LanguageModel:
     steps *= -(-len(languages) // 4) if examples else 0
     for step in range(steps):
         rate, length = 1 - step / steps, 8 << step % 5
-        bags, answers = zip(*(examples[at] for at in random.integers(len(examples), size=_BATCH_SIZE)))
+        batch = random.integers(len(examples), size=_BATCH_SIZE)
+        bags, answers = zip(*(examples[chosen] for chosen in batch))
         buckets = np.stack([bag[random.integers(len(bag), size=length)] for bag in bags])
         hidden = embeddings[buckets].mean(axis=1)
         errors = _softmax(hidden @ weights)

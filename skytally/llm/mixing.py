@@ -132,7 +132,7 @@ def mix_sources(
 def capped_targets(
     sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: int
 ) -> list[Fraction]:
-    """Share `volume` times all sizes by weight, resharing what exceeds `max_epochs` times a size."""
+    """Share `volume` times all sizes by weight, resharing what exceeds `max_epochs` of a size."""
     if len(weights) != len(sizes) or min(*weights, volume, max_epochs) < 0:
         raise ValueError("Each source needs a weight; no weight, volume or limit may be negative.")
     shares = {source: Fraction(weight) for source, weight in enumerate(weights) if weight}
@@ -265,7 +265,7 @@ def _one_row_per_copy(rows: DataFrame, step: int = 4096) -> DataFrame:
 
 def _pieces(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     spanned = F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")
-    packed = layout.select("identity", "stream", "offset", "size", F.explode(spanned).alias("block"))
+    packed = layout.withColumn("block", F.explode(spanned))
     block_start = F.col("block") * block_words - F.col("offset")
     start = F.greatest(block_start, F.lit(0)).alias("start")
     end = F.least(block_start + F.col("length"), "size").alias("end")

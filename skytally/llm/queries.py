@@ -7,7 +7,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import bpe, language, licenses, mixing, quality, simhash, substrings, topk, toxicity
+from skytally.llm import (
+    bpe,
+    language,
+    licenses,
+    mixing,
+    quality,
+    simhash,
+    substrings,
+    topk,
+    toxicity,
+)
 from skytally.operators.lookup import broadcast_if_small
 from skytally.runtime import materialize, spread
 
@@ -35,7 +45,7 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth embedding, the five others of greatest inner product, in steps of 1/256."""
+    """For every fiftieth embedding, the five of greatest inner product, in steps of 1/256."""
     vector = topk.quantize(F.col("embedding"), 256).alias("vector")
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", vector)
     return topk.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
@@ -65,7 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every licence notice, with its coverage and span. A document without any has a row of nulls."""
+    """Every licence notice, with its coverage and span. A document with none gets nulls."""
     scanned = licenses.scan_licenses(read_documents(spark, data_dir))
     return scanned.select("doc_id", F.inline_outer("licenses"))
 

@@ -95,7 +95,7 @@ def block_masks(fingerprint_count: int, max_distance: int) -> list[int]:
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 512) -> DataFrame:
-    """Links (`source`, `target`) that connect distinct `fingerprint`s just as all close pairs do."""
+    """Links (`source`, `target`) that connect distinct `fingerprint`s as all close pairs would."""
     masks = block_masks(fingerprints.count(), max_distance)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
@@ -142,7 +142,8 @@ def _leaders(members: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint` with the least `name` in its component, as `leader`."""
     distinct = materialize(members.groupBy("fingerprint").agg(F.min(name).alias("first")))
     links = close_links(distinct.select("fingerprint"), max_distance)
-    labelled = look_up(distinct, component_labels(links).toDF("fingerprint", "label"), "fingerprint")
-    leaders = labelled.where("label is not null").groupBy("label").agg(F.min("first").alias("least"))
-    led = look_up(labelled, materialize(leaders), "label")
+    labels = component_labels(links).toDF("fingerprint", "label")
+    labelled = look_up(distinct, labels, "fingerprint")
+    linked = labelled.where("label IS NOT NULL").groupBy("label")
+    led = look_up(labelled, materialize(linked.agg(F.min("first").alias("least"))), "label")
     return materialize(led.select("fingerprint", F.coalesce("least", "first").alias("leader")))

@@ -63,12 +63,14 @@ WITH {_WORDS}, windows AS (
     SELECT doc_id, len(words) AS n_words,
            length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
-           list_filter(split(text, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')) AS lines,
+           list_filter(split(text, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]'))
+               AS lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(covered, 0) AS n_repeat_words,
            len(list_filter(list_zip(words, words[2:]), lambda x: x[1] = x[2])) AS stutters,
            len(list_filter(words, lambda x: regexp_full_match(x, '[[:punct:]0-9]+'))) AS letterless,
-           len(list_filter(words, lambda x: regexp_full_match(x, '[^a-z]*[A-Z][^a-z]*'))) AS capitals
+           len(list_filter(words, lambda x: regexp_full_match(x, '[^a-z]*[A-Z][^a-z]*')))
+               AS capitals
     FROM split LEFT JOIN repeated USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

@@ -37,12 +37,13 @@ from skytally.llm.tasks import (
     unused_name,
 )
 from skytally.llm.words import Words, covered, keep_words
-from skytally.operators.lookup import broadcast_if_small
+from skytally.operators.lookup import look_up
 from skytally.runtime import materialize
 
 # Where a stretch of words lies. The hash of the text tells apart documents that share an id.
 _SPAN = [("doc", "i8"), ("text_hash", "i8"), ("start", "i4"), ("length", "i4")]
 _PLACE = np.dtype([("bucket", "i4"), ("key", "u4"), *_SPAN])
+_WORD_SPANS = "array<struct<start: int, end: int>>"
 
 # A task gathers this many bytes of super-k-mers before it settles their copies.
 _GATHER_BYTES = 24 << 20
@@ -74,8 +75,8 @@ def remove_repeats(
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     per_doc = spans.groupBy("doc", "text_hash").agg(F.collect_set(span).alias(found))
     per_doc = materialize(per_doc).select(F.struct("doc", "text_hash").alias(owner), found)
-    marked = docs.join(broadcast_if_small(per_doc), F.struct(doc, text_hash) == F.col(owner), "left")
-    schema = f"{kept} binary, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
+    marked = look_up(docs.withColumn(owner, F.struct(doc, text_hash)), per_doc, owner)
+    schema = f"{kept} binary, n_words long, n_removed long, removed {_WORD_SPANS}"
     cut = add_columns(marked, _cut_texts, schema, text_bytes(), F.col(found))
     text = F.when(F.col("text").isNotNull(), F.col(kept).cast("string"))
     return cut.withColumn("text", text).drop(owner, found, kept)
@@ -238,7 +239,7 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], window_words: int) -> Ite
 
 
 def _search_bucket(parcels: Iterator[dict], window_words: int) -> Iterator[np.ndarray]:
-    """The places of the repeats. Copies are settled as they arrive, so only distinct text is held."""
+    """The places of the repeats. Copies are settled on arrival, so only distinct text is held."""
     decompress = zstandard.ZstdDecompressor().decompress
     held, size, limit = [], 0, 2 * _GATHER_BYTES
     for parcel in parcels:

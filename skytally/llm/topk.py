@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skytally.llm.tasks import task_count
 from skytally.runtime import expose_library, materialize
 
+_FOUND = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 _MIN_SHARD_ROWS = 256
 # Queries that walk the lists together, and share the rows that they meet.
@@ -88,9 +89,7 @@ def top_k(
         cells.withColumn("cell", F.col("shard") * blocks + F.col("block"))
         .repartitionById(shards * blocks, "cell")
         .groupBy("cell")
-        .applyInArrow(
-            lambda cell: _search_cell(cell, k, exclude_self), "query_id long, vec_id long, score long"
-        )
+        .applyInArrow(lambda cell: _search_cell(cell, k, exclude_self), _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

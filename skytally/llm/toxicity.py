@@ -1,8 +1,8 @@
 """Toxicity by compression distance, with one Zstandard dictionary per class.
 
 Every short window of a text is compressed with the toxic and with the ordinary dictionary, and is
-flagged if the first makes it shorter by some margin. The margin, and the map from the bytes saved in
-flagged windows to a probability, are calibrated on all labelled texts that training has not seen.
+flagged if the first makes it shorter by some margin. The margin, and the map from the bytes saved
+in flagged windows to a probability, are calibrated on all labelled texts that training did not see.
 
 A toxic text is mostly ordinary words, so dictionaries trained on all of each class differ more by
 chance than by class. Each is therefore trained on what sets its class apart: the toxic one on the
@@ -63,7 +63,7 @@ class Dictionaries:
 
         def counts(text: bytes) -> list[int]:
             gains = Counter(len(ordinary(window)) - len(toxic(window)) for window in _windows(text))
-            saved = (sum(gain * gains[gain] for gain in gains if gain >= least) for least in MARGINS)
+            saved = (sum(gain * gains[gain] for gain in gains if gain >= bar) for bar in MARGINS)
             return [gains.total(), *saved]
 
         return list(map(counts, texts))
@@ -229,7 +229,7 @@ def _features(saved: Column, windows: Column) -> list[Column]:
 
 
 def _logistic_fit(cells: list[tuple], steps: int = 60) -> tuple[float, tuple[float, ...]]:
-    """The loss and coefficients for weighted cells (features, label, weight), by Newton's method."""
+    """The loss and coefficients for weighted cells (features, label, weight), after Newton."""
     features = np.array([cell[0] for cell in cells]).reshape(-1, len(_PRIOR))
     labels, weights = np.array([cell[1:] for cell in cells], float).reshape(-1, 2).T
 

@@ -33,9 +33,8 @@ def split_for_training(labelled: DataFrame, label: str, sample_bytes: int) -> Tr
     rows = labelled.where(F.col(label).isNotNull()).select(
         text_bytes().alias("text"), F.col(label).alias("label"), draw
     )
-    totals = materialize(
-        rows.groupBy("label").agg(F.sum(F.length("text") + 1).alias("bytes"), F.min("draw").alias("low"))
-    )
+    size = F.sum(F.length("text") + 1).alias("bytes")
+    totals = materialize(rows.groupBy("label").agg(size, F.min("draw").alias("low")))
     allowance = sample_bytes / max(totals.count(), 1)
     share = F.least(allowance / F.col("bytes"), F.lit(_MAX_FITTED_SHARE))
     cutoffs = totals.select(

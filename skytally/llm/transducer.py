@@ -90,7 +90,7 @@ class MergeTransducer:
         return arc
 
     def _merged(self, text: bytes) -> Tokens:
-        """A guess's delayed output: join the neighbours of lowest rank, leftmost first, to the end."""
+        """A guess's delayed output: keep joining the neighbours of lowest rank, leftmost first."""
         if text not in self._encodings:
             rank_of = self._ranks.get
             parts = [text[place : place + 1] for place in range(len(text))]

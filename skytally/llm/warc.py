@@ -1,7 +1,7 @@
 """Web archives (WARC, ISO 28500): writing replicas, and reading them even where they are damaged.
 
 An archive is plain, or has each record as a gzip member of its own. Spark lists the archives and
-deals them out. Tasks stream them through Arrow's file systems, so memory holds one record at a time.
+deals them out. Tasks stream them through Arrow's file systems, so no archive is held whole.
 """
 
 import base64
@@ -60,11 +60,11 @@ class Segment(NamedTuple):
 def write_archives(
     pages: DataFrame, folders: Sequence[str], captured_at: datetime, archive_bytes: int = 1 << 30
 ) -> DataFrame:
-    """Write each `url` and `html` as a record, into identical archives in each of the new `folders`.
+    """Write each `url` and `html` as a record, into identical archives in all new `folders`.
 
     Returns each `archive`, its `records` and its `bytes`. A null `html` is an empty block, and a
     null `url` is 'about:blank'. Repeated rows become records with different ids. An empty table
-    gives empty folders. An archive appears only when complete, and a task run again writes the same.
+    gives empty folders. An archive appears only when complete, and a retry writes the same one.
     """
     spark = pages.sparkSession
     if taken := [folder for folder in folders if files.exists(spark, folder)]:
@@ -74,14 +74,14 @@ def write_archives(
         file_system.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
+        rows = ((url.as_py(), html.as_py()) for batch in batches for url, html in zip(*batch))
         for number, first in enumerate(rows):
             name = f"{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
             records = size = 0
             with ExitStack() as stack:
                 outputs = [stack.enter_context(replacing(folder, name)) for folder in folders]
                 for url, html in chain([first], rows):
-                    record = format_record(url.as_py(), html.as_py(), captured_at, f"{name}#{records}")
+                    record = format_record(url, html, captured_at, f"{name}#{records}")
                     member = gzip.compress(record, compresslevel=6, mtime=0)
                     for output in outputs:
                         output.write(member)
@@ -119,7 +119,7 @@ def map_archives(
     rows_of: Callable[[str, Iterator[Segment]], Iterable[tuple]],
     schema: str,
 ) -> DataFrame:
-    """The rows that `rows_of` makes from the name and the segments of each archive under `folder`."""
+    """The rows that `rows_of` makes from the name and segments of each archive in `folder`."""
     folder = files.qualified(spark, folder)
     listed = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
@@ -139,9 +139,10 @@ def map_archives(
 def format_record(url: bytes, block: bytes, captured_at: datetime, place: str) -> bytes:
     """A resource record. Its id follows from its content and from the `place` it is written to."""
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{captured_at} {place} {digest}")
     headers = {
         "WARC-Type": "resource",
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{captured_at} {place} {digest}').urn}>",
+        "WARC-Record-ID": f"<{record_id.urn}>",
         "WARC-Date": f"{captured_at:%Y-%m-%dT%H:%M:%SZ}",
         "WARC-Target-URI": quote(url, safe="%/:?#[]@!$&'()*+,;="),
         "WARC-Block-Digest": f"sha1:{digest}",
@@ -186,7 +187,7 @@ def replacing(folder: str, name: str) -> Iterator[BinaryIO]:
 
 
 class _GzipMember(io.RawIOBase):
-    """What the gzip member at the position of `archive` holds. At its end, `archive` is just past it."""
+    """The contents of the next gzip member of `archive`, which is left just past its end."""
 
     def __init__(self, archive: BinaryIO) -> None:
         self._archive, self._inflater = archive, zlib.decompressobj(16 + zlib.MAX_WBITS)

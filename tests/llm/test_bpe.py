@@ -84,7 +84,8 @@ def test_odd_rows(spark, tokenizer, expected_ids):
 
 
 def test_unknown_ids_decode_to_replacement_characters(spark, tokenizer):
-    ids = frame(spark, [([tokenizer.ranks[b"a"], -5, None, 10**9],), (None,)], "token_ids array<int>")
+    rows = [([tokenizer.ranks[b"a"], -5, None, 10**9],), (None,)]
+    ids = frame(spark, rows, "token_ids array<int>")
     assert rows_of(decode_tokens(ids, tokenizer).select("decoded")) == [("a" + "�" * 3,), ("",)]
 
 

@@ -14,7 +14,8 @@ from tests.llm.corpora import sample_rows, with_clashing_columns, words_of
 from tests.llm.frames import frame
 
 SOURCED = "doc_id long, source string, text string"
-OPTIONS = {"weights": {"a": 1, "b": 5, None: 2}, "volume": 1.2, "block_words": 16, "shard_blocks": 8}
+WEIGHTS = {"a": 1, "b": 5, None: 2}
+OPTIONS = {"weights": WEIGHTS, "volume": 1.2, "block_words": 16, "shard_blocks": 8}
 
 
 def numbered(name: object, words: int) -> str:

@@ -63,7 +63,8 @@ def test_a_sample_shows_costs_and_selectivity(spark):
 def test_a_rejected_document_meets_no_later_rule(spark):
     rules = {"empty": lambda doc: not doc.words, "needs_a_word": lambda doc: doc.words[0] == b"no"}
     judged = run_cascade(documents(spark, [(1, ""), (2, "no"), (3, "yes")]), rules)
-    assert_rows(judged.drop("text"), [(1, False, "empty"), (2, False, "needs_a_word"), (3, True, None)])
+    expected = [(1, False, "empty"), (2, False, "needs_a_word"), (3, True, None)]
+    assert_rows(judged.drop("text"), expected)
 
 
 def test_odd_rows(spark):
@@ -72,7 +73,8 @@ def test_odd_rows(spark):
     assert_rows(apply_rules(docs).where("kept").select("doc_id", "text"), good)
     kept = drop_rejected(docs)
     assert_rows(kept, [(*row, "mine", "mine", "mine") for row in good])
-    assert physical_plan(kept).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(kept)
+    plan = physical_plan(kept)
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_an_empty_table(spark):

@@ -33,7 +33,8 @@ def model(spark):
 
 def test_odd_rows(spark, model):
     ends_badly = prose(20_000, 1) + " Grubnik, FLARP!" * 100
-    rows = [(1, None), (2, ""), (3, prose(20_000, 1)), (None, ends_badly), *[(5, insulting(999))] * 2]
+    rows = [(1, None), (2, ""), (3, prose(20_000, 1)), (None, ends_badly)]
+    rows += [(5, insulting(999))] * 2
     docs = with_clashing_columns(documents(spark, rows), "score", "predicted", "toxic")
     scored = model.score(docs).selectExpr("doc_id", "score = 0", "predicted", "toxic")
     expected = [(1, True, 0), (2, True, 0), (3, False, 0), (None, False, 1), *[(5, False, 1)] * 2]
