@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each 20-word window that also occurs earlier. A row goes only if that takes every word."""
+    """Cut each 20-word window that also occurs earlier. A row goes only if no word is left."""
     return _recounted(substrings.without_repeats(docs, window_words=20))
 
 
