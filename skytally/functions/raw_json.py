@@ -134,18 +134,19 @@ def decode_fields(tokens: Column, schema: StructType) -> Column:
 
 
 def _parse_whole(body: Column, shape: StructType | MapType, any_key: str) -> Column:
-    # The body is followed by a marker, a lone tag, which no tagged body can hold. The parser finds
-    # the marker in second place only if the body is exactly one well-formed value.
+    # The body stands between two markers, lone tags, which no tagged body can hold. The parser
+    # finds them in first and third place only if the body is exactly one well-formed value.
     tagged = F.regexp_replace(body, _NEXT_TO_TAG, f'$1"$2{_TAG}$3"')
-    wrapped = F.concat(F.lit('{"values":['), tagged, F.lit(f',{{"{any_key}":"{_TAG}"}}]}}'))
+    marker = f'{{"{any_key}":"{_TAG}"}}'
+    wrapped = F.concat(F.lit(f'{{"values":[{marker},'), tagged, F.lit(f",{marker}]}}"))
 
-    def before_marker(parsed: Column) -> Column:
-        values = parsed["values"]
-        is_whole = parsed["corrupt"].isNull() & (F.get(values, 1)[any_key] == _TAG)
-        return F.when(is_whole, F.get(values, 0))
+    def between_markers(parsed: Column) -> Column:
+        before, value, after = (F.get(parsed["values"], place) for place in range(3))
+        is_marked = (before[any_key] == _TAG) & (after[any_key] == _TAG)
+        return F.when(parsed["corrupt"].isNull() & is_marked, value)
 
     envelope = record(values=ArrayType(shape), corrupt=TEXT)
-    return _let(F.from_json(wrapped, envelope, _STRICT), before_marker)
+    return _let(F.from_json(wrapped, envelope, _STRICT), between_markers)
 
 
 def _scalar_text(token: Column) -> Column:

@@ -48,10 +48,12 @@ def parse_integer(value: ColumnOrName, integer_type: IntegralType) -> Column:
     """Text as an integer; null for a fraction, an overflow or anything that is not a number.
 
     Whole numbers written as floats, such as "35000.0" or "1e3", count while a double holds them
-    exactly.
+    exactly. Whether a number is whole is told from its digits, since a double may round it.
     """
-    number = parse_decimal(value)
-    is_whole = (number % 1 == 0) & (F.abs(number) < 2**53)
-    return F.coalesce(
-        as_column(value).try_cast(integer_type), F.when(is_whole, number.try_cast(integer_type))
-    )
+    value, number = as_column(value), parse_decimal(value)
+    mantissa = F.regexp_extract(value, r"[\d.]+", 0)
+    exponent = F.coalesce(F.regexp_extract(value, r"[eE](\S+)", 1).try_cast("double"), F.lit(0))
+    significant = F.length(F.rtrim(F.translate(mantissa, ".", ""), F.lit("0")))
+    before_point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    is_whole = (F.abs(number) < 2**53) & (significant <= F.greatest(before_point, F.lit(0)))
+    return F.coalesce(value.try_cast(integer_type), F.when(is_whole, number.try_cast(integer_type)))

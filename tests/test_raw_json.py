@@ -96,6 +96,7 @@ def test_bodies_of_megabytes_are_read_whole(spark):
 def test_only_a_single_object_is_a_body(spark):
     bodies = [None, "", " ", "null", "7", '"x"', "[{}]", "{}{}", "{},{}", "{'id':1}", '{"id":NaN}']
     bodies += ['{},{"id":"~"}]', '{"id":"a"}] x', "{1:2}", '{"id":01}']
+    bodies += ['{"id":"a"}],"values":[{"id":"b"}', '{}],"values":[{"id":"\\u007e"},{"id":"b"}']
     tokens = raw_json.parse_object(F.col("body"), record(id=TEXT))
     assert evaluate(spark, bodies, tokens) == [None] * len(bodies)
 
@@ -112,6 +113,7 @@ def test_the_last_of_a_repeated_key_counts_however_it_is_escaped(spark):
         (TEXT, {"1.50": "1.50", "0.0005": "0.0005", "1E3": "1E3", "-0": "-0", "[ 1.0 ]": "[1.0]"}),
         (DOUBLE, {"1": 1.0, '"2.5"': 2.5, "1e2": 100.0, '"NaN"': None, '"1f"': None, "[1]": None}),
         (INT, {'"7"': 7, "7.0": 7, "7.5": None, "2147483648": None, "true": None, '"N/A"': None}),
+        (INT, {"1.00000000000000000001": None, "1e-400": None, "1250e-1": 125, "0.0e-9": 0}),
         (LONG, {str(2**63 - 1): 2**63 - 1, str(2**63): None, '"1~"': None, '""': None}),
         (
             TIME_DETAILS,
@@ -138,7 +140,7 @@ def test_the_last_of_a_repeated_key_counts_however_it_is_escaped(spark):
             },
         ),
     ],
-    ids=["text", "double", "int", "long", "struct", "array"],
+    ids=["text", "double", "int", "digits", "long", "struct", "array"],
 )
 def test_a_value_that_does_not_fit_costs_only_itself(spark, data_type, cases):
     tokens = raw_json.parse_object(F.col("body"), record(value=data_type))
