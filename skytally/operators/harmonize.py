@@ -15,9 +15,6 @@ from pyspark.sql.types import DataType
 from skytally.functions import raw_json
 from skytally.schemas import BOOLEAN, DOUBLE, LONG, TEXT
 
-# Beyond this many keys the records are using keys as data, and do not make a table.
-MAX_COLUMNS = 10_000
-
 _SCALAR_TYPES = {"boolean": BOOLEAN, "float": DOUBLE, "integer": LONG}
 
 
@@ -52,11 +49,15 @@ def type_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def discover_fields(records: DataFrame) -> list[Field]:
-    """The columns that `records` need, in key order. Arrays and objects are kept as JSON text."""
-    profile = type_profile(records).orderBy("field").take(MAX_COLUMNS + 1)
-    if len(profile) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys.")
+def discover_fields(records: DataFrame, max_columns: int | None = None) -> list[Field]:
+    """The columns that `records` need, in key order. Arrays and objects are kept as JSON text.
+
+    There is one for every key. Give `max_columns` to refuse records that use keys as data.
+    """
+    profile = type_profile(records).orderBy("field")
+    profile = profile.collect() if max_columns is None else profile.take(max_columns + 1)
+    if max_columns is not None and len(profile) > max_columns:
+        raise ValueError(f"The records have more than {max_columns} different keys.")
     columns = _column_names([line.field for line in profile], records.drop("members").columns)
     return [
         Field(

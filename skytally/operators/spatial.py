@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import EARTH_RADIUS_KM, POSITION, Point, distance_km, to_cartesian
-from skytally.operators.lookup import broadcast_if_small, look_up
-from skytally.operators.ranking import first_per_group
-from skytally.runtime import materialize
+from skytally.operators.crowds import AXES, TALLY, tally_crowd
+from skytally.operators.lookup import broadcast_if_small, semi_join
+from skytally.operators.ranking import count_by, first_per_group
+from skytally.runtime import expose_library, materialize
 
 _OTHER = Point("other_latitude", "other_longitude")
 # A cell is this many times as wide as a search reaches, which makes 1.5 copies along each axis.
@@ -42,55 +43,83 @@ def nearest_site(
 
 
 def count_neighbours(
-    points: DataFrame, group: str, radius_km: float, altitude_gap: int, block_rows: int = 1024
+    points: DataFrame,
+    group: str,
+    radius_km: float,
+    altitude_gap: int,
+    crowd_rows: int = 512,
+    block_rows: int = 100_000,
 ) -> DataFrame:
     """For each `id` and `group` with any: its `neighbours` and the `nearest_km` of them.
 
     Neighbours share a group, are at most `radius_km` apart, and differ in `altitude` by less than
     `altitude_gap`. Rows that share an id and a group must be copies. However many points lie on
-    the very same spot, they are compared as one, and a cell with more than `block_rows` spots is
-    shared out between tasks. Matches are summed in the task that finds them.
+    the very same spot, they are compared as one. A cell of more than `crowd_rows` spots is not
+    joined but subdivided, in tasks of about `block_rows`. Matches are summed where they are found.
     """
-    spot, altitude = [group, *POSITION, "altitude"], F.col("altitude")
-    points = points.select("id", group, *POSITION, altitude.cast("long"))
-    spots = materialize(points.groupBy(*spot).agg(F.count_distinct("id").alias("weight")))
-
-    cell = [group, "cell", "layer"]
-    probes = _in_reached_cells(spots.drop("weight"), radius_km)
+    place, weight = [group, *POSITION, "altitude"], F.col("weight")
+    points = points.select("id", group, *POSITION, F.col("altitude").cast("long"))
+    spots = materialize(
+        points.groupBy(*place)
+        .agg(F.count_distinct("id").alias("weight"))
+        .withColumn("spot", F.monotonically_increasing_id())
+        .withColumns(dict(zip(AXES, to_cartesian(POSITION))))
+    )
+    cell, altitude = [group, "cell", "layer"], F.col("altitude")
+    probes = _in_reached_cells(spots.drop("weight"), radius_km).drop(*POSITION)
     probes = probes.withColumn("layer", F.explode(_reached_indexes(altitude, altitude_gap)))
-    targets = _in_own_cell(spots, radius_km).withColumn("layer", _index(altitude, altitude_gap))
-    targets = targets.withColumnsRenamed({name: f"other_{name}" for name in spot[1:]})
-
-    climb = F.col("other_altitude") - altitude
-    is_own_spot = (climb == 0) & (F.array(*POSITION) == F.array(*_OTHER))
-    others = F.col("weight") - is_own_spot.cast("int")
-    accompanied = (
-        _join_in_blocks(probes, targets, cell, block_rows)
-        .where((F.abs(climb) < altitude_gap) & _is_within(radius_km) & (others > 0))
-        .groupBy(*spot)
-        .agg(
-            F.sum(others).alias("neighbours"),
-            F.min(distance_km(POSITION, _OTHER)).alias("nearest_km"),
-        )
+    targets = _in_own_cell(spots, radius_km).drop(*POSITION)
+    targets = targets.withColumn("layer", _index(altitude, altitude_gap))
+
+    reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / 2 / EARTH_RADIUS_KM), altitude_gap
+    sizes = count_by(targets, cell, "size")
+    crowded = materialize(sizes.where(F.col("size") > crowd_rows).select(cell))
+    if crowded.isEmpty():
+        tallies = _tally_pairs(probes, targets, cell, *reach)
+    else:
+        sparse = targets.join(broadcast_if_small(crowded), cell, "left_anti")
+        crowds = semi_join(probes, crowded), semi_join(targets, crowded)
+        tallies = _tally_pairs(probes, sparse, cell, *reach)
+        tallies = tallies.union(_tally_crowds(*crowds, cell, block_rows, *reach))
+
+    totals = tallies.groupBy("spot").agg(
+        (F.sum(weight) - 1).alias("neighbours"), F.sqrt(F.min("nearest")).alias("chord")
+    )
+    arc = 2 * EARTH_RADIUS_KM * F.asin(F.col("chord") / (2 * EARTH_RADIUS_KM))
+    accompanied = spots.join(totals.where("neighbours > 0"), "spot").select(
+        *place, "neighbours", F.when(weight > 1, 0.0).otherwise(arc).alias("nearest_km")
     )
-    found = points.join(broadcast_if_small(materialize(accompanied)), spot)
+    found = points.join(broadcast_if_small(materialize(accompanied)), place)
     return found.select("id", group, "neighbours", "nearest_km").distinct()
 
 
-def _join_in_blocks(
-    probes: DataFrame, targets: DataFrame, keys: Sequence[str], block_rows: int
+def _tally_pairs(
+    probes: DataFrame, targets: DataFrame, cell: list[str], max_chord: float, altitude_gap: int
 ) -> DataFrame:
-    """An inner join that cuts the targets of a crowded key into blocks of about `block_rows`."""
-    sizes = targets.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = materialize(sizes.where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
-
-    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
-        return look_up(rows, crowded, keys).withColumn("block", block).drop("blocks")
-
-    in_every_block = in_blocks(probes, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    in_one_block = in_blocks(targets, F.pmod(F.xxhash64(*targets.columns), blocks))
-    return in_every_block.join(in_one_block, [*keys, "block"])
+    """The rows of `tally_crowd` for cells that are not crowded: one for each pair in range."""
+    shared = ("spot", "altitude", *AXES)
+    others = targets.withColumnsRenamed({name: f"other_{name}" for name in shared})
+    offsets = (F.col(f"other_{axis}") - F.col(axis) for axis in AXES)
+    chord = sum(offset * offset for offset in offsets)
+    is_level = F.abs(F.col("other_altitude") - F.col("altitude")) < altitude_gap
+    nearest = F.when(F.col("spot") != F.col("other_spot"), chord).alias("nearest")
+    pairs = probes.join(others, cell).where(is_level & (chord <= max_chord**2))
+    return pairs.select("spot", "weight", nearest)
+
+
+def _tally_crowds(
+    probes: DataFrame, targets: DataFrame, cell: list[str], block_rows: int, *reach: float
+) -> DataFrame:
+    """Cut both sides of each cell into blocks, and run `tally_crowd` on every two of them."""
+    sizes = probes.groupBy(cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes = broadcast_if_small(materialize(sizes))
+    one = F.pmod(F.hash("spot"), "blocks")
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    probes = probes.join(sizes, cell).withColumn("row", one).withColumn("column", each)
+    targets = targets.join(sizes, cell).withColumn("row", each).withColumn("column", one)
+    expose_library(probes.sparkSession)
+    blocks = probes.unionByName(targets, allowMissingColumns=True).groupBy(*cell, "row", "column")
+    return blocks.applyInArrow(lambda rows: tally_crowd(rows, *reach), TALLY)
 
 
 def _is_within(radius_km: float) -> Column:

@@ -10,10 +10,12 @@ from skytally.functions import raw_json
 from skytally.operators import harmonize, ordered, spatial
 from skytally.operators.fuzzy import nearest_spellings
 from skytally.operators.lookup import look_up_longest_prefix
+from skytally.operators.pruning import covering_ranges, overlaps
 from skytally.queries import quality
+from skytally.runtime import materialize
 from skytally.sources.tables import Tables
 from tests.builders import frame
-from tests.comparing import assert_rows, great_circle_km, rows_of
+from tests.comparing import assert_rows, great_circle_km, physical_plan, rows_of
 
 SERIES = "key string, time long, value long"
 
@@ -141,15 +143,15 @@ def test_the_nearest_site_is_found_anywhere_on_the_globe(spark):
     assert rows_of(found.orderBy("id")) == expected
 
 
-@pytest.mark.parametrize("block_rows", [3, 1024])
-def test_neighbours_are_counted_exactly_also_in_crowded_cells(spark, block_rows):
+@pytest.mark.parametrize("sizes", [(3, 9), (512, 100_000)])
+def test_neighbours_are_counted_exactly_also_in_crowded_cells(spark, sizes):
     rng = random.Random(6)
     points = [
         (number, rng.randrange(2), *place, rng.choice([-1, 0, 999, 1000, 3500, 4000, 2**31 - 1]))
         for number, place in enumerate(scattered(rng, 400))
     ]
     schema = "id int, run int, latitude double, longitude double, altitude int"
-    found = spatial.count_neighbours(frame(spark, schema, points * 2), "run", 20, 1000, block_rows)
+    found = spatial.count_neighbours(frame(spark, schema, points * 2), "run", 20, 1000, *sizes)
 
     expected = []
     for number, run, *place, altitude in points:
@@ -160,6 +162,22 @@ def test_neighbours_are_counted_exactly_also_in_crowded_cells(spark, block_rows)
     assert rows_of(found.orderBy("id")) == expected
 
 
+def test_a_dense_crowd_on_the_date_line_is_counted_exactly(spark):
+    rng = random.Random(7)
+    points = [
+        (number, 0, rng.uniform(0, 0.2), (rng.uniform(-0.1, 0.1) % 360) - 180, rng.randrange(1500))
+        for number in range(20_000)
+    ]
+    schema = "id int, run int, latitude double, longitude double, altitude int"
+    found = rows_of(spatial.count_neighbours(frame(spark, schema, points), "run", 20, 1000))
+    assert len(found) == len(points)
+    for number, _, neighbours, nearest_km in rng.sample(found, 15):
+        _, _, *place, altitude = points[number]
+        level = (p for p in points if p[0] != number and abs(p[4] - altitude) < 1000)
+        near = [km for other in level if (km := great_circle_km(place, other[2:4])) <= 20]
+        assert (neighbours, nearest_km) == (len(near), pytest.approx(min(near)))
+
+
 def records_of(spark, bodies):
     rows = frame(spark, "number int, body string", enumerate(bodies))
     return rows.select("number", raw_json.parse_members(F.col("body")).alias("members"))
@@ -185,7 +203,18 @@ def test_only_keys_of_several_types_become_text(spark):
     ]
 
 
-def test_records_that_use_keys_as_data_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(harmonize, "MAX_COLUMNS", 2)
+def test_every_key_gets_a_column_unless_a_limit_is_asked_for(spark):
+    records = records_of(spark, [f'{{"key{number}": 1}}' for number in range(10_500)])
+    assert len(harmonize.discover_fields(records)) == 10_500
     with pytest.raises(ValueError, match="different keys"):
-        harmonize.discover_fields(records_of(spark, ['{"a": 1, "b": 2}', '{"c": 3}']))
+        harmonize.discover_fields(records, max_columns=2)
+
+
+def test_one_far_off_key_does_not_stretch_the_range_of_the_others(spark):
+    keys = frame(spark, "key long", [(key,) for key in [3, *range(90_000, 91_000)]])
+    buckets = [F.floor(F.col("key") / width) for width in (10_000, 500, 1)]
+    ranges = covering_ranges(keys, "key", "key", buckets)
+    assert ranges == [(3, 3), (90_000, 90_499), (90_500, 90_999)]
+    stored = materialize(spark.range(100_000)).where(overlaps("id", "id", ranges))
+    assert stored.count() == 1001 and "PushedFilters: [Or(" in physical_plan(stored)
+    assert covering_ranges(keys.limit(0), "key", "key", buckets) == []
