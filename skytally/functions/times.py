@@ -1,6 +1,7 @@
 """UTC time arithmetic that gives the same answer in every session time zone."""
 
-from datetime import date, datetime
+import time
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,24 @@ DAY = 24 * HOUR
 _EPOCH = date(1970, 1, 1)
 
 
+def now() -> datetime:
+    """The present moment, as naive UTC."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def today() -> date:
+    """The present UTC day."""
+    return now().date()
+
+
+def fresh_stamp() -> datetime:
+    """Wait for the next whole second and give it: never ahead, yet after every earlier stamp."""
+    stamp = now().replace(microsecond=0) + timedelta(seconds=1)
+    while (wait := (stamp - now()).total_seconds()) > 0:
+        time.sleep(wait)
+    return stamp
+
+
 def timestamp_literal(moment: date | datetime) -> Column:
     """A naive UTC datetime, or the start of a day, as a `timestamp_ntz`."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

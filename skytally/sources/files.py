@@ -1,19 +1,35 @@
-"""File formats and folder listings, on any file system that Spark can reach."""
+"""File formats, folder listings and small text files, on any file system that Spark can reach."""
+
+import uuid
+from bisect import bisect_left
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # CSV is headerless, with quotes doubled as in RFC 4180. A null is an empty field, '' is `""`.
-_CSV = {"header": "false", "escape": '"', "lineSep": "\n"}
+_CSV = {
+    "header": "false",
+    "escape": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 WRITE_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "csv": {
+        **_CSV,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        # A line that would begin with the comment sign is quoted. So no reader takes this
+        # character for a byte order mark.
+        "comment": "\ufeff",
+    },
 }
 READ_OPTIONS = {
     "parquet": {},
-    # Spark reads `""` as null unless null has a spelling of its own: here a Unicode noncharacter.
-    "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff"},
+    # Spark reads `""` as null unless null has a spelling of its own: here one that no file holds.
+    "csv": {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex},
 }
 
 
@@ -29,19 +45,68 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The sorted values of the `<column>=<value>` folders in `folder`; none if it is missing."""
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """A name for the present contents of the file at `path`; None if it is a folder."""
+    file_system, located = _locate(spark, path)
+    status = file_system.getFileStatus(located)
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what `folder` holds; none if it is missing."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    names = sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The sorted values of the `<column>=<value>` folders in `folder`; none if it is missing."""
+    names = names_in(spark, folder)
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
 def next_number(spark: SparkSession, folder: str, column: str) -> int:
-    """A number above those of all `<column>=<number>[-<suffix>]` folders in `folder`."""
-    values = partition_values(spark, folder, column)
-    return 1 + max((int(value.partition("-")[0]) for value in values), default=0)
+    """A number above those of all `<column>=<number>` folders in `folder`."""
+    return 1 + max(map(int, partition_values(spark, folder, column)), default=0)
+
+
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many files named 1, 2, 3, ... `folder` holds, found by bisection instead of a listing."""
+    file_system, located = _locate(spark, folder)
+
+    def is_free(number: int) -> bool:
+        return not file_system.exists(located.suffix(f"/{number}"))
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give what was just written at `source` its final name, which must be free."""
+    file_system, located = _locate(spark, target)
+    if not file_system.exists(located.getParent()):
+        file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"Cannot move {source} to {target}. Is another job writing there?")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default Spark ignores a file that is a week older than the newest, such as a restored one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -16,8 +19,8 @@ class Inbox:
     files_per_batch: int = 10_000
 
     def stream(self) -> DataFrame:
-        """The rows of every file, once, as the files arrive."""
-        reader = self.spark.readStream.schema(self.schema)
+        """The rows of every file, once, as the files arrive and however old they are."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
     def read(self) -> DataFrame:

@@ -1,13 +1,18 @@
 """Parquet tables with one current row per key, for jobs that merge changes into stored state.
 
-    <table>/version=00000001-0/part-….parquet
+    <table>/version=00000001-…/part-….parquet
+    <table>/commits/1
 
 A merge writes only what changed, as a new version; readers take each key's newest row. A version
-counts once Spark has marked its folder with `_SUCCESS`, so a job that stops half-way leaves the
-table as it was. Nothing is overwritten or deleted. A table has one writer at a time.
+counts once a commit names it, so a job that stops half-way leaves the table as it was. The last
+commit names all versions in use, so no read or write lists the table's history. Nothing is
+overwritten or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,7 +30,7 @@ from skytally.sources import files
 class _Version(NamedTuple):
     """A version replaces all earlier ones of a lower level. A plain merge has level 0."""
 
-    number: int
+    name: str
     level: int
 
 
@@ -34,7 +39,8 @@ class KeyedTable:
     """A table with the columns of `schema`, unique in `key`.
 
     Whenever `fold_after` versions of one level have piled up, they are folded into one of the
-    next. Readers thus open few versions, and a row is rewritten only once per level.
+    next. Readers thus open few versions, and a row is rewritten only once per level. Where the
+    writer never gives a key twice, `insert_only` spares readers the search for each key's newest.
     """
 
     spark: SparkSession
@@ -42,10 +48,15 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     fold_after: int = 10
+    insert_only: bool = False
 
     def exists(self) -> bool:
-        """Whether any version has been written to the end."""
-        return bool(self._live_versions())
+        """Whether any version has been committed."""
+        return self.commit_count() > 0
+
+    def commit_count(self) -> int:
+        """How many versions have been committed."""
+        return files.count_numbered(self.spark, f"{self.path}/commits")
 
     def read(self, matching: DataFrame | None = None, on: Column | None = None) -> DataFrame:
         """The table as it is now; later merges do not change the returned frame.
@@ -59,71 +70,75 @@ class KeyedTable:
         rows = self._scan(versions)
         if matching is not None:
             rows = semi_join(rows, matching, on)
-        if len(versions) > 1:
+        if len(versions) > 1 and not self.insert_only:
             rows = latest_per_key(rows, self.key, ["written_in"])
         return rows.where(~F.col("removed")).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         top_level = max((version.level for version in self._live_versions()), default=0)
-        self._write(rows.withColumn("removed", F.lit(False)), top_level + 1)
+        self._commit(self._write(rows.withColumn("removed", F.lit(False)), top_level + 1))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert `rows`, each in place of any stored row with its key. Gives them as written."""
-        return self._merge(rows.withColumn("removed", F.lit(False))).select(*self.schema.names)
+        with self.upserting(rows) as written:
+            return written
+
+    @contextmanager
+    def upserting(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """An `upsert` that counts only if the block ends without an error."""
+        version = self._write(rows.withColumn("removed", F.lit(False)))
+        yield self._scan([version]).select(*self.schema.names)
+        self._commit(version)
 
     def revise(self, stored: DataFrame, revised: DataFrame) -> None:
         """Put `revised` in place of `stored`, a part of the table, writing only the difference."""
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
         old, new = F.col("old"), F.col("new")
-        self._merge(
+        changes = (
             stored.select(*self.key, values.alias("old"))
             .join(revised.select(*self.key, values.alias("new")), list(self.key), "full")
             .where(~old.eqNullSafe(new))
             .select(*self.key, "new.*", new.isNull().alias("removed"))
         )
+        self._commit(self._write(changes))
 
     def unused_folders(self) -> list[str]:
-        """The versions that are replaced or were never finished. Their owner may remove them."""
-        unused = set(self._all_versions()) - set(self._live_versions())
-        return sorted(map(self._folder, unused))
-
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        written = self._write(changes, level=0)
-        level = 0
-        while len(peers := self._live_at(level)) >= self.fold_after:
-            level += 1
-            in_key_order = self._scan(peers).repartitionByRange(*self.key)
-            self._write(latest_per_key(in_key_order, self.key, ["written_in"]), level)
-        return self._scan([written])
+        """The versions that are replaced or were never committed. Their owner may remove them."""
+        in_use = {version.name for version in self._live_versions()}
+        names = files.partition_values(self.spark, self.path, "version")
+        return [self._folder(name) for name in names if name not in in_use]
 
-    def _write(self, rows: DataFrame, level: int) -> _Version:
-        version = _Version(files.next_number(self.spark, self.path, "version"), level)
-        rows = rows.select(*self.schema.names, "removed", F.lit(version.number).alias("written_in"))
+    def _write(self, rows: DataFrame, level: int = 0) -> _Version:
+        number = self.commit_count() + 1
+        version = _Version(f"{number:08d}-{uuid.uuid4().hex[:8]}", level)
+        rows = rows.select(*self.schema.names, "removed", F.lit(number).alias("written_in"))
         writer = rows.sortWithinPartitions(*self.key).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version))
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self._folder(version.name))
         return version
 
+    def _commit(self, version: _Version) -> None:
+        live = [version, *(old for old in self._live_versions() if old.level >= version.level)]
+        files.create_text(self.spark, self._commit_file(self.commit_count() + 1), json.dumps(live))
+        peers = [peer for peer in live if peer.level == version.level]
+        if len(peers) >= self.fold_after:
+            in_key_order = self._scan(peers).repartitionByRange(*self.key)
+            folded = latest_per_key(in_key_order, self.key, ["written_in"])
+            self._commit(self._write(folded, version.level + 1))
+
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         reader = self.spark.read.schema(record(self.schema, removed=BOOLEAN, written_in=INT))
-        return reader.parquet(*map(self._folder, versions))
-
-    def _all_versions(self) -> list[_Version]:
-        names = files.partition_values(self.spark, self.path, "version")
-        return [_Version(*map(int, name.split("-"))) for name in names]
+        return reader.parquet(*(self._folder(version.name) for version in versions))
 
     def _live_versions(self) -> list[_Version]:
-        """The finished versions that no later one replaces, newest first."""
-        live: list[_Version] = []
-        for version in reversed(self._all_versions()):
-            is_replaced = live and version.level < live[-1].level
-            if not is_replaced and files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                live.append(version)
-        return live
-
-    def _live_at(self, level: int) -> list[_Version]:
-        return [version for version in self._live_versions() if version.level == level]
-
-    def _folder(self, version: _Version) -> str:
-        return f"{self.path}/version={version.number:08d}-{version.level}"
+        """The committed versions that no later one replaces, newest first."""
+        last = self.commit_count()
+        named = json.loads(files.read_text(self.spark, self._commit_file(last))) if last else []
+        return [_Version(*version) for version in named]
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number}"
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/version={name}"

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.runtime import scratch_folder
 from skytally.schemas import AIRLINE, AIRPORT, DETAIL, ENHANCED, LONG, POSITION, record
-from skytally.sources.files import next_number
+from skytally.sources import files
 from skytally.sources.keyed import KeyedTable
-from skytally.sources.snapshots import SnapshotTable
+from skytally.sources.snapshots import LAYOUT_FILE, SnapshotTable
 
 FLIGHTS = "Flights"
 DETAILS = "Flights_detailed"
@@ -53,10 +54,27 @@ class Lake:
         """Any dataset of time-stamped snapshots."""
         return SnapshotTable(self.spark, self.root, zone, dataset, schema, file_format, self.label)
 
+    def datasets(self, zone: str) -> list[SnapshotTable]:
+        """The datasets of snapshots that jobs have written to `zone`."""
+        return [
+            SnapshotTable.open(self.spark, self.root, zone, name)
+            for name in files.names_in(self.spark, f"{self.root}/{zone}")
+            if files.exists(self.spark, f"{self.root}/{zone}/{name}/{LAYOUT_FILE}")
+        ]
+
+    def read_day(
+        self, zone: str, dataset: str, day: date | None = None, file_format: str = "parquet"
+    ) -> DataFrame:
+        """All stored columns of any dataset for one UTC day, today by default. Writes nothing."""
+        table = SnapshotTable.open(self.spark, self.root, zone, dataset)
+        if file_format != table.file_format:
+            raise ValueError(f"{zone}/{dataset} is {table.file_format}, not {file_format!r}.")
+        return table.read_day(day)
+
     def new_folder(self, zone: str, dataset: str) -> str:
         """A place for the next edition of a dataset whose columns differ from one to the next."""
         folder = f"{self.root}/{zone}/{dataset}"
-        return f"{folder}/edition={next_number(self.spark, folder, 'edition'):08d}"
+        return f"{folder}/edition={files.next_number(self.spark, folder, 'edition'):08d}"
 
     def current(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
         """A table that holds the present state of something and is kept up to date by merges."""
@@ -69,3 +87,7 @@ class Lake:
     def checkpoint(self, job: str) -> str:
         """Where Spark keeps the progress of a streaming job."""
         return f"{self.root}/streams/{job}/checkpoint"
+
+    def deliveries(self, job: str) -> str:
+        """Where single files are kept that were cut into deliveries for a streaming job."""
+        return f"{self.root}/streams/{job}/deliveries"

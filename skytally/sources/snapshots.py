@@ -1,7 +1,8 @@
 """Append-only datasets of time-stamped snapshots, addressable by day and by run.
 
-    <dataset>/data/load=00000001/snapshot_month=2024-03/snapshot_date=2024-03-04/[run_id=…/]part-…
+    <dataset>/data/load=00000001-…/snapshot_month=2024-03/snapshot_date=2024-03-04/[run_id=…/]part-…
     <dataset>/catalogue/
+    <dataset>/layout.json
 
 Each write is a *load* with a folder of its own, so nothing is ever overwritten or deleted. A load
 counts once its runs are in the catalogue, a small table with a row per run and load. Readers find
@@ -9,20 +10,24 @@ their folders there, so they never see what an interrupted job left behind, and
 loads and days that hold the runs they ask for. A dataset has one writer at a time.
 """
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.functions.columns import ColumnOrName
 from skytally.functions.times import (
     month_stamp,
     parse_second_stamp,
     second_stamp,
     timestamp_literal,
+    today,
 )
 from skytally.operators.lookup import semi_join
 from skytally.operators.ranking import count_by, once_per_key
@@ -31,7 +36,11 @@ from skytally.schemas import BOOLEAN, LONG, RUN, TEXT, record
 from skytally.sources import files
 from skytally.sources.keyed import KeyedTable
 
-_ENTRY = record(RUN, load=TEXT, folder_per_run=BOOLEAN, compacted=BOOLEAN, row_count=LONG)
+# `day_runs` is the number of runs that the load wrote for the day, whether or not they still count.
+_ENTRY = record(
+    RUN, load=TEXT, folder_per_run=BOOLEAN, compacted=BOOLEAN, row_count=LONG, day_runs=LONG
+)
+LAYOUT_FILE = "layout.json"
 
 
 @dataclass(frozen=True)
@@ -63,6 +72,16 @@ class SnapshotTable:
         if self.file_format == "csv" and len(self.schema) < 2:
             raise ValueError("CSV needs two columns: a lone null would be read as a blank line.")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, zone: str, dataset: str) -> "SnapshotTable":
+        """A dataset that some job has written, with the columns and the format that it recorded."""
+        layout_file = f"{root}/{zone}/{dataset}/{LAYOUT_FILE}"
+        if not files.exists(spark, layout_file):
+            raise FileNotFoundError(f"The lake at {root} has no dataset {zone}/{dataset}.")
+        layout = json.loads(files.read_text(spark, layout_file))
+        schema = StructType.fromJson(layout["schema"])
+        return cls(spark, root, zone, dataset, schema, layout["format"])
+
     @property
     def path(self) -> str:
         """The folder of the dataset."""
@@ -74,16 +93,15 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """Every stored row."""
-        return self._read_around(self._entries.read())
+        return self._read_entries(self._entries.read())
 
     def read_day(self, day: date | None = None) -> DataFrame:
         """The snapshots of one UTC day, today by default. A day without any gives no rows."""
-        day = day or datetime.now(timezone.utc).date()
-        return self._read_around(self._entries.read().where(_day() == day))
+        return self._read_entries(self._entries.read().where(_day() == (day or today())))
 
     def read_run(self, run_ts: datetime) -> DataFrame:
         """Exactly one snapshot."""
-        return self._read_around(self._entries.read().where(_run_between(run_ts, run_ts)))
+        return self._read_entries(self._entries.read().where(_run_between(run_ts, run_ts)))
 
     def read_latest_run(self) -> DataFrame:
         """The snapshot with the greatest `run_ts`; no rows if there is none."""
@@ -92,7 +110,7 @@ class SnapshotTable:
 
     def read_runs(self, runs: DataFrame) -> DataFrame:
         """The snapshots that `runs`, a table of `run_ts`, names."""
-        return semi_join(self._read_around(self._entries.read(matching=runs)), runs)
+        return self._read_entries(self._entries.read(matching=runs))
 
     def catalogue(self) -> DataFrame:
         """One row per stored run: `run_ts`, `snapshot_name`, and the `row_count` of its files."""
@@ -106,28 +124,89 @@ class SnapshotTable:
         runs = self._entries.read().groupBy("run_ts", name.alias("snapshot_name"))
         return runs.agg(F.sum("row_count").alias("row_count"))
 
+    def find_run(self, run_ts: datetime) -> str | None:
+        """A folder that holds the snapshot `run_ts`, or None if it is not stored."""
+        entries = self._entries.read().where(_run_between(run_ts, run_ts))
+        stored = entries.first() if self.exists() else None
+        return stored and self._run_folder(Load(stored.load, stored.folder_per_run), run_ts)
+
+    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """What must be added for the dataset to hold each of `rows` as often as it is given.
+
+        `rows` may have only some of the dataset's columns. Runs are first compared by a checksum of
+        their `key`, so that only partly stored ones are shuffled. None means that nothing lacks.
+        """
+        if not self.exists():
+            return rows
+
+        def checksums(part: DataFrame, name: str) -> DataFrame:
+            checksum = F.struct(F.count("*"), F.sum(F.xxhash64(*key).cast("decimal(20)")))
+            return part.groupBy("run_ts").agg(checksum.alias(name))
+
+        given = materialize(checksums(rows, "given"))
+        held = checksums(self.read_runs(given.select("run_ts")), "held")
+        unsettled = materialize(given.join(held, "run_ts", "left").where("NOT given <=> held"))
+        first, last = unsettled.agg(F.min("run_ts"), F.max("run_ts")).first()
+        if first is None:
+            return None
+        # The range reaches the scan of `rows`, which then skips the files of finished runs.
+        rows = rows.where(_run_between(first, last))
+        new = unsettled.where("held IS NULL").select("run_ts")
+        begun = unsettled.where("held IS NOT NULL").select("run_ts")
+        rest = semi_join(rows, begun).exceptAll(self.read_runs(begun).select(rows.columns))
+        return None if new.isEmpty() and rest.isEmpty() else semi_join(rows, new).union(rest)
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose `key` is not yet stored within their run."""
+        if not self.exists():
+            return rows
+        return rows.join(self.read_runs(runs_of(rows)), ["run_ts", *key], "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        """Store all of `rows`, beside what their runs already hold."""
+        self.commit(self.stage(rows))
+
     def append_runs(self, rows: DataFrame, folder_per_run: bool = False) -> None:
-        """Store the runs of `rows` that are not stored yet. Without any, nothing is written."""
+        """Store the runs of `rows` that are not stored yet, for runs that only ever come whole."""
         if self.exists():
             new = materialize(runs_of(rows).join(self._entries.read(), "run_ts", "left_anti"))
             first, last = new.agg(F.min("run_ts"), F.max("run_ts")).first()
             if first is None:
                 return
-            # The range reaches the scan of `rows`, which then skips the files of finished runs.
             rows = semi_join(rows.where(_run_between(first, last)), new)
         self.commit(self.stage(rows, folder_per_run))
 
     def append_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the rows whose `key` is new within their run, for runs that arrive in parts."""
+        self.append(self.unseen(rows, key))
+
+    def complete_runs(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store what is `lacking` of `rows`, repeats included, or else write nothing."""
+        if (missing := self.lacking(rows, key)) is not None:
+            self.append(missing)
+
+    def append_where(self, rows: DataFrame, is_kept: Column) -> DataFrame:
+        """Store the rows for which `is_kept` holds and give the others, computing `rows` once."""
+        load = self._next_load(folder_per_run=False)
+        sorting, folders = f"{self.path}/sorting/{load.name}", {"is_kept": is_kept, **_folders()}
+        filed = rows.withColumns(folders).sortWithinPartitions(*folders, "run_ts")
+        self._writer(filed).partitionBy(*folders).save(sorting)
+        if files.exists(self.spark, f"{sorting}/is_kept=true"):
+            files.move(self.spark, f"{sorting}/is_kept=true", self._load_folder(load.name))
+            self.commit(load)
+        return self.spark.read.schema(rows.schema).parquet(sorting).select(rows.columns)
+
+    def replace_runs(self, runs: DataFrame, load: Load) -> None:
+        """Let a staged `load` take the place of the snapshots that `runs` names, all at once."""
         if self.exists():
-            stored = self._read_around(self._entries.read(matching=runs_of(rows)))
-            rows = rows.join(stored, ["run_ts", *key], "left_anti")
-        self.commit(self.stage(rows))
+            self._entries.revise(self._entries.read(matching=runs), self._entries_of(load))
+        else:
+            self.commit(load)
 
     def write_snapshot(self, rows: DataFrame, run_ts: datetime) -> str:
         """Store `rows`, in order, as the snapshot `run_ts` unless it exists. Gives its path."""
-        if stored := self._entries.read().where(_run_between(run_ts, run_ts)).first():
-            return self._run_folder(Load(stored.load, stored.folder_per_run), run_ts)
+        if stored := self.find_run(run_ts):
+            return stored
         load = self._next_load(folder_per_run=True)
         self._writer(rows.select(*self.schema.names)).save(self._run_folder(load, run_ts))
         # Unlike `commit`, this also enters a snapshot that has no rows.
@@ -136,19 +215,22 @@ class SnapshotTable:
         self._entries.upsert(_as_entries(counted, load))
         return self._run_folder(load, run_ts)
 
-    def stage(self, rows: DataFrame, folder_per_run: bool = False) -> Load:
+    def stage(
+        self, rows: DataFrame, folder_per_run: bool = False, order: Sequence[ColumnOrName] = ()
+    ) -> Load:
         """Write `rows` as a new load, out of sight until `commit`.
 
         By default the runs of a day share files, sorted by run so that Parquet statistics skip the
         others. That needs no shuffle and keeps a backfill of many runs from making many tiny files.
+        With a folder per run, the files of each run, taken by name, hold its rows in `order`.
         """
-        load = self._next_load(folder_per_run)
-        folders = {"snapshot_month": month_stamp("run_ts"), "snapshot_date": _day()}
+        load, folders = self._next_load(folder_per_run), _folders()
         rows = rows.select(*self.schema.names, "run_ts")
         if folder_per_run:
             folders["run_id"] = second_stamp("run_ts")
-            # Unlike a repartition, a rebalance splits a run that is too large for one task.
-            rows = rows.hint("rebalance", "run_ts").withColumns(folders).drop("run_ts")
+            rows = rows.withColumns(folders).drop("run_ts")
+            # Unlike a repartition, both of these split a run that is too large for one task.
+            rows = rows.orderBy(*folders, *order) if order else rows.hint("rebalance", "run_id")
         else:
             rows = rows.withColumns(folders).sortWithinPartitions(*folders, "run_ts")
         self._writer(rows).partitionBy(*folders).save(self._load_folder(load.name))
@@ -157,38 +239,64 @@ class SnapshotTable:
     def commit(self, load: Load) -> None:
         """Count the rows in the files of `load` and enter its runs in the catalogue."""
         if files.partition_values(self.spark, self._load_folder(load.name), "snapshot_month"):
-            self._entries.upsert(_as_entries(self._count_runs(load), load))
+            self._entries.upsert(self._entries_of(load))
 
-    def compact(self, key: Sequence[str]) -> None:
-        """Rewrite each day that has new loads into few large files, with `key` once per run.
+    def compact(self, key: Sequence[str] = (), before: date = date.max) -> None:
+        """Rewrite into few large files each day `before` the given one that has new loads.
 
-        Readers switch to the new files all at once. See `unused_folders` for the old ones.
+        A `key` is kept once per run; without one, every row stays. Readers switch to the new files
+        all at once. See `unused_folders` for the old ones.
         """
         is_compact = F.every("compacted").over(Window.partitionBy(_day()))
-        pending = self._entries.read().withColumn("is_compact", is_compact).where("NOT is_compact")
-        if not pending.isEmpty():
-            rows = once_per_key(self._read_around(pending), [*key, "run_ts"])
-            load = self.stage(rows.repartitionByRange("run_ts", *key))
-            self._entries.revise(pending, _as_entries(self._count_runs(load), load, compacted=True))
+        entries = self._entries.read().where(_day() < before)
+        pending = entries.withColumn("is_compact", is_compact).where("NOT is_compact")
+        if pending.isEmpty():
+            return
+        rows = self._read_entries(pending)
+        if key:
+            rows = once_per_key(rows, [*key, "run_ts"]).repartitionByRange("run_ts", *key)
+        else:
+            rows = rows.withColumns(_folders()).hint("rebalance", "snapshot_date")
+        self._entries.revise(pending, self._entries_of(self.stage(rows), compacted=True))
+
+    def expire(self, before: date) -> None:
+        """Withdraw all days `before` the given one from readers, all at once."""
+        expired = self._entries.read().where(_day() < before)
+        if not expired.isEmpty():
+            self._entries.revise(expired, expired.limit(0))
 
     def unused_folders(self) -> list[str]:
-        """The loads that are compacted away or were never committed; their owner may remove them.
+        """What is expired, compacted away, replaced or never committed. Its owner may remove it.
 
         Ask while no job is writing, because a load in progress is not committed either.
         """
-        in_use = {entry.load for entry in self._entries.read().select("load").distinct().collect()}
-        loads = files.partition_values(self.spark, f"{self.path}/data", "load")
-        return [self._load_folder(name) for name in loads if name not in in_use]
+        days = self._entries.read().select("load", _day()).distinct().collect()
+        loads_in_use = {load for load, _ in days}
+        days_in_use = {self._day_folder(*day) for day in days}
+
+        def inside(folder: str, column: str) -> list[str]:
+            values = files.partition_values(self.spark, folder, column)
+            return [f"{folder}/{column}={value}" for value in values]
+
+        unused = [f"{self.path}/sorting"] * files.exists(self.spark, f"{self.path}/sorting")
+        for load in files.partition_values(self.spark, f"{self.path}/data", "load"):
+            if load not in loads_in_use:
+                unused.append(self._load_folder(load))
+                continue
+            for month in inside(self._load_folder(load), "snapshot_month"):
+                unused += [day for day in inside(month, "snapshot_date") if day not in days_in_use]
+        return unused
 
     @property
     def _entries(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/catalogue", _ENTRY, ["run_ts", "load"])
 
-    def _read_around(self, entries: DataFrame) -> DataFrame:
-        """What the day folders of `entries` hold between the first and the last of their runs."""
+    def _read_entries(self, entries: DataFrame) -> DataFrame:
+        """The rows of `entries`, from the day folders of their loads."""
+        is_whole = (F.count("*") == F.max("day_runs")).alias("is_whole")
         days = (
             entries.groupBy("load", "folder_per_run", _day().alias("day"))
-            .agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
+            .agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"), is_whole)
             .collect()
         )
         if not days:
@@ -198,10 +306,14 @@ class SnapshotTable:
             folders.setdefault(day.folder_per_run, []).append(self._day_folder(day.load, day.day))
         scans = (self._scan(paths, folder_per_run) for folder_per_run, paths in folders.items())
         in_range = _run_between(min(day.first for day in days), max(day.last for day in days))
-        return reduce(DataFrame.unionByName, scans).where(in_range)
+        rows = reduce(DataFrame.unionByName, scans).where(in_range)
+        if not all(day.is_whole for day in days):
+            rows = semi_join(rows, entries.select("run_ts", "load"))
+        return rows.drop("load")
 
-    def _count_runs(self, load: Load) -> DataFrame:
-        return count_by(self._scan_load(load), ["run_ts"], "row_count")
+    def _entries_of(self, load: Load, compacted: bool = False) -> DataFrame:
+        run_counts = count_by(self._scan_load(load), ["run_ts"], "row_count")
+        return _as_entries(run_counts, load, compacted)
 
     def _scan_load(self, load: Load) -> DataFrame:
         return self._scan([self._load_folder(load.name)], load.folder_per_run)
@@ -210,11 +322,11 @@ class SnapshotTable:
         options = {"basePath": f"{self.path}/data", **files.READ_OPTIONS[self.file_format]}
         reader = self.spark.read.format(self.file_format).options(**options)
         if folder_per_run:
-            rows = reader.schema(record(self.schema, run_id=TEXT)).load(folders)
+            rows = reader.schema(record(self.schema, load=TEXT, run_id=TEXT)).load(folders)
             rows = rows.withColumn("run_ts", parse_second_stamp("run_id"))
         else:
-            rows = reader.schema(record(self.schema, RUN)).load(folders)
-        return rows.select(*self.schema.names, "run_ts")
+            rows = reader.schema(record(self.schema, RUN, load=TEXT)).load(folders)
+        return rows.select(*self.schema.names, "run_ts", "load")
 
     def _no_rows(self) -> DataFrame:
         return empty_frame(self.spark, record(self.schema, RUN))
@@ -223,8 +335,12 @@ class SnapshotTable:
         return rows.write.format(self.file_format).options(**files.WRITE_OPTIONS[self.file_format])
 
     def _next_load(self, folder_per_run: bool) -> Load:
-        number = files.next_number(self.spark, f"{self.path}/data", "load")
-        return Load(f"{number:08d}-{self.label}".rstrip("-"), folder_per_run)
+        layout_file = f"{self.path}/{LAYOUT_FILE}"
+        if not files.exists(self.spark, layout_file):
+            layout = {"format": self.file_format, "schema": self.schema.jsonValue()}
+            files.create_text(self.spark, layout_file, json.dumps(layout))
+        parts = f"{self._entries.commit_count() + 1:08d}", self.label, uuid.uuid4().hex[:8]
+        return Load("-".join(filter(None, parts)), folder_per_run)
 
     def _load_folder(self, load_name: str) -> str:
         return f"{self.path}/data/load={load_name}"
@@ -245,7 +361,12 @@ def runs_of(rows: DataFrame) -> DataFrame:
 
 def _as_entries(run_counts: DataFrame, load: Load, compacted: bool = False) -> DataFrame:
     values = {"load": load.name, "folder_per_run": load.folder_per_run, "compacted": compacted}
-    return run_counts.withColumns({name: F.lit(value) for name, value in values.items()})
+    entries = run_counts.withColumns({name: F.lit(value) for name, value in values.items()})
+    return entries.coalesce(1).withColumn("day_runs", F.count("*").over(Window.partitionBy(_day())))
+
+
+def _folders() -> dict[str, Column]:
+    return {"snapshot_month": month_stamp("run_ts"), "snapshot_date": _day()}
 
 
 def _day() -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.schemas import LONG, TEXT, record
+from skytally.sources import files
 from skytally.sources.keyed import KeyedTable
 from tests.builders import frame
 from tests.comparing import assert_rows, file_contents, physical_plan, rows_of
@@ -97,6 +98,25 @@ def test_a_run_can_arrive_in_overlapping_parts(spark, snapshots):
     assert_rows(snapshots.read(), STORED[:3])
 
 
+def test_partly_stored_runs_are_completed_with_their_repeats(spark, snapshots):
+    for part in (STORED[2:3], STORED[1:2], STORED):
+        snapshots.complete_runs(listings(spark, part), ["id"])
+    written = file_contents(snapshots.path)
+    for part in (STORED, STORED[:2]):
+        snapshots.complete_runs(listings(spark, part), ["id"])
+    assert_rows(snapshots.read(), STORED)
+    assert file_contents(snapshots.path) == written
+
+
+def test_a_replaced_run_is_gone_from_the_files_that_it_shares(spark, snapshots):
+    snapshots.append_runs(listings(spark, STORED))
+    revised = listings(spark, [("revised", MIDNIGHT)])
+    load = snapshots.stage(revised)
+    assert_rows(snapshots.read(), STORED)
+    snapshots.replace_runs(revised.drop("id"), load)
+    assert_rows(snapshots.read(), [STORED[0], ("revised", MIDNIGHT), STORED[4]])
+
+
 def test_an_uncommitted_load_is_invisible_and_its_runs_are_redone(spark, snapshots):
     snapshots.append_runs(listings(spark, STORED[:1]))
     abandoned = snapshots.stage(listings(spark, STORED[1:2]))
@@ -137,7 +157,8 @@ def test_an_interrupted_compaction_leaves_the_old_form(spark, snapshots, monkeyp
 
 
 def test_csv_keeps_awkward_text_and_the_order_of_rows(spark, lake):
-    texts = ["name", "#1", 'a,"b"', '"', "a\nb", "a\r\nb", "a\r", "\n", "\\", '\\"', " a ", "007"]
+    texts = ["\ufeffname", "\uffff", "#1", 'a,"b"', '"', "a\nb", "a\r\nb", "a\r", "\n", "\\"]
+    texts += ['\\"', " a ", "007"]
     rows = [(text, text) for text in (*texts, "N/A", "null", "Δ🛫", "long" * 50_000, "", None)]
     export = lake.snapshots("result", "Names", record(name=TEXT, again=TEXT), "csv")
     export.write_snapshot(frame(spark, "name string, again string", rows).coalesce(1), MIDNIGHT)
@@ -180,3 +201,15 @@ def test_folding_keeps_reads_short_and_removed_rows_removed(spark, table):
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert len(in_use) <= 3
     assert in_use.isdisjoint(Path(folder).name for folder in table.unused_folders())
+
+
+def test_a_long_history_is_never_listed(spark, table, monkeypatch):
+    table.upsert(totals(spark, a=1))
+    commits = Path(table.path, "commits")
+    for number in range(2, 3001):
+        (commits / str(number)).write_bytes((commits / "1").read_bytes())
+        Path(table.path, f"version={number:08d}-superseded").mkdir()
+    monkeypatch.delattr(files, "names_in")
+    table.upsert(totals(spark, a=2, b=3))
+    assert table.commit_count() == 3001
+    assert_rows(table.read(), [("a", 2), ("b", 3)])
