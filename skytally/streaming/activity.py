@@ -45,10 +45,10 @@ def count_hourly_activity(
         )
         hourly_activity(lake).upsert(look_up(counts, airline_names(airlines), "airline_iata"))
 
-    hours = Windows(HOUR)
+    job, hours = "count_hourly_activity", Windows(HOUR)
     commercial = positions.where(is_known("airline_iata"))
     facts = commercial.select(hours.step_of_run(), "airline_iata", "id", "run_ts")
-    return start_windowed(facts, hours, refresh, lake, "count_hourly_activity", interval)
+    return start_windowed(facts, hours, ["airline_iata"], refresh, lake, job, interval)
 
 
 def daily_leaders(lake: Lake) -> KeyedTable:
@@ -62,17 +62,20 @@ def track_daily_leaders(
     details: DataFrame, countries: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_leaders` up to date."""
-    board = daily_leaders(lake)
+    job, board = "track_daily_leaders", daily_leaders(lake)
+    tallies = lake.current("Regional_flights", board.schema, [*board.key, "airline_iata"])
 
     def refresh(flights: DataFrame) -> None:
         dated = flights.withColumn("snapshot_date", F.to_date("window_start"))
-        counts = count_by(dated, [*board.key, "airline_iata"], "number_of_flights")
-        board.upsert(leading_airlines(counts, board.key))
+        recounted = tallies.upsert(count_by(dated, tallies.key, "number_of_flights"))
+        days = recounted.agg(F.collect_set("snapshot_date")).first()[0]
+        contenders = tallies.read().where(F.col("snapshot_date").isin(days))
+        board.upsert(leading_airlines(contenders, board.key))
 
-    days = Windows(DAY)
+    days, airline = Windows(DAY), ["origin_continent", "airline_iata"]
     regional = regional_flights(with_continents(complete_rows(details), countries))
-    facts = regional.select(days.step_of_run(), "origin_continent", "airline_iata", "id")
-    return start_windowed(facts, days, refresh, lake, "track_daily_leaders", interval)
+    facts = regional.select(days.step_of_run(), *airline, "id")
+    return start_windowed(facts, days, airline, refresh, lake, job, interval)
 
 
 def sliding_imbalance(lake: Lake) -> KeyedTable:
@@ -87,17 +90,16 @@ def watch_imbalance(
 ) -> StreamingQuery:
     """Keep `sliding_imbalance` up to date."""
 
-    def refresh(flights: DataFrame) -> None:
+    def refresh(ends: DataFrame) -> None:
         sliding_imbalance(lake).upsert(
-            movements(flights)
-            .where(is_known("airport"))
-            .select("window_start", "airport", "is_departure", "id")
+            ends.drop("step")
             .distinct()
             .groupBy("window_start", "airport")
             .agg(*departures_and_arrivals())
             .withColumn("diff", F.abs(F.col("departures") - F.col("arrivals")))
         )
 
-    three_hours = Windows(HOUR, steps=3)
-    facts = positions.select(three_hours.step_of_run(), "id", *ROUTE)
-    return start_windowed(facts, three_hours, refresh, lake, "watch_imbalance", interval)
+    job, three_hours = "watch_imbalance", Windows(HOUR, steps=3)
+    at_airports = movements(positions).where(is_known("airport"))
+    facts = at_airports.select(three_hours.step_of_run(), "airport", "is_departure", "id")
+    return start_windowed(facts, three_hours, ["airport"], refresh, lake, job, interval)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.ordered import Ordering, with_previous
+from skytally.operators.pruning import covering_ranges, overlaps
 from skytally.plans.entities import ROUTE, is_fix
 from skytally.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from skytally.sources.keyed import KeyedTable
@@ -63,8 +64,8 @@ def detect_runway_events(
     def revise(batch: DataFrame) -> None:
         arrived = flags.upsert(batch.distinct())
         flights = arrived.select("id").distinct()
-        # As long as ids are issued in ascending order, their range skips the files of old flights.
-        in_range = F.col("id").between(*arrived.agg(F.min("id"), F.max("id")).first())
+        prefixes = [F.substring("id", 1, length) for length in (2, 4, 5, 6, 8)]
+        in_range = overlaps("id", "id", covering_ranges(arrived, "id", "id", prefixes))
         stored, history = (table.read(flights).where(in_range) for table in (events, flags))
         events.revise(stored, _flag_changes(history))
 

@@ -38,7 +38,7 @@ def match_details(
     listed = positions.select(*POSITIONS_INPUT, F.lit(False).alias("is_fetch"))
     fetched = details.select(*DETAILS_INPUT, F.lit(True).alias("is_fetch"))
     facts = listed.unionByName(fetched, allowMissingColumns=True).select(hours.step_of_run(), "*")
-    return start_windowed(facts, hours, refresh, lake, "match_details", interval)
+    return start_windowed(facts, hours, ["id"], refresh, lake, "match_details", interval)
 
 
 def _match(rows: DataFrame) -> DataFrame:

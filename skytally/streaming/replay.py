@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.times import epoch_seconds
-from skytally.runtime import scratch_folder
+from skytally.sources import files
 from skytally.sources.inbox import Inbox
 from skytally.sources.lake import Lake
 
@@ -22,29 +22,29 @@ def replay(
 ) -> None:
     """Run `job` over everything in `sources`, in about `batches` batches, and wait for it.
 
-    Tables of enough files are streamed where they lie. Smaller ones are first cut into deliveries
-    of consecutive runs, and the job is started anew as each one lands.
+    A folder is streamed where it lies, a file or more per batch. A table that is a single file is
+    cut, once, into deliveries of consecutive runs. Either way a restart takes only what is new.
     """
-    file_counts = [len(source.read().inputFiles()) for source in sources]
-    if min(file_counts) >= batches:
-        stages = [[_in_batches(*counted, batches) for counted in zip(sources, file_counts)]]
-    else:
-        stages = zip(*(_deliveries(source, batches) for source in sources))
-    for landed in stages:
-        job(*(inbox.stream() for inbox in landed), lake=lake, **lookups).awaitTermination()
+    inboxes = [_in_batches(source, batches, lake.deliveries(job.__name__)) for source in sources]
+    job(*(inbox.stream() for inbox in inboxes), lake=lake, **lookups).awaitTermination()
 
 
-def _in_batches(source: Inbox, files: int, batches: int) -> Inbox:
-    return replace(source, files_per_batch=min(source.files_per_batch, files // batches))
+def _in_batches(source: Inbox, batches: int, deliveries: str) -> Inbox:
+    watched = source.path
+    if version := files.file_version(source.spark, source.path):
+        versions = f"{deliveries}/{source.path.rpartition('/')[2]}"
+        if not files.exists(source.spark, f"{versions}/{version}/_SUCCESS"):
+            _cut(source.read(), batches, f"{versions}/{version}")
+        source, watched = replace(source, path=f"{versions}/{version}"), f"{versions}/*/delivery=*"
+    share = max(len(source.read().inputFiles()) // batches, 1)
+    return replace(source, path=watched, files_per_batch=min(source.files_per_batch, share))
 
 
-def _deliveries(source: Inbox, count: int) -> list[Inbox]:
-    """The rows of `source`, unchanged, as inboxes that each add one delivery to the last."""
-    rows, seconds = source.read(), epoch_seconds("run_ts")
+def _cut(rows: DataFrame, count: int, folder: str) -> None:
+    """Write `rows`, unchanged, as `count` deliveries. A failed attempt only leaves repeats."""
+    seconds = epoch_seconds("run_ts")
     shares = [part / count for part in range(1, count)]
     cuts = rows.agg(F.percentile_approx(seconds, shares, 100)).first()[0] or []
     delivery = sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
-    folder = scratch_folder(source.spark, "deliveries")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
-    numbers = [",".join(map(str, range(landed + 1))) for landed in range(count)]
-    return [replace(source, path=f"{folder}/delivery={{{landed}}}") for landed in numbers]
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery").mode("append")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

@@ -1,14 +1,17 @@
 """Starting a streaming job, and the pattern that the jobs over periods of time share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.times import epoch_seconds, floor_to, from_epoch_seconds
+from skytally.operators.lookup import semi_join
+from skytally.runtime import cached
 from skytally.sources.lake import Lake
 
 # State lives on executor disks rather than heaps, and each batch uploads only what it changed.
@@ -53,31 +56,36 @@ def start(
 def start_windowed(
     facts: DataFrame,
     windows: Windows,
+    group: Sequence[str],
     refresh: Callable[[DataFrame], object],
     lake: Lake,
     job: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Remember a stream of `facts`, and `refresh` the windows that each batch adds to.
+    """Remember a stream of `facts`, and `refresh` each `group` in the windows where it gains any.
 
-    A fact has a `step`, from `windows.step_of_run`. `refresh` gets every distinct fact so far of
-    each such window, with its `window_start`. Other windows are not read.
+    A fact has an `id` and a `step`, from `windows.step_of_run`. `refresh` gets every distinct fact
+    so far of each such group and window, with its `window_start`. Other windows are not read, and
+    since only new facts are stored, what is read needs no shuffle to make it distinct.
     """
-    key = ["step", *facts.drop("step").columns]
-    remembered = lake.state(job, facts.schema, key)
+    key = ["step", *group, *facts.drop("step", *group).columns]
+    remembered = replace(lake.state(job, facts.schema, key), insert_only=True)
     step, offsets = F.col("step"), windows.offsets()
 
+    def in_windows(rows: DataFrame) -> DataFrame:
+        starts = (from_epoch_seconds(step - offset) for offset in offsets)
+        return rows.withColumn("window_start", F.explode(F.array(*starts)))
+
     def apply(batch: DataFrame) -> None:
-        touched = remembered.upsert(batch.distinct()).agg(F.collect_set(step)).first()[0]
-        starts = {second - offset for second in touched for offset in offsets}
-        needed = {second + offset for second in starts for offset in offsets}
-        refresh(
-            remembered.read()
-            .where(step.isin(needed))
-            .withColumn("window_start", F.explode(F.array(*(step - offset for offset in offsets))))
-            .where(F.col("window_start").isin(starts))
-            .withColumn("window_start", from_epoch_seconds("window_start"))
-        )
+        with cached(batch.distinct()) as arrived:
+            touched = arrived.agg(F.collect_set(step)).first()[0]
+            needed = {at - back + ahead for at, back, ahead in product(touched, offsets, offsets)}
+            known = remembered.read().where(step.isin(needed))
+            gained = arrived.subtract(semi_join(known, arrived.select("step", "id")))
+            # The facts count as known only after the refresh, so a repeated batch refreshes again.
+            with remembered.upserting(gained) as new:
+                changed = in_windows(new).select("window_start", *group).distinct()
+                refresh(semi_join(in_windows(known.union(new)), changed))
 
     return start(facts, apply, lake, job, interval)
 

@@ -1,7 +1,7 @@
 """Sessions of continuous tracking per aircraft, which a report can extend or join however late.
 
-The job remembers every report, in time order. Each batch rebuilds the sessions of the aircraft that
-it mentions, from the first session that its reports can touch; older ones are not read.
+The job remembers every report, in time order. Each batch rebuilds just the sessions that its
+reports can touch, and reads only the periods in which those lie.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.text import is_known
-from skytally.functions.times import floor_to
+from skytally.functions.times import DAY, HOUR, floor_to
 from skytally.operators.lookup import semi_join
+from skytally.operators.pruning import Range, covering_ranges, overlaps
 from skytally.runtime import materialize
 from skytally.schemas import LONG, TEXT, record
 from skytally.sources.keyed import KeyedTable
@@ -40,30 +41,43 @@ def track_sessions(positions: DataFrame, lake: Lake, interval: str | None = None
 
     def revise(batch: DataFrame) -> None:
         arrived = reports.upsert(batch.distinct())
-        earliest = arrived.agg(F.min(time)).first()[0]
-        if earliest is None:
-            return
-        recent = sessions.read().where(F.col("session_end") >= earliest - GAP_SECONDS)
-        horizons = materialize(_horizons(arrived, recent))
-        first_horizon = horizons.agg(F.min("horizon")).first()[0]
-        reopened = semi_join(recent, horizons, _is_from_horizon("session_start"))
-        history = reports.read(horizons, _is_from_horizon("position_time"))
-        sessions.revise(reopened, _sessionize(history.where(time >= first_horizon)))
+        daily = arrived.groupBy(F.col("registration").alias("aircraft"), floor_to(time, DAY))
+        reach = daily.agg(
+            (F.min(time) - GAP_SECONDS).alias("first"), (F.max(time) + GAP_SECONDS).alias("last")
+        ).select("aircraft", "first", "last")
+
+        span = ("session_start", "session_end")
+        nearby = _on_each_day(sessions.read().where(overlaps(*span, _periods(reach))), *span)
+        is_reached = _meets_stretch(F.col("day"), *span)
+        reopened = materialize(semi_join(nearby, _by_day(reach), is_reached).drop("day").distinct())
+
+        stretches = reach.union(reopened.select("registration", *span))
+        moment = ("position_time", "position_time")
+        history = reports.read(_by_day(stretches), _meets_stretch(floor_to(time, DAY), *moment))
+        history = history.where(overlaps(*moment, _periods(stretches)))
+        sessions.revise(reopened, _sessionize(history))
 
     return start(usable, revise, lake, job, interval)
 
 
-def _horizons(reports: DataFrame, sessions: DataFrame) -> DataFrame:
-    """For each aircraft with new `reports`, the moment before which no session changes."""
-    earliest = reports.groupBy("registration").agg(F.min("position_time").alias("first"))
-    is_reached = F.col("session_end") >= F.col("first") - GAP_SECONDS
-    begins = F.least("first", F.when(is_reached, F.col("session_start")))
-    with_sessions = earliest.join(sessions, "registration", "left")
-    return with_sessions.groupBy("registration").agg(F.min(begins)).toDF("aircraft", "horizon")
+def _periods(stretches: DataFrame) -> list[Range]:
+    """A few periods that cover `stretches`, each of an `aircraft` from `first` to `last`."""
+    buckets = [floor_to("first", width) for width in (360 * DAY, 30 * DAY, DAY, 3 * HOUR)]
+    return covering_ranges(stretches, "first", "last", buckets)
 
 
-def _is_from_horizon(time: str) -> Column:
-    return (F.col("registration") == F.col("aircraft")) & (F.col(time) >= F.col("horizon"))
+def _on_each_day(rows: DataFrame, first: str, last: str, name: str = "day") -> DataFrame:
+    days = F.sequence(floor_to(first, DAY), floor_to(last, DAY), F.lit(DAY))
+    return rows.withColumn(name, F.explode(days))
+
+
+def _by_day(stretches: DataFrame) -> DataFrame:
+    return _on_each_day(stretches, "first", "last", "stretch_day")
+
+
+def _meets_stretch(day: Column, start: str, end: str) -> Column:
+    is_same_day = (F.col("registration") == F.col("aircraft")) & (day == F.col("stretch_day"))
+    return is_same_day & (F.col(end) >= F.col("first")) & (F.col(start) <= F.col("last"))
 
 
 def _sessionize(reports: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """However its input is cut, ordered, repeated or interrupted, a stream ends in the same state."""
 
+import os
 from contextlib import suppress
 from datetime import timedelta
 
@@ -84,6 +85,47 @@ def test_a_single_file_is_replayed_in_several_batches(spark, lake, tmp_path):
     assert {"0", "1", "2"} <= {file.name for file in commits}
 
 
+@pytest.mark.parametrize("parts", [["."], ["0"], ["0", "1"], ["0", "1", "2"]], ids="+".join)
+def test_a_restart_on_unchanged_input_adds_no_batch_and_no_copy(spark, lake, tmp_path, parts):
+    place = {"latitude": 1.0, "longitude": 2.0, "position_time": 1}
+    for part in parts:
+        rows = [{"id": part, "run_ts": NOON, **place}]
+        write_table(tmp_path / "flights.parquet" / part, "flights", rows)
+    streams.stream_latest_positions(spark, str(tmp_path), lake.root)
+    written = file_contents(lake.root)
+    assert streams.stream_latest_positions(spark, str(tmp_path), lake.root).count() == len(parts)
+    assert file_contents(lake.root) == written
+
+
+def test_a_file_with_an_old_modification_time_is_still_read(lake, deliver, tmp_path):
+    place = {"run_ts": NOON, "latitude": 1.0, "longitude": 2.0, "position_time": 1}
+    positions = deliver("flights", {"id": "new", **place})
+    flight_state.track_positions(positions, lake).awaitTermination()
+    deliver("flights", {"id": "restored", **place})
+    restored = tmp_path / "flights.parquet" / "1.parquet"
+    os.utime(restored, (0, restored.stat().st_mtime - timedelta(days=30).total_seconds()))
+    flight_state.track_positions(positions, lake).awaitTermination()
+    assert_rows(flight_state.latest_positions(lake).read().select("id"), [("new",), ("restored",)])
+
+
+def test_only_groups_that_gain_a_fact_are_refreshed(lake, deliver):
+    hours, refreshed = runner.Windows(3600), []
+
+    def listed(*flights):
+        rows = [{"id": flight, "airline_iata": flight[0], "run_ts": NOON} for flight in flights]
+        facts = deliver("flights", *rows).select(hours.step_of_run(), "airline_iata", "id")
+
+        def refresh(facts):
+            refreshed.append(sorted(fact.id for fact in facts.collect()))
+
+        job = runner.start_windowed(facts, hours, ["airline_iata"], refresh, lake, "job", None)
+        job.awaitTermination()
+
+    listed("a1", "b1", "c1")
+    listed("a2", "b1")
+    assert refreshed == [["a1", "b1", "c1"], ["a1", "a2"]]
+
+
 def test_a_late_report_joins_two_sessions(lake, deliver):
     def report(*moments):
         rows = [
