@@ -1,4 +1,4 @@
-"""The command line: one subcommand for the batch job, and one for each query."""
+"""The command line: subcommands that work on a lake, and one for each query."""
 
 import argparse
 import inspect
@@ -11,8 +11,11 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import queries
-from skytally.plans.batch import run_batch
+from skytally.plans import upkeep
+from skytally.plans.batch import apply_delivery, run_batch
 from skytally.runtime import build_session
+from skytally.sources.lake import Lake
+from skytally.sources.tables import Tables
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -24,12 +27,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     command(spark or build_session(), **options)
 
 
-def _run_batch(spark: SparkSession, batch_time: datetime | None, **options: str) -> None:
-    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    for name, path in run_batch(spark, batch_time=batch_time or now, **options).items():
+def _run_batch(spark: SparkSession, **options: object) -> None:
+    for name, path in run_batch(spark, **options).items():
         print(name, path, sep="\t")
 
 
+def _deliver(spark: SparkSession, input_folder: str, lake_root: str, number: int) -> None:
+    inputs = Tables(spark, input_folder)
+    apply_delivery(inputs["landed_details"], number, inputs, Lake(spark, lake_root))
+
+
+def _read(spark: SparkSession, lake_root: str, **options: object) -> DataFrame:
+    return Lake(spark, lake_root).read_day(**options)
+
+
+def _upkeep(
+    spark: SparkSession, lake_root: str, current_day: date | None, **days: int
+) -> DataFrame:
+    return upkeep.maintain(Lake(spark, lake_root), days, current_day)
+
+
 def _run_query(
     query: Callable[..., DataFrame], spark: SparkSession, output: str | None, **options: object
 ) -> None:
@@ -44,25 +61,47 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skytally", description="Air-traffic ETL and analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    summary = "Extract, clean, analyse and publish what has landed."
-    batch = commands.add_parser("batch", help=summary, description=summary)
-    batch.add_argument("input_folder", help="where the landed feeds and the lookups lie")
-    batch.add_argument("lake_root", help="the lake to write to")
+    def add(name: str, summary: str) -> argparse.ArgumentParser:
+        return commands.add_parser(name, help=summary, description=summary)
+
+    batch = add("batch", "Extract, clean, analyse and publish what has landed.")
+    deliver = add("deliver", "Add detail responses to a lake, and republish the runs that grew.")
+    for job, run in ((batch, _run_batch), (deliver, _deliver)):
+        job.add_argument("input_folder", help="where the landed feeds and the lookups lie")
+        job.add_argument("lake_root", help="the lake to write to")
+        job.set_defaults(command=run)
     batch.add_argument("--batch-time", type=_utc_time, help="the results' stamp (default: now)")
     batch.add_argument("--input-format", choices=["parquet", "json"], default="parquet")
-    batch.set_defaults(command=_run_batch)
+    deliver.add_argument("number", type=int, help="the number of the delivery")
+
+    read = add("read", "Read one day of any dataset, without writing to the lake.")
+    for name in ("lake_root", "zone", "dataset"):
+        read.add_argument(name)
+    read.add_argument("--day", type=date.fromisoformat, help="default: today")
+    read.add_argument("--format", dest="file_format", choices=["parquet", "csv"], default="parquet")
+    _show_result(read, _read)
+
+    nightly = add("upkeep", "Expire the old days of a lake and compact the finished ones.")
+    nightly.add_argument("lake_root")
+    nightly.add_argument("--current-day", type=date.fromisoformat, help="default: today")
+    for zone, days in upkeep.RETENTION_DAYS.items():
+        nightly.add_argument(f"--{zone}-days", dest=zone, type=int, default=days, metavar=str(days))
+    _show_result(nightly, _upkeep)
 
     for name, query in queries.by_name().items():
-        summary = inspect.getdoc(query)
-        _add_options(commands.add_parser(name, help=summary, description=summary), query)
+        _add_options(add(name, inspect.getdoc(query)), query)
     return parser
 
 
+def _show_result(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    command.add_argument("--output", help="a new folder for the result (default: show 20 rows)")
+    command.set_defaults(command=partial(_run_query, query))
+
+
 def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     """Give `command` an option for each optional parameter of `query`."""
     readers = {date: date.fromisoformat, datetime: _utc_time}
     command.add_argument("data_dir", help="the folder of input tables")
-    command.add_argument("--output", help="a new folder for the result (default: show 20 rows)")
     for name, parameter in inspect.signature(query).parameters.items():
         if parameter.default is not parameter.empty:
             kind = (*get_args(parameter.annotation), parameter.annotation)[0]
@@ -72,7 +111,7 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
                 default=parameter.default,
                 help="default: %(default)s",
             )
-    command.set_defaults(command=partial(_run_query, query))
+    _show_result(command, query)
 
 
 def _utc_time(text: str) -> datetime:

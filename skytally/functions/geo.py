@@ -53,6 +53,13 @@ def from_cartesian(x: Column, y: Column, z: Column) -> Point:
     return Point(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
 
 
+def between(start: Point, end: Point, share: Column) -> Point:
+    """The point `share` of the way along the shorter great-circle arc. The ends must differ."""
+    angle = distance_km(start, end) / EARTH_RADIUS_KM
+    back, ahead = F.sin((1 - share) * angle), F.sin(share * angle)
+    return from_cartesian(*(back * a + ahead * b for a, b in zip(*map(to_cartesian, (start, end)))))
+
+
 def median_point(point: Point) -> Point:
     """An aggregate: the middle of a group's points, unmoved by a minority of wild ones."""
     return from_cartesian(*(F.percentile_approx(axis, 0.5, 1000) for axis in to_cartesian(point)))

@@ -1,14 +1,20 @@
-"""The two end-to-end jobs: a batch from landed feeds to results, and a backfill from the lake."""
+"""The end-to-end jobs: a batch from landed feeds to results, a backfill, and a lake's refresh."""
 
 import logging
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skytally.functions.times import fresh_stamp
+from skytally.operators.lookup import look_up, semi_join
+from skytally.operators.ranking import count_by
 from skytally.plans import cleaning, country_audits, ingest, publishing
 from skytally.plans.results import all_results
 from skytally.runtime import concurrently, materialize
+from skytally.schemas import INT, LONG, RUN, record
+from skytally.sources.keyed import KeyedTable
 from skytally.sources.lake import AIRLINES, AIRPORTS, DETAILS, Lake
 from skytally.sources.snapshots import runs_of
 from skytally.sources.tables import Tables
@@ -20,15 +26,16 @@ def run_batch(
     spark: SparkSession,
     input_folder: str,
     lake_root: str,
-    batch_time: datetime,
+    batch_time: datetime | None = None,
     input_format: str = "parquet",
 ) -> dict[str, str]:
     """Extract, clean, analyse and publish what has landed. Gives the path of each result.
 
     The results cover the runs for which the batch brought details, use the newest pull of each
-    directory, and are stamped `batch_time`. Each stage reads what the one before it stored and
-    skips what it has already done, so a batch can be run again after a failure at any point.
+    directory, and are stamped `batch_time`, by default now. Each stage reads what the one before
+    stored and skips what it has already done, so a batch can be run again after any failure.
     """
+    batch_time = batch_time or fresh_stamp()
     log.info("Batch %s starts: %s -> %s", batch_time, input_folder, lake_root)
     inputs = Tables(spark, input_folder, input_format)
     lake = Lake(spark, lake_root, label=f"{batch_time:%Y%m%d%H%M%S}")
@@ -37,15 +44,14 @@ def run_batch(
     ingest.extract(inputs, lake)
 
     details = lake.ingest(DETAILS).read_runs(runs)
-    cleaned = cleaning.clean(details, inputs["countries"], inputs["registration_prefixes"])
-    lake.enhanced().append_rows(cleaned, key=["id"])
+    cleaning.clean_new_runs(details, inputs["countries"], inputs["registration_prefixes"], lake)
 
     results = all_results(
         flights=lake.enhanced().read_runs(runs),
         airlines=lake.ingest(AIRLINES).read_latest_run(),
         airports=lake.ingest(AIRPORTS).read_latest_run(),
     )
-    paths = publishing.publish(results, lake, batch_time)
+    paths = publishing.publish(results, lake, batch_time).paths
     log.info("Batch %s ends with %d results published", batch_time, len(paths))
     return paths
 
@@ -53,17 +59,61 @@ def run_batch(
 def backfill(details: DataFrame, lookups: Tables, lake: Lake) -> None:
     """Clean and audit stored `details`, and publish the seven results for each of their runs.
 
-    All runs are computed together, with the directories and lookups of `lookups`. Runs that `lake`
-    already has are left alone, so to recompute history with better lookups, use a new lake.
+    All runs are computed together, with the directories and lookups of `lookups`. A run that has
+    gained no row since it was published is left alone, so to recompute history with better lookups,
+    use a new lake.
     """
     countries = lookups["countries"]
     enhanced = cleaning.clean_new_runs(details, countries, lookups["registration_prefixes"], lake)
-    flights = enhanced.read_runs(materialize(runs_of(details)))
+
+    # Runs only grow, so their sizes tell whether the results are current. They are recorded last.
+    schema = record(RUN, details=LONG, row_count=LONG)
+    published = lake.current("Published_runs", schema, ["run_ts"])
+    sizes = count_by(details, ["run_ts"], "details").join(enhanced.catalogue(), "run_ts", "left")
+    outdated = materialize(sizes.select(*schema.names).subtract(published.read()))
+    if published.exists() and outdated.isEmpty():
+        return
+    runs = outdated.select("run_ts")
+    flights = enhanced.read_runs(runs)
     results = all_results(flights, lookups["airlines"], lookups["airports"], per=["run_ts"])
+    audited = semi_join(details, runs)
     concurrently(
         lake.spark,
         [
-            partial(country_audits.report_country_problems, details, countries, lake),
-            partial(publishing.publish_runs, results, lake),
+            partial(country_audits.report_country_problems, audited, countries, lake),
+            partial(publishing.publish_runs, results, runs, lake),
         ],
     )
+    published.upsert(outdated)
+
+
+def last_deliveries(lake: Lake) -> KeyedTable:
+    """For each run that `apply_delivery` has added to, the `last_delivery` that did."""
+    return lake.current("Last_deliveries", record(RUN, last_delivery=INT), ["run_ts"])
+
+
+def apply_delivery(responses: DataFrame, number: int, lookups: Tables, lake: Lake) -> None:
+    """Bring `lake` up to date with detail `responses` for new, late, split or redelivered runs.
+
+    A response is added unless it is stored, or its flight and run are among the details that the
+    lake was filled with. Only runs that gain rows get new results, so a delivery can be applied
+    again, after a failure or by mistake.
+    """
+    feed, stored, runs = ingest.DETAIL_FEED, lake.ingest(DETAILS), materialize(runs_of(responses))
+    unseen = stored.unseen(ingest.successful_responses(responses), [feed.record_id])
+    parsed = materialize(ingest.parse(unseen, feed))
+    ingest.set_aside(parsed.where(F.col("reason").isNotNull()), feed, lake)
+
+    original = stored.read_runs(runs).where(F.col(feed.record_id).isNull())
+    added = parsed.where(F.col("reason").isNull()).join(original, ["id", "run_ts"], "left_anti")
+    grown = materialize(runs_of(added))
+    if not grown.isEmpty():
+        last_deliveries(lake).upsert(grown.withColumn("last_delivery", F.lit(number)))
+        stored.append(added)
+    backfill(stored.read_runs(runs), lookups, lake)
+
+
+def refreshed_report(lake: Lake) -> DataFrame:
+    """The current results of every run, with the `last_delivery` that added to it, or else 0."""
+    report = publishing.read_report(lake)
+    return look_up(report, last_deliveries(lake).read(), "run_ts").fillna(0, ["last_delivery"])

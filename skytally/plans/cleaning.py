@@ -99,12 +99,16 @@ def clean(details: DataFrame, countries: DataFrame, prefixes: DataFrame) -> Data
 def clean_new_runs(
     details: DataFrame, countries: DataFrame, prefixes: DataFrame, lake: Lake
 ) -> SnapshotTable:
-    """Clean into the enhanced zone the runs that are not there yet.
+    """Clean into the enhanced zone what it lacks of `details`: whole runs, or the rest of a run.
 
-    Start it again after any failure: finished runs are skipped and unfinished ones are redone.
+    Start it again after any failure: finished runs are skipped and unfinished ones are completed.
+    Rows are recognised by what the feed said, so a change in the lookups doubles none.
     """
     enhanced = lake.enhanced()
-    enhanced.append_runs(clean(details, countries, prefixes))
+    from_feed = [name for name in ENHANCED.names if name in DETAIL.names]
+    kept = with_corrected_countries(complete_rows(details)).select(*from_feed, "run_ts")
+    if (missing := enhanced.lacking(kept, ["id"])) is not None:
+        enhanced.append(clean(missing, countries, prefixes))
     return enhanced
 
 
@@ -119,11 +123,14 @@ def enrichment_by_run(enhanced: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_incomplete_rows(details: DataFrame, lake: Lake) -> SnapshotTable:
+def quarantine_incomplete_rows(
+    details: DataFrame, lake: Lake, dataset: str = "Incomplete_details"
+) -> SnapshotTable:
     """Keep the rows that cleaning drops, whole and with their reason, in the quarantine zone."""
     schema = record(DETAIL, missing_columns=TEXT)
-    quarantine = lake.snapshots("quarantine", "Incomplete_details", schema)
-    quarantine.append_runs(incomplete_rows(details).hint("rebalance", "run_ts"))
+    quarantine = lake.snapshots("quarantine", dataset, schema)
+    dropped = incomplete_rows(details).select(*schema.names, "run_ts")
+    quarantine.complete_runs(dropped.hint("rebalance", "run_ts"), ["id"])
     return quarantine
 
 

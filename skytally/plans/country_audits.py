@@ -24,7 +24,7 @@ from skytally.plans.entities import ROUTE
 from skytally.runtime import materialize
 from skytally.schemas import LONG, TEXT, record
 from skytally.sources.lake import Lake
-from skytally.sources.snapshots import SnapshotTable
+from skytally.sources.snapshots import SnapshotTable, runs_of
 
 log = logging.getLogger(__name__)
 
@@ -119,7 +119,7 @@ def report_country_problems(details: DataFrame, countries: DataFrame, lake: Lake
     )
     schema = record(country_name=TEXT, problem=TEXT, uses=LONG)
     report = lake.snapshots("audit", "Country_names", schema)
-    report.append_runs(problems.hint("rebalance", "run_ts"))
+    report.replace_runs(runs_of(details), report.stage(problems.hint("rebalance", "run_ts")))
     log.info("Country names that are unresolved or lack a continent are listed in %s", report.path)
     return report
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions import raw_json
+from skytally.operators.lookup import semi_join
 from skytally.operators.ranking import count_by, once_per_key
-from skytally.runtime import cached, concurrently, spread
+from skytally.runtime import concurrently, materialize, spread
 from skytally.schemas import AIRPORT, DETAIL, LONG, POSITION, RUN, TEXT, record
 from skytally.sources.lake import AIRLINES, AIRPORTS, DETAILS, FLIGHTS, Lake
 from skytally.sources.snapshots import SnapshotTable, runs_of
@@ -96,18 +97,15 @@ def stray_entries(lake: Lake) -> SnapshotTable:
 
 
 def ingest(records: DataFrame, feed: Feed, lake: Lake) -> None:
-    """Parse `records` once, and store the accepted and the rejected ones."""
-    is_sound, key = F.col("reason").isNull(), [feed.record_id]
-    with cached(parse(records, feed)) as parsed:
-        # Rejects are few and scattered, so they are gathered rather than written by every task.
-        sound, rejected = parsed.where(is_sound), parsed.where(~is_sound).hint("rebalance")
-        concurrently(
-            lake.spark,
-            [
-                partial(lake.ingest(feed.dataset).append_rows, sound, key),
-                partial(quarantine(lake, feed).append_rows, rejected, key),
-            ],
-        )
+    """Parse in one pass the `records` not yet stored, and store the accepted and the rejected."""
+    typed = lake.ingest(feed.dataset)
+    parsed = parse(typed.unseen(records, [feed.record_id]), feed)
+    set_aside(typed.append_where(parsed, F.col("reason").isNull()), feed, lake)
+
+
+def set_aside(rejected: DataFrame, feed: Feed, lake: Lake) -> None:
+    """Put `rejected` records in quarantine. They are few and scattered, so are gathered first."""
+    quarantine(lake, feed).append_rows(rejected.hint("rebalance"), [feed.record_id])
 
 
 def extract(landing: Tables, lake: Lake, feeds: tuple[Feed, ...] = FEEDS) -> None:
@@ -127,28 +125,44 @@ def extract(landing: Tables, lake: Lake, feeds: tuple[Feed, ...] = FEEDS) -> Non
     concurrently(lake.spark, steps)
 
 
-def store_typed(
-    rows: DataFrame, dataset: str, lake: Lake, folder_per_run: bool = False
-) -> SnapshotTable:
-    """Add to the ingest zone the new runs of `rows`, which are typed already."""
+def store_typed(rows: DataFrame, dataset: str, lake: Lake) -> SnapshotTable:
+    """Add to the ingest zone what it lacks of `rows`, which are flights that are typed already."""
     snapshots = lake.ingest(dataset)
-    snapshots.append_runs(rows.to(record(snapshots.schema, RUN)), folder_per_run)
+    if (missing := snapshots.lacking(rows, ["id"])) is not None:
+        snapshots.append(missing.to(record(snapshots.schema, RUN)))
     return snapshots
 
 
 def reconcile(landing: Tables, lake: Lake) -> DataFrame:
-    """Per dataset and run: the records `delivered`, those found `written`, and the `rejected`."""
+    """Per dataset and run, after `extract`: the records `delivered`, `written` and `rejected`.
+
+    Counts settle a run that holds just this delivery. Only in a run that holds earlier ones too are
+    the records looked up one by one.
+    """
+
+    def stored(table: SnapshotTable, name: str) -> DataFrame:
+        return table.catalogue().select("run_ts", F.col("row_count").alias(name))
 
     def reconcile_one(feed: Feed) -> DataFrame:
-        key = ["run_ts", feed.record_id]
-        delivered = landed_records(landing, feed).select(*key)
-        stored = lake.ingest(feed.dataset).read_runs(runs_of(delivered))
-        return (
-            delivered.join(stored.select(*key, F.lit(True).alias("found")), key, "left")
-            .groupBy(F.lit(feed.dataset).alias("dataset"), "run_ts")
-            .agg(F.count("*").alias("delivered"), F.count("found").alias("written"))
-            .withColumn("rejected", F.col("delivered") - F.col("written"))
-        )
+        key, typed = ["run_ts", feed.record_id], lake.ingest(feed.dataset)
+        records = landed_records(landing, feed).select(*key)
+        parts = [
+            records.select("run_ts", F.lit(1).alias("delivered")),
+            stored(typed, "written"),
+            stored(quarantine(lake, feed), "rejected"),
+        ]
+        tallies = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
+        sums = (F.sum(name).alias(name) for name in tallies.columns[1:])
+        counts = materialize(tallies.groupBy("run_ts").agg(*sums).where("delivered > 0"))
+        shared = counts.where("delivered != written + rejected").select("run_ts")
+        if not shared.isEmpty():
+            found = semi_join(records, shared).join(typed.read_runs(shared), key, "left_semi")
+            recount = shared.join(count_by(found, ["run_ts"], "found"), "run_ts", "left").fillna(0)
+            counts = counts.join(recount, "run_ts", "left")
+            counts = counts.withColumn("written", F.coalesce("found", "written"))
+        dataset = F.lit(feed.dataset).alias("dataset")
+        rejected = (F.col("delivered") - F.col("written")).alias("rejected")
+        return counts.select(dataset, "run_ts", "delivered", "written", rejected)
 
     parts = concurrently(lake.spark, [partial(reconcile_one, feed) for feed in FEEDS])
     return reduce(DataFrame.unionByName, parts)
@@ -165,12 +179,14 @@ def rejections(lake: Lake) -> DataFrame:
         .otherwise("other")
     )
 
-    def count_one(feed: Feed) -> DataFrame:
-        dataset, day = F.lit(feed.dataset), F.to_date("run_ts")
-        kinds = [dataset.alias("dataset"), day.alias("snapshot_date"), "reason"]
-        return count_by(quarantine(lake, feed).read(), [*kinds, shape.alias("shape")], "records")
+    def count_one(table: SnapshotTable, reason: Column) -> DataFrame:
+        dataset, day = F.lit(table.dataset), F.to_date("run_ts")
+        kinds = [dataset.alias("dataset"), day.alias("snapshot_date"), reason.alias("reason")]
+        return count_by(table.read(), [*kinds, shape.alias("shape")], "records")
 
-    parts = concurrently(lake.spark, [partial(count_one, feed) for feed in FEEDS])
+    counts = [partial(count_one, quarantine(lake, feed), F.col("reason")) for feed in FEEDS]
+    counts.append(partial(count_one, stray_entries(lake), F.lit("unknown feed")))
+    parts = concurrently(lake.spark, counts)
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.functions.times import fresh_stamp
 from skytally.runtime import concurrently
 from skytally.schemas import DOUBLE, INT, LONG, TEXT, record
 from skytally.sources.lake import Lake
@@ -22,17 +24,28 @@ PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a result's headerless files, and the three that stand for it in the report."""
+    """A result's headerless files: their columns and order, and the three columns in the report.
+
+    A ranking is ordered by `value`, descending, and then by `label`; any other result by `label`.
+    """
 
     schema: StructType
     label: str
     value: str
     item: str | None = None
+    is_ranking: bool = False
+
+    def order(self) -> list[Column]:
+        label, value = F.asc(self.label), F.desc(self.value)
+        return [value, label] if self.is_ranking else [label, value, F.asc(self.item or self.label)]
 
 
 LAYOUTS = {
     "most_active_airline": Layout(
-        record(name=TEXT, number_of_flights=LONG), label="name", value="number_of_flights"
+        record(name=TEXT, number_of_flights=LONG),
+        label="name",
+        value="number_of_flights",
+        is_ranking=True,
     ),
     "top_regional_airline_per_continent": Layout(
         record(origin_continent=TEXT, airline_iata=TEXT, number_of_flights=LONG),
@@ -61,6 +74,7 @@ LAYOUTS = {
         record(aircraft_manufacturer=TEXT, number_of_flights=LONG),
         label="aircraft_manufacturer",
         value="number_of_flights",
+        is_ranking=True,
     ),
     "top_3_aircrafts_per_country": Layout(
         record(aircraft_country=TEXT, aircraft_model=TEXT, count=LONG, rank=INT),
@@ -69,39 +83,62 @@ LAYOUTS = {
         value="count",
     ),
     "airport_with_max_diff_departure_arrival": Layout(
-        record(name=TEXT, departures=LONG, arrivals=LONG, diff=LONG), label="name", value="diff"
+        record(name=TEXT, departures=LONG, arrivals=LONG, diff=LONG),
+        label="name",
+        value="diff",
+        is_ranking=True,
     ),
 }
 
 
+@dataclass(frozen=True)
+class Publication:
+    """The `stamp` of a set of results, where each lies, and which were `written` just now."""
+
+    stamp: datetime
+    paths: dict[str, str]
+    written: list[str]
+
+
 def result_table(lake: Lake, name: str) -> SnapshotTable:
     """The CSV dataset of one result."""
     return lake.snapshots("result", name, LAYOUTS[name].schema, "csv")
 
 
-def publish(results: Mapping[str, DataFrame], lake: Lake, batch_time: datetime) -> dict[str, str]:
-    """Write each result, in its order, as the snapshot `batch_time`. Gives the path of each.
+def publish(
+    results: Mapping[str, DataFrame], lake: Lake, batch_time: datetime | None = None
+) -> Publication:
+    """Write each result, in its order, as the snapshot `batch_time`: by default a new one, now.
 
-    A result that is already published under that time is left as it is.
+    A result that is already published under that time is left as it is, and logged as skipped.
     """
+    stamp = batch_time or fresh_stamp()
 
-    def publish_one(name: str) -> str:
+    def publish_one(name: str) -> tuple[str, bool]:
         table = result_table(lake, name)
-        path = table.write_snapshot(results[name], batch_time)
+        if path := table.find_run(stamp):
+            log.warning("Skipped %s: it is already published for %s at %s", name, stamp, path)
+            return path, False
+        path = table.write_snapshot(results[name], stamp)
         if log.isEnabledFor(logging.INFO):
-            preview = table.read_run(batch_time).drop("run_ts").take(PREVIEW_ROWS)
-            log.info("Published %s to %s%s", name, path, "".join(f"\n  {row}" for row in preview))
-        return path
+            preview = table.read_run(stamp).drop("run_ts").take(PREVIEW_ROWS)
+            lines = "".join(f"\n  {row}" for row in preview)
+            log.info("Published %s for %s to %s%s", name, stamp, path, lines)
+        return path, True
 
-    paths = concurrently(lake.spark, [partial(publish_one, name) for name in results])
-    return dict(zip(results, paths))
+    paths, is_new = zip(*concurrently(lake.spark, [partial(publish_one, name) for name in results]))
+    return Publication(stamp, dict(zip(results, paths)), list(compress(results, is_new)))
 
 
-def publish_runs(results: Mapping[str, DataFrame], lake: Lake) -> None:
-    """Write results that were computed per `run_ts`, skipping the runs already published."""
+def publish_runs(results: Mapping[str, DataFrame], runs: DataFrame, lake: Lake) -> None:
+    """Write results that were computed per `run_ts`, in place of any that `runs` had before.
+
+    Each run gets a folder, with the same columns and order as a batch's.
+    """
 
     def publish_one(name: str) -> None:
-        result_table(lake, name).append_runs(results[name].hint("rebalance", "run_ts"))
+        table, order = result_table(lake, name), LAYOUTS[name].order()
+        table.replace_runs(runs, table.stage(results[name], folder_per_run=True, order=order))
 
     concurrently(lake.spark, [partial(publish_one, name) for name in results])
 
@@ -112,14 +149,15 @@ def read_report(lake: Lake, batch_time: datetime | None = None) -> DataFrame:
     def read_one(name: str) -> DataFrame:
         table = result_table(lake, name)
         if batch_time is None:
-            return _report_lines(name, table.read(), ["run_ts"])
-        return _report_lines(name, table.read_run(batch_time), [])
+            return report_lines(name, table.read(), ["run_ts"])
+        return report_lines(name, table.read_run(batch_time), [])
 
     parts = concurrently(lake.spark, [partial(read_one, name) for name in LAYOUTS])
     return reduce(DataFrame.unionByName, parts)
 
 
-def _report_lines(name: str, result: DataFrame, per: Sequence[str]) -> DataFrame:
+def report_lines(name: str, result: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The rows of one result as `per`, `result_name`, `label`, `item` and `value`."""
     layout = LAYOUTS[name]
     return result.select(
         *per,

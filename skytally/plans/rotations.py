@@ -1,9 +1,10 @@
-"""Each aircraft's flights in the order it flew them: time on the ground and delays passed on."""
+"""Each aircraft's flights in the order it flew them: time aloft, time on the ground, delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
+from skytally.functions.times import DAY, floor_to, from_epoch_seconds
 from skytally.operators.ordered import (
     Ordering,
     arrange,
@@ -46,6 +47,42 @@ def delay_chains(details: DataFrame) -> DataFrame:
     )
 
 
+def daily_utilization(details: DataFrame) -> DataFrame:
+    """Each aircraft's `airborne_seconds` and `departures` per day, from its first day to its last.
+
+    Flights that overlap or touch are one spell aloft, so one reported twice counts once: a flight
+    adds only the time after all that left before it have landed.
+    """
+    up, down, day = F.col("actual_departure"), F.col("actual_arrival"), F.col("day")
+    is_flown = is_known("registration") & (up > 0) & F.try_subtract(down, up).between(1, DAY)
+    take_offs = latest_flights(details).where(is_flown).groupBy("registration", up)
+    flown = materialize(take_offs.agg(F.max(down).alias("actual_arrival")))
+    flown, as_flown = arrange(flown, ["registration"], ["actual_departure"], floor_to(up, DAY))
+    flown = with_previous(with_running_max(flown, as_flown, down, "landed"), as_flown, ["landed"])
+
+    start = F.greatest(up, "previous.landed")
+    opens_spell = F.coalesce(up > F.col("previous.landed"), F.lit(True))
+    next_day = F.lead(day).over(Window.partitionBy("registration").orderBy(day))
+    is_busy = (F.col("midnight") == day).cast("int")
+    return (
+        flown.where(start < down)
+        .withColumn("day", F.explode(F.sequence(floor_to(start, DAY), down - 1, F.lit(DAY))))
+        .groupBy("registration", day)
+        .agg(
+            F.sum(F.least(down, day + DAY) - F.greatest(start, day)).alias("seconds"),
+            F.count_if(opens_spell & (up >= day)).alias("spells"),
+        )
+        .withColumn("idle_until", F.coalesce(next_day - DAY, day))
+        .withColumn("midnight", F.explode(F.sequence(day, "idle_until", F.lit(DAY))))
+        .select(
+            "registration",
+            F.to_date(from_epoch_seconds("midnight")).alias("flight_date"),
+            (F.col("seconds") * is_busy).alias("airborne_seconds"),
+            (F.col("spells") * is_busy).alias("departures"),
+        )
+    )
+
+
 def _rotations(details: DataFrame) -> tuple[DataFrame, Ordering]:
     """Departed flights with the `previous` one, `connected` if it ended where this one starts."""
     origin = F.col("origin_airport_iata")

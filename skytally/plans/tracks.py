@@ -1,17 +1,21 @@
 """The paths that flights took, rebuilt from the snapshots and from the trails in their details."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import POSITION, Point, distance_km, is_valid
+from skytally.functions.geo import POSITION, Point, between, distance_km, is_valid
 from skytally.functions.times import DAY, HOUR, floor_to
-from skytally.operators.ordered import arrange, with_previous, with_running_sum
+from skytally.operators.ordered import Ordering, arrange, with_previous, with_running_sum
 from skytally.operators.ranking import latest_per_key
 from skytally.plans.entities import DESTINATION, ORIGIN, is_fix
 
 # No aircraft in the feed covers ground faster than this.
 MAX_SPEED_KMH = 1500
 
+_STEP_START = Point("previous.latitude", "previous.longitude")
+
 
 def merged_trails(details: DataFrame) -> DataFrame:
     """One numbered point per flight and `ts`: the latest fetch's, and in that trail the first."""
@@ -31,18 +35,43 @@ def track_steps(positions: DataFrame) -> DataFrame:
 
     A flight has one point per `position_time`, from the last run that reported it.
     """
-    time = "position_time"
-    fixes, along_track = arrange(positions.where(is_fix()), ["id"], [time], floor_to(time, DAY))
-    points = latest_per_key(fixes, ["id", time], ["run_ts"])
-    start = Point("previous.latitude", "previous.longitude")
-    steps = with_previous(points, along_track, [time, *POSITION]).withColumns(
-        {
-            "previous_time": F.col("previous.position_time"),
-            "seconds": F.try_subtract(time, "previous.position_time"),
-            "distance_km": distance_km(start, POSITION),
-        }
-    )
-    return steps.withColumn("speed_kmh", F.col("distance_km") / (F.col("seconds") / HOUR))
+    return _with_steps(*_track_points(positions))
+
+
+def resampled_tracks(
+    positions: DataFrame,
+    every: int = 300,
+    max_gap: int = HOUR,
+    max_speed_kmh: float = MAX_SPEED_KMH,
+) -> DataFrame:
+    """Each flight's position and altitude at each `ts` that is a multiple of `every` seconds.
+
+    A point with a jump on both sides is dropped first. The rest are joined by great circles, but
+    not across a jump or a silence of more than `max_gap` seconds. Nothing is extrapolated.
+    """
+    time, ts, began = F.col("position_time"), F.col("ts"), F.col("previous_time")
+    is_jump = F.coalesce(F.col("speed_kmh") > max_speed_kmh, F.lit(False))
+    points, along_track = _track_points(positions)
+    entered = _with_steps(points, along_track).withColumn("is_jump", is_jump).drop("previous")
+    backwards = with_previous(entered, replace(along_track, order=[time.desc()]), ["is_jump"])
+    sound = backwards.where(~(F.col("is_jump") & F.col("previous.is_jump").eqNullSafe(True)))
+
+    first, last = floor_to(began + every - 1, every), floor_to(time, every)
+    steps = _with_steps(sound.drop("previous"), along_track)
+    usable = steps.where(~is_jump & (F.col("seconds") <= max_gap) & (first <= last))
+    share = (ts - began) / F.col("seconds")
+    climb = F.col("altitude").cast("double") - F.col("previous.altitude")
+    on_the_way = {
+        name: F.when(F.col("distance_km") > 0, moved).otherwise(F.col(name))
+        for name, moved in zip(POSITION, between(_STEP_START, POSITION, share))
+    } | {"altitude": F.col("previous.altitude") + share * climb}
+
+    def value(name: str) -> Column:
+        at_an_end = F.when(ts == time, F.col(name)).when(ts == began, F.col("previous")[name])
+        return at_an_end.otherwise(on_the_way[name]).alias(name)
+
+    moments = usable.withColumn("ts", F.explode(F.sequence(first, last, F.lit(every))))
+    return moments.select("id", "ts", *map(value, on_the_way)).distinct()
 
 
 def position_jumps(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
@@ -78,3 +107,21 @@ def trip_progress(details: DataFrame) -> DataFrame:
     )
     progress = F.try_divide("flown_km", F.col("flown_km") + F.col("remaining_km"))
     return distances.dropDuplicates(["id", "run_ts"]).withColumn("progress", progress)
+
+
+def _track_points(positions: DataFrame) -> tuple[DataFrame, Ordering]:
+    time = "position_time"
+    fixes, along_track = arrange(positions.where(is_fix()), ["id"], [time], floor_to(time, DAY))
+    return latest_per_key(fixes, ["id", time], ["run_ts"]), along_track
+
+
+def _with_steps(points: DataFrame, along_track: Ordering) -> DataFrame:
+    fix = ["position_time", *POSITION, "altitude"]
+    steps = with_previous(points, along_track, fix).withColumns(
+        {
+            "previous_time": F.col("previous.position_time"),
+            "seconds": F.try_subtract("position_time", "previous.position_time"),
+            "distance_km": distance_km(_STEP_START, POSITION),
+        }
+    )
+    return steps.withColumn("speed_kmh", F.col("distance_km") / (F.col("seconds") / HOUR))

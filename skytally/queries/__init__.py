@@ -6,17 +6,19 @@ session's `spark.checkpoint.dir`.
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from skytally.queries import etl, flights, headline, predictions, quality, storage, streams, traffic
 
 
-def by_name() -> dict[str, Callable[..., DataFrame]]:
-    """All queries, topic by topic."""
+def by_name(*topics: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries of some `topics`; by default all that do not have a fixed date."""
+    every_topic = (etl, headline, storage, quality, flights, traffic, predictions, streams)
     return {
         name: member
-        for topic in (etl, headline, storage, quality, flights, traffic, predictions, streams)
+        for topic in topics or every_topic
         for name, member in vars(topic).items()
         if inspect.getmodule(member) is topic and not name.startswith("_")
     }

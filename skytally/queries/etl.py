@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.functions.times import fresh_stamp
 from skytally.plans import batch, cleaning, detail_types, ingest, monitoring, publishing
 from skytally.plans.results import all_results
 from skytally.schemas import DETAIL, ENHANCED, POSITION
@@ -16,10 +17,10 @@ def full_batch_run(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    batch_time: datetime = datetime(2024, 3, 5),
+    batch_time: datetime | None = None,
 ) -> DataFrame:
-    """The whole job, from landed feeds to the seven published results."""
-    lake = Lake.at(spark, lake_root)
+    """The whole job, from landed feeds to the seven published results, stamped now by default."""
+    lake, batch_time = Lake.at(spark, lake_root), batch_time or fresh_stamp()
     batch.run_batch(spark, data_dir, lake.root, batch_time)
     return publishing.read_report(lake, batch_time)
 
@@ -112,13 +113,12 @@ def publish_results(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    batch_time: datetime = datetime(2024, 3, 4),
+    batch_time: datetime | None = None,
 ) -> DataFrame:
-    """Compute the seven results from the whole enhanced zone and publish each as stamped CSV."""
+    """Publish the seven results of the whole enhanced zone as CSV, stamped now by default."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     results = all_results(_clean(tables, lake).read(), tables["airlines"], tables["airports"])
-    publishing.publish(results, lake, batch_time)
-    return publishing.read_report(lake, batch_time)
+    return publishing.read_report(lake, publishing.publish(results, lake, batch_time).stamp)
 
 
 def reprocess_stored_runs(

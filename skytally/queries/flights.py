@@ -39,6 +39,11 @@ def flight_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.track_summaries(Tables(spark, data_dir)["flights"])
 
 
+def resample_flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's position every five minutes, without wrong points, to replay all traffic."""
+    return tracks.resampled_tracks(Tables(spark, data_dir)["flights"])
+
+
 def remaining_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each detailed flight is from its destination, and how much of its trip is done."""
     return tracks.trip_progress(Tables(spark, data_dir)["flights_detailed"])
@@ -65,6 +70,11 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.turnarounds(Tables(spark, data_dir)["flights_detailed"])
 
 
+def aircraft_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each aircraft flies on each day, idle days included."""
+    return rotations.daily_utilization(Tables(spark, data_dir)["flights_detailed"])
+
+
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inherited delay, traced back along the aircraft's rotation to where it began."""
     return rotations.delay_chains(Tables(spark, data_dir)["flights_detailed"])

@@ -1,49 +1,52 @@
-"""Predictions, forecasts and scores. A model learns only from the days before its `cutoff`."""
+"""Predictions and scores. A model learns from the days before its `cutoff`, by default today."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.functions.times import today
 from skytally.models import departures, destinations, timing, unusual_tracks
 from skytally.sources.tables import Tables
 
-DEFAULT_CUTOFF = date(2024, 3, 2)
-
 
 def predict_flight_duration(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Scheduled durations predicted from route and aircraft, also where the schedule is missing."""
-    return timing.scheduled_durations(Tables(spark, data_dir)["flights_detailed"], cutoff)
+    details = Tables(spark, data_dir)["flights_detailed"]
+    return timing.scheduled_durations(details, cutoff or today())
 
 
 def predict_late_arrival(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """The probability, at take-off, that a flight lands more than 15 minutes late."""
-    return timing.late_arrivals(Tables(spark, data_dir)["flights_detailed"], cutoff)
+    details = Tables(spark, data_dir)["flights_detailed"]
+    return timing.late_arrivals(details, cutoff or today())
 
 
 def predict_time_to_landing(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """The time left until landing, for each snapshot of an airborne flight."""
-    return timing.times_to_landing(Tables(spark, data_dir)["flights_detailed"], cutoff)
+    details = Tables(spark, data_dir)["flights_detailed"]
+    return timing.times_to_landing(details, cutoff or today())
 
 
 def infer_unknown_destinations(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Where airborne flights are heading, also where the feed does not say."""
-    return destinations.inferred_destinations(Tables(spark, data_dir)["flights"], cutoff)
+    positions = Tables(spark, data_dir)["flights"]
+    return destinations.inferred_destinations(positions, cutoff or today())
 
 
 def forecast_airport_departures(
-    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 3), history_days: int = 6
+    spark: SparkSession, data_dir: str, day: date | None = None, history_days: int = 6
 ) -> DataFrame:
-    """Each airport's departures hour by hour on `day`, forecast from the days before it."""
+    """Each airport's departures hour by hour on `day`, today by default, from the days before."""
     details = Tables(spark, data_dir)["flights_detailed"]
-    return departures.hourly_forecast(details, day, history_days)
+    return departures.hourly_forecast(details, day or today(), history_days)
 
 
 def cluster_airports_by_daily_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from importlib.resources import files
 def statements() -> dict[str, str]:
     """The complete SQL statement of each query that has one, by the query's name."""
     return {
-        file.name.removesuffix(".sql"): _with_shared_parts(file.read_text(encoding="utf-8"))
+        file.name.removesuffix(".sql"): with_shared_parts(file.read_text(encoding="utf-8"))
         for file in sorted(files(__name__).iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql")
     }
 
 
-def _with_shared_parts(statement: str) -> str:
+def with_shared_parts(statement: str) -> str:
+    """`statement`, with the shared table expressions in place of their `{{name}}`."""
+
     def shared(match: re.Match) -> str:
         return (files(__name__) / "shared" / f"{match[1]}.sql").read_text(encoding="utf-8").strip()
 

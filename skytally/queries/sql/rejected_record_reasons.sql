@@ -4,12 +4,14 @@ WITH records(dataset, run_ts, body) AS (
     SELECT 'Flights_detailed', run_ts, body
     FROM (SELECT DISTINCT * FROM landed_details WHERE outcome = 'ok')
     UNION ALL
-    SELECT feed, run_ts, body FROM landed_directories WHERE feed IN ('Airports', 'Airlines')
+    SELECT if(feed IN ('Airports', 'Airlines'), feed, 'Unknown_directories'), run_ts, body
+    FROM landed_directories
 )
 SELECT
     dataset,
     run_ts::DATE AS snapshot_date,
     CASE
+        WHEN dataset = 'Unknown_directories' THEN 'unknown feed'
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'not a JSON object'
         WHEN dataset LIKE 'Flights%' AND json_type(doc, '$.id') IS DISTINCT FROM 'VARCHAR'
             THEN 'no string id'

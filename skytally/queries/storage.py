@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.times import fresh_stamp
 from skytally.operators.ranking import count_by
-from skytally.plans import ingest, merges
+from skytally.plans import ingest, merges, warehouse
 from skytally.plans.entities import ROUTE, with_flat_times
-from skytally.schemas import AIRPORT
+from skytally.schemas import AIRPORT, RUN, record
 from skytally.sources.lake import AIRPORTS, DETAILS, FLIGHTS, Lake
 from skytally.sources.tables import Tables
 
@@ -26,9 +27,9 @@ def read_day_snapshots(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    day: date | None = date(2024, 2, 29),
+    day: date | None = None,
 ) -> DataFrame:
-    """Store the details, then read back the snapshots of one `day`; None means today."""
+    """Store the details, then read back the snapshots of one `day`, today by default."""
     details = Tables(spark, data_dir)["flights_detailed"]
     snapshots = ingest.store_typed(details, DETAILS, Lake.at(spark, lake_root))
     aircraft = ("airline_iata", "aircraft_model", "registration")
@@ -50,9 +51,10 @@ def csv_snapshot_round_trip(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    run_ts: datetime = datetime(2024, 3, 4),
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Export the airport directory as a CSV snapshot, with '' as null, and read its day back."""
+    run_ts = run_ts or fresh_stamp()
     export = Lake.at(spark, lake_root).snapshots("result", AIRPORTS, AIRPORT, "csv")
     export.write_snapshot(Tables(spark, data_dir)["airports"].replace("", None), run_ts)
     return export.read_day(run_ts.date()).drop("run_ts")
@@ -63,7 +65,8 @@ def compact_daily_snapshots(
 ) -> DataFrame:
     """Store the live list run by run, compact each day, and count its rows before and after."""
     positions, lake = Tables(spark, data_dir)["flights"], Lake.at(spark, lake_root)
-    snapshots = ingest.store_typed(positions, FLIGHTS, lake, folder_per_run=True)
+    snapshots = lake.ingest(FLIGHTS)
+    snapshots.append_runs(positions.to(record(snapshots.schema, RUN)), folder_per_run=True)
     day = F.to_date("run_ts").alias("snapshot_date")
     before = snapshots.catalogue().groupBy(day).agg(F.sum("row_count").alias("rows_before"))
     snapshots.compact(key=["id"])
@@ -100,6 +103,15 @@ def merge_airport_directory(
     return merges.refresh_airport_directory(tables["airports"], pulls, Lake.at(spark, lake_root))
 
 
+def build_trip_warehouse(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Write one fact per real trip, with validated airline, airport and aircraft dimensions."""
+    tables = Tables(spark, data_dir)
+    sources = (tables[name] for name in ("flights", "flights_detailed", "airlines", "airports"))
+    return warehouse.build_warehouse(*sources, Lake.at(spark, lake_root))
+
+
 def airline_name_history(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.functions.times import today
 from skytally.plans import airlines, estimates, hubs, network, traffic
 from skytally.sources.tables import Tables
 
@@ -106,7 +107,8 @@ def fewest_legs_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earliest_arrival_from_hub(
-    spark: SparkSession, data_dir: str, leaving: date = date(2024, 2, 26)
+    spark: SparkSession, data_dir: str, leaving: date | None = None
 ) -> DataFrame:
-    """The earliest scheduled arrival at every airport for a traveller leaving the busiest hub."""
-    return network.arrivals_from_hub(Tables(spark, data_dir)["flights_detailed"], leaving)
+    """The earliest scheduled arrival at every airport from the busiest hub, today by default."""
+    details = Tables(spark, data_dir)["flights_detailed"]
+    return network.arrivals_from_hub(details, leaving or today())

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import timestamp_literal
 from skytally.models import departures, destinations, timing, unusual_tracks
-from skytally.queries import predictions
+from skytally.queries import dated, predictions
 from skytally.sources.tables import Tables
 from tests.builders import NOON, epoch, input_table, times
 from tests.comparing import rows_of, sql_rows
 
-CUTOFF = predictions.DEFAULT_CUTOFF
+CUTOFF = dated.CUTOFF
 FLIGHTS = """
     SELECT
         id,
@@ -55,7 +55,7 @@ def assert_three_times_better_than_the_median(pairs, training_labels):
     ("query", "statement"),
     [
         (
-            predictions.predict_flight_duration,
+            dated.predict_flight_duration,
             """
             SELECT id, if(0 < departure AND departure < arrival, arrival - departure, NULL) AS span
             FROM latest
@@ -63,7 +63,7 @@ def assert_three_times_better_than_the_median(pairs, training_labels):
             """,
         ),
         (
-            predictions.predict_late_arrival,
+            dated.predict_late_arrival,
             """
             SELECT id, landing - arrival > 900 FROM latest
             WHERE NOT is_early
@@ -71,7 +71,7 @@ def assert_three_times_better_than_the_median(pairs, training_labels):
             """,
         ),
         (
-            predictions.predict_time_to_landing,
+            dated.predict_time_to_landing,
             """
             SELECT DISTINCT id, run_ts, nullif(greatest(landing - epoch(run_ts), 0), 0) AS span
             FROM flights_detailed JOIN latest USING (id)
@@ -82,7 +82,7 @@ def assert_three_times_better_than_the_median(pairs, training_labels):
             """,
         ),
         (
-            predictions.infer_unknown_destinations,
+            dated.infer_unknown_destinations,
             """
             SELECT id, nullif(nullif(destination_airport_iata, ''), 'N/A') AS destination
             FROM flights
@@ -101,14 +101,14 @@ def test_whatever_is_not_trained_on_is_predicted(spark, awkward_dir, query, stat
 
 
 def test_durations_are_predicted(spark, data_dir):
-    predicted = predictions.predict_flight_duration(spark, data_dir).drop("id")
+    predicted = dated.predict_flight_duration(spark, data_dir).drop("id")
     is_training = "is_early AND departure > 0 AND arrival > departure"
     training = select(f"SELECT arrival - departure FROM latest WHERE {is_training}", data_dir)
     assert_three_times_better_than_the_median(rows_of(predicted), training)
 
 
 def test_times_to_landing_are_predicted(spark, data_dir):
-    predicted = predictions.predict_time_to_landing(spark, data_dir).drop("id", "run_ts")
+    predicted = dated.predict_time_to_landing(spark, data_dir).drop("id", "run_ts")
     training = select(
         """
         SELECT landing - epoch(run_ts) AS seconds_left
@@ -122,7 +122,7 @@ def test_times_to_landing_are_predicted(spark, data_dir):
 
 
 def test_late_arrivals_are_predicted(spark, data_dir):
-    rows = predictions.predict_late_arrival(spark, data_dir).collect()
+    rows = dated.predict_late_arrival(spark, data_dir).collect()
     [(share,)] = select(
         """
         SELECT avg((landing - arrival > 900)::INTEGER) FROM latest
@@ -150,7 +150,7 @@ def test_destinations_are_inferred_better_than_from_the_origin_alone(spark, data
     seen = defaultdict(Counter)
     for _, is_early, origin, destination in examples:
         seen[origin][destination] += is_early
-    inferred = predictions.infer_unknown_destinations(spark, data_dir)
+    inferred = dated.infer_unknown_destinations(spark, data_dir)
     predicted = dict(rows_of(inferred.drop("destination")))
     assert set(predicted.values()) <= set(sum(seen.values(), Counter()))
 
@@ -169,7 +169,7 @@ def departures_by_hour(data_dir):
 def test_the_forecast_beats_repeating_the_day_before(spark, data_dir):
     counts, midnight = departures_by_hour(data_dir), epoch(datetime(2024, 3, 3)) // 3600
     history = {key: n for key, n in counts.items() if midnight - 6 * 24 <= key[1] < midnight}
-    rows = predictions.forecast_airport_departures(spark, data_dir).collect()
+    rows = dated.forecast_airport_departures(spark, data_dir).collect()
     hours = [(row.airport, epoch(row.hour_start) // 3600) for row in rows]
 
     assert sorted(hours) == sorted({(code, midnight + h) for code, _ in history for h in range(24)})

@@ -5,11 +5,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from skytally.queries import by_name
+from skytally.queries import by_name, dated
 from skytally.queries.sql import statements
 from tests.comparing import assert_matches_sql, physical_plan
 
-QUERIES = by_name()
+QUERIES = by_name() | by_name(dated)
 STATEMENTS = statements()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
