@@ -105,8 +105,10 @@ def _stretches(points: DataFrame, flights: DataFrame) -> DataFrame:
     )
     on_route = F.least(F.greatest("along", F.lit(0.0)), "length")
     stretch = F.least(F.floor(F.try_divide(on_route, "length") * STRETCHES), F.lit(STRETCHES - 1))
-    return placed.groupBy("id", *ROUTE, stretch.alias("stretch")).agg(
+    # Grouping by plain `id` would reuse the join's partitions, so no hot one could be split.
+    summed = placed.groupBy(F.struct("id", *ROUTE, stretch.alias("stretch")).alias("key")).agg(
         F.count("*").alias("points"),
         F.avg("across").alias("offset"),
         F.avg(F.col("along") - on_route).alias("overshoot"),
     )
+    return summed.select("key.*", "points", "offset", "overshoot")

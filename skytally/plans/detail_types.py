@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions import raw_json
 from skytally.operators.harmonize import discover_fields, harmonize, type_profile
 from skytally.plans.ingest import successful_responses
-from skytally.runtime import cached, spread
+from skytally.runtime import materialize, spread
 from skytally.sources.lake import Lake
 
 
@@ -33,10 +33,10 @@ def write_harmonized(responses: DataFrame, lake: Lake) -> DataFrame:
     Gives the cells that had to become text, read back from it: `response_id`, `field`, `value`.
     """
     path = lake.new_folder("audit", "Harmonized_details")
-    with cached(accepted_responses(responses)) as records:
-        fields = discover_fields(records)
-        table = harmonize(records, fields)
-        table.write.parquet(path)
+    records = materialize(accepted_responses(responses))
+    fields = discover_fields(records)
+    table = harmonize(records, fields)
+    table.write.parquet(path)
     stored = lake.spark.read.schema(table.schema).parquet(path)
     cells = [
         part
