@@ -31,6 +31,7 @@ MAX_TEMPLATE_BYTES = 8 << 20
 # An alignment may stray this many words from the diagonals of its fingerprints.
 _BAND = 8
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+_REQUIRED = re.compile(r"\{\{(.*?)\}\}", re.DOTALL)
 # Signs such as the copyright mark, the no-break space, curly quotes and dashes, in UTF-8.
 _WIDE_PUNCTUATION = (re.compile(rb"\xc2[\x80-\xbf]"), re.compile(rb"\xe2[\x80\x81][\x80-\xbf]"))
 
@@ -50,7 +51,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `licenses`: every `Match` in the whole text, in order. A template is (licence, text).
 
-    Case, punctuation and line breaks do not matter. Of matches that overlap, the best alignment
+    Case, punctuation and line breaks do not matter. A template's `{{phrases in braces}}`, such as
+    a name or a version, must be there word for word. Of matches that overlap, the best alignment
     stays, then the one of higher coverage, then the first licence by name. A text that is null,
     empty or without a notice has an empty list. Rows are scanned alone and nothing is shuffled, so
     repeated rows agree, and an empty table gives an empty result.
@@ -111,6 +113,7 @@ class TemplateIndex:
             raise ValueError("The templates are too large for an index that every executor holds.")
         self._names = [name for name, _ in templates]
         self._words: list[tuple[bytes, ...]] = []
+        self._required = [list(map(_phrase, _REQUIRED.findall(text))) for _, text in templates]
         self._postings: dict[int, list[tuple[int, int]]] = {}
         self._may_be_posted = np.zeros(self._FILTER_MASK + 1, bool)
         for template, (name, text) in enumerate(templates):
@@ -154,8 +157,15 @@ class TemplateIndex:
         region = _known(folded.words(start, stop), words)
         aligned = _alignments(words, region, low - start, high - start, min_coverage * len(words))
         for score, matched, first, last in aligned:
-            span = folded.starts[start + first] - origin, folded.ends[start + last] - origin
-            yield score, Match(self._names[template], matched / len(words), matched, *span)
+            first, last = start + first, start + last
+            wording = b" ".join([b"", *folded.words(first, last + 1), b""])
+            if all(phrase in wording for phrase in self._required[template]):
+                span = folded.starts[first] - origin, folded.ends[last] - origin
+                yield score, Match(self._names[template], matched / len(words), matched, *span)
+
+
+def _phrase(text: str) -> bytes:
+    return b" " + _Folded([text.encode()]).spaced
 
 
 def _bands(diagonals: list[int]) -> Iterator[tuple[int, int]]:

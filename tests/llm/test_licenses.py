@@ -11,14 +11,15 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose, sample_rows, with_clashing_columns
 
 INDEX = TemplateIndex(NOTICES)
-MIT = max((text for name, text in NOTICES if name == "MIT"), key=len)
+WORDINGS = [(name, text.replace("{{", "").replace("}}", "")) for name, text in NOTICES]
+MIT = max((text for name, text in WORDINGS if name == "MIT"), key=len)
 
 
 def scan(text: str, min_coverage: float = 0.8) -> list[licenses.Match]:
     return INDEX.scan([text.encode()], min_coverage)[0]
 
 
-@pytest.mark.parametrize("name, notice", NOTICES, ids=[name for name, _ in NOTICES])
+@pytest.mark.parametrize("name, notice", WORDINGS, ids=[name for name, _ in NOTICES])
 def test_each_notice_is_told_from_its_relatives(name, notice):
     text = f"Über © 日本 {prose(40, 1)}\n“{notice.upper()}” {prose(40, 2)}"
     [match] = scan(text)
@@ -26,6 +27,13 @@ def test_each_notice_is_told_from_its_relatives(name, notice):
     assert text[match.start : match.end] == notice.upper().strip("./\n")
 
 
+def test_like_wording_for_another_licence_is_no_match():
+    assert scan("Released under the BSD License.") == []
+    assert scan("Licensed under CC BY-NC 3.0.") == []
+    assert scan("Licensed under the GNU Lesser General Public License, version 3.") == []
+    assert scan("Published under the MIT license")[0][:2] == ("MIT", 0.8)
+
+
 def test_edits_lower_the_coverage():
     words = MIT.split()
     edited = words[:20] + ["added"] * 6 + words[20:40] + ["changed"] + words[41:60] + words[64:]
@@ -78,7 +86,7 @@ def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
     texts = sample_rows(sample_dir, "documents", "doc_id", "text")
     expected = []
     for doc_id, text in texts:
-        counts = [(name, text.lower().count(notice.lower()[:-1])) for name, notice in NOTICES]
+        counts = [(name, text.lower().count(notice.lower()[:-1])) for name, notice in WORDINGS]
         names = [name for name, count in counts for _ in range(count)]
         expected += [(doc_id, name) for name in names or [None]]
     assert len({name for _, name in expected}) > 3
