@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +34,10 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# How many blocks, in any thread, rely on each setting that `session_defaults` has made.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +49,25 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` that the session has not chosen itself."""
+    with _borrowers_lock:
+        names = [n for n in settings if _borrowers[spark, n] or spark.conf.get(n, None) is None]
+        for name in names:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            for name in names:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
 def expose_library(spark: SparkSession) -> None:
     """Let Python workers import this library from a checkout, where they can see its folder."""
     environment = spark.sparkContext.environment

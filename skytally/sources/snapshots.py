@@ -31,7 +31,7 @@ from skytally.functions.times import (
 )
 from skytally.operators.lookup import semi_join
 from skytally.operators.ranking import count_by, once_per_key
-from skytally.runtime import empty_frame, materialize
+from skytally.runtime import empty_frame, materialize, session_defaults
 from skytally.schemas import BOOLEAN, LONG, RUN, TEXT, record
 from skytally.sources import files
 from skytally.sources.keyed import KeyedTable
@@ -40,6 +40,8 @@ from skytally.sources.keyed import KeyedTable
 _ENTRY = record(
     RUN, load=TEXT, folder_per_run=BOOLEAN, compacted=BOOLEAN, row_count=LONG, day_runs=LONG
 )
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 LAYOUT_FILE = "layout.json"
 
 
@@ -322,7 +324,10 @@ class SnapshotTable:
         options = {"basePath": f"{self.path}/data", **files.READ_OPTIONS[self.file_format]}
         reader = self.spark.read.format(self.file_format).options(**options)
         if folder_per_run:
-            rows = reader.schema(record(self.schema, load=TEXT, run_id=TEXT)).load(folders)
+            # By default Spark starts a task per folder, which costs more than the listing itself.
+            tasks = str(self.spark.sparkContext.defaultParallelism)
+            with session_defaults(self.spark, {_LISTING_TASKS: tasks}):
+                rows = reader.schema(record(self.schema, load=TEXT, run_id=TEXT)).load(folders)
             rows = rows.withColumn("run_ts", parse_second_stamp("run_id"))
         else:
             rows = reader.schema(record(self.schema, RUN, load=TEXT)).load(folders)

@@ -1,17 +1,16 @@
 """Starting a streaming job, and the pattern that the jobs over periods of time share."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.times import epoch_seconds, floor_to, from_epoch_seconds
 from skytally.operators.lookup import semi_join
-from skytally.runtime import cached
+from skytally.runtime import cached, session_defaults
 from skytally.sources.lake import Lake
 
 # State lives on executor disks rather than heaps, and each batch uploads only what it changed.
@@ -49,7 +48,7 @@ def start(
     """Hand the new or changed rows of each batch to `apply`, every `interval` if there is one."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    with _defaults(updates.sparkSession, _STATE_STORE):
+    with session_defaults(updates.sparkSession, _STATE_STORE):
         return writer.option("checkpointLocation", lake.checkpoint(job)).trigger(**trigger).start()
 
 
@@ -88,16 +87,3 @@ def start_windowed(
                 refresh(semi_join(in_windows(known.union(new)), changed))
 
     return start(facts, apply, lake, job, interval)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -100,3 +100,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
+def test_a_borrowed_setting_lasts_until_its_last_user_is_done(spark):
+    settings = {"spark.sql.shuffle.partitions": "99", "skytally.test.setting": "on"}
+    first, second = (runtime.session_defaults(spark, settings) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert [spark.conf.get(name) for name in settings] == ["4", "on"]
+    assert spark.conf.get("skytally.test.setting", None) is None
