@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from skytally.llm import queries
+from skytally.llm import queries, toxicity
 from skytally.llm.toxicity import Dictionaries, ToxicityModel, train_toxicity
 from skytally.llm.training import split_for_training
 from tests.comparing import assert_rows
@@ -55,6 +55,15 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words():
     assert harmless == 0 < insult
 
 
+def test_more_insults_than_fit_are_distilled_into_the_dictionary(monkeypatch):
+    monkeypatch.setattr(toxicity, "DICTIONARY_BYTES", 1024)
+    toxic = [prose(200, seed, 300).replace("word", "flarp").encode() for seed in range(60)]
+    ordinary = [prose(200, seed).encode() for seed in range(100, 160)]
+    dictionaries = Dictionaries.train(toxic[1:], ordinary[1:])
+    [(_, insults, *_), (_, harmless, *_)] = dictionaries.count_windows([toxic[0], ordinary[0]])
+    assert len(dictionaries.toxic) <= 1024 and harmless == 0 < insults
+
+
 def test_an_even_score_predicts_toxic(spark):
     undecided = ToxicityModel(Dictionaries(b"", b""), 1, (0.0, 0.0, 0.0))
     scored = undecided.score(documents(spark, [(1, "some text")]))
