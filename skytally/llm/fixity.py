@@ -9,7 +9,6 @@ only at the children of nodes on which the replicas disagree.
 """
 
 import hashlib
-import zlib
 from collections.abc import Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,14 +17,13 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.warc import Segment, map_archives
+from skytally.llm.warc import SPLIT_BYTES, Segment, map_archives
 from skytally.operators.lookup import semi_join
 from skytally.runtime import materialize, scratch_folder
 
 RANGE_BYTES = (16 << 20, 128 << 10)
 
 _SHELVES = 4096
-_ARCHIVE_DEPTH = 2
 _NODE = "depth int, node string, parent string, digest binary"
 _RECORD = "archive string, offset long, length long, record_id string, url string"
 
@@ -81,55 +79,65 @@ def audit_replicas(
 
 
 def build_trees(
-    spark: SparkSession, replicas: Mapping[str, str], range_bytes: Sequence[int] = RANGE_BYTES
+    spark: SparkSession,
+    replicas: Mapping[str, str],
+    range_bytes: Sequence[int] = RANGE_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> MerkleTrees:
     """Hash each replica, with a level of ranges for each of `range_bytes`, widest first."""
     if len(replicas) < 2:
         raise ValueError("An audit compares at least two replicas.")
-    tree_of, schema = partial(_archive_tree, range_bytes=range_bytes), f"{_NODE}, {_RECORD}"
-    trees = (
-        map_archives(spark, folder, tree_of, schema).withColumn("replica", F.lit(name))
-        for name, folder in replicas.items()
-    )
-    nodes, stored = reduce(DataFrame.union, trees), scratch_folder(spark, "merkle")
+    nodes_of, schema = partial(_range_trees, range_bytes=range_bytes), f"{_NODE}, {_RECORD}"
+    whole_ranges = max(split_bytes // range_bytes[0], 1) * range_bytes[0]
+
+    def hashed(name: str) -> DataFrame:
+        nodes = map_archives(spark, replicas[name], nodes_of, schema, whole_ranges)
+        return nodes.withColumn("replica", F.lit(name))
+
+    nodes, stored = reduce(DataFrame.union, map(hashed, replicas)), scratch_folder(spark, "merkle")
     nodes.write.partitionBy("depth").parquet(stored)
     nodes = spark.read.schema(nodes.schema).parquet(stored)
+    levels = [nodes.where(F.col("depth") == depth) for depth in range(len(range_bytes) + 1)]
 
-    depths = range(_ARCHIVE_DEPTH, _ARCHIVE_DEPTH + len(range_bytes) + 2)
-    levels = [nodes.where(F.col("depth") == depth) for depth in depths]
-    shelves = _parents(levels[0])
-    return MerkleTrees(list(replicas), [_parents(shelves), shelves, *levels])
+    archives = _parents(levels[0], under=F.crc32("node") % _SHELVES)
+    shelves = _parents(archives, under=F.lit("root"))
+    roots = _parents(shelves, under=F.lit(None))
+    return MerkleTrees(list(replicas), [roots, shelves, archives, *levels])
 
 
-def _archive_tree(
-    archive: str, segments: Iterator[Segment], range_bytes: Sequence[int]
+def _range_trees(
+    archive: str, part: range, segments: Iterator[Segment], range_bytes: Sequence[int]
 ) -> Iterator[tuple]:
-    """The nodes of one archive's tree, children first, built while the archive streams by."""
+    """The nodes for one part of an archive, children first, built while it streams by."""
 
-    def subtree(
-        part: Iterator[Segment], level: int, node: str, parent: str
+    def children(
+        within: Iterator[Segment], depth: int, parent: str
     ) -> Generator[tuple, None, bytes]:
-        if level > len(range_bytes):
-            segment = next(part)
-            names = map(segment.header, ("warc-record-id", "warc-target-uri"))
-            digest, details = segment.digest, (archive, segment.offset, segment.length, *names)
+        def index_of(segment: Segment) -> int:
+            return min(segment.offset, part[-1]) // range_bytes[depth]
+
+        hasher = hashlib.sha256()
+        if depth < len(range_bytes):
+            for index, group in groupby(within, index_of):
+                digest = yield from children(group, depth + 1, f"{parent}/{index}")
+                yield depth, f"{parent}/{index}", parent, digest, archive, None, None, None, None
+                hasher.update(index.to_bytes(8) + digest)
         else:
-            width, hasher = (*range_bytes, 1)[level], hashlib.sha256()
-            for index, group in groupby(part, lambda segment: segment.offset // width):
-                child = yield from subtree(group, level + 1, f"{node}/{index}", node)
-                hasher.update(index.to_bytes(8) + child)
-            digest, details = hasher.digest(), (archive, None, None, None, None)
-        yield _ARCHIVE_DEPTH + level, node, parent, digest, *details
-        return digest
+            for segment in within:
+                offset, length, digest, _ = segment
+                names = map(segment.header, ("warc-record-id", "warc-target-uri"))
+                yield depth, f"{parent}/{offset}", parent, digest, archive, offset, length, *names
+                hasher.update(offset.to_bytes(8) + digest)
+        return hasher.digest()
 
-    return subtree(segments, 0, archive, str(zlib.crc32(archive.encode()) % _SHELVES))
+    return children(segments, 0, archive)
 
 
-def _parents(nodes: DataFrame) -> DataFrame:
+def _parents(nodes: DataFrame, under: Column) -> DataFrame:
     children = F.array_sort(F.collect_list(F.concat_ws(" ", "node", F.hex("digest"))))
     digest = F.unhex(F.sha2(F.array_join(children, "\n"), 256)).alias("digest")
     parents = nodes.groupBy("replica", "parent").agg(digest).withColumnRenamed("parent", "node")
-    return materialize(parents.withColumn("parent", F.lit("root")))
+    return materialize(parents.withColumn("parent", under.cast("string")))
 
 
 def _diagnose(records: DataFrame, replicas: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Web archives (WARC, ISO 28500): writing replicas, and reading them even where they are damaged.
 
 An archive is plain, or has each record as a gzip member of its own. Spark lists the archives and
-deals them out. Tasks stream them through Arrow's file systems, so no archive is held whole.
+deals them out, an oversized one in parts. Tasks stream them through Arrow's file systems.
 """
 
 import base64
@@ -9,12 +9,13 @@ import gzip
 import hashlib
 import io
 import re
+import sys
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
-from itertools import chain, islice
+from itertools import chain, groupby
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -24,10 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm.tasks import map_batches
+from skytally.llm.tasks import map_batches, task_count
 from skytally.runtime import materialize
 from skytally.sources import files
 
+SPLIT_BYTES = 2 << 30
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_PREFIX = b"WARC/1."
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + re.escape(_VERSION_PREFIX))
@@ -35,7 +38,7 @@ _RECORD_END = b"\r\n\r\n"
 _MAX_LINE_BYTES = 1 << 20
 _MAX_BLOCK_BYTES = 1 << 31
 _BUFFER_BYTES = 1 << 16
-_ROWS_PER_BATCH = 256
+_BATCH_BYTES = 4 << 20
 
 
 class Record(NamedTuple):
@@ -98,42 +101,47 @@ def write_archives(
     return materialize(map_batches(ordered, write, "archive string, records long, bytes long"))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every record under `folder`: `archive`, `offset`, `length`, `record_id`, `url` and `block`.
 
     A stretch that holds no sound record is a row too, with the last three null.
     """
 
-    def rows(archive: str, found: Iterator[Segment]) -> Iterator[tuple]:
+    def rows(archive: str, _: range, found: Iterator[Segment]) -> Iterator[tuple]:
         for segment in found:
             names = map(segment.header, ("warc-record-id", "warc-target-uri"))
             yield archive, *segment[:2], *names, segment.record and segment.record.block
 
     schema = "archive string, offset long, length long, record_id string, url string, block binary"
-    return map_archives(spark, folder, rows, schema)
+    return map_archives(spark, folder, rows, schema, split_bytes)
 
 
 def map_archives(
     spark: SparkSession,
     folder: str,
-    rows_of: Callable[[str, Iterator[Segment]], Iterable[tuple]],
+    rows_of: Callable[[str, range, Iterator[Segment]], Iterable[tuple]],
     schema: str,
+    split_bytes: int,
 ) -> DataFrame:
-    """The rows that `rows_of` makes from the name and segments of each archive in `folder`."""
+    """What `rows_of` makes of each part of each archive, given its name, offsets and `segments`."""
     folder = files.qualified(spark, folder)
     listed = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    parts = listed.where("length > 0").select("path", F.explode(starts).alias("start"))
+    parts = parts.where("start = 0").union(parts.where("start > 0").repartition(task_count(spark)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[zip]:
-        for path in (path.as_py() for batch in batches for path in batch["path"]):
-            name = path.removeprefix(f"{folder}/")
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            name = part["path"].removeprefix(f"{folder}/")
+            offsets = range(part["start"], part["start"] + split_bytes)
             with open_archive(folder, name) as archive:
-                rows = iter(rows_of(name, segments(archive)))
-                while some := list(islice(rows, _ROWS_PER_BATCH)):
+                rows = rows_of(name, offsets, segments(archive, offsets))
+                for _, some in groupby(rows, lambda _: archive.tell() // _BATCH_BYTES):
                     yield zip(*some)
 
-    return map_batches(listed.select("path"), read, schema)
+    return map_batches(parts, read, schema)
 
 
 def format_record(url: bytes, block: bytes, captured_at: datetime, place: str) -> bytes:
@@ -153,21 +161,28 @@ def format_record(url: bytes, block: bytes, captured_at: datetime, place: str) -
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + _RECORD_END
 
 
-def segments(archive: BinaryIO) -> Iterator[Segment]:
-    """Cut an archive into sound records and the stretches between them, which cover every byte."""
-    size, done, offset = archive.seek(0, io.SEEK_END), 0, 0
-    while offset < size:
+def segments(archive: BinaryIO, part: range = range(sys.maxsize)) -> Iterator[Segment]:
+    """Cut an archive into sound records and the stretches between them, which cover every byte.
+
+    A `part` gives the records that begin in it, and the stretch after each. If it begins within a
+    block that is itself an archive, it cannot tell, and gives those inner records too.
+    """
+    size = archive.seek(0, io.SEEK_END)
+    done, offset = None if part.start else 0, part.start
+    while offset < size and (done is not None or offset in part):
         try:
             record, end = _record_at(archive, offset)
         except (ValueError, zlib.error):
             offset = _next_start(archive, offset + 1)
             continue
-        if done < offset:
+        if offset not in part:
+            break
+        if done not in (None, offset):
             yield _segment(archive, done, offset, None)
         yield _segment(archive, offset, end, record)
         done = offset = end
-    if done < size:
-        yield _segment(archive, done, size, None)
+    if done not in (None, offset):
+        yield _segment(archive, done, offset, None)
 
 
 def open_archive(folder: str, name: str) -> BinaryIO:

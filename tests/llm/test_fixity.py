@@ -37,7 +37,10 @@ def flipped(data: bytes, place: int) -> bytes:
 @given(st.sampled_from([PLAIN[:4], PACKED[:4]]), st.integers(0, 10**6))
 def test_segments_cover_a_damaged_archive_and_lose_one_record_at_most(records, place):
     data = b"".join(records)
-    found = list(segments(io.BytesIO(flipped(data, place % len(data)))))
+    archive, step = io.BytesIO(flipped(data, place % len(data))), 50 + place % 999
+    found = list(segments(archive))
+    parts = [range(start, start + step) for start in range(0, len(data), step)]
+    assert [segment for part in parts for segment in segments(archive, part)] == found
     assert [segment.length for segment in found] == list(map(len, records))
     assert sum(segment.record is None for segment in found) <= 1
 
@@ -60,10 +63,11 @@ def test_odd_pages_come_back_from_identical_replicas(spark, tmp_path):
         write_archives(pages, [replicas["one"]], WHEN)
 
 
-def test_only_the_damaged_branch_is_followed(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [8000, 10**9])
+def test_only_the_damaged_branch_is_followed(spark, tmp_path, split_bytes):
     sound = {"a.warc.gz": PACKED, "deep/b.warc": PLAIN}
     hurt = {**sound, "a.warc.gz": [*PACKED[:30], flipped(PACKED[30], 99), *PACKED[31:]]}
-    trees = build_trees(spark, store(tmp_path, one=sound, two=hurt), range_bytes=(8000, 2000))
+    trees = build_trees(spark, store(tmp_path, one=sound, two=hurt), (8000, 2000), split_bytes)
     assert [level.count() for level in trees.descend()] == [2] * 6
 
     place = ("two", "a.warc.gz", sum(map(len, PACKED[:30])), len(PACKED[30]))
