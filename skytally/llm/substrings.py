@@ -47,6 +47,7 @@ _WORD_SPANS = "array<struct<start: int, end: int>>"
 
 # A task gathers this many bytes of super-k-mers before it settles their copies.
 _GATHER_BYTES = 24 << 20
+_BUCKETS_PER_TASK = 16
 # Common minimisers are sought in this share of the documents. They steer routes, never results.
 _SURVEYED_SHARE = 0.02
 _MAX_COMMON_MINIMISERS = 1 << 20
@@ -71,15 +72,17 @@ def remove_repeats(
     texts = docs.select(doc, text_hash, text_bytes().alias("text"))
     spans = _repeated_spans(texts, window_words, min(minimiser_words, window_words), bucket_bytes)
 
-    owner, found, kept = unused_name(), unused_name(), unused_name()
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    per_doc = spans.groupBy("doc", "text_hash").agg(F.collect_set(span).alias(found))
-    per_doc = materialize(per_doc).select(F.struct("doc", "text_hash").alias(owner), found)
-    marked = look_up(docs.withColumn(owner, F.struct(doc, text_hash)), per_doc, owner)
-    schema = f"{kept} binary, n_words long, n_removed long, removed {_WORD_SPANS}"
-    cut = add_columns(marked, _cut_texts, schema, text_bytes(), F.col(found))
-    text = F.when(F.col("text").isNotNull(), F.col(kept).cast("string"))
-    return cut.withColumn("text", text).drop(owner, found, kept)
+    owner, found, kept = unused_name(), unused_name(), unused_name()
+    per_doc = spans.groupBy(F.struct("doc", "text_hash").alias(owner))
+    scattered = per_doc.agg(F.sort_array(F.collect_set(span)).alias(found))
+    united = add_columns(scattered, _unite_spans, f"{found} {_WORD_SPANS}", F.col(found))
+
+    marked = look_up(docs.withColumn(owner, F.struct(doc, text_hash)), materialize(united), owner)
+    removed, schema = F.coalesce(found, F.array()), f"{kept} binary, n_words long, n_removed long"
+    cut = add_columns(marked, _cut_texts, schema, text_bytes(), removed)
+    text = F.coalesce(F.col(kept).cast("string"), "text")
+    return cut.withColumns({"text": text, "removed": removed}).drop(owner, found, kept)
 
 
 def without_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
@@ -164,7 +167,7 @@ def _repeated_spans(
     """Spans, which may overlap, that together cover the windows that also start earlier."""
     spark = texts.sparkSession
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = max(task_count(spark), math.ceil(total_bytes / bucket_bytes / 16))
+    tasks = max(task_count(spark), math.ceil(total_bytes / bucket_bytes / _BUCKETS_PER_TASK))
     buckets = tasks * max(1, math.ceil(total_bytes / bucket_bytes / tasks))
     router = _Router(window_words, minimiser_words, buckets)
     router = replace(router, common_minimisers=_common_minimisers(texts, router))
@@ -294,14 +297,23 @@ def _merged(places: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _cut_texts(texts: pa.Array, found: pa.Array) -> zip:
-    def cut(text: bytes, spans: list[dict] | None) -> tuple:
-        word_count = len(text.split())
-        if not spans:
-            return text, word_count, 0, []
-        removed = covered(spans, word_count)
-        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        merged = list(zip(edges[::2], edges[1::2]))
-        return keep_words(text, ~removed), word_count, removed.sum(), merged
+def _unite_spans(sorted_spans: pa.Array) -> list[list[list[dict]]]:
+    def unite(spans: list[dict]) -> list[dict]:
+        united = spans[:1]
+        for span in spans:
+            if span["start"] > united[-1]["end"]:
+                united.append(span)
+            united[-1]["end"] = max(united[-1]["end"], span["end"])
+        return united
+
+    return [[unite(spans.as_py()) for spans in sorted_spans]]
+
+
+def _cut_texts(texts: pa.Array, removed: pa.Array) -> zip:
+    """Each text's rest, or None if it loses nothing, its words, and the words removed."""
+
+    def cut(text: bytes, spans: list[dict]) -> tuple[bytes | None, int, int]:
+        is_removed = covered(spans, len(text.split()))
+        return keep_words(text, ~is_removed) if spans else None, len(is_removed), is_removed.sum()
 
-    return zip(*map(cut, texts.to_pylist(), found.to_pylist()))
+    return zip(*map(cut, texts.to_pylist(), removed.to_pylist()))
