@@ -209,10 +209,11 @@ def _send_parcels(batches: Iterator[pa.RecordBatch], router: Broadcast) -> Itera
     def parcels(stretches: _Stretches) -> Iterator[tuple]:
         earliest, repeats = stretches.settle()
         compress = zstandard.ZstdCompressor(level=3).compress
-        cuts = np.flatnonzero(starts_run(earliest.places["bucket"])).tolist()
-        for start, stop in pairwise([*cuts, len(earliest.places)]):
-            places, texts = earliest.places[start:stop], earliest.texts[start:stop].to_pylist()
-            yield places["bucket"][0], compress(_by_byte(places)), compress(b"\n".join(texts))
+        places, texts = earliest.places, earliest.texts.to_numpy(zero_copy_only=False).tolist()
+        cuts = np.flatnonzero(starts_run(places["bucket"])).tolist()
+        for bucket, (start, stop) in zip(places["bucket"][cuts], pairwise([*cuts, len(places)])):
+            packed = b"\n".join(texts[start:stop])
+            yield bucket, compress(_by_byte(places[start:stop])), compress(packed)
         anywhere = stretches.places["key"].sum() % router.value.buckets
         yield int(anywhere), compress(_by_byte(_merged(repeats))), None
 
@@ -227,11 +228,11 @@ def _send_parcels(batches: Iterator[pa.RecordBatch], router: Broadcast) -> Itera
 
 def _by_byte(places: np.ndarray) -> bytes:
     """The first byte of every place, then the second, and so on, which compresses well."""
-    return places.view(np.uint8).reshape(-1, _PLACE.itemsize).T.tobytes()
+    return np.frombuffer(places.tobytes(), np.uint8).reshape(-1, _PLACE.itemsize).tobytes("F")
 
 
-def _from_bytes(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(_PLACE.itemsize, -1).T.ravel().view(_PLACE)
+def _by_place(by_byte: bytes) -> bytes:
+    return np.frombuffer(by_byte, np.uint8).reshape(_PLACE.itemsize, -1).tobytes("F")
 
 
 def _search_buckets(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[list]:
@@ -244,23 +245,31 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], window_words: int) -> Ite
 def _search_bucket(parcels: Iterator[dict], window_words: int) -> Iterator[np.ndarray]:
     """The places of the repeats. Copies are settled on arrival, so only distinct text is held."""
     decompress = zstandard.ZstdDecompressor().decompress
-    held, size, limit = [], 0, 2 * _GATHER_BYTES
+    places, texts, size, limit = bytearray(), [], 0, 2 * _GATHER_BYTES
+
+    def drain() -> _Stretches:
+        held = _Stretches.of(np.frombuffer(bytes(places), _PLACE), texts)
+        places.clear()
+        texts.clear()
+        return held
+
     for parcel in parcels:
-        places = _from_bytes(decompress(parcel["places"]))
+        arrived = _by_place(decompress(parcel["places"]))
         if parcel["texts"] is None:
-            yield places
+            yield np.frombuffer(arrived, _PLACE)
             continue
-        held.append(_Stretches.of(places, decompress(parcel["texts"]).split(b"\n")))
-        size += held[-1].texts.nbytes
-        if size >= limit:
-            earliest, repeats = _Stretches.drain(held).settle()
-            held, size = [earliest], earliest.texts.nbytes
-            limit = max(limit, 2 * size)
+        packed = decompress(parcel["texts"])
+        places += arrived
+        texts += packed.split(b"\n")
+        if (size := size + len(packed)) >= limit:
+            earliest, repeats = drain().settle()
+            places += earliest.places.tobytes()
+            texts += earliest.texts.to_pylist()
+            size, limit = earliest.texts.nbytes, max(limit, 2 * earliest.texts.nbytes)
             yield repeats
-    if held:
-        for rivals in _sharing_a_key(_Stretches.drain(held)):
-            earliest, repeats = rivals.settle()
-            yield np.concatenate([repeats, _windows_of(earliest, window_words).settle()[1]])
+    for rivals in _sharing_a_key(drain()):
+        earliest, repeats = rivals.settle()
+        yield np.concatenate([repeats, _windows_of(earliest, window_words).settle()[1]])
 
 
 def _sharing_a_key(stretches: _Stretches) -> Iterator[_Stretches]:

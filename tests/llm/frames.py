@@ -1,14 +1,10 @@
 """DataFrames from rows that a test builds."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tests import builders
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """`rows` in two partitions. They go through Arrow, so reading them starts no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields).coalesce(2)
+    """`rows` in two partitions, so that tasks must work together but few Python workers start."""
+    return builders.frame(spark, schema, rows).coalesce(2)
