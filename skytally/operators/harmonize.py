@@ -8,7 +8,7 @@ no conflict and stay null.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -71,10 +71,21 @@ def discover_fields(records: DataFrame, max_columns: int | None = None) -> list[
 
 
 def harmonize(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """`records`, with a column for each of `fields` in place of `members`."""
-    members = F.col("members")
-    columns = [raw_json.decode(members[f.key], f.data_type).alias(f.column) for f in fields]
-    return records.select(*records.drop("members").columns, *columns)
+    """`records`, with a column for each of `fields` in place of `members`.
+
+    Fields of one type share a decoder, so the plan grows only by a lookup per column.
+    """
+    others = records.drop("members").columns
+    types = {f"_{field.data_type.simpleString()}": field.data_type for field in fields}
+
+    def decode_all(data_type: DataType) -> Column:
+        keys = [field.key for field in fields if field.data_type == data_type]
+        alike = F.map_filter("members", lambda key, _: key.isin(keys))
+        return F.transform_values(alike, lambda _, token: raw_json.decode(token, data_type))
+
+    decoded = records.withColumns({name: decode_all(kind) for name, kind in types.items()})
+    by_type = {kind: F.col(name) for name, kind in types.items()}
+    return decoded.select(*others, *(by_type[f.data_type][f.key].alias(f.column) for f in fields))
 
 
 def _column_names(keys: Iterable[str], reserved: Iterable[str]) -> list[str]:

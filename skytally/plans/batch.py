@@ -21,6 +21,8 @@ from skytally.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_RUN_SIZES = record(RUN, details=LONG, row_count=LONG)
+
 
 def run_batch(
     spark: SparkSession,
@@ -66,11 +68,9 @@ def backfill(details: DataFrame, lookups: Tables, lake: Lake) -> None:
     countries = lookups["countries"]
     enhanced = cleaning.clean_new_runs(details, countries, lookups["registration_prefixes"], lake)
 
-    # Runs only grow, so their sizes tell whether the results are current. They are recorded last.
-    schema = record(RUN, details=LONG, row_count=LONG)
-    published = lake.current("Published_runs", schema, ["run_ts"])
+    published = lake.current("Published_runs", _RUN_SIZES, ["run_ts"])
     sizes = count_by(details, ["run_ts"], "details").join(enhanced.catalogue(), "run_ts", "left")
-    outdated = materialize(sizes.select(*schema.names).subtract(published.read()))
+    outdated = materialize(_outdated(sizes, published.read(), lake))
     if published.exists() and outdated.isEmpty():
         return
     runs = outdated.select("run_ts")
@@ -117,3 +117,12 @@ def refreshed_report(lake: Lake) -> DataFrame:
     """The current results of every run, with the `last_delivery` that added to it, or else 0."""
     report = publishing.read_report(lake)
     return look_up(report, last_deliveries(lake).read(), "run_ts").fillna(0, ["last_delivery"])
+
+
+def _outdated(sizes: DataFrame, published: DataFrame, lake: Lake) -> DataFrame:
+    """The runs that have grown since they were `published`, or whose results have expired."""
+    # Every run with cleaned rows has a longest flight.
+    readable = publishing.result_table(lake, "longest_ongoing_flight").catalogue().drop("row_count")
+    is_current = F.col("row_count").isNull() | F.col("snapshot_name").isNotNull()
+    current = published.join(readable, "run_ts", "left").where(is_current)
+    return sizes.select(*_RUN_SIZES.names).subtract(current.select(*_RUN_SIZES.names))

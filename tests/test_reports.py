@@ -9,7 +9,7 @@ from skytally.plans import tracks, warehouse
 from skytally.queries import etl, flights, headline, quality, storage, traffic
 from tests.builders import NOON, frame, input_table, times, write_tables
 from tests.comparing import assert_rows, rows_of
-from tests.test_batch import FLIGHTS, detail, landed
+from tests.dozen_flights import FLIGHTS, detail, landed
 
 PULLS = [datetime(2024, 3, day) for day in (1, 2, 3)]
 DAY = 86_400

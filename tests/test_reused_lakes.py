@@ -14,7 +14,15 @@ from skytally.sources.lake import DETAILS
 from skytally.sources.tables import Tables
 from tests.builders import NOON, frame, write_tables
 from tests.comparing import assert_rows, file_contents
-from tests.test_batch import BATCH_TIME, FLIGHTS, assert_published, csv_rows, detail, inputs, landed
+from tests.dozen_flights import (
+    BATCH_TIME,
+    FLIGHTS,
+    assert_published,
+    csv_rows,
+    detail,
+    inputs,
+    landed,
+)
 
 MANUFACTURERS = "most_active_aircraft_manufacturer"
 
@@ -78,8 +86,7 @@ def test_a_backfill_writes_like_a_batch_and_a_delivery_redoes_only_its_run(spark
         names = publishing.LAYOUTS
         return {name: publishing.result_table(lake, name).find_run(run_ts) for name in names}
 
-    stored = ingest.store_typed(Tables(spark, data_dir)["flights_detailed"], DETAILS, lake)
-    batch.backfill(stored.read(), Tables(spark, data_dir), lake)
+    etl.reprocess_stored_runs(spark, data_dir, lake.root)
     untouched = folders(BATCH_TIME)
     assert_published(untouched)
     assert csv_rows(folders(NOON)[MANUFACTURERS]) == [["Alfa", "4"], ["Beta", "2"]]
@@ -92,9 +99,14 @@ def test_a_backfill_writes_like_a_batch_and_a_delivery_redoes_only_its_run(spark
 
     main(["deliver", data_dir, lake.root, "8"], spark)
     assert_rows(batch.last_deliveries(lake).read(), [(NOON, 7)])
-    assert stored.read().count() == 24
+    assert lake.ingest(DETAILS).read().count() == 24
     assert ingest.quarantine(lake, ingest.DETAIL_FEED).read().count() == 1
 
+    upkeep.maintain(lake, {"result": 0}, BATCH_TIME.date())
+    assert set(folders(NOON).values()) == {None}
+    etl.reprocess_stored_runs(spark, data_dir, lake.root)
+    assert_published(folders(NOON))
+
 
 def test_any_dataset_is_read_by_day_without_a_write(spark, lake, tmp_path):
     rows = [("a,b", None, now()), ("old", "", NOON)]
