@@ -56,9 +56,9 @@ def drop_near_duplicates(
 
     It is the row with the smallest `doc_id`, null last. A hash of the text breaks a tie.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
+    # With the nullable fields of a stored struct, the key needs no cast, and texts move only once.
+    stored_type = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(stored_type)
     key = unused_name()
     members = _fingerprinted(docs.select(identity.alias(key), "text"), shingle_words)
     leaders = _leaders(members, key, max_distance).select(F.col("leader").alias(key)).distinct()
