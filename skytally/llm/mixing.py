@@ -224,7 +224,9 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("source", F.lit(0), "text").alias("content"))
+    """A row's key. With the nullable fields of a stored struct, a join on it needs no cast."""
+    content = F.xxhash64("source", F.lit(0), "text")
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>")
 
 
 def _lay_out(rows: DataFrame, row_count: int, seed: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skytally.llm.queries import standard_tokenizer
 from skytally.runtime import materialize
+from tests.comparing import physical_plan
 from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns, words_of
 
 
@@ -54,6 +55,15 @@ def test_a_stage_takes_odd_rows_and_keeps_clashing_columns(spark, name, stage):
     assert {row[column] for row in result.collect() for column in names} == {"mine"}
 
 
+@pytest.mark.parametrize("stage", ["simhash_near_dedup", "source_mixing"])
+def test_texts_are_shuffled_only_once(spark, sample_dir, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.read.parquet(f"{sample_dir}/documents.parquet")
+    plan = physical_plan(dict(corpus_pipeline.STAGES)[stage](session, docs, ""))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1, plan
+
+
 def test_the_last_stage_takes_odd_rows(spark):
     docs = with_clashing_columns(corpus(spark, odd_documents()), "token_ids", "n_tokens")
     rows = corpus_pipeline.tokenize(spark, docs, "").collect()
