@@ -77,8 +77,10 @@ class Document:
         in_order = np.sort(hashes)
         if not len(recurring := in_order[~starts_run(in_order)]):
             return 0
-        counts = Counter(compress(windows(), np.isin(hashes, recurring)))
-        is_repeated = [counts[window] > 1 for window in windows()]
+        is_repeated = recurring.take(np.searchsorted(recurring, hashes), mode="clip") == hashes
+        counts = Counter(compress(windows(), is_repeated.tolist()))
+        if 1 in counts.values():
+            is_repeated = [counts[window] > 1 for window in windows()]
         return int(np.count_nonzero(np.convolve(is_repeated, np.ones(REPEAT_WINDOW))))
 
     @cached_property
