@@ -24,6 +24,8 @@ from skytally.runtime import expose_library, materialize
 _FOUND = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 _MIN_SHARD_ROWS = 256
+# With more cells than this many waves of tasks, a task searches several, one after the other.
+_MAX_WAVES = 64
 # Queries that walk the lists together, and share the rows that they meet.
 _QUERIES_PER_WALK = 64
 
@@ -85,10 +87,12 @@ def top_k(
     )
     expose_library(spark)
     # The work is in the scoring, not in the bytes, so the cells must not be merged by size.
+    tasks = min(shards * blocks, _MAX_WAVES * task_count(spark))
+    task = (F.col("shard").cast("long") * blocks + F.col("block")) % tasks
     found = (
-        cells.withColumn("cell", F.col("shard") * blocks + F.col("block"))
-        .repartitionById(shards * blocks, "cell")
-        .groupBy("cell")
+        cells.withColumn("task", task.cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard", "block")
         .applyInArrow(lambda cell: _search_cell(cell, k, exclude_self), _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -53,7 +53,8 @@ def test_many_shards_and_blocks(spark):
     items = frame(spark, rows, VECTORS)
     found = top_k(items.where("vec_id < 120"), items, 5, cell_values=400)
     assert_rows(found, brute_force(rows[:120], rows, 5))
-    assert "Join" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
+    plan = physical_plan(found).partition("Initial Plan")[0]
+    assert "Join" not in plan and "Cartesian" not in plan and plan.count("Exchange") == 2
 
 
 def test_odd_rows(spark):
