@@ -56,10 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of `sf_dir`, writing each result to shared storage."""
+    """Apply the stages to the `documents` of `sf_dir`. Between two, the corpus is stored."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs, "doc_id"), sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        stored = materialize(docs) if number else docs
+        docs = stage(spark, spread(stored, "doc_id"), sf_dir)
     return docs
 
 
