@@ -1,14 +1,18 @@
 """Reports on a few made-up rows each, against answers worked out by hand."""
 
 import math
+from collections import defaultdict
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 
 from skytally.plans import tracks, warehouse
+from skytally.plans.entities import is_fix
 from skytally.queries import etl, flights, headline, quality, storage, traffic
+from skytally.sources.tables import Tables
 from tests.builders import NOON, frame, input_table, times, write_tables
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, great_circle_km, rows_of
 from tests.dozen_flights import FLIGHTS, detail, landed
 
 PULLS = [datetime(2024, 3, day) for day in (1, 2, 3)]
@@ -172,6 +176,34 @@ def test_a_track_is_resampled_around_a_wrong_point_but_not_across_a_gap(spark):
     assert found["parked", 300] == (5, 6, 0.5)
 
 
+def test_awkward_tracks_are_resampled_like_a_plain_walk(spark, awkward_dir):
+    def km(start, end):
+        return great_circle_km(*((point.latitude, point.longitude) for point in (start, end)))
+
+    def is_jump(start, end):
+        return km(start, end) / (end.position_time - start.position_time) * 3600 > 1500
+
+    points, steps = defaultdict(dict), {}
+    for fix in Tables(spark, awkward_dir)["flights"].where(is_fix()).orderBy("run_ts").collect():
+        points[fix.id][fix.position_time] = fix
+    for flight, by_time in points.items():
+        track = [by_time[time] for time in sorted(by_time)]
+        jumps = [False, *(is_jump(*step) for step in pairwise(track)), False]
+        sound = [point for point, sides in zip(track, pairwise(jumps)) if not all(sides)]
+        for start, end in pairwise(sound):
+            moments = range(start.position_time, end.position_time + 1)
+            if len(moments) <= 3601 and not is_jump(start, end):
+                steps |= {(flight, ts): (start, end) for ts in moments if ts % 300 == 0}
+
+    resampled = flights.resample_flight_tracks(spark, awkward_dir).collect()
+    assert steps and sorted(row[:2] for row in resampled) == sorted(steps)
+    for row in resampled:
+        start, end = steps[row[:2]]
+        share = (row.ts - start.position_time) / (end.position_time - start.position_time)
+        parts = share * km(start, end), (1 - share) * km(start, end)
+        assert (km(start, row), km(row, end)) == pytest.approx(parts, abs=1e-6)
+
+
 def test_a_trip_takes_each_latest_known_value_from_any_of_its_ids(run):
     same_trip = {"route": "AAA-BBB", "scheduled": (50, 90), "registration": "X"}
     tables = {
