@@ -15,6 +15,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -54,15 +55,22 @@ class Dictionaries:
     def train(cls, toxic: list[bytes], ordinary: list[bytes]) -> "Dictionaries":
         in_toxic, in_ordinary = _word_uses(toxic), _word_uses(ordinary)
         insults = _typical(in_toxic, in_ordinary)
-        harmless = [*map(_spelled, _typical(in_ordinary, in_toxic)), *_alike(in_ordinary, insults)]
-        return cls(_train(map(_spelled, insults)), _train(harmless))
+        harmless = [*_spelled(_typical(in_ordinary, in_toxic)), *_alike(in_ordinary, insults)]
+        return cls(_train(_spelled(insults)), _train(harmless))
 
     def count_windows(self, texts: list[bytes]) -> list[list[int]]:
         """Per text: its windows, then the bytes saved in those that each of the `MARGINS` flags."""
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        incompressible = bytes(range(48)) + _FILLER
+        framing = len(toxic(incompressible)) - len(incompressible)
+
+        def gain_in(window: bytes) -> int:
+            """A window that the toxic dictionary does not shorten at all cannot be flagged."""
+            length = len(toxic(window))
+            return len(ordinary(window)) - length if length < len(window) + framing else 0
 
         def counts(text: bytes) -> list[int]:
-            gains = Counter(len(ordinary(window)) - len(toxic(window)) for window in _windows(text))
+            gains = Counter(map(gain_in, _windows(text)))
             saved = (sum(gain * gains[gain] for gain in gains if gain >= bar) for bar in MARGINS)
             return [gains.total(), *saved]
 
@@ -129,12 +137,13 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(FOLDED).split()
 
 
-def _spelled(word: bytes) -> bytes:
-    return b" " + word + xxh32_digest(word)
+def _spelled(words: list[bytes]) -> list[bytes]:
+    """Each word between a space and its checksum."""
+    return list(map(b"".join, zip(repeat(b" "), words, map(xxh32_digest, words))))
 
 
 def _windows(text: bytes) -> Iterator[bytes]:
-    words = list(map(_spelled, _words(text)))
+    words = _spelled(_words(text))
     for start in range(0, len(words), WINDOW_WORDS):
         yield b"".join(words[start : start + WINDOW_WORDS]) + _FILLER
 
