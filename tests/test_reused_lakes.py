@@ -68,6 +68,7 @@ def test_publishing_again_is_fresh_unless_the_time_is_taken(spark, lake, tmp_pat
 
     earlier, later = manufacturers(publishing.read_report(lake)).orderBy("run_ts").collect()
     assert earlier.value == 1 and earlier.run_ts < later.run_ts <= now()
+    caplog.clear()
     with caplog.at_level(logging.INFO, "skytally"):
         again = publishing.publish({MANUFACTURERS: None}, lake, earlier.run_ts)
     assert again.written == [] and "Skipped" in caplog.text and "Published" not in caplog.text
