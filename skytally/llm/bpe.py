@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids through a transducer, and ids back to text as a stream."""
 
 import base64
+import unicodedata
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 from pathlib import Path
@@ -23,6 +24,15 @@ SPLIT_PATTERN = regex.compile(
 )
 MAX_VOCABULARY_BYTES = 64 << 20
 
+# The letters and numbers that Unicode 16.0 added, which the tables of Python 3.13 lack.
+_ADDED_IN_UNICODE_16 = regex.compile(
+    "[\u1c89-\u1c8a\ua7cb-\ua7cd\ua7da-\ua7dc\U000105c0-\U000105f3\U00010d40-\U00010d65"
+    "\U00010d6f-\U00010d85\U00010ec2-\U00010ec4\U00011380-\U00011389\U0001138b\U0001138e"
+    "\U00011390-\U000113b5\U000113b7\U000113d1\U000113d3\U000116d0-\U000116e3"
+    "\U00011bc0-\U00011be0\U00011bf0-\U00011bf9\U00013460-\U000143fa\U00016100-\U0001611d"
+    "\U00016130-\U00016139\U00016d40-\U00016d6c\U00016d70-\U00016d79\U00018cff"
+    "\U0001ccf0-\U0001ccf9\U0001e5d0-\U0001e5ed\U0001e5f0-\U0001e5fa]"
+)
 # The first UTF-8 bytes of all Unicode white space.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 _ENCODE_SLICE_BYTES = 4 << 20
@@ -96,6 +106,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False
 
     Null and empty texts have no ids. The names of special tokens are ordinary text. Rows are
     encoded alone, so repeated rows get the same ids, and an empty table gives an empty result.
+    Letters and numbers are those of Unicode 16.0, as in tiktoken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -131,10 +142,21 @@ def _pieces(segment: bytes) -> list[bytes]:
     """The matches of the split pattern. Bytes that are not UTF-8 count as punctuation."""
     if segment.removeprefix(b" ").isalpha():
         return [segment]
-    matches = SPLIT_PATTERN.findall(segment.decode("utf-8", "surrogateescape"))
+    text = segment.decode("utf-8", "surrogateescape")
+    if text.isascii() or text.replace("\n", "").isprintable():
+        matches = SPLIT_PATTERN.findall(text)
+    else:
+        masked = "".join(map(_in_unicode_16, text))
+        matches = [text[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(masked)]
     return [match.encode("utf-8", "surrogateescape") for match in matches]
 
 
+def _in_unicode_16(character: str) -> str:
+    """A sign in place of a later letter or number, so that a newer `regex` changes no ids."""
+    is_known = unicodedata.category(character) != "Cn" or _ADDED_IN_UNICODE_16.match(character)
+    return character if is_known else "\N{REPLACEMENT CHARACTER}"
+
+
 def _segments(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut `texts` before each space that leads a word, where a match of the split always begins.
 

@@ -2,9 +2,12 @@
 
 import hashlib
 import random
+import sys
+import unicodedata
 from itertools import product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +48,13 @@ def test_any_texts_encode_like_the_library(tokenizer, expected_ids, texts):
     assert list(map(tokenizer.decode, encoded)) == texts
 
 
+def test_recently_assigned_letters_and_numbers_split_like_the_library(tokenizer, expected_ids):
+    signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{sign}'s" for sign in signs if unicodedata.category(sign) == "Cn"]
+    encoded = tokenizer.encode([text.encode() for text in texts]).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != expected_ids(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_made_up_vocabularies_in_a_machine_that_keeps_forgetting(seed):
     rng = random.Random(seed)
