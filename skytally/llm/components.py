@@ -60,21 +60,29 @@ def stars(links: Iterable[np.ndarray], seed: int = 0) -> Iterator[np.ndarray]:
         yield _merge(np.hstack(held), seed)
 
 
+def roots(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each node below `count`, the least that the links in `ends`, 2 by n, lead to.
+
+    Union-find on arrays: hook each root under a lower one, flatten the trees, and repeat.
+    """
+    parent = np.arange(count)
+    while ends.size:
+        np.minimum.at(parent, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends.compress(ends[0] != ends[1], axis=1)
+    return parent
+
+
 def _rank(nodes: np.ndarray, seed: int) -> np.ndarray:
     return scramble(scramble(nodes) + np.uint64(seed)).view(np.int64)
 
 
 def _merge(links: np.ndarray, seed: int) -> np.ndarray:
-    """Union-find on arrays: hook each root under a lower one, flatten the trees, and repeat."""
     _, first, ends = np.unique(_rank(links.ravel(), seed), return_index=True, return_inverse=True)
-    nodes, ends, parent = links.ravel()[first], ends.reshape(2, -1), np.arange(len(first))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return np.stack([nodes, nodes[parent]])
+    nodes = links.ravel()[first]
+    return np.stack([nodes, nodes[roots(ends.reshape(2, -1), len(nodes))]])
 
 
 def _offer_groups(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple]:

@@ -7,7 +7,9 @@ chance meetings few; it has no effect on the result.
 
 Exact copies collapse into one fingerprint before the join. A bucket that near copies crowd is cut
 into tiles, which are compared in separate tasks, and a task passes on a spanning forest of the
-close pairs, never the pairs themselves.
+close pairs, never the pairs themselves. Nor does every tile meet every other: a few tiles suffice
+to link most of a crowd, and only the fingerprints left outside go on to the next (after Sutton,
+Ben-Nun and Barak, "Optimizing parallel graph connectivity computation via subgraph sampling").
 """
 
 from collections.abc import Iterator
@@ -16,14 +18,14 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from skytally.llm.components import component_labels, stars
-from skytally.llm.tasks import add_columns, map_batches, unused_name
+from skytally.llm.components import component_labels, roots, stars
+from skytally.llm.tasks import add_columns, map_batches, task_count, unused_name
 from skytally.llm.words import shingles
-from skytally.operators.lookup import look_up
+from skytally.operators.lookup import broadcast_if_small, look_up
 from skytally.runtime import materialize
 
 BITS = 64
@@ -32,6 +34,11 @@ SHINGLE_SEED = 42
 # Keys are made long enough for a bucket to hold no more unrelated fingerprints than this.
 _CHANCE_BUCKET_SIZE = 128
 _SHINGLES_AT_ONCE = 1 << 14
+# All of a bucket visits its first tiles. Each later turn reaches this many times as far.
+_FIRST_TURN = range(4)
+_TURN_GROWTH = 8
+# This many tiles of visitors and as many of hosts meet under one join key.
+_TILES_PER_KEY = 8
 
 
 def near_duplicate_groups(
@@ -99,36 +106,98 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 512
     masks = block_masks(fingerprints.count(), max_distance)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    tiles = materialize(_tiled(entries, tile_size).where("tiles > 1 OR size(members) > 1"))
+    turn, everyone = _FIRST_TURN, tiles.withColumn("partners", F.col("tiles"))
+    links = _meet(everyone, everyone, turn, max_distance)
+
+    member = F.explode("members").alias("fingerprint")
+    strays = everyone.where(F.col("tile") >= turn.stop).select("bucket", "partners", member)
+    # A bucket keeps its anchor. So of two close fingerprints, either both are linked to that in
+    # the end, or one has stayed a stray and visited every tile.
+    anchors = None
+    while not strays.isEmpty():
+        labels = component_labels(links)
+        labelled = look_up(strays, labels.toDF("fingerprint", "label"), "fingerprint")
+        anchors = _anchors(labelled) if anchors is None else anchors
+        settled = materialize(look_up(anchors, labels, "node").select("bucket", "label"))
+        outside = labelled.join(broadcast_if_small(settled), settled.columns, "left_anti")
+        strays = materialize(outside.drop("label"))
+
+        turn = range(turn.stop, turn.stop * _TURN_GROWTH)
+        visitors = materialize(_tiled(strays, tile_size))
+        parties = visitors.select("bucket", F.col("tiles").alias("partners")).distinct()
+        hosts = tiles.join(broadcast_if_small(parties), "bucket")
+        earlier = labels.where("node != label").toDF(*links.columns)
+        links = earlier.union(_meet(visitors, hosts, turn, max_distance))
+        strays = strays.where(F.col("partners") > turn.stop)
+    return links
+
+
+def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each `bucket`'s fingerprints into `tiles` lists of `members`, numbered by `tile`."""
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile")
-    tiles = materialize(
+    tile = F.pmod(F.xxhash64("fingerprint", "bucket"), F.col("tiles")).alias("tile")
+    return (
         look_up(entries, materialize(sizes.where("tiles > 1")), "bucket")
         .fillna(1, ["tiles"])
-        .groupBy("bucket", "tiles", tile)
+        .groupBy(*entries.drop("fingerprint").columns, "tiles", tile)
         .agg(F.collect_list("fingerprint").alias("members"))
-        .where((F.col("tiles") > 1) | (F.size("members") > 1))
     )
-    visits = tiles.select(
+
+
+def _anchors(labelled: DataFrame) -> DataFrame:
+    """For each `bucket`, a `node` of the component that holds the most of it."""
+    sizes = labelled.where("label IS NOT NULL").groupBy("bucket", "label").count()
+    return materialize(sizes.groupBy("bucket").agg(F.max_by("label", "count").alias("node")))
+
+
+def _meet(visitors: DataFrame, hosts: DataFrame, turn: range, max_distance: int) -> DataFrame:
+    """Link all tiles of `visitors` to those of their bucket's `hosts` whose number is in `turn`.
+
+    On each side, `partners` is the number of tiles that the bucket has on the other.
+    """
+
+    def key(tile: Column) -> Column:
+        return F.floor(tile / _TILES_PER_KEY)
+
+    def each_key(start: int, stop: Column) -> Column:
+        return F.explode(F.sequence(key(F.lit(start)), key(stop - 1)))
+
+    visits = visitors.select(
         "bucket",
-        F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("tile"),
+        key(F.col("tile")).alias("row"),
+        each_key(turn.start, F.least("partners", F.lit(turn.stop))).alias("column"),
         F.col("members").alias("visitors"),
     )
-    # It is the shuffle that shares a crowded bucket between tasks, so neither side is broadcast.
-    meetings = visits.join(tiles.hint("merge"), ["bucket", "tile"]).select("visitors", "members")
+    receptions = hosts.where(F.col("tile").between(turn[0], turn[-1])).select(
+        "bucket",
+        each_key(0, F.col("partners")).alias("row"),
+        key(F.col("tile")).alias("column"),
+        "members",
+    )
+    # It is the shuffle that shares a crowded bucket between tasks. The work is in comparing, not
+    # in the bytes, so neither side is broadcast and small partitions are not merged.
+    keys, tasks = ["bucket", "row", "column"], task_count(hosts.sparkSession)
+    visits, receptions = (side.repartition(tasks, *keys) for side in (visits, receptions))
+    meetings = visits.join(receptions.hint("merge"), keys)
     verify = partial(_verify, max_distance=max_distance)
-    return map_batches(meetings, verify, "source long, target long").where("source != target")
+    links = map_batches(meetings.select("visitors", "members"), verify, "source long, target long")
+    return links.where("source != target")
 
 
 def _verify(meetings: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
-    def close_pairs() -> Iterator[np.ndarray]:
+    def forests() -> Iterator[np.ndarray]:
         for batch in meetings:
             for left, right in zip(*(side.to_numpy(zero_copy_only=False) for side in batch)):
                 distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-                rows, columns = np.nonzero((distances <= max_distance) & (distances > 0))
-                if len(rows):
-                    yield np.stack([left[rows], right[columns]])
-
-    return stars(close_pairs())
+                close = np.flatnonzero((distances <= max_distance) & (distances > 0))
+                if len(close):
+                    rows, columns = np.divmod(close, len(right))
+                    nodes = np.concatenate([left, right])
+                    leaders = nodes[roots(np.stack([rows, len(left) + columns]), len(nodes))]
+                    yield np.stack([nodes, leaders])[:, nodes != leaders]
+
+    return stars(forests())
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

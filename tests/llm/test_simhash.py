@@ -97,6 +97,29 @@ def test_a_crowded_bucket_is_tiled_and_gives_a_forest(spark):
     assert len(links) < 4 * len(crowd)
 
 
+def test_only_strays_go_on_through_a_very_crowded_bucket(spark, monkeypatch):
+    rng, visitors_per_turn, meet = random.Random(1), [], simhash._meet
+
+    def counting(visitors, *others):
+        visitors_per_turn.append(sum(len(row.members) for row in visitors.collect()))
+        return meet(visitors, *others)
+
+    def around(centre: int, flips: int, count: int) -> set[int]:
+        free = [bit for bit in range(63) if bit % 5]
+        return {centre ^ sum(1 << bit for bit in rng.sample(free, flips)) for _ in range(count)}
+
+    # All share their first block: a dense core, a loose halo, a rival core and far-off couples.
+    far_off = sorted(around(0, 25, 20))
+    crowd = around(0, 2, 900) | around(0, 6, 100) | around(far_off[0], 2, 50) | set(far_off)
+    crowd |= {partner for value in far_off for partner in around(value, 4, 1)}
+    monkeypatch.setattr(simhash, "_meet", counting)
+    fingerprints = frame(spark, [(value,) for value in crowd], "fingerprint long")
+    links = rows_of(simhash.close_links(fingerprints, 4, tile_size=4))
+    assert partition(crowd, links) == close_groups(crowd)
+    assert len(visitors_per_turn) == 3
+    assert max(visitors_per_turn[1:]) < visitors_per_turn[0] / 8
+
+
 def test_long_chains_are_joined_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
