@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import offsets_of, ranges, slices, sliding_argmin, starts_run
+from skytally.llm.sieve import look_up_sparse
 from skytally.llm.tasks import (
     SLICE_BYTES,
     add_columns,
@@ -37,7 +38,6 @@ from skytally.llm.tasks import (
     unused_name,
 )
 from skytally.llm.words import Words, covered, keep_words
-from skytally.operators.lookup import look_up
 from skytally.runtime import materialize
 
 # Where a stretch of words lies. The hash of the text tells apart documents that share an id.
@@ -78,7 +78,8 @@ def remove_repeats(
     scattered = per_doc.agg(F.sort_array(F.collect_set(span)).alias(found))
     united = add_columns(scattered, _unite_spans, f"{found} {_WORD_SPANS}", F.col(found))
 
-    marked = look_up(docs.withColumn(owner, F.struct(doc, text_hash)), materialize(united), owner)
+    keyed = docs.withColumn(owner, F.struct(doc, text_hash))
+    marked = look_up_sparse(keyed, materialize(united), owner)
     removed, schema = F.coalesce(found, F.array()), f"{kept} binary, n_words long, n_removed long"
     cut = add_columns(marked, _cut_texts, schema, text_bytes(), removed)
     text = F.coalesce(F.col(kept).cast("string"), "text")
