@@ -26,6 +26,12 @@ WRITE_OPTIONS = {
         "comment": "\ufeff",
     },
 }
+# On a local disk Hadoop puts a checksum file beside each file, and may start a process for either.
+# For thousands of tiny files that is a third of the time. Other file systems are not affected.
+WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 READ_OPTIONS = {
     "parquet": {},
     # Spark reads `""` as null unless null has a spelling of its own: here one that no file holds.

@@ -235,7 +235,8 @@ class SnapshotTable:
             rows = rows.orderBy(*folders, *order) if order else rows.hint("rebalance", "run_id")
         else:
             rows = rows.withColumns(folders).sortWithinPartitions(*folders, "run_ts")
-        self._writer(rows).partitionBy(*folders).save(self._load_folder(load.name))
+        options = files.WITHOUT_LOCAL_CHECKSUMS if folder_per_run else {}
+        self._writer(rows).partitionBy(*folders).save(self._load_folder(load.name), **options)
         return load
 
     def commit(self, load: Load) -> None:
