@@ -55,8 +55,10 @@ def connection_counts(
     )
 
     signed = F.nvl2("scope.other_end", -F.col("in_window"), "in_window")
+    # Both sides grow with the schedule, so neither may be broadcast. Spark would size them by the
+    # compressed files of `legs`, without the rows that the scopes add, and take them for small.
     onward = (
-        arrivals.join(windows.where(F.col("in_window") > 0), moment)
+        arrivals.join(windows.where(F.col("in_window") > 0).hint("merge"), moment)
         .groupBy("airport", "time", "other_end", "airline_iata", "flights")
         .agg(
             F.sum(F.nvl2("scope.airline", F.lit(0), signed)).alias("any_airline"),

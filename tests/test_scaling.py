@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skytally import runtime
 from skytally.operators.lookup import look_up
 from skytally.operators.ordered import arrange, with_previous
-from skytally.plans import cleaning, entities, ingest
+from skytally.plans import cleaning, entities, hubs, ingest
 from skytally.queries import flights, headline, traffic
 from skytally.sources.tables import Tables
+from tests.builders import NOON, input_table, times
 from tests.comparing import physical_plan
 
 
@@ -65,6 +66,18 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     assert "BroadcastHashJoin" not in physical_plan(look_up(rows, spark.range(10**8), "id"))
 
 
+def test_connections_are_counted_without_broadcasting_the_schedule(spark):
+    legs = {"in": ("AAA", "HUB", (1, 1000)), "out": ("HUB", "BBB", (5000, 9000))}
+    rows = [
+        {"id": flight, "run_ts": NOON, "time_details": times(scheduled)}
+        | dict(zip(entities.ROUTE, route))
+        for flight, (*route, scheduled) in legs.items()
+    ]
+    counts = hubs.connection_counts(input_table(spark, "flights_detailed", rows))
+    assert counts.collect() == [("HUB", 1, 0, 1)]
+    assert "Broadcast" not in physical_plan(counts)
+
+
 @pytest.mark.parametrize("by_range", [False, True])
 def test_the_ordered_rows_of_a_hot_key_are_shared_between_tasks(spark, by_range):
     rows = spark.range(1_000_000).withColumn("key", F.lit("hot"))
