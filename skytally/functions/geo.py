@@ -53,9 +53,12 @@ def from_cartesian(x: Column, y: Column, z: Column) -> Point:
     return Point(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
 
 
-def between(start: Point, end: Point, share: Column) -> Point:
-    """The point `share` of the way along the shorter great-circle arc. The ends must differ."""
-    angle = distance_km(start, end) / EARTH_RADIUS_KM
+def between(start: Point, end: Point, share: Column, km: Column | None = None) -> Point:
+    """The point `share` of the way along the shorter great-circle arc. The ends must differ.
+
+    If a column already holds the arc's length, pass it as `km`: it is needed many times over.
+    """
+    angle = (distance_km(start, end) if km is None else km) / EARTH_RADIUS_KM
     back, ahead = F.sin((1 - share) * angle), F.sin(share * angle)
     return from_cartesian(*(back * a + ahead * b for a, b in zip(*map(to_cartesian, (start, end)))))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import ColumnOrName
 from skytally.functions.times import floor_to
 from skytally.operators.ranking import once_per_key
-from skytally.operators.skew import hot_key_size
+from skytally.operators.skew import key_load
 from skytally.runtime import materialize
 
 
@@ -41,12 +41,14 @@ def arrange(
     """Prepare `rows` for ordered work, and give the ordering to do it with.
 
     Without a hot key, the rows are partitioned by key and all later steps share that one shuffle.
-    With one, they are sliced by `slice_by` or, by default, into ranges of even size, which suits
-    orders in which any number of rows can share one moment.
+    A large table gets more partitions than the session's, so a task's share does not grow with it.
+    With a hot key, they are sliced by `slice_by` or, by default, into ranges of even size, which
+    suits orders in which any number of rows can share one moment.
     """
-    hot_rows = hot_key_size(rows, keys)
+    partitions, hot_rows = key_load(rows, keys)
     if hot_rows is None:
-        return rows.repartition(*keys), Ordering(keys, order, slice_by=None)
+        by_key = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+        return by_key, Ordering(keys, order, slice_by=None)
     if slice_by is None:
         # Ranges of about the square root of the key's rows keep both them and their number small.
         number = F.shiftright(F.monotonically_increasing_id(), hot_rows.bit_length() // 2)
@@ -58,18 +60,12 @@ def arrange(
 
 def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row, null for its first."""
-    previous = F.lag(F.struct(*columns))
-    if ordering.slice_by is None:
-        return rows.withColumn("previous", previous.over(ordering.window()))
-    in_slice = ordering.window("_slice")
-    rows = rows.withColumn("_slice", ordering.slice_by).withColumns(
-        {"previous": previous.over(in_slice), "_next": F.lead("_slice").over(in_slice)}
-    )
-    # The first and last rows of a key's slices gather in its null lane, where each first row finds
-    # the last row of the slice before. All other rows already have their answer and stay apart.
-    in_lane = ordering.window(F.when(F.col("previous").isNotNull(), F.col("_next")))
-    rows = rows.withColumn("previous", F.coalesce("previous", previous.over(in_lane)))
-    return rows.drop("_slice", "_next")
+    return _with_neighbour(rows, ordering, columns, "previous", rows_back=1)
+
+
+def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
+    """Add `next`: a struct of `columns` from the key's following row, null for its last."""
+    return _with_neighbour(rows, ordering, columns, "next", rows_back=-1)
 
 
 def with_running_sum(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
@@ -127,6 +123,24 @@ def with_sum_ahead(
     return summed.where(F.col("_slice") == own_slice).drop("_slice")
 
 
+def _with_neighbour(
+    rows: DataFrame, ordering: Ordering, columns: Sequence[str], name: str, rows_back: int
+) -> DataFrame:
+    """Both directions read the rows in the same order, so that they can share a sort."""
+    neighbour = F.lag(F.struct(*columns), rows_back)
+    if ordering.slice_by is None:
+        return rows.withColumn(name, neighbour.over(ordering.window()))
+    in_slice = ordering.window("_slice")
+    rows = rows.withColumn("_slice", ordering.slice_by).withColumns(
+        {name: neighbour.over(in_slice), "_opposite": F.lead("_slice", rows_back).over(in_slice)}
+    )
+    # The first and last rows of a key's slices gather in its null lane, where each finds the near
+    # end of the adjoining slice. All other rows already have their answer and stay apart.
+    in_lane = ordering.window(F.when(F.col(name).isNotNull(), F.col("_opposite")))
+    rows = rows.withColumn(name, F.coalesce(name, neighbour.over(in_lane)))
+    return rows.drop("_slice", "_opposite")
+
+
 def _with_running(
     rows: DataFrame,
     ordering: Ordering,

@@ -1,20 +1,45 @@
-"""Telling whether a table can safely be partitioned by a key."""
+"""Telling whether a table can safely be partitioned by a key, and into how many parts."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.ranking import count_by
 
+# A table is cut into enough partitions for this many rows in each, on average.
+MAX_TASK_ROWS = 1_000_000
 
-def hot_key_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The rows of the largest key if it is hot, with more than half of what one task should get.
+
+class KeyLoad(NamedTuple):
+    """What it takes to share a table between tasks by key.
+
+    `partitions` is the number that it needs, or None if the session's shuffle partitions will do.
+    `hot_rows` is the size of its largest key, or None unless that fills over half a task's share.
+    """
+
+    partitions: int | None
+    hot_rows: int | None
+
+
+def key_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
+    """Measure how `rows` fall to their `keys`.
 
     This runs a job, but a light one: it needs only the key columns and shuffles only counts.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
     largest, total = count_by(rows, keys, "size").agg(F.max("size"), F.sum("size")).first()
-    return largest if total and largest > total / tasks / 2 else None
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil((total or 0) / MAX_TASK_ROWS)
+    tasks = max(configured, needed, spark.sparkContext.defaultParallelism)
+    return KeyLoad(
+        partitions=tasks if needed > configured else None,
+        hot_rows=largest if total and largest > total / tasks / 2 else None,
+    )
+
+
+def hot_key_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """The rows of the largest key if it is hot, with more than half of what one task should get."""
+    return key_load(rows, keys).hot_rows

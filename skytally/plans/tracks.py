@@ -1,13 +1,11 @@
 """The paths that flights took, rebuilt from the snapshots and from the trails in their details."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, Point, between, distance_km, is_valid
 from skytally.functions.times import DAY, HOUR, floor_to
-from skytally.operators.ordered import Ordering, arrange, with_previous, with_running_sum
+from skytally.operators.ordered import Ordering, arrange, with_next, with_previous, with_running_sum
 from skytally.operators.ranking import latest_per_key
 from skytally.plans.entities import DESTINATION, ORIGIN, is_fix
 
@@ -53,25 +51,30 @@ def resampled_tracks(
     is_jump = F.coalesce(F.col("speed_kmh") > max_speed_kmh, F.lit(False))
     points, along_track = _track_points(positions)
     entered = _with_steps(points, along_track).withColumn("is_jump", is_jump).drop("previous")
-    backwards = with_previous(entered, replace(along_track, order=[time.desc()]), ["is_jump"])
-    sound = backwards.where(~(F.col("is_jump") & F.col("previous.is_jump").eqNullSafe(True)))
-
-    first, last = floor_to(began + every - 1, every), floor_to(time, every)
-    steps = _with_steps(sound.drop("previous"), along_track)
-    usable = steps.where(~is_jump & (F.col("seconds") <= max_gap) & (first <= last))
-    share = (ts - began) / F.col("seconds")
+    left = with_next(entered, along_track, ["is_jump"])
+    sound = left.where(~(F.col("is_jump") & F.col("next.is_jump").eqNullSafe(True))).drop("next")
+
+    is_usable = ~is_jump & (F.col("seconds") <= max_gap)
+    steps = _with_steps(sound, along_track).withColumn("is_usable", is_usable)
+    steps = with_next(steps, along_track, ["is_usable"])
+    # The moment at which two usable steps meet is left to the later one, so no row comes twice.
+    until = F.when(F.col("next.is_usable"), time - 1).otherwise(time)
+    first, last = floor_to(began + every - 1, every), floor_to(until, every)
+    usable = steps.where(F.col("is_usable") & (first <= last))
+    share, km = (ts - began) / F.col("seconds"), F.col("distance_km")
     climb = F.col("altitude").cast("double") - F.col("previous.altitude")
     on_the_way = {
-        name: F.when(F.col("distance_km") > 0, moved).otherwise(F.col(name))
-        for name, moved in zip(POSITION, between(_STEP_START, POSITION, share))
+        name: F.when(km > 0, moved).otherwise(F.col(name))
+        for name, moved in zip(POSITION, between(_STEP_START, POSITION, share, km))
     } | {"altitude": F.col("previous.altitude") + share * climb}
 
     def value(name: str) -> Column:
         at_an_end = F.when(ts == time, F.col(name)).when(ts == began, F.col("previous")[name])
-        return at_an_end.otherwise(on_the_way[name]).alias(name)
+        # Adding zero turns -0.0 into 0.0.
+        return (at_an_end.otherwise(on_the_way[name]) + 0.0).alias(name)
 
     moments = usable.withColumn("ts", F.explode(F.sequence(first, last, F.lit(every))))
-    return moments.select("id", "ts", *map(value, on_the_way)).distinct()
+    return moments.select("id", "ts", *map(value, on_the_way))
 
 
 def position_jumps(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:

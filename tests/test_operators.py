@@ -49,6 +49,17 @@ def test_previous_rows_and_running_totals_do_not_depend_on_the_slices(spark, ser
     assert_rows(rows.select("key", "time", "previous.time", "total", "peak"), expected)
 
 
+@pytest.mark.parametrize("width", [None, 1, 7, 10_000])
+def test_next_rows_do_not_depend_on_the_slices(spark, series, width):
+    by_time = ordered.Ordering(["key"], ["time"], slices(width) if width else None)
+    rows = ordered.with_next(frame(spark, SERIES, series), by_time, ["time"])
+    expected = [
+        (key, time, min((t for k, t, _ in series if k == key and t > time), default=None))
+        for key, time, _ in series
+    ]
+    assert_rows(rows.select("key", "time", "next.time"), expected)
+
+
 def test_an_as_of_join_never_looks_ahead_or_fills_nulls(spark, series):
     history = [(key, time, value or None) for key, time, value in series[5::9]]
     rows = frame(spark, SERIES, series).drop("value")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally import runtime
 from skytally.operators.lookup import look_up
 from skytally.operators.ordered import arrange, with_previous
-from skytally.plans import cleaning, entities, hubs, ingest
+from skytally.plans import cleaning, entities, hubs, ingest, tracks
 from skytally.queries import flights, headline, traffic
 from skytally.sources.tables import Tables
 from tests.builders import NOON, input_table, times
@@ -104,6 +104,31 @@ def test_without_a_hot_key_all_ordered_steps_share_one_shuffle(spark, data_root,
     assert physical_plan(query(spark, str(data_root / "sf0.1"))).count("Exchange") == 1
 
 
+def test_a_task_gets_no_more_ordered_rows_as_the_table_grows(spark):
+    def most_in_a_task(total):
+        rows = spark.range(total).withColumn("key", F.floor(F.col("id") / 100))
+        arranged, _ = arrange(rows, ["key"], ["id"])
+        by_task = arranged.groupBy(F.spark_partition_id()).count()
+        return max(task["count"] for task in by_task.collect())
+
+    assert most_in_a_task(6_000_000) < 1_100_000
+    assert most_in_a_task(12_000_000) < 1_100_000
+
+
+def test_tracks_are_resampled_in_one_sort_without_holding_the_result(spark):
+    positions = spark.range(300).select(
+        (F.col("id") % 100).cast("string").alias("id"),
+        (F.floor(F.col("id") / 100) * 600).alias("position_time"),
+        F.lit(NOON).alias("run_ts"),
+        *(F.lit(0.0).alias(name) for name in ("latitude", "longitude", "altitude")),
+    )
+    resampled = tracks.resampled_tracks(positions)
+    plan = physical_plan(resampled)
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Aggregate")) == (1, 1, 0)
+    moments = [(str(flight), ts) for flight in range(100) for ts in range(0, 1201, 300)]
+    assert sorted(row[:2] for row in resampled.collect()) == sorted(moments)
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     files = runtime.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
