@@ -11,6 +11,7 @@ loads and days that hold the runs they ask for. A dataset has one writer at a ti
 """
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from skytally.functions.times import (
 )
 from skytally.operators.lookup import semi_join
 from skytally.operators.ranking import count_by, once_per_key
+from skytally.operators.skew import MAX_TASK_ROWS
 from skytally.runtime import empty_frame, materialize, session_defaults
 from skytally.schemas import BOOLEAN, LONG, RUN, TEXT, record
 from skytally.sources import files
@@ -218,23 +220,30 @@ class SnapshotTable:
         return self._run_folder(load, run_ts)
 
     def stage(
-        self, rows: DataFrame, folder_per_run: bool = False, order: Sequence[ColumnOrName] = ()
+        self,
+        rows: DataFrame,
+        folder_per_run: bool = False,
+        order: Sequence[ColumnOrName] = (),
+        key: Sequence[str] = (),
     ) -> Load:
-        """Write `rows` as a new load, out of sight until `commit`.
+        """Write `rows` as a new load, out of sight until `commit`. A `key` is kept once per run.
 
         By default the runs of a day share files, sorted by run so that Parquet statistics skip the
         others. That needs no shuffle and keeps a backfill of many runs from making many tiny files.
         With a folder per run, the files of each run, taken by name, hold its rows in `order`.
         """
         load, folders = self._next_load(folder_per_run), _folders()
-        rows = rows.select(*self.schema.names, "run_ts")
+        rows = rows.select(*self.schema.names, "run_ts").withColumns(folders)
+        if key:
+            # With the folders in front, the sort that finds the copies also serves the writer.
+            rows = once_per_key(rows, [*folders, "run_ts", *key])
         if folder_per_run:
             folders["run_id"] = second_stamp("run_ts")
-            rows = rows.withColumns(folders).drop("run_ts")
+            rows = rows.withColumn("run_id", folders["run_id"]).drop("run_ts")
             # Unlike a repartition, both of these split a run that is too large for one task.
             rows = rows.orderBy(*folders, *order) if order else rows.hint("rebalance", "run_id")
         else:
-            rows = rows.withColumns(folders).sortWithinPartitions(*folders, "run_ts")
+            rows = rows.sortWithinPartitions(*folders, "run_ts")
         options = files.WITHOUT_LOCAL_CHECKSUMS if folder_per_run else {}
         self._writer(rows).partitionBy(*folders).save(self._load_folder(load.name), **options)
         return load
@@ -257,10 +266,10 @@ class SnapshotTable:
             return
         rows = self._read_entries(pending)
         if key:
-            rows = once_per_key(rows, [*key, "run_ts"]).repartitionByRange("run_ts", *key)
+            rows = _in_ranges(rows, pending, key)
         else:
             rows = rows.withColumns(_folders()).hint("rebalance", "snapshot_date")
-        self._entries.revise(pending, self._entries_of(self.stage(rows), compacted=True))
+        self._entries.revise(pending, self._entries_of(self.stage(rows, key=key), compacted=True))
 
     def expire(self, before: date) -> None:
         """Withdraw all days `before` the given one from readers, all at once."""
@@ -365,6 +374,28 @@ def runs_of(rows: DataFrame) -> DataFrame:
     return rows.select("run_ts").distinct()
 
 
+def _in_ranges(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal out the `rows` of `entries` in ranges of run and `key`, so that copies share a task.
+
+    No range can split a hot group of copies, one that fills over half a task's share. The runs
+    that hold one, fewer than two per task, lose their copies first.
+    """
+    in_run = ["run_ts", *key]
+    runs = entries.groupBy("run_ts").agg(F.sum("row_count").alias("size"))
+    largest_run, total = runs.agg(F.max("size"), F.sum("size")).first()
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(total / MAX_TASK_ROWS)
+    half_share = total / max(configured, needed) / 2
+    if largest_run > half_share:
+        hot = count_by(rows, in_run, "size").where(F.col("size") > max(half_share, 1))
+        hot_runs = [timestamp_literal(run.run_ts) for run in runs_of(hot).collect()]
+        is_hot = F.col("run_ts").isin(hot_runs)
+        rows = rows.where(~is_hot).union(once_per_key(rows.where(is_hot), in_run))
+    if needed > configured:
+        return rows.repartitionByRange(needed, *in_run)
+    return rows.repartitionByRange(*in_run)
+
+
 def _as_entries(run_counts: DataFrame, load: Load, compacted: bool = False) -> DataFrame:
     values = {"load": load.name, "folder_per_run": load.folder_per_run, "compacted": compacted}
     entries = run_counts.withColumns({name: F.lit(value) for name, value in values.items()})

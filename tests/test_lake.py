@@ -1,7 +1,7 @@
 """Snapshot datasets and keyed tables: round trips, repeated writes and interrupted ones."""
 
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skytally.schemas import LONG, TEXT, record
 from skytally.sources import files
 from skytally.sources.keyed import KeyedTable
+from skytally.sources.snapshots import SnapshotTable
 from tests.builders import frame
 from tests.comparing import assert_rows, file_contents, physical_plan, rows_of
 
@@ -17,6 +18,7 @@ EVENING = datetime(2024, 2, 29, 23, 59, 59)
 MIDNIGHT = datetime(2024, 3, 1)
 AFTERNOON = datetime(2024, 3, 1, 13, 5, 9)
 STORED = [("a", EVENING), ("a", MIDNIGHT), ("b", MIDNIGHT), ("b", MIDNIGHT), (None, AFTERNOON)]
+HOURLY = [(f"f{n}", MIDNIGHT + timedelta(hours=hour)) for hour in range(12) for n in range(10)]
 
 
 @pytest.fixture
@@ -29,6 +31,19 @@ def table(lake):
     return lake.current("Totals", record(id=TEXT, total=LONG), ["id"])
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that snapshot datasets have handed to a writer."""
+    writer, frames = SnapshotTable._writer, []
+
+    def recording_writer(table, rows):
+        frames.append(rows)
+        return writer(table, rows)
+
+    monkeypatch.setattr(SnapshotTable, "_writer", recording_writer)
+    return frames
+
+
 def listings(spark, rows):
     return frame(spark, "id string, run_ts timestamp_ntz", rows)
 
@@ -145,6 +160,35 @@ def test_compaction_drops_repeats_and_leaves_compact_days_alone(spark, snapshots
     assert_rows(snapshots.read(), [*set(STORED), ("late", EVENING)])
 
 
+def test_compaction_shuffles_and_sorts_its_rows_once(spark, snapshots, written):
+    snapshots.append_runs(listings(spark, HOURLY * 2), folder_per_run=True)
+    snapshots.compact(key=["id"])
+    plan = physical_plan(written[-1])
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+    assert_rows(snapshots.read(), HOURLY)
+
+
+def test_a_hot_group_of_copies_is_dropped_before_it_is_shuffled(spark, snapshots, written):
+    snapshots.append_runs(listings(spark, HOURLY + HOURLY[:1] * 30), folder_per_run=True)
+    snapshots.compact(key=["id"])
+    assert "WindowGroupLimit" in physical_plan(written[-1]).rpartition("Exchange")[2]
+    assert_rows(snapshots.read(), HOURLY)
+
+
+def test_compaction_finds_copies_and_null_keys_across_loads(spark, snapshots):
+    rows = [*HOURLY, (None, MIDNIGHT), ("", MIDNIGHT), (None, EVENING)]
+    snapshots.append_runs(listings(spark, rows), folder_per_run=True)
+    snapshots.append(listings(spark, rows * 2))
+    snapshots.compact(key=["id"])
+    assert_rows(snapshots.read(), rows)
+
+
+def test_an_empty_snapshot_can_be_compacted(spark, snapshots):
+    snapshots.write_snapshot(listings(spark, []), MIDNIGHT)
+    snapshots.compact(key=["id"])
+    assert_rows(snapshots.read(), [])
+
+
 def test_an_interrupted_compaction_leaves_the_old_form(spark, snapshots, monkeypatch):
     def stop(*_):
         raise InterruptedError
