compact_daily_snapshots: drop copies without shuffling the runs

Symptom: Storing and compacting 49 MB of flights wrote and read 294 MB of shuffle.
Evidence: Compaction sampled all rows and then range-shuffled them whole (144 MB) only to bring copies together, although copies share a run and are already stored by run.
Fix: Each task now reads a bundle of whole runs, sized from the catalogue, and drops their copies itself; only a run too large for one task is still shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 733 -> 757 s, shuffle 4.47 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.44 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3137 -> 2486 s, shuffle 26.94 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 8.23 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 954 -> 884 s, shuffle 4.50 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.43 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -16,7 +16,9 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from skytally.functions.times import (
 from skytally.operators.lookup import semi_join
 from skytally.operators.ranking import count_by, once_per_key
 from skytally.operators.skew import MAX_TASK_ROWS
-from skytally.runtime import empty_frame, materialize, session_defaults
+from skytally.runtime import concurrently, empty_frame, materialize, session_defaults
 from skytally.schemas import BOOLEAN, LONG, RUN, TEXT, record
 from skytally.sources import files
 from skytally.sources.keyed import KeyedTable
@@ -43,6 +45,10 @@ _ENTRY = record(
     RUN, load=TEXT, folder_per_run=BOOLEAN, compacted=BOOLEAN, row_count=LONG, day_runs=LONG
 )
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# By default Spark runs a union of single partitions as one task.
+_TASK_PER_PART = {"spark.sql.unionOutputPartitioning": "false"}
+# Compaction does not aim for files of fewer rows than this, however many tasks it could use.
+_MIN_FILE_ROWS = 50_000
 
 LAYOUT_FILE = "layout.json"
 
@@ -55,6 +61,14 @@ class Load:
     folder_per_run: bool
 
 
+class _Runs(NamedTuple):
+    """The consecutive runs from `first` to `last`, and the number of their rows."""
+
+    first: datetime
+    last: datetime
+    size: int
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A dataset whose rows have the columns of `schema` and the `run_ts` of their snapshot.
@@ -264,12 +278,12 @@ class SnapshotTable:
         pending = entries.withColumn("is_compact", is_compact).where("NOT is_compact")
         if pending.isEmpty():
             return
-        rows = self._read_entries(pending)
         if key:
-            rows = _in_ranges(rows, pending, key)
+            load = self._stage_without_copies(pending, key)
         else:
-            rows = rows.withColumns(_folders()).hint("rebalance", "snapshot_date")
-        self._entries.revise(pending, self._entries_of(self.stage(rows, key=key), compacted=True))
+            rows = self._read_entries(pending).withColumns(_folders())
+            load = self.stage(rows.hint("rebalance", "snapshot_date"))
+        self._entries.revise(pending, self._entries_of(load, compacted=True))
 
     def expire(self, before: date) -> None:
         """Withdraw all days `before` the given one from readers, all at once."""
@@ -323,6 +337,27 @@ class SnapshotTable:
             rows = semi_join(rows, entries.select("run_ts", "load"))
         return rows.drop("load")
 
+    def _stage_without_copies(self, entries: DataFrame, key: Sequence[str]) -> Load:
+        """Write the days of `entries` as a new load, with `key` once per run and in run order.
+
+        Each day is a job of its own, so no plan has more parts than a day has runs.
+        """
+        sizes = entries.groupBy("run_ts").agg(F.sum("row_count")).collect()
+        runs = sorted(_Runs(run_ts, run_ts, size) for run_ts, size in sizes)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        share = min(max(sum(run.size for run in runs) // tasks, _MIN_FILE_ROWS), MAX_TASK_ROWS)
+        load = self._next_load(folder_per_run=False)
+
+        def rewrite(day: date, day_runs: list[_Runs]) -> None:
+            ranges = _in_ranges(self.read_day(day), day_runs, key, share)
+            parts = (once_per_key(rows, ["run_ts", *key]) for rows in ranges)
+            self._writer(reduce(DataFrame.union, parts)).save(self._day_folder(load.name, day))
+
+        days = groupby(runs, lambda run: run.first.date())
+        with session_defaults(self.spark, _TASK_PER_PART):
+            concurrently(self.spark, [partial(rewrite, day, list(group)) for day, group in days])
+        return load
+
     def _entries_of(self, load: Load, compacted: bool = False) -> DataFrame:
         run_counts = count_by(self._scan_load(load), ["run_ts"], "row_count")
         return _as_entries(run_counts, load, compacted)
@@ -374,26 +409,38 @@ def runs_of(rows: DataFrame) -> DataFrame:
     return rows.select("run_ts").distinct()
 
 
-def _in_ranges(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Deal out the `rows` of `entries` in ranges of run and `key`, so that copies share a task.
+def _in_ranges(
+    rows: DataFrame, runs: Sequence[_Runs], key: Sequence[str], share: int
+) -> list[DataFrame]:
+    """Cut the `rows` of `runs` into parts, with `share` rows to a task and copies in the same one.
 
-    No range can split a hot group of copies, one that fills over half a task's share. The runs
-    that hold one, fewer than two per task, lose their copies first.
+    Copies lie within one run, so a task that reads whole runs needs no shuffle. Only runs that are
+    too large for a task are dealt out, in ranges of `key`. No such range can split a hot group of
+    copies, one that fills over half a share. The runs that hold one lose their copies first.
     """
-    in_run = ["run_ts", *key]
-    runs = entries.groupBy("run_ts").agg(F.sum("row_count").alias("size"))
-    largest_run, total = runs.agg(F.max("size"), F.sum("size")).first()
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = math.ceil(total / MAX_TASK_ROWS)
-    half_share = total / max(configured, needed) / 2
-    if largest_run > half_share:
-        hot = count_by(rows, in_run, "size").where(F.col("size") > max(half_share, 1))
+    small = [bundle for bundle in _bundled(runs, share) if bundle.size <= share]
+    parts = [rows.where(_run_between(first, last)).coalesce(1) for first, last, _ in small]
+    if large := [run for run in runs if run.size > share]:
+        in_run = ["run_ts", *key]
+        rows = rows.where(F.col("run_ts").isin([timestamp_literal(run.first) for run in large]))
+        hot = count_by(rows, in_run, "size").where(F.col("size") > share / 2)
         hot_runs = [timestamp_literal(run.run_ts) for run in runs_of(hot).collect()]
         is_hot = F.col("run_ts").isin(hot_runs)
         rows = rows.where(~is_hot).union(once_per_key(rows.where(is_hot), in_run))
-    if needed > configured:
-        return rows.repartitionByRange(needed, *in_run)
-    return rows.repartitionByRange(*in_run)
+        tasks = math.ceil(sum(run.size for run in large) / share)
+        parts.append(rows.repartitionByRange(tasks, *in_run))
+    return parts
+
+
+def _bundled(runs: Sequence[_Runs], share: int) -> list[_Runs]:
+    """Join consecutive `runs` for as long as they have no more than `share` rows together."""
+    bundles: list[_Runs] = []
+    for run in runs:
+        if bundles and bundles[-1].size + run.size <= share:
+            bundles[-1] = _Runs(bundles[-1].first, run.last, bundles[-1].size + run.size)
+        else:
+            bundles.append(run)
+    return bundles
 
 
 def _as_entries(run_counts: DataFrame, load: Load, compacted: bool = False) -> DataFrame:

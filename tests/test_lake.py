@@ -48,6 +48,18 @@ def listings(spark, rows):
     return frame(spark, "id string, run_ts timestamp_ntz", rows)
 
 
+def numbered_listings(spark, sizes):
+    """Hourly runs from `MIDNIGHT` on, which list as many distinct flights as `sizes` says."""
+    runs = [(MIDNIGHT + timedelta(hours=hour), size) for hour, size in enumerate(sizes)]
+    ids = F.explode(F.sequence(F.lit(1), "size").cast("array<string>")).alias("id")
+    return frame(spark, "run_ts timestamp_ntz, size int", runs).select(ids, "run_ts")
+
+
+def rows_per_file(rows):
+    counts = rows.select(F.input_file_name().alias("file")).groupBy("file").count()
+    return [file["count"] for file in counts.collect()]
+
+
 def totals(spark, **values):
     return frame(spark, "id string, total long", values.items())
 
@@ -160,14 +172,57 @@ def test_compaction_drops_repeats_and_leaves_compact_days_alone(spark, snapshots
     assert_rows(snapshots.read(), [*set(STORED), ("late", EVENING)])
 
 
-def test_compaction_shuffles_and_sorts_its_rows_once(spark, snapshots, written):
+def test_compaction_sorts_its_rows_once_and_does_not_shuffle_them(spark, snapshots, written):
     snapshots.append_runs(listings(spark, HOURLY * 2), folder_per_run=True)
     snapshots.compact(key=["id"])
     plan = physical_plan(written[-1])
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (0, 1)
+    assert_rows(snapshots.read(), HOURLY)
+
+
+@pytest.mark.parametrize("folder_per_run", [False, True])
+def test_a_large_day_is_compacted_by_several_tasks(spark, snapshots, written, folder_per_run):
+    rows = numbered_listings(spark, [10_000] * 6)
+    snapshots.append_runs(rows.union(rows), folder_per_run)
+    snapshots.compact(key=["id"])
+    assert "Exchange" not in physical_plan(written[-1])
+    assert rows_per_file(snapshots.read()) == [20_000] * 3
+    assert_rows(snapshots.read(), rows_of(rows))
+
+
+def test_a_run_too_large_for_a_task_is_shuffled_and_sorted_once(spark, snapshots, written):
+    rows = numbered_listings(spark, [60_000])
+    snapshots.append_runs(rows.union(rows), folder_per_run=True)
+    snapshots.compact(key=["id"])
+    plan = physical_plan(written[-1])
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+    assert len(rows_per_file(snapshots.read())) == 3
+    assert_rows(snapshots.read(), rows_of(rows))
+
+
+def test_a_run_swollen_by_copies_is_compacted_beside_small_ones(spark, snapshots, written):
+    copies = listings(spark, [HOURLY[50]] * 60_000)
+    snapshots.append_runs(listings(spark, HOURLY * 2).union(copies), folder_per_run=True)
+    snapshots.compact(key=["id"])
+    _, shuffle, before_shuffle = physical_plan(written[-1]).rpartition("Exchange")
+    assert shuffle and "WindowGroupLimit" in before_shuffle
     assert_rows(snapshots.read(), HOURLY)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_compaction_keeps_null_keys_and_revives_no_replaced_run(spark, lake, file_format):
+    def with_callsign(rows):
+        return listings(spark, rows).withColumn("callsign", F.lit("Q0"))
+
+    snapshots = lake.snapshots("ingest", "Flights", record(id=TEXT, callsign=TEXT), file_format)
+    snapshots.append_runs(with_callsign(STORED * 2))
+    revised = with_callsign([("", MIDNIGHT), (None, MIDNIGHT)] * 2)
+    snapshots.replace_runs(revised.select("run_ts"), snapshots.stage(revised))
+    snapshots.compact(key=["id"])
+    kept = [STORED[0], ("", MIDNIGHT), (None, MIDNIGHT), STORED[4]]
+    assert_rows(snapshots.read().drop("callsign"), kept)
+
+
 def test_a_hot_group_of_copies_is_dropped_before_it_is_shuffled(spark, snapshots, written):
     snapshots.append_runs(listings(spark, HOURLY + HOURLY[:1] * 30), folder_per_run=True)
     snapshots.compact(key=["id"])
