stream_tracking_sessions: shuffle each report once, by flight

Symptom: Tracking sessions over 49 MB of flights wrote and read 207 MB of shuffle.
Evidence: Each batch moved its reports up to five times, at 6 to 9 MB each: once to store them, twice to find their newest version, and twice by time slot for a self-join.
Fix: One shuffle by flight now drops the copies and finds each flight's unbroken spans, and only sums of those spans are chained into sessions; stored reports are read just for the sessions that a batch reopens.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1027 -> 475 s, shuffle 3.58 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.41 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 219 -> 107 MB; at 6 GB of input CPU 2945 -> 1140 s, shuffle 20.18 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 2.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 606 -> 277 MB; with hot keys, at 1 GB of input CPU 987 -> 408 s, shuffle 3.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.39 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 219 -> 107 MB.

@@ -4,6 +4,8 @@ The job remembers every report, in time order. Each batch rebuilds just the sess
 reports can touch, and reads only the periods in which those lie.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from skytally.functions.text import is_known
 from skytally.functions.times import DAY, HOUR, floor_to
 from skytally.operators.lookup import semi_join
 from skytally.operators.pruning import Range, covering_ranges, overlaps
+from skytally.operators.skew import hot_key_size
 from skytally.runtime import materialize
 from skytally.schemas import LONG, TEXT, record
 from skytally.sources.keyed import KeyedTable
@@ -37,29 +40,39 @@ def track_sessions(positions: DataFrame, lake: Lake, interval: str | None = None
     """Keep `tracking_sessions` up to date."""
     job, time, sessions = "track_sessions", F.col("position_time"), tracking_sessions(lake)
     usable = positions.where(is_known("registration") & time.isNotNull()).select(*SESSIONS_INPUT)
-    reports = lake.state(job, usable.schema, ["position_time", "registration", "id", "run_ts"])
+    key = ["position_time", "registration", "id", "run_ts"]
+    # A report never changes, so there is no newest to search for. `_sessionize` skips the copies.
+    reports = replace(lake.state(job, usable.schema, key), insert_only=True)
 
     def revise(batch: DataFrame) -> None:
-        arrived = reports.upsert(batch.distinct())
-        daily = arrived.groupBy(F.col("registration").alias("aircraft"), floor_to(time, DAY))
-        reach = daily.agg(
-            (F.min(time) - GAP_SECONDS).alias("first"), (F.max(time) + GAP_SECONDS).alias("last")
-        ).select("aircraft", "first", "last")
-
-        span = ("session_start", "session_end")
-        nearby = _on_each_day(sessions.read().where(overlaps(*span, _periods(reach))), *span)
-        is_reached = _meets_stretch(F.col("day"), *span)
-        reopened = materialize(semi_join(nearby, _by_day(reach), is_reached).drop("day").distinct())
-
-        stretches = reach.union(reopened.select("registration", *span))
-        moment = ("position_time", "position_time")
-        history = reports.read(_by_day(stretches), _meets_stretch(floor_to(time, DAY), *moment))
-        history = history.where(overlaps(*moment, _periods(stretches)))
-        sessions.revise(reopened, _sessionize(history))
+        # Copies are worth a shuffle of their own only if so many could swamp their flight's task.
+        with reports.upserting(batch.distinct() if hot_key_size(batch, ["id"]) else batch) as new:
+            reopened = materialize(_within_reach(sessions.read(), new))
+            sessions.revise(reopened, _sessionize(new.union(_reports_in(reopened, reports))))
 
     return start(usable, revise, lake, job, interval)
 
 
+def _within_reach(sessions: DataFrame, reports: DataFrame) -> DataFrame:
+    """The `sessions` that `reports` may extend or join."""
+    time, span = F.col("position_time"), ("session_start", "session_end")
+    daily = reports.groupBy(F.col("registration").alias("aircraft"), floor_to(time, DAY))
+    reach = daily.agg(
+        (F.min(time) - GAP_SECONDS).alias("first"), (F.max(time) + GAP_SECONDS).alias("last")
+    ).select("aircraft", "first", "last")
+    nearby = _on_each_day(sessions.where(overlaps(*span, _periods(reach))), *span)
+    is_reached = _meets_stretch(F.col("day"), *span)
+    return semi_join(nearby, _by_day(reach), is_reached).drop("day").distinct()
+
+
+def _reports_in(sessions: DataFrame, reports: KeyedTable) -> DataFrame:
+    """The stored `reports` that make up `sessions`."""
+    spans = sessions.select("registration", "session_start", "session_end")
+    stretches, time = spans.toDF("aircraft", "first", "last"), "position_time"
+    history = reports.read(_by_day(stretches), _meets_stretch(floor_to(time, DAY), time, time))
+    return history.where(overlaps(time, time, _periods(stretches)))
+
+
 def _periods(stretches: DataFrame) -> list[Range]:
     """A few periods that cover `stretches`, each of an `aircraft` from `first` to `last`."""
     buckets = [floor_to("first", width) for width in (360 * DAY, 30 * DAY, DAY, 3 * HOUR)]
@@ -83,24 +96,59 @@ def _meets_stretch(day: Column, start: str, end: str) -> Column:
 def _sessionize(reports: DataFrame) -> DataFrame:
     """Group reports into sessions without ever sorting all the reports of one aircraft.
 
-    No session can end within a slot of time as long as the gap, so it is enough to chain slots.
+    No session can end within a span, or within a slot of time as long as the gap. So it is enough
+    to sum up the spans that begin in each slot, and to chain those sums.
     """
-    slot, time = ["registration", "slot"], "position_time"
-    reports = reports.withColumn("slot", floor_to(time, GAP_SECONDS))
-    in_order = Window.partitionBy("registration").orderBy("slot")
-    continues = F.lag("last").over(in_order) >= F.col("first") - GAP_SECONDS
-    starts = (
-        reports.groupBy(*slot)
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-        .select(*slot, F.max("opens_at").over(in_order).alias("session_start"))
-    )
-    return (
-        reports.join(starts, slot)
-        .groupBy("registration", "session_start")
+    last_seen_slot = floor_to("last_seen", GAP_SECONDS).alias("last_seen_slot")
+    slots = (
+        _with_spans(reports)
+        .groupBy("registration", floor_to("span_start", GAP_SECONDS), last_seen_slot)
         .agg(
-            F.max(time).alias("session_end"),
+            F.min("position_time").alias("first"),
+            F.max("position_time").alias("last"),
             F.count("*").alias("reports"),
-            F.count_distinct("id").alias("flights"),
+            F.count(F.when(F.col("opens_span"), F.col("id"))).alias("flights"),
         )
     )
+    in_order = Window.partitionBy("registration").orderBy("first")
+    tracked_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # A flight that is picked up again counts anew only if it was last seen before the session.
+    is_counted = F.col("last_seen_slot") >= floor_to("session_start", GAP_SECONDS)
+    session = Window.partitionBy("registration", "session_start")
+    totals = {
+        "session_end": F.max("last").over(session),
+        "reports": F.sum("reports").over(session),
+        "flights": F.sum(F.when(is_counted, 0).otherwise(F.col("flights"))).over(session),
+    }
+    return (
+        slots.withColumn("opens", _follows_gap(F.col("first"), tracked_until))
+        .withColumn("session_start", F.max(F.when(F.col("opens"), F.col("first"))).over(in_order))
+        .withColumns(totals)
+        .where("opens")
+        .select(*_SESSION.names)
+    )
+
+
+def _with_spans(reports: DataFrame) -> DataFrame:
+    """Each report once, with its span: a series of one flight's reports that no gap interrupts.
+
+    Adds `opens_span`, `span_start` and `last_seen`, the end of the flight's span before, if any.
+    """
+    time, run, opens = F.col("position_time"), F.col("run_ts"), F.col("opens_span")
+    in_order = Window.partitionBy("registration", "id").orderBy(time, run)
+    time_before, run_before = F.col("time_before"), F.col("run_before")
+    previous = {"time_before": F.lag(time).over(in_order), "run_before": F.lag(run).over(in_order)}
+    span = {
+        "span_start": F.max(F.when(opens, time)).over(in_order),
+        "last_seen": F.max(F.when(opens, time_before)).over(in_order),
+    }
+    return (
+        reports.withColumns(previous)
+        .where(~(time.eqNullSafe(time_before) & run.eqNullSafe(run_before)))
+        .withColumn("opens_span", _follows_gap(time, time_before))
+        .withColumns(span)
+    )
+
+
+def _follows_gap(time: Column, tracked_until: Column) -> Column:
+    return tracked_until.isNull() | (tracked_until < time - GAP_SECONDS)

@@ -1,6 +1,7 @@
 """However its input is cut, ordered, repeated or interrupted, a stream ends in the same state."""
 
 import os
+import random
 from contextlib import suppress
 from datetime import timedelta
 
@@ -9,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from skytally.queries import by_name, streams
 from skytally.queries.sql import statements
+from skytally.sources.keyed import KeyedTable
 from skytally.sources.tables import Tables
 from skytally.streaming import flight_state, matching, runner, sessions, zones
 from tests.awkward import awkward_tables
 from tests.builders import NOON, write_table, write_tables
-from tests.comparing import assert_matches_sql, assert_rows, file_contents
+from tests.comparing import assert_matches_sql, assert_rows, file_contents, physical_plan
 
 STREAMS = [name for name, query in by_name().items() if query.__module__ == streams.__name__]
 STREAMED_TABLES = ("flights", "flights_detailed", "landed_details")
@@ -64,6 +66,31 @@ def deliver(spark, tmp_path):
     return land
 
 
+@pytest.fixture
+def track(lake, deliver):
+    """A function that tracks a batch of (id, run_ts, registration, time) and gives the sessions."""
+
+    def run(*reports):
+        rows = [dict(zip(sessions.SESSIONS_INPUT, report)) for report in reports]
+        sessions.track_sessions(deliver("flights", *rows), lake).awaitTermination()
+        return sessions.tracking_sessions(lake).read()
+
+    return run
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the frames that keyed tables have written."""
+    write, plans = KeyedTable._write, []
+
+    def recording_write(table, rows, *level):
+        plans.append(physical_plan(rows))
+        return write(table, rows, *level)
+
+    monkeypatch.setattr(KeyedTable, "_write", recording_write)
+    return plans
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_rows_repeats_and_a_crash_change_nothing(
     spark, shuffled_dir, lake, crash_after_second_batch, name
@@ -140,6 +167,53 @@ def test_a_late_report_joins_two_sessions(lake, deliver):
     assert_rows(report(2700, 0), [(-1, 5400, 4, 2), last])
 
 
+def test_reports_are_shuffled_once_on_their_way_into_sessions(track, written_plans):
+    reports = [(f"f{n}", at(run), f"X-{n}", run * 60) for n in range(1000) for run in (0, 15)]
+    assert_rows(track(*reports * 2), [(f"X-{n}", 0, 900, 2, 1) for n in range(1000)])
+    remembered, revised = written_plans
+    assert "Exchange" not in remembered
+    assert revised.count("Join") == 1
+    assert revised.rpartition("HashAggregate")[2].count("Exchange") == 1
+
+
+def test_a_hot_group_of_copies_is_dropped_before_it_is_remembered(track, written_plans):
+    assert_rows(track(*[("f1", NOON, "X-A", 0)] * 1000), [("X-A", 0, 0, 1, 1)])
+    assert "HashAggregate" in written_plans[0].rpartition("Exchange")[2]
+
+
+def test_a_flight_that_is_picked_up_again_counts_once_in_each_session(track):
+    resumed = [("f1", at(time), "X-A", time) for time in (2699, 5400, 8101)]
+    assert_rows(track(*resumed), [("X-A", time, time, 1, 1) for time in (2699, 5400, 8101)])
+    bridged = track(("f2", NOON, "X-A", 4000))
+    assert_rows(bridged, [("X-A", 2699, 5400, 3, 2), ("X-A", 8101, 8101, 1, 1)])
+
+
+def test_sessions_match_their_sql_with_nulls_copies_and_overlapping_flights(track, tmp_path):
+    choose = random.Random(7).choice
+    aircraft = [None, "", "N/A", *(f"X-{n}" for n in range(30))]
+    times = [step * 900 + off for step in range(-150, 150) for off in (0, 1)]
+    values = ([None, "f1", "f2"], [None, NOON], aircraft, times)
+    reports = [tuple(map(choose, values)) for _ in range(6000)]
+    for batch in (reports[:3000] * 2, [], reports[2000:5900], reports[5800:]):
+        result = track(*batch)
+    assert_matches_sql(result, statements()["stream_tracking_sessions"], str(tmp_path))
+
+
+def test_a_stop_between_storing_sessions_and_reports_changes_nothing(track, monkeypatch):
+    commit = KeyedTable._commit
+
+    def commit_only_sessions(table, version):
+        if "session_end" not in table.key:
+            raise InterruptedError
+        commit(table, version)
+
+    track(("f1", at(0), "X-A", 0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "_commit", commit_only_sessions)
+        track(("f1", at(15), "X-A", 900))
+    assert_rows(track(("f2", at(30), "X-A", 1800)), [("X-A", 0, 1800, 3, 2)])
+
+
 def test_a_late_listing_moves_a_takeoff(lake, deliver):
     def listed(flags):
         rows = [{"id": "f1", "run_ts": at(time), "on_ground": flag} for time, flag in flags.items()]
