hub_connection_counts: keep the rolling counts on the arrival's row

Symptom: Counting connections over 38 MB of flight details wrote and read 116 MB of shuffle.
Evidence: Every movement was copied into four scopes and two time slices (1.65 million rows, 53 MB in one shuffle), and joining the counts back to the arrivals moved 30 MB more.
Fix: with_sum_ahead can add subtotals within its one shuffle and no longer copies rows that add nothing, so the four counts are columns of each arrival and the join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 420 -> 248 s, shuffle 1.13 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 176 -> 118 MB; at 6 GB of input CPU 875 -> 484 s, shuffle 4.84 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 359 -> 260 s, shuffle 1.13 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 176 -> 118 MB.

@@ -6,7 +6,7 @@ independently, and only a summary of each slice meets the rest of its key. `arra
 keys and chooses; the results are the same either way.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -101,26 +101,44 @@ def as_of_join(
 
 
 def with_sum_ahead(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, start: int, end: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    name: str,
+    start: int,
+    end: int,
+    subtotals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add `name`: the sum of `value` over the key's rows from `start` to `end` seconds later.
 
+    `subtotals` names further sums, each over those of the rows that also agree in the given
+    column. All sums share one shuffle.
+
     Both bounds are inclusive and not negative. Time is cut into slices as long as the look-ahead,
-    and each row is lent to the slice before its own. With one row per key and second, a task thus
-    sorts at most `2 * (end + 1)` rows of a key.
+    and each row that adds anything is lent to the slice before its own. With one row per key and
+    second, a task thus sorts at most `2 * (end + 1)` rows of a key.
     """
     width = end + 1
     own_slice = floor_to(time, width)
+    is_own = F.col("_slice") == own_slice
     lent = rows.withColumn("_slice", F.explode(F.array(own_slice, own_slice - width)))
+    lent = lent.where(is_own | (F.col(value) != 0))
 
-    def total_until(offset: int) -> Column:
-        in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.col(time) - F.col("_slice"))
-        total = F.sum(value).over(in_slice.rangeBetween(Window.unboundedPreceding, offset))
+    def total_until(offset: int, parts: Sequence[str]) -> Column:
+        in_slice = Window.partitionBy(*keys, "_slice", *parts)
+        in_order = in_slice.orderBy(F.col(time) - F.col("_slice"))
+        total = F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, offset))
         return F.coalesce(total, F.lit(0))
 
     # Two growing frames cost one pass each, whereas a sliding frame is summed anew for every row.
-    summed = lent.withColumn(name, total_until(end) - total_until(start - 1))
-    return summed.where(F.col("_slice") == own_slice).drop("_slice")
+    def sum_ahead(*parts: str) -> Column:
+        return total_until(end, parts) - total_until(start - 1, parts)
+
+    summed = lent.withColumn(name, sum_ahead())
+    for subtotal, part in (subtotals or {}).items():
+        summed = summed.withColumn(subtotal, sum_ahead(part))
+    return summed.where(is_own).drop("_slice")
 
 
 def _with_neighbour(

@@ -39,50 +39,36 @@ def connection_counts(
 
     Pairs are counted, never formed. An arrival's connections are the departures in its transfer
     window less those to its own origin, and likewise within its airline: four rolling counts.
+    No more of an airport's schedule has to meet in one task than twice `max_transfer` holds.
     """
     legs = materialize(scheduled_legs(details))
     arrivals = _in_scopes(legs, airport="destination", other_end="origin", time="arrival")
     departures = _in_scopes(legs, airport="origin", other_end="destination", time="departure")
-    moment = ["airport", "scope", "time"]
-    timeline = (
-        departures.select(*moment, "flights")
-        .union(arrivals.select(*moment, F.lit(0)))
-        .groupBy(*moment)
-        .agg(F.sum("flights").alias("leaving"))
-    )
-    windows = with_sum_ahead(
-        timeline, ["airport", "scope"], "time", "leaving", "in_window", min_transfer, max_transfer
+    timeline = arrivals.withColumnRenamed("flights", "arriving").unionByName(
+        departures.withColumnRenamed("flights", "leaving"), allowMissingColumns=True
     )
+    # The counts land on the arrival's own row, so nothing has to be joined back to it.
+    for name, keys in (("back", ["airport", "other_end"]), ("any", ["airport"])):
+        own_airline = {f"own_{name}": "airline"}
+        timeline = with_sum_ahead(
+            timeline, keys, "time", "leaving", name, min_transfer, max_transfer, own_airline
+        )
 
-    signed = F.nvl2("scope.other_end", -F.col("in_window"), "in_window")
-    # Both sides grow with the schedule, so neither may be broadcast. Spark would size them by the
-    # compressed files of `legs`, without the rows that the scopes add, and take them for small.
-    onward = (
-        arrivals.join(windows.where(F.col("in_window") > 0).hint("merge"), moment)
-        .groupBy("airport", "time", "other_end", "airline_iata", "flights")
+    arriving, onward = F.col("arriving"), F.col("any") - F.col("back")
+    own_onward = F.nvl2("airline", F.col("own_any") - F.col("own_back"), F.lit(0))
+    return (
+        timeline.where(arriving.isNotNull() & (onward > 0))
+        .groupBy("airport")
         .agg(
-            F.sum(F.nvl2("scope.airline", F.lit(0), signed)).alias("any_airline"),
-            F.sum(F.nvl2("scope.airline", signed, F.lit(0))).alias("own_airline"),
+            F.sum(arriving * onward).alias("connections"),
+            F.sum(arriving * own_onward).alias("same_airline"),
+            F.sum(arriving).alias("connecting_arrivals"),
         )
-        .where(F.col("any_airline") > 0)
-    )
-    return onward.groupBy("airport").agg(
-        F.sum(F.col("flights") * F.col("any_airline")).alias("connections"),
-        F.sum(F.col("flights") * F.col("own_airline")).alias("same_airline"),
-        F.sum("flights").alias("connecting_arrivals"),
     )
 
 
 def _in_scopes(legs: DataFrame, airport: str, other_end: str, time: str) -> DataFrame:
-    """Tallies of like movements, once for each `scope` they count in. Null in a scope means any."""
-    movement = ["airport", "time", "other_end", "airline_iata"]
-    seen_from_airport = legs.select(airport, time, other_end, "airline_iata").toDF(*movement)
-    anything = F.lit(None).cast("string")
-    airlines = F.array_distinct(F.array(anything, known_or_null("airline_iata")))
-    return (
-        count_by(seen_from_airport, movement, "flights")
-        .withColumn("airline", F.explode(airlines))
-        .withColumn("end", F.explode(F.array(anything, "other_end")))
-        .withColumn("scope", F.struct("airline", F.col("end").alias("other_end")))
-        .drop("airline", "end")
-    )
+    """Tallies of like movements, with the scopes they count in: `other_end` and any `airline`."""
+    movement = ["airport", "time", "other_end", "airline"]
+    seen_from_airport = legs.select(airport, time, other_end, known_or_null("airline_iata"))
+    return count_by(seen_from_airport.toDF(*movement), movement, "flights")

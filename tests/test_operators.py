@@ -82,6 +82,19 @@ def test_sums_ahead_include_both_bounds(spark, series, start, end):
     assert_rows(ordered.with_sum_ahead(rows, ["key"], "time", "value", "sum", start, end), expected)
 
 
+def test_subtotals_ahead_share_the_shuffle_of_their_sum(spark, series):
+    parted = [(key, time, value or None, time % 3 or None) for key, time, value in series * 2]
+    rows = frame(spark, f"{SERIES}, part long", parted)
+    summed = ordered.with_sum_ahead(rows, ["key"], "time", "value", "sum", 3, 20, {"own": "part"})
+
+    def sums(key, time, _, part):
+        ahead = [(v or 0, p) for k, t, v, p in parted if k == key and 3 <= t - time <= 20]
+        return sum(v for v, _ in ahead), sum(v for v, p in ahead if p == part)
+
+    assert physical_plan(summed).count("Exchange") == 1
+    assert_rows(summed, [(*row, *sums(*row)) for row in parted])
+
+
 def test_the_longest_prefix_wins_and_rows_are_not_multiplied(spark):
     prefixes = ["X", "X-K", "X-KZ", "X-KZ-LONGER", "%", "é🛫"]
     texts = ["X", "X-", "X-KA", "X-KZ", "X-KZ", "X-KZ-LONGER1", "x-k", " X", "é🛫1", "", None]

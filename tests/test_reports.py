@@ -1,6 +1,7 @@
 """Reports on a few made-up rows each, against answers worked out by hand."""
 
 import math
+import random
 from collections import defaultdict
 from datetime import date, datetime
 from itertools import pairwise
@@ -10,9 +11,10 @@ import pytest
 from skytally.plans import tracks, warehouse
 from skytally.plans.entities import is_fix
 from skytally.queries import etl, flights, headline, quality, storage, traffic
+from skytally.queries.sql import statements
 from skytally.sources.tables import Tables
 from tests.builders import NOON, frame, input_table, times, write_tables
-from tests.comparing import assert_rows, great_circle_km, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, great_circle_km, rows_of
 from tests.dozen_flights import FLIGHTS, detail, landed
 
 PULLS = [datetime(2024, 3, day) for day in (1, 2, 3)]
@@ -58,6 +60,26 @@ def test_connections_leave_45_minutes_to_4_hours_later_and_do_not_turn_back(run)
     assert_rows(run(traffic.hub_connection_counts, flights_detailed=legs * 2), [("HUB", 3, 1, 2)])
 
 
+def test_connections_match_their_sql_with_ties_unknown_codes_and_copies(spark, tmp_path):
+    choose, unknown = random.Random(5).choice, [None, "", "N/A"]
+    airports = ["HUB"] * 4 + ["AAA", "BBB", "hub", *unknown]
+    moments = [None, *(step * 900 + off for step in range(50) for off in (0, 1))]
+    legs = [
+        {
+            "id": f"f{number}",
+            "run_ts": NOON,
+            "origin_airport_iata": choose(airports),
+            "destination_airport_iata": choose(airports),
+            "airline_iata": choose(["Q0", "Q1", *unknown]),
+            "time_details": times((choose(moments), choose(moments))),
+        }
+        for number in range(3000)
+    ]
+    data_dir = write_tables(tmp_path, flights_detailed=legs * 2)
+    counts = traffic.hub_connection_counts(spark, data_dir)
+    assert_matches_sql(counts, statements()["hub_connection_counts"], data_dir)
+
+
 def test_punctuality_takes_occurring_delays_as_percentiles(run):
     legs = [
         leg(f"f{delay}", "AAA-BBB", (1, 5000), (1, 5000 + delay), airline_iata="Q0")

@@ -78,6 +78,11 @@ def test_connections_are_counted_without_broadcasting_the_schedule(spark):
     assert "Broadcast" not in physical_plan(counts)
 
 
+def test_connections_are_counted_without_a_join_or_a_copy_for_each_scope(tables):
+    plan = physical_plan(hubs.connection_counts(tables["flights_detailed"]))
+    assert (plan.count("Join"), plan.count("Generate"), plan.count("Exchange")) == (0, 2, 5)
+
+
 @pytest.mark.parametrize("by_range", [False, True])
 def test_the_ordered_rows_of_a_hot_key_are_shared_between_tasks(spark, by_range):
     rows = spark.range(1_000_000).withColumn("key", F.lit("hot"))
